@@ -1,0 +1,57 @@
+"""Second moments: everything that a linear model needs to know about its training data.
+
+The squared error of any linear prediction follows exactly from the sum of ``x xᵀ`` over the
+samples. Spark computes that sum in one pass; its size depends on the model, not on the data.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+
+from windrow.operators.series import ahead
+from windrow.settings import WindowShape
+
+
+def as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """A non-empty column of equally long arrays as one row each; null becomes NaN."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def complete_steps(names: Sequence[str], shape: WindowShape) -> Column:
+    """How many of a window's targets, from the first on, have all the named values."""
+    missing = [sum(ahead(name, offset) for name in names).isNull() for offset in shape.target_offsets]
+    return (F.array_position(F.array(*missing, F.lit(True)), True) - 1).cast("int")
+
+
+def second_moments(samples: DataFrame, key: Sequence[str], vector: str) -> dict[tuple, np.ndarray]:
+    """Per ``key``, the sum of the outer products of the array column ``vector``; null counts as 0.
+
+    ``key`` must take a small, fixed number of values: each is one matrix in every task.
+    """
+    key = list(key)
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(float)
+        for batch in batches:
+            layout = batch.select(key).schema.append(pa.field("sums", pa.list_(pa.float64())))
+            matrix = np.nan_to_num(as_matrix(batch[vector]))
+            for group, members in batch.select(key).to_pandas().groupby(key):
+                rows = matrix[members.index]
+                sums[group] += rows.T @ rows
+        for group, total in sums.items():
+            yield pa.record_batch([*([part] for part in group), [total.ravel()]], schema=layout)
+
+    layout = StructType([*samples.select(key).schema, StructField("sums", ArrayType(DoubleType()))])
+    partial = samples.select(*key, vector).mapInArrow(accumulate, layout)
+    totals = partial.groupBy(key).agg(Summarizer.sum(array_to_vector(F.col("sums")))).collect()
+    return {
+        tuple(group): total.toArray().reshape(2 * [round(len(total) ** 0.5)])
+        for *group, total in totals
+    }
