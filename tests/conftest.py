@@ -4,7 +4,10 @@ import os
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
+from tests.support import write_table
 from windrow.session import build_session
+from windrow.sources.catalog import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +39,30 @@ def tiny_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def small_dir(data_root) -> str:
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_table(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture
+def out_dir(tmp_path) -> str:
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles in all their partitions, as large ones would be."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)

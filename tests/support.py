@@ -2,18 +2,23 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from windrow.plans.sql import statement
+from windrow.plans.sql import statement, with_definitions
 from windrow.sources.catalog import SCHEMAS, table_path
+from windrow.sources.filesystem import Folder
 
 START = datetime(2024, 1, 1)
 
@@ -36,6 +41,30 @@ def observation(obs_id: int, at: float, latitude=40.0, longitude=0.0, **values)
     return {"obs_id": obs_id, "loaded_at": hour(at + 24)} | key | values
 
 
+class Crash(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def crashing_at(target: str, after: int = 0):
+    """Make the job die just before a commit to a path that contains ``target``."""
+    rename, passed = Folder.rename, count()
+
+    def failing_rename(folder: Folder, name: str, new_name: str) -> None:
+        if target in folder.path(new_name) and next(passed) >= after:
+            raise Crash(target)
+        rename(folder, name, new_name)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises((Crash, StreamingQueryException), match=target):
+        patch.setattr(Folder, "rename", failing_rename)
+        yield
+
+
+def sql_rows(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a query that may use the statements' common definitions."""
+    return as_tuples(run_sql(data_dir, with_definitions(query)))
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
@@ -59,8 +88,9 @@ def _close(left, right, tolerance: float) -> bool:
 
 
 def _sort_key(row: Sequence) -> list:
-    scalars = (value for value in row if not isinstance(value, list))
-    return [f"{round(v, 5) + 0.0}" if isinstance(v, float) else str(v) for v in scalars]
+    scalars = [value for value in row if not isinstance(value, list)]
+    coarse = [f"{round(v, 5) + 0.0}" if isinstance(v, float) else str(v) for v in scalars]
+    return [*coarse, str(scalars)]
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:

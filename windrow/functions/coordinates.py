@@ -6,21 +6,20 @@ from pyspark.sql import functions as F
 from windrow.settings import GRID_SPACING, POINT
 
 
-def snap(degrees: Column) -> Column:
-    """Round half-even to two decimals, so that noisy coordinates meet on one grid point.
+def snap(name: str) -> Column:
+    """A column rounded half-even to two decimals, so that noisy coordinates meet on one point.
 
     ``bround`` goes through BigDecimal, so it is kept for values close to a tie. Adding zero turns
     the -0.0 of points just west of Greenwich into 0.0.
     """
-    scaled = degrees * 100
-    nearest = F.rint(scaled)
-    clear = F.abs(scaled - nearest) < 0.499
-    return F.when(clear, nearest / 100 + 0.0).otherwise(F.bround(degrees, 2))
+    nearest = f"rint({name} * 100)"
+    is_clear = f"abs({name} * 100 - {nearest}) < 0.499"
+    return F.expr(f"if({is_clear}, {nearest} / 100 + 0, bround({name}, 2))")
 
 
 def snap_points(rows: DataFrame) -> DataFrame:
     """Replace latitude and longitude by their grid point."""
-    return rows.withColumns({axis: snap(F.col(axis)) for axis in POINT})
+    return rows.withColumns({axis: snap(axis) for axis in POINT})
 
 
 def hundredths(degrees: Column) -> Column:
@@ -35,4 +34,4 @@ def wrap_longitude(longitude: Column) -> Column:
 
 def nearest_grid_line(degrees: Column, spacing: float = GRID_SPACING) -> Column:
     """The nearest multiple of ``spacing``, halves going up."""
-    return snap(F.floor(degrees / spacing + 0.5) * spacing)
+    return F.round(F.floor(degrees / spacing + 0.5) * spacing, 2)

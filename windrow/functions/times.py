@@ -1,6 +1,5 @@
 """Arithmetic on zone-less UTC timestamps that does not depend on the session's time zone."""
 
-import math
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -14,6 +13,11 @@ def timestamp(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
+def as_utc(instant: Column) -> Column:
+    """A zoned timestamp as the zone-less UTC time that the tables use."""
+    return timestamp(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+
+
 def hours(count: Column | int) -> Column:
     """An interval of ``count`` hours."""
     return F.expr("INTERVAL 1 HOUR") * count
@@ -29,12 +33,6 @@ def newest_first(moment: Column) -> Column:
     return timestamp(EPOCH) - moment
 
 
-def month_of(moment: Column) -> Column:
-    """The first date of the moment's month."""
-    return F.trunc(moment.cast("date"), "month")
-
-
-def daily_cycle(moment: Column, harmonic: int = 1) -> list[Column]:
-    """Sine and cosine of the hour of day."""
-    angle = F.hour(moment) * (harmonic * math.tau / 24)
-    return [F.sin(angle), F.cos(angle)]
+def month_number(moment: Column) -> Column:
+    """An integer that grows by one with every calendar month."""
+    return F.year(moment) * 12 + F.month(moment)

@@ -10,13 +10,13 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.times import month_of
+from windrow.functions.times import month_number
 from windrow.functions.weather import row_per_variable
 from windrow.operators.numbering import number_by_ranges
 from windrow.operators.rollout import AffineStep
-from windrow.operators.series import ahead
+from windrow.operators.series import ahead, slide
 from windrow.operators.time_axis import TimeAxis
-from windrow.operators.windows import per_step, point_windows, target_offset
+from windrow.operators.windows import per_step, point_blocks, target_offset
 from windrow.settings import MODELLED, POINT, SHORT_NAMES, WIND, WindowShape
 from windrow.workspace import materialize
 
@@ -66,7 +66,7 @@ def _step_samples(
     observations: DataFrame, axis: TimeAxis, shape: WindowShape, names: Sequence[str]
 ) -> DataFrame:
     """Complete (now, past, target) triples of the train and val splits, per variable and step."""
-    windows = point_windows(observations, axis, shape, names, ["train", "val"], min_steps=1)
+    windows = slide(point_blocks(observations, axis, shape, names, ["train", "val"], min_steps=1))
     offsets = {"now": shape.history, "past": 0, "target": target_offset(shape)}
     triples = row_per_variable(
         names, lambda name: {part: ahead(name, offset) for part, offset in offsets.items()}
@@ -141,7 +141,7 @@ def fit_bias_corrections(pairs: DataFrame, fit_percent: int) -> DataFrame:
     observed = [f"observed_{name}" for name in WIND]
     pairs = materialize(pairs.select("model_name", "init_time", "step", *WIND, *observed))
     starts = pairs.select("model_name", "init_time").distinct()
-    month = month_of(F.col("init_time"))
+    month = month_number(F.col("init_time"))
     cutoffs = (
         number_by_ranges(starts, "start_no", ["init_time"], month, ["model_name"])
         .join(starts.groupBy("model_name").count(), "model_name")

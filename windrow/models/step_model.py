@@ -9,69 +9,58 @@ therefore follow from their second moments, and training reads the observations
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.times import daily_cycle
-from windrow.models.moments import complete_steps, second_moments
-from windrow.operators.series import ahead
+from windrow.models.arrays import Windows, complete_steps, daily_cycle, second_moments
 from windrow.operators.time_axis import TimeAxis
-from windrow.operators.windows import point_windows
+from windrow.operators.windows import point_blocks
 from windrow.settings import MODELLED, PRESSURE_LOSS_UNIT, SECONDARY_LOSS_WEIGHT, WindowShape
 
 # Typical value and spread of t2m, u10, v10 and msl. States are given to the model in these units.
 CENTRE = np.array([285.0, 0.0, 0.0, 101325.0])
 SPREAD = np.array([10.0, 5.0, 5.0, 1000.0])
 
-# Training windows are dealt into this many shards, and each shard gives one update per epoch.
-SHARDS = 16
+# Training windows are dealt into this many shards, and each shard gives one update per epoch. The
+# number shares no factor with 24, so that every shard sees all hours of the day.
+SHARDS = 13
 
-STATE_SIZE = len(MODELLED)
+# What a squared error in the model's units adds to the loss, by variable.
+ERROR_WEIGHTS = SPREAD**2 * [SECONDARY_LOSS_WEIGHT, 1, 1, SECONDARY_LOSS_WEIGHT / PRESSURE_LOSS_UNIT**2]
+
+STATE_SIZE, INPUT_SIZE = 4, 11
 _PREVIOUS, _CURRENT, _CONSTANT, _CYCLE = slice(0, 4), slice(4, 8), 8, slice(9, 11)
 _WIND = slice(1, 3)
-_LOSS_WEIGHTS = np.array([SECONDARY_LOSS_WEIGHT, 1, 1, SECONDARY_LOSS_WEIGHT / PRESSURE_LOSS_UNIT**2])
 _HOUR = math.tau / 24
 _NEXT_HOUR = np.array([[math.cos(_HOUR), math.sin(_HOUR)], [-math.sin(_HOUR), math.cos(_HOUR)]])
 
 
-def scaled(state: Sequence[Column]) -> list[Column]:
-    """The four modelled values in the model's units."""
-    return [(value - float(c)) / float(s) for value, c, s in zip(state, CENTRE, SPREAD)]
-
-
-def model_input(past: Sequence[Column], now: Sequence[Column]) -> Column:
-    """The first input of a rollout from ``init_time``, as an array."""
-    return F.array(*scaled(past), *scaled(now), F.lit(1.0), *daily_cycle(F.col("init_time")))
+def state_blocks(
+    observations: DataFrame,
+    axis: TimeAxis,
+    shape: WindowShape,
+    splits: Sequence[str],
+    min_steps: int | None = None,
+) -> DataFrame:
+    """Blocks of every point's states and their hours of day."""
+    hour = F.hour("valid_time")
+    return point_blocks(observations, axis, shape, MODELLED, splits, min_steps, hour=hour)
 
 
-def training_samples(observations: DataFrame, axis: TimeAxis, shape: WindowShape) -> DataFrame:
-    """The train and val windows whose two states are complete.
+def scaled_states(windows: Windows, offsets: Sequence[int]) -> np.ndarray:
+    """States in the model's units, indexed [window, offset, variable]."""
+    return (windows.values(MODELLED, offsets) - CENTRE) / SPREAD
 
-    Each has its ``split``, ``shard``, ``input``, ``targets`` and number of ``complete_steps``.
-    """
 
-    def state(offset: int) -> list[Column]:
-        return [ahead(name, offset) for name in MODELLED]
-
-    past, now = state(0), state(shape.history)
-    targets = [value for offset in shape.target_offsets for value in scaled(state(offset))]
-    shard = F.when(F.col("split") == "train", F.pmod(F.xxhash64("window_idx"), SHARDS)).otherwise(0)
-    windows = point_windows(observations, axis, shape, MODELLED, ["train", "val"], min_steps=1)
-    samples = windows.where(sum(past + now).isNotNull()).select(
-        "split",
-        "window_idx",
-        shard.alias("shard"),
-        complete_steps(MODELLED, shape).alias("complete_steps"),
-        F.array(*past, *now).alias("states"),
-        F.array(*targets).alias("targets"),
-    )
-    states = [F.get("states", index) for index in range(2 * STATE_SIZE)]
-    first_input = model_input(states[_PREVIOUS], states[_CURRENT])
-    return axis.with_init_time(samples, shape).withColumn("input", first_input).drop("states")
+def first_inputs(windows: Windows, history: int) -> np.ndarray:
+    """The input that each window's rollout starts from; it holds NaN if a state is incomplete."""
+    states = scaled_states(windows, [0, history]).reshape(-1, 2 * STATE_SIZE)
+    cycle = daily_cycle(windows.values(["hour"], [history]))
+    return np.column_stack([states, np.ones(len(states)), cycle])
 
 
 def rollout_maps(weights: np.ndarray, steps: int) -> np.ndarray:
@@ -105,22 +94,22 @@ class Objective:
         self._squares = means.diagonal()[targets].reshape(steps, STATE_SIZE)
 
     def _mean_squared_errors(self, weights: np.ndarray) -> np.ndarray:
-        """In physical units, indexed [step, variable]."""
+        """In the model's units, indexed [step, variable]."""
         maps = rollout_maps(weights, self.steps)[1:, _CURRENT]
         errors = (maps * (maps @ self._inputs - 2 * self._cross)).sum(axis=2) + self._squares
-        return np.maximum(errors, 0) * SPREAD**2
+        return np.maximum(errors, 0)
 
     def metrics(self, weights: np.ndarray) -> dict[str, float]:
         """The ``loss``, summed over steps, and the wind error ``rmse_step_<k>`` of each step."""
         errors = self._mean_squared_errors(weights)
-        wind = np.sqrt(errors[:, _WIND].sum(axis=1)).tolist()
+        wind = np.sqrt((errors * SPREAD**2)[:, _WIND].sum(axis=1)).tolist()
         by_step = {f"rmse_step_{step}": rmse for step, rmse in enumerate(wind, 1)}
-        return by_step | {"loss": float((errors @ _LOSS_WEIGHTS).sum())}
+        return by_step | {"loss": float((errors @ ERROR_WEIGHTS).sum())}
 
     def gradient(self, weights: np.ndarray) -> np.ndarray:
         """The gradient of the loss, propagated back through all steps."""
         maps = rollout_maps(weights, self.steps)
-        scale = 2 * (_LOSS_WEIGHTS * SPREAD**2)[:, np.newaxis]
+        scale = 2 * ERROR_WEIGHTS[:, np.newaxis]
         direct = scale * (maps[1:, _CURRENT] @ self._inputs - self._cross)
         gradient, upstream = np.zeros_like(weights), np.zeros_like(maps[0])
         for step in reversed(range(self.steps)):
@@ -132,7 +121,10 @@ class Objective:
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Second moments by (split, shard, complete steps): all that training needs of the windows."""
+    """Second moments by (split, shard, horizon): all that training needs to know of the windows.
+
+    A window counts under the longest of the horizons for which all its values are present.
+    """
 
     sums: dict[tuple[str, int, int], np.ndarray]
     longest: int
@@ -144,18 +136,34 @@ class TrainingData:
     def objectives(self, split: str, steps: int) -> list[Objective]:
         """One objective per shard, over its windows that are complete for ``steps`` steps."""
         shards = {}
-        for (name, shard, complete), sums in sorted(self.sums.items()):
-            if name == split and complete >= steps:
+        for (name, shard, horizon), sums in sorted(self.sums.items()):
+            if name == split and horizon >= steps:
                 shards[shard] = shards.get(shard, 0) + sums
         return [Objective(sums, self.input_size, steps) for sums in shards.values()]
 
 
-def summarize(samples: DataFrame, horizons: Sequence[int]) -> TrainingData:
-    """Reduce training samples with ``max(horizons)`` targets to their moments."""
-    complete = F.col("complete_steps")
-    longest_met = F.coalesce(*(F.when(complete >= h, h) for h in sorted(horizons, reverse=True)))
-    vectors = samples.where(complete >= min(horizons)).withColumns(
-        {"complete_steps": longest_met, "vector": F.concat("input", "targets")}
-    )
-    key = ["split", "shard", "complete_steps"]
-    return TrainingData(second_moments(vectors, key, "vector"), max(horizons))
+def summarize(
+    observations: DataFrame,
+    axis: TimeAxis,
+    history: int,
+    horizons: Sequence[int],
+    encode: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> TrainingData:
+    """Reduce all train and val windows to moments; ``encode`` may add features to their inputs."""
+    horizons = sorted(set(horizons))
+    shape = WindowShape(history, horizon=horizons[-1])
+    blocks = state_blocks(observations, axis, shape, ["train", "val"], min_steps=horizons[0])
+
+    def describe(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+        inputs = encode(first_inputs(windows, history))
+        targets = scaled_states(windows, shape.target_offsets)
+        steps = complete_steps(targets) * np.isfinite(inputs).all(axis=1)
+        longest_met = np.searchsorted(horizons, steps, side="right") - 1
+        shard = np.where(windows.column("split") == "train", windows.index % SHARDS, 0)
+        return longest_met * SHARDS + shard, np.hstack([inputs, targets.reshape(len(inputs), -1)])
+
+    sums = {
+        (split, part % SHARDS, horizons[part // SHARDS]): matrix
+        for (split, part), matrix in second_moments(blocks, describe).items()
+    }
+    return TrainingData(sums, horizons[-1])

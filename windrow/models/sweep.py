@@ -12,18 +12,23 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 
-from windrow.functions import naming
+from windrow.functions.naming import (
+    BEST_CHECKPOINT,
+    CHECKPOINT_FOLDER,
+    COMPLETED_FLAG,
+    EPOCH_FILE,
+    EPOCH_FOLDER,
+    LAST_CHECKPOINT,
+    format_rate,
+)
+from windrow.models.optimiser import AdamW, cosine_rate
 from windrow.models.step_model import STATE_SIZE, Objective, TrainingData
 from windrow.models.stopping import EarlyStopping
-from windrow.settings import MIN_LEARNING_RATE, Phase
+from windrow.settings import Phase
 from windrow.sources.text_files import TextFolder
 
 log = logging.getLogger(__name__)
 
-# Settings of the optimiser.
-WEIGHT_DECAY = 1e-4
-MAX_GRADIENT_NORM = 0.5
-
 OUTCOME_FIELDS = (
     "phase string, learning_rate double, epochs_run int, best_epoch int, best_val_loss double, "
     "is_winner boolean, checkpoint_path string"
@@ -43,25 +48,6 @@ class RunOutcome:
     checkpoint_path: str
 
 
-@dataclass
-class AdamW:
-    """Adam with decoupled weight decay (Loshchilov and Hutter, 2019) and gradient clipping."""
-
-    weights: np.ndarray
-    mean: np.ndarray | float = 0.0
-    square: np.ndarray | float = 0.0
-    updates: int = 0
-
-    def update(self, gradient: np.ndarray, rate: float) -> None:
-        gradient = gradient / max(1.0, np.linalg.norm(gradient) / MAX_GRADIENT_NORM)
-        self.updates += 1
-        self.mean = 0.9 * self.mean + 0.1 * gradient
-        self.square = 0.999 * self.square + 0.001 * gradient**2
-        mean, square = self.mean / (1 - 0.9**self.updates), self.square / (1 - 0.999**self.updates)
-        step = mean / (np.sqrt(square) + 1e-8) + WEIGHT_DECAY * self.weights
-        self.weights = self.weights - rate * step
-
-
 def save_checkpoint(folder: TextFolder, name: str, **content) -> None:
     """Store numbers, arrays and dictionaries of them as JSON, which keeps every digit."""
     folder.write(name, json.dumps(content, default=np.ndarray.tolist))
@@ -76,40 +62,34 @@ def load_checkpoint(folder: TextFolder, name: str) -> dict:
     return json.loads(folder.read(name), object_hook=with_arrays)
 
 
-def cosine_rate(rate: float, epoch: int, max_epochs: int) -> float:
-    """The learning rate of an epoch under cosine decay."""
-    remaining = (1 + math.cos(math.pi * epoch / max_epochs)) / 2
-    return MIN_LEARNING_RATE + (rate - MIN_LEARNING_RATE) * remaining
-
-
 class Run:
     """One learning rate in one phase, continued from its last checkpoint if it has one."""
 
     def __init__(self, folder: TextFolder, phase: Phase, rate: float, start: np.ndarray):
         self.folder, self.phase, self.rate = folder, phase, rate
-        self.label = naming.format_rate(rate)
+        self.label = format_rate(rate)
         self.optimiser, self.stopping = AdamW(start), EarlyStopping(phase.min_delta)
         self.epochs_run = 0
         self.best = {"epoch": 0, "loss": math.inf, "weights": start}
-        if folder.exists(self._file(naming.LAST_CHECKPOINT)):
-            saved = load_checkpoint(folder, self._file(naming.LAST_CHECKPOINT))
+        if folder.exists(self._file(LAST_CHECKPOINT)):
+            saved = load_checkpoint(folder, self._file(LAST_CHECKPOINT))
             self.optimiser = AdamW(**saved["optimiser"])
             self.stopping = EarlyStopping(**saved["stopping"])
             self.epochs_run, self.best = saved["epochs_run"], saved["best"]
 
     def _file(self, name: str) -> str:
-        return f"{naming.CHECKPOINT_FOLDER % (self.phase.name, self.label)}/{name}"
+        return f"{CHECKPOINT_FOLDER % (self.phase.name, self.label)}/{name}"
 
     def finish(self, shards: Sequence[Objective], validation: Objective) -> RunOutcome:
         """Train up to the epoch limit or the early stop, unless the run is marked as finished."""
-        finished = self.folder.exists(self._file(naming.COMPLETED_FLAG))
+        finished = self.folder.exists(self._file(COMPLETED_FLAG))
         while not (finished or self.stopping.stopped or self.epochs_run >= self.phase.max_epochs):
             self._train_epoch(shards, validation)
         epoch, loss = self.best["epoch"], self.best["loss"]
-        best_file = self._file(naming.BEST_CHECKPOINT % (epoch, loss))
+        best_file = self._file(BEST_CHECKPOINT % (epoch, loss))
         if not finished:
             save_checkpoint(self.folder, best_file, **self.best)
-            self.folder.write(self._file(naming.COMPLETED_FLAG), f"{best_file}\n")
+            self.folder.write(self._file(COMPLETED_FLAG), f"{best_file}\n")
         return RunOutcome(self.phase.name, self.rate, self.epochs_run, epoch, loss, False, best_file)
 
     def _train_epoch(self, shards: Sequence[Objective], validation: Objective) -> None:
@@ -119,22 +99,25 @@ class Run:
         for index in order:
             optimiser.update(shards[index].gradient(optimiser.weights), rate)
 
+        # What is scored and kept is persistence for as long as the weights do worse than that.
+        candidates = (optimiser.weights, np.zeros_like(optimiser.weights))
+        weights = min(candidates, key=lambda weights: validation.metrics(weights)["loss"])
         metrics = {
             f"{stage}/{name}": value
             for stage, objective in (("train", shards[order[-1]]), ("val", validation))
-            for name, value in objective.metrics(optimiser.weights).items()
+            for name, value in objective.metrics(weights).items()
         }
-        log_folder = naming.EPOCH_FOLDER % (self.phase.name, self.label, epoch)
+        log_folder = EPOCH_FOLDER % (self.phase.name, self.label, epoch)
         header, values = ",".join(metrics), ",".join(map(repr, metrics.values()))
-        self.folder.write(f"{log_folder}/{naming.EPOCH_FILE}", f"{header}\n{values}\n")
+        self.folder.write(f"{log_folder}/{EPOCH_FILE}", f"{header}\n{values}\n")
 
         self.epochs_run += 1
         self.stopping.record(epoch, metrics["val/loss"])
         if metrics["val/loss"] < self.best["loss"]:
-            self.best = {"epoch": epoch, "loss": metrics["val/loss"], "weights": optimiser.weights}
+            self.best = {"epoch": epoch, "loss": metrics["val/loss"], "weights": weights}
         save_checkpoint(
             self.folder,
-            self._file(naming.LAST_CHECKPOINT),
+            self._file(LAST_CHECKPOINT),
             optimiser=asdict(optimiser),
             stopping=asdict(self.stopping),
             epochs_run=self.epochs_run,

@@ -5,15 +5,18 @@ from it over the whole history, and the hour of day. Strong penalties thus shrin
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.times import daily_cycle
-from windrow.models.moments import as_matrix, complete_steps, second_moments
-from windrow.operators.series import ahead
+from windrow.models.arrays import (
+    Windows,
+    complete_steps,
+    daily_cycle,
+    predict_windows,
+    second_moments,
+)
 from windrow.operators.time_axis import TimeAxis
-from windrow.operators.windows import per_step, point_windows
+from windrow.operators.windows import point_blocks
 from windrow.settings import POINT, WIND, WindowShape
 from windrow.workspace import local_table
 
@@ -27,25 +30,13 @@ def _feature_count(shape: WindowShape) -> int:
     return len(WIND) * (shape.history + 1) + 5
 
 
-def _samples(
-    observations: DataFrame, axis: TimeAxis, shape: WindowShape, splits: list[str], min_steps: int
-) -> DataFrame:
-    """The windows that have wind now. ``features`` ends in a constant; ``changes`` is by step."""
-    now = {name: ahead(name, shape.history) for name in WIND}
-    history = [F.zeroifnull(ahead(n, offset) - now[n]) for offset in range(shape.history) for n in WIND]
-    changes = [ahead(name, offset) - now[name] for offset in shape.target_offsets for name in WIND]
-    windows = point_windows(observations, axis, shape, WIND, splits, min_steps=min_steps)
-    samples = windows.where(sum(now.values()).isNotNull()).select(
-        "split",
-        "window_idx",
-        *POINT,
-        complete_steps(WIND, shape).alias("complete_steps"),
-        F.array(*now.values(), *history).alias("features"),
-        F.array(*changes).alias("changes"),
-    )
-    start = F.col("init_time")
-    clock = F.array(*daily_cycle(start), *daily_cycle(start, harmonic=2), F.lit(1.0))
-    return axis.with_init_time(samples, shape).withColumn("features", F.concat("features", clock))
+def _features(windows: Windows, shape: WindowShape) -> np.ndarray:
+    """Per window: the wind now, past departures from it (0 if unknown), the hour and a constant."""
+    wind = windows.values(WIND, range(shape.history + 1))
+    departures = np.nan_to_num(wind[:, :-1] - wind[:, -1:]).reshape(len(wind), -1)
+    hours = windows.values(["hour"], [shape.history])
+    clock = [daily_cycle(hours), daily_cycle(hours, harmonic=2)]
+    return np.column_stack([wind[:, -1], departures, *clock, np.ones(len(wind))])
 
 
 def _fit_step(train: np.ndarray, val: np.ndarray, size: int, targets: slice) -> np.ndarray:
@@ -65,9 +56,15 @@ def _fit_step(train: np.ndarray, val: np.ndarray, size: int, targets: slice) ->
 
 def fit(observations: DataFrame, axis: TimeAxis, shape: WindowShape) -> DataFrame:
     """The model, learned from the train and val splits: per step, the weights of each component."""
-    samples = _samples(observations, axis, shape, ["train", "val"], min_steps=1)
-    vectors = samples.withColumn("vector", F.concat("features", "changes"))
-    moments = second_moments(vectors, ["split", "complete_steps"], "vector")
+
+    def describe(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+        changes = windows.values(WIND, shape.target_offsets) - windows.values(WIND, [shape.history])
+        vectors = np.hstack([_features(windows, shape), changes.reshape(len(changes), -1)])
+        return complete_steps(changes), vectors
+
+    hour = F.hour("valid_time")
+    blocks = point_blocks(observations, axis, shape, WIND, ["train", "val"], min_steps=1, hour=hour)
+    moments = second_moments(blocks, describe)
     size = _feature_count(shape)
     nothing = np.zeros(2 * [size + len(WIND) * shape.steps])
 
@@ -90,17 +87,10 @@ def forecast(
     rows = sorted(model.select("step", *WIND).collect())
     weights = np.array([row[name] for row in rows for name in WIND]).T
 
-    @F.arrow_udf("array<double>")
-    def predict_changes(features: pa.Array) -> pa.Array:
-        changes = as_matrix(features) @ weights
-        offsets = np.arange(0, changes.size + 1, changes.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, changes.ravel())
-
-    samples = _samples(observations, axis, shape, [split], min_steps=shape.steps)
-    predicted = per_step(samples.withColumn("changes", predict_changes("features")), shape)
-    first = (F.col("step") - 1) * len(WIND)
-    wind = (
-        (F.get("features", index) + F.get("changes", first + index)).alias(name)
-        for index, name in enumerate(WIND)
-    )
-    return predicted.select("init_time", "step", *POINT, *wind)
+    def predict(windows: Windows) -> np.ndarray:
+        features = _features(windows, shape)
+        changes = (features @ weights).reshape(len(features), shape.steps, len(WIND))
+        return features[:, np.newaxis, : len(WIND)] + changes
+
+    blocks = point_blocks(observations, axis, shape, WIND, [split], hour=F.hour("valid_time"))
+    return predict_windows(blocks, axis, shape, WIND, predict)

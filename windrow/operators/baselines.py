@@ -15,13 +15,14 @@ from windrow.functions.times import hours, timestamp, whole_hours
 from windrow.operators.climatology import point_statistics
 from windrow.operators.numbering import counting
 from windrow.operators.readings import distinct_points, latest_readings
-from windrow.operators.series import ahead, ahead_or_zero, open_windows, split_windows
+from windrow.operators.series import ahead, open_blocks, slide, split_blocks
 from windrow.operators.time_axis import TimeAxis, batch_of
-from windrow.operators.windows import per_step, point_windows, target_offset
+from windrow.operators.windows import dense_windows, per_step, target_offset
 from windrow.settings import POINT, SPLITS, WIND, WindowShape
 
 
-def _batch_scores(windows: DataFrame, shape: WindowShape, du: Column, dv: Column) -> DataFrame:
+def _batch_scores(windows: DataFrame, shape: WindowShape, forecast: Sequence[Column]) -> DataFrame:
+    du, dv = (wind - ahead(name, target_offset(shape)) for name, wind in zip(WIND, forecast))
     batch = batch_of(F.col("window_idx"), shape).alias("batch_idx")
     return (
         per_step(windows, shape)
@@ -39,20 +40,16 @@ def persistence_scores(
 
     Missing wind counts as calm, as it does in model input.
     """
-    windows = point_windows(observations, axis, shape, WIND, splits, distinct_points(observations))
-    now, target = shape.history, target_offset(shape)
-    du, dv = (ahead_or_zero(name, now) - ahead_or_zero(name, target) for name in WIND)
-    return _batch_scores(windows, shape, du, dv)
+    windows = dense_windows(observations, axis, shape, WIND, splits)
+    return _batch_scores(windows, shape, [ahead(name, shape.history) for name in WIND])
 
 
 def observed_persistence_scores(
     readings: DataFrame, axis: TimeAxis, shape: WindowShape, splits: Sequence[str] = ("test",)
 ) -> DataFrame:
     """Like :func:`persistence_scores` for duplicate-free readings, skipping missing wind."""
-    readings = readings.where(axis.during(splits))
-    windows = split_windows(readings, axis, POINT, WIND, splits, shape.span)
-    du, dv = (ahead(name, shape.history) - ahead(name, target_offset(shape)) for name in WIND)
-    return _batch_scores(windows, shape, du, dv)
+    blocks = split_blocks(readings.where(axis.during(splits)), axis, POINT, WIND, splits, shape.span)
+    return _batch_scores(slide(blocks), shape, [ahead(name, shape.history) for name in WIND])
 
 
 def climatology_scores(
@@ -69,11 +66,8 @@ def climatology_scores(
     means = point_statistics(observations, axis, WIND, fitted_on)
     means = means.select(*POINT, *(f"{name}_mean" for name in WIND))
     points = distinct_points(observations).join(means, list(POINT), "left")
-    windows = point_windows(observations, axis, shape, WIND, splits, points)
-    du, dv = (
-        F.zeroifnull(f"{name}_mean") - ahead_or_zero(name, target_offset(shape)) for name in WIND
-    )
-    return _batch_scores(windows, shape, du, dv)
+    windows = dense_windows(observations, axis, shape, WIND, splits, points)
+    return _batch_scores(windows, shape, [F.zeroifnull(f"{name}_mean") for name in WIND])
 
 
 def mean_over_batches(batch_scores: DataFrame, *key: str) -> DataFrame:
@@ -98,7 +92,7 @@ def clock_persistence_scores(observations: DataFrame, max_lead_hours: int) -> Da
     )
     du, dv = (ahead(name, 0) - ahead(name, F.col("lead_hours")) for name in WIND)
     return (
-        open_windows(readings, [*POINT, "past_the_hour"], WIND, max_lead_hours)
+        slide(open_blocks(readings, [*POINT, "past_the_hour"], WIND, max_lead_hours))
         .withColumn("lead_hours", counting(1, max_lead_hours))
         .select("lead_hours", du.alias("du"), dv.alias("dv"))
         .dropna()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.times import month_of
+from windrow.functions.times import month_number
 from windrow.operators.numbering import at_every_position, counting, number_by_ranges
 from windrow.workspace import materialize
 
@@ -18,7 +18,7 @@ def gain_intervals(gains: DataFrame, confidence: float, resamples: int, seed: in
     partitioning nor on retries. A resample is summed as it is drawn and never gathered.
     """
     gains = materialize(gains)
-    month = month_of(F.col("init_time"))
+    month = month_number(F.col("init_time"))
     numbered = number_by_ranges(gains, "pick", ["init_time"], month, ["step"])
     totals = gains.groupBy("step").agg(F.count("*").alias("starts"), F.avg("gain").alias("mean"))
     tail = (1 - confidence) / 2

@@ -71,6 +71,14 @@ def best_in_folders(files: DataFrame) -> DataFrame:
     )
 
 
+def best_in_phase(files: DataFrame, phase: str) -> str | None:
+    """``<experiment_id>/<file_path>`` of the lowest loss that any run of ``phase`` has saved."""
+    in_phase = F.col("folder").startswith(CHECKPOINT_FOLDER % (phase, ""))
+    path = F.concat_ws("/", "experiment_id", "file_path")
+    best = best_in_folders(files).where(in_phase).agg(F.min_by(path, F.struct("score", path)))
+    return best.first()[0]
+
+
 def resume_actions(run_plans: DataFrame, files: DataFrame) -> DataFrame:
     """Per planned run, whether to skip, resume or start it, and the checkpoint that it supplies.
 

@@ -11,6 +11,7 @@ from windrow.operators.grid import GridAxes, cells_per_split
 from windrow.operators.readings import latest_readings
 from windrow.operators.time_axis import TimeAxis
 from windrow.settings import MODELLED, POINT, READING_KEY, WIND
+from windrow.workspace import measured
 
 
 def _statistics(names: Sequence[str]) -> list[Column]:
@@ -80,7 +81,7 @@ def anomalies(observations: DataFrame, axis: TimeAxis) -> DataFrame:
     )
     return (
         axis.place(latest_readings(observations, MODELLED))
-        .join(point_statistics(observations, axis, MODELLED), list(POINT), "left")
+        .join(measured(point_statistics(observations, axis, MODELLED)), list(POINT), "left")
         .fillna(_neutral(MODELLED))
         .select(*READING_KEY, "split", *scaled)
     )

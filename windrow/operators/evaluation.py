@@ -16,8 +16,9 @@ from windrow.operators.forecasts import (
     step_in_range,
     with_target_time,
 )
+from windrow.operators.grid import at_every_time
 from windrow.operators.numbering import at_every_position, number_rows
-from windrow.operators.readings import distinct_points, latest_readings, point_count
+from windrow.operators.readings import distinct_points, latest_readings
 from windrow.operators.time_axis import TimeAxis
 from windrow.operators.windows import per_step
 from windrow.settings import (
@@ -30,6 +31,7 @@ from windrow.settings import (
     Contenders,
     WindowShape,
 )
+from windrow.workspace import measured
 
 SCORES = ("rmse_tuned", "rmse_base", "rmse_persist", "mae_tuned")
 
@@ -65,21 +67,24 @@ class Evaluation:
         return self.forecasts.where(F.col("model_name").isin(self.models.tuned, self.models.base))
 
     def _delivered(self, forecasts: DataFrame, values: Sequence[str]) -> DataFrame:
-        """The current forecasts for the split's windows and steps, at observed points."""
+        """The current forecasts for the split's windows and steps."""
         in_scope = self.axis.during([self.split], "init_time") & step_in_range(self.shape)
-        return (
-            latest_forecasts(forecasts.where(in_scope), values)
-            .join(self.axis.as_lookup(self._windows()), "init_time")
-            .join(distinct_points(self.observations), list(POINT))
-        )
+        current = latest_forecasts(forecasts.where(in_scope), values)
+        return current.join(self.axis.as_lookup(self._windows()), "init_time")
 
     def _errors(self, forecasts: DataFrame, values: Sequence[str]) -> DataFrame:
-        """Forecast minus observation in place of ``values``, for forecasts finite in all of them."""
-        truth = latest_readings(self.observations.where(self.axis.during([self.split])), values)
+        """Forecast minus observation in place of ``values``, for forecasts finite in all of them.
+
+        The truth is made dense first, so the one join also drops points that were never observed.
+        """
+        key = list(READING_KEY)
+        readings = latest_readings(self.observations.where(self.axis.during([self.split])), values)
+        cases = at_every_time(distinct_points(self.observations), self.axis, self.split)
+        truth = cases.join(prefixed(readings, "observed", values), key, "left")
         usable = self._delivered(forecasts, values).where(all_finite(*values))
         return (
             with_target_time(usable, self.axis, self.shape)
-            .join(prefixed(truth, "observed", values), list(READING_KEY), "left")
+            .join(truth, key)
             .withColumns({name: F.col(name) - F.zeroifnull(f"observed_{name}") for name in values})
         )
 
@@ -153,14 +158,16 @@ class Evaluation:
         models = F.explode(F.lit(sorted({self.models.tuned, self.models.base})))
         owed = per_step(self._windows(), self.shape).withColumn("model_name", models)
         checked = self._both_models().withColumn("is_bad", ~all_finite(*MODELLED))
+        points = measured(distinct_points(self.observations))
         delivered = (
             self._delivered(checked, ["is_bad"])
+            .join(points, list(POINT))
             .groupBy(key)
             .agg(F.count("*").alias("points"), F.count_if("is_bad").alias("bad"))
         )
         return (
             owed.join(delivered, key, "left")
-            .withColumn("expected_points", point_count(self.observations))
+            .withColumn("expected_points", F.lit(points.count()).cast("long"))
             .select(
                 *key,
                 "expected_points",

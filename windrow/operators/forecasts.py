@@ -15,6 +15,7 @@ from windrow.operators.dedup import latest
 from windrow.operators.readings import distinct_points, latest_readings
 from windrow.operators.time_axis import TimeAxis
 from windrow.settings import FORECAST_KEY, MODELLED, POINT, READING_KEY, WIND, WindowShape
+from windrow.workspace import measured
 
 
 def latest_forecasts(forecasts: DataFrame, values: Sequence[str] = MODELLED) -> DataFrame:
@@ -80,13 +81,19 @@ def with_status(
 ) -> DataFrame:
     """Every forecast row on its grid point, with ``accepted`` or the first reason against it.
 
-    Superseded rows are recognised by id, so a key with very many copies is not a hot join key.
+    Only keys that were written more than once are joined back. They are usually few enough to be
+    broadcast, so that the rows themselves stay where they are.
     """
-    found = F.lit(True)
-    current = latest_forecasts(forecasts, ()).select("forecast_id", found.alias("is_current"))
-    times = observations.select(F.col("valid_time").alias("init_time")).distinct()
+    rows = snap_points(forecasts)
+    rewritten = (
+        rows.groupBy(*FORECAST_KEY)
+        .agg(F.min("forecast_id").alias("first_id"), F.max("forecast_id").alias("last_id"))
+        .where(F.col("first_id") < F.col("last_id"))
+    )
+    times = observations.selectExpr("valid_time AS init_time", "true AS known_start").distinct()
+    points = distinct_points(observations).withColumn("known_point", F.lit(True))
     status = (
-        F.when(F.isnull("is_current"), "superseded")
+        F.when(F.col("forecast_id") < F.col("last_id"), "superseded")
         .when(~step_in_range(shape), "bad_step")
         .when(F.isnull("known_start"), "unknown_start")
         .when(F.isnull("known_point"), "off_grid")
@@ -94,9 +101,8 @@ def with_status(
         .otherwise("accepted")
     )
     return (
-        snap_points(forecasts)
-        .join(times.withColumn("known_start", found), "init_time", "left")
-        .join(distinct_points(observations).withColumn("known_point", found), list(POINT), "left")
-        .join(current, "forecast_id", "left")
+        rows.join(measured(times), "init_time", "left")
+        .join(measured(points), list(POINT), "left")
+        .join(measured(rewritten), list(FORECAST_KEY), "left")
         .select(*forecasts.columns, status.alias("status"))
     )

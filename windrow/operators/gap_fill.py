@@ -26,7 +26,7 @@ from windrow.operators.tiles import (
 )
 from windrow.operators.time_axis import TimeAxis
 from windrow.settings import READING_KEY, WIND
-from windrow.workspace import materialize
+from windrow.workspace import materialize, measured
 
 _TIMES_PER_TILE = 16
 
@@ -72,16 +72,16 @@ def fill_wind(
     """Wind at every time and observed point; null where no known wind is connected to it."""
     key = list(READING_KEY)
     readings = latest_readings(observations, WIND).where(all_finite(*WIND))
-    front = materialize(readings.select(*key, *WIND, F.lit(0).alias("fill_round")))
-    holes = at_every_time(distinct_points(observations), axis).join(front, key, "left_anti")
-    holes = materialize(holes)
+    known = readings.select(*key, *WIND, F.lit(0).alias("fill_round"))
+    cases = materialize(at_every_time(distinct_points(observations), axis).join(known, key, "left"))
+    front = cases.where(F.isnotnull("fill_round"))
     settled = [front]
     for first in count(1, depth):
         numbers = range(first, first + depth)
-        rim = front.join(at_neighbours(holes), key, "left_semi")
-        outcome = materialize(_fill_pass(holes, rim, axis, numbers, tile_size))
-        front = outcome.where(F.col("fill_round") == numbers[-1])
+        holes = cases.where(F.isnull("fill_round")).select(key)
+        rim = front.join(measured(at_neighbours(holes).distinct()), key, "left_semi")
+        cases = materialize(_fill_pass(holes, rim, axis, numbers, tile_size))
+        front = cases.where(F.col("fill_round") == numbers[-1])
         if front.isEmpty():
-            return reduce(DataFrame.unionByName, settled, outcome)
-        settled.append(outcome.where(F.isnotnull("fill_round")))
-        holes = outcome.where(F.isnull("fill_round")).select(key)
+            return reduce(DataFrame.unionByName, settled, cases)
+        settled.append(cases.where(F.isnotnull("fill_round")))

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.coordinates import snap, wrap_longitude
+from windrow.functions.coordinates import snap_points, wrap_longitude
 from windrow.functions.times import timestamp
 from windrow.operators.numbering import at_every_position
-from windrow.operators.readings import distinct_keys, latest_readings
-from windrow.operators.time_axis import TimeAxis
+from windrow.operators.readings import distinct_keys, distinct_points, latest_readings
+from windrow.operators.time_axis import Split, TimeAxis
 from windrow.settings import GRAVITY, MODELLED, POINT, READING_KEY, STATIC, AxisRange, Region
 from windrow.workspace import local_table
 
@@ -34,15 +34,12 @@ def regular_grid(spark: SparkSession, region: Region) -> DataFrame:
     """Every point of ``region`` with its ``lat_idx`` and ``lon_idx``, counted from the south-west."""
 
     def coordinate(axis: AxisRange, index: str) -> Column:
-        return snap(axis.start + F.col(index) * axis.spacing)
+        return axis.start + F.col(index) * axis.spacing
 
     pairs = _index_pairs(spark, region.latitudes.size, region.longitudes.size)
-    return pairs.withColumns(
-        {
-            "latitude": coordinate(region.latitudes, "lat_idx"),
-            "longitude": coordinate(region.longitudes, "lon_idx"),
-        }
-    )
+    latitude = coordinate(region.latitudes, "lat_idx")
+    longitude = coordinate(region.longitudes, "lon_idx")
+    return snap_points(pairs.withColumns({"latitude": latitude, "longitude": longitude}))
 
 
 @dataclass(frozen=True)
@@ -99,8 +96,8 @@ class GridAxes:
 
 def grid_axes(observations: DataFrame) -> GridAxes:
     """Find both axes in one scan of the coordinates."""
-    found = observations.agg(*(F.collect_set(snap(F.col(axis))) for axis in POINT)).collect()[0]
-    return GridAxes(observations.sparkSession, sorted(found[0], reverse=True), sorted(found[1]))
+    latitudes, longitudes = distinct_points(observations).agg(*map(F.collect_set, POINT)).first()
+    return GridAxes(observations.sparkSession, sorted(latitudes, reverse=True), sorted(longitudes))
 
 
 def grid_coverage(observations: DataFrame, region: Region) -> DataFrame:
@@ -137,10 +134,15 @@ def crop_readings(observations: DataFrame, axes: GridAxes, rows: int, columns: i
     )
 
 
-def at_every_time(points: DataFrame, axis: TimeAxis) -> DataFrame:
-    """The keys of a dense field: each of ``points`` at every time of the axis."""
-    positions = at_every_position(points, "t_pos", axis.size)
-    return positions.join(axis.lookup(), "t_pos").select(*READING_KEY)
+def at_every_time(points: DataFrame, axis: TimeAxis, split: str | None = None) -> DataFrame:
+    """The keys of a dense field: each of ``points`` at every time of the axis or of one split."""
+    times = axis.splits[split] if split else Split(0, axis.size)
+    return (
+        at_every_position(points, "t_pos", times.size)
+        .withColumn("t_pos", F.col("t_pos") + times.start)
+        .join(axis.lookup(), "t_pos")
+        .select(*READING_KEY)
+    )
 
 
 def dense_fields(observations: DataFrame, axes: GridAxes, axis: TimeAxis) -> DataFrame:

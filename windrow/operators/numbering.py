@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.workspace import materialize
+from windrow.workspace import materialize, shuffle_partitions
 
 _POSITIONS_PER_ROW = 128
 
@@ -62,12 +62,11 @@ def at_every_position(rows: DataFrame, name: str, count: int) -> DataFrame:
     The rows are spread over the cluster between two expansions, because a small input would
     otherwise produce all of a large output in one task.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     start = F.col("_stretch") * _POSITIONS_PER_ROW
     stop = F.least(start + _POSITIONS_PER_ROW, F.lit(count))
     return (
         rows.withColumn("_stretch", counting(0, (count - 1) // _POSITIONS_PER_ROW))
-        .repartition(partitions, *rows.columns, "_stretch")
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_stretch")
         .withColumn(name, counting(start, stop - 1))
         .drop("_stretch")
     )

@@ -12,6 +12,7 @@ from windrow.functions.coordinates import snap_points
 from windrow.functions.times import timestamp
 from windrow.operators.dedup import latest
 from windrow.settings import MEASURED, POINT, READING_KEY, STATIC
+from windrow.workspace import measured
 
 
 def latest_readings(
@@ -51,7 +52,7 @@ def after_mark(observations: DataFrame, mark: datetime | None) -> DataFrame:
 
 def at_times(observations: DataFrame, times: DataFrame) -> DataFrame:
     """The rows whose time is listed in the single column of ``times``."""
-    return observations.join(times.toDF("valid_time").distinct(), "valid_time", "left_semi")
+    return observations.join(measured(times.toDF("valid_time").distinct()), "valid_time", "left_semi")
 
 
 def any_varies(names: Sequence[str]) -> Column:

@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.times import as_utc
 from windrow.operators.numbering import counting
-from windrow.operators.readings import distinct_points
-from windrow.operators.series import ahead_or_zero
+from windrow.operators.series import ahead
 from windrow.operators.tiles import TILE_KEY, TILE_SIZE, Raster, neighbour_sum, onto_tiles
 from windrow.operators.time_axis import TimeAxis
-from windrow.operators.windows import point_windows
+from windrow.operators.windows import dense_windows
 from windrow.settings import MODELLED, POINT, WindowShape
 from windrow.sources.catalog import MODELLED_FIELDS, POINT_FIELDS
 from windrow.workspace import materialize
@@ -39,14 +39,12 @@ def starting_states(
     observations: DataFrame, axis: TimeAxis, shape: WindowShape, split: str = "test"
 ) -> DataFrame:
     """``past_<name>`` and ``now_<name>`` of every window of ``split`` and every observed point."""
-    points = distinct_points(observations)
-    windows = point_windows(observations, axis, shape, MODELLED, [split], points)
-    states = windows.select(
+    states = dense_windows(observations, axis, shape, MODELLED, [split]).select(
         "split",
         "window_idx",
         *POINT,
-        *(ahead_or_zero(name, 0).alias(f"past_{name}") for name in MODELLED),
-        *(ahead_or_zero(name, shape.history).alias(f"now_{name}") for name in MODELLED),
+        *(ahead(name, 0).alias(f"past_{name}") for name in MODELLED),
+        *(ahead(name, shape.history).alias(f"now_{name}") for name in MODELLED),
     )
     return axis.with_init_time(states, shape).drop("split")
 
@@ -57,7 +55,7 @@ def as_forecast_rows(predictions: DataFrame, model_name: str | Column) -> DataFr
         F.monotonically_increasing_id().alias("forecast_id"),
         F.lit(model_name).alias("model_name"),
         *PREDICTION_COLUMNS,
-        F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("written_at"),
+        as_utc(F.current_timestamp()).alias("written_at"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from windrow.functions.weather import row_per_variable
 from windrow.operators.grid import MODEL_COLUMNS, MODEL_ROWS, GridAxes, split_statics
 from windrow.operators.readings import latest_readings
-from windrow.operators.series import ahead, split_windows, spread_by_slot
+from windrow.operators.series import ahead, gather_slots, run_ahead, slide, split_blocks
 from windrow.operators.time_axis import TimeAxis
 from windrow.settings import MODELLED, SHORT_NAMES, SPLITS, WindowShape
 
@@ -48,46 +48,37 @@ class Tiling:
         return self.locate(corners.cells()).select(*_SIZED_TILE)
 
     def gather(self, cells: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-        """One row per ``key`` and tile, whose ``cells`` array holds the values row by row."""
-        slot = (F.col("row") * F.col("width") + F.col("col")).alias("slot")
-        return (
-            self.locate(cells)
-            .groupBy(key, *_SIZED_TILE)
-            .agg(F.sort_array(F.collect_list(F.struct(slot, *values))).alias("cells"))
-            .withColumn("cells", spread_by_slot(F.col("cells")))
-        )
+        """One row per ``key`` and tile, with each of ``values`` as a grid; 0 where it is missing."""
+        height, width = F.col("height"), F.col("width")
 
+        def grid(name: str) -> Column:
+            starts = F.sequence(F.lit(1), height * width, width)
+            return F.transform(starts, lambda start: F.slice(f"{name}_block", start, width))
 
-def _indexes(length: str) -> Column:
-    return F.sequence(F.lit(0), F.col(length) - 1)
+        entries = self.locate(cells).withColumn("slot", F.col("row") * width + F.col("col"))
+        flat = gather_slots(entries, [key, *_SIZED_TILE], values, height * width, _zero())
+        return flat.select(key, *_SIZED_TILE, *(grid(name).alias(name) for name in values))
 
 
-def _cell(name: str, row: Column | int, col: Column | int) -> Column:
-    return F.get("cells", row * F.col("width") + col)[name]
-
-
-def _grid(name: str) -> Column:
-    def grid_row(row: Column) -> Column:
-        return F.transform(
-            _indexes("width"), lambda col: F.coalesce(_cell(name, row, col), F.lit(0)).cast("float")
-        )
-
-    return F.transform(_indexes("height"), grid_row)
+def _zero() -> Column:
+    return F.lit(0).cast("float")
 
 
 def _zero_grid() -> Column:
-    return F.array_repeat(F.array_repeat(F.lit(0).cast("float"), F.col("width")), F.col("height"))
+    return F.array_repeat(F.array_repeat(_zero(), F.col("width")), F.col("height"))
 
 
 def grid_samples(
     observations: DataFrame, tiling: Tiling, axis: TimeAxis, shape: WindowShape
 ) -> DataFrame:
     """Per split, window, tile and variable: ``inputs`` (past, now) and ``targets`` by step."""
-    grids = tiling.gather(latest_readings(observations, MODELLED), "valid_time", MODELLED).select(
-        "valid_time", *_SIZED_TILE, row_per_variable(MODELLED, lambda name: {"grid": _grid(name)})
+    readings = latest_readings(observations, MODELLED)
+    readings = readings.withColumns({name: F.col(name).cast("float") for name in MODELLED})
+    grids = tiling.gather(readings, "valid_time", MODELLED).select(
+        "valid_time", *_SIZED_TILE, row_per_variable(MODELLED, lambda name: {"grid": F.col(name)})
     )
     series = tiling.tiles().withColumn("variable", F.explode(F.lit(list(SHORT_NAMES.values()))))
-    windows = split_windows(
+    blocks = split_blocks(
         grids,
         axis,
         series.columns,
@@ -95,16 +86,14 @@ def grid_samples(
         SPLITS,
         shape.span,
         members=series,
+        fill=_zero_grid(),
         block_size=_WINDOWS_PER_BLOCK,
     )
-    zeros = _zero_grid()
-
-    def stack(offsets: Sequence[int]) -> Column:
-        return F.array(*(F.coalesce(ahead("grid", offset), zeros) for offset in offsets))
-
     key = ["split", "window_idx", *TILE, "variable"]
-    samples = windows.select(
-        *key, stack([0, shape.history]).alias("inputs"), stack(shape.target_offsets).alias("targets")
+    samples = slide(blocks).select(
+        *key,
+        F.array(ahead("grid", 0), ahead("grid", shape.history)).alias("inputs"),
+        run_ahead("grid", shape.target_offsets).alias("targets"),
     )
     return axis.with_init_time(samples, shape).select(*key, "init_time", "inputs", "targets")
 
@@ -119,10 +108,10 @@ def tile_constants(observations: DataFrame, tiling: Tiling, axis: TimeAxis) -> D
     return tiling.gather(cells, "split", ["latitude", "lon360", "elevation_km", "lsm"]).select(
         "split",
         *TILE,
-        F.transform(_indexes("height"), lambda row: _cell("latitude", row, 0)).alias("latitudes"),
-        F.transform(_indexes("width"), lambda col: _cell("lon360", 0, col)).alias("longitudes"),
-        _grid("elevation_km").alias("elevation_km"),
-        _grid("lsm").alias("lsm"),
+        F.transform("latitude", lambda row: row[0]).alias("latitudes"),
+        F.get("lon360", 0).alias("longitudes"),
+        "elevation_km",
+        "lsm",
         F.lit(list(PRESSURE_LEVELS)).alias("levels"),
         upper_air.alias("upper_air"),
     )

@@ -1,9 +1,9 @@
 """Sliding windows over long series, at the price of one shuffle.
 
 A series is cut into blocks of consecutive window starts. Each block also gets the ``reach``
-positions after its last start, so all its windows can be read from one short array. A value is
-then shuffled little more than once instead of once per window that uses it, and no group is larger
-than ``block_size + reach`` entries, however long a series grows.
+positions after its last start, so all its windows can be read from one short array per value,
+``<name>_block``. A value is then shuffled little more than once instead of once per window that
+uses it, and no group has more than ``block_size + reach`` entries, however long a series grows.
 
 Window rows refer to their block's arrays. Select values with :func:`ahead` before the next shuffle,
 so that the arrays are never copied.
@@ -20,103 +20,108 @@ from windrow.operators.time_axis import TimeAxis
 BLOCK_SIZE = 256
 
 
-def spread_by_slot(entries: Column) -> Column:
-    """Move each struct of a sorted array to the index in its ``slot`` field; gaps become null."""
-
-    def after_gap(entry: Column, index: Column) -> Column:
-        next_free = F.coalesce(F.get(entries, index - 1)["slot"] + 1, F.lit(0))
-        gap = F.array_repeat(F.get(entries, -1), entry["slot"] - next_free)
-        return F.concat(gap, F.array(entry))
-
-    gapless = F.try_element_at(entries, F.lit(-1))["slot"] == F.size(entries) - 1
-    return F.when(gapless, entries).otherwise(F.flatten(F.transform(entries, after_gap)))
-
-
-def _block_entries(
-    rows: DataFrame, key: Sequence[str], values: Sequence[str], reach: int, block_size: int
+def gather_slots(
+    entries: DataFrame,
+    key: Sequence[str],
+    values: Sequence[str],
+    length: Column | int,
+    fill: Column | None = None,
+    constants: Sequence[str] = (),
 ) -> DataFrame:
-    position = F.col("position")
-    blocks = counting(F.floor((position - reach) / block_size), F.floor(position / block_size))
-    slot = (position - F.col("block") * block_size).cast("int").alias("slot")
-    return rows.withColumn("block", blocks).select(
-        *key, "block", F.struct(slot, *values).alias("entry")
-    )
+    """Per ``key``, arrays ``<name>_block`` of ``length`` with each value at its row's ``slot``.
+
+    Null values and unused slots hold ``fill``. A row without a slot only makes its key appear, and
+    can bring ``constants`` for it.
+    """
+    fill, length, found = F.lit(fill), F.lit(length), F.col("found")
+    entry = F.struct("slot", *(F.coalesce(name, fill).alias(name) for name in values))
+    filler = F.struct(length.alias("slot"), *(fill.alias(name) for name in values))
 
+    def after_gap(element: Column, index: Column) -> Column:
+        next_free = F.coalesce(F.get(found, index - 1)["slot"] + 1, F.lit(0))
+        return F.concat(F.array_repeat(filler, element["slot"] - next_free), F.array(element))
 
-def _pack(entries: DataFrame, key: Sequence[str], constants: Sequence[str] = ()) -> DataFrame:
+    # The filler's slot lies just past the end, so the gap before it pads the array.
+    padded = F.flatten(F.transform(F.concat(found, F.array(filler)), after_gap))
+    dense = F.when(F.size(found) == length, found).otherwise(F.slice(padded, 1, length))
     return (
-        entries.groupBy(*key, "block")
+        entries.groupBy(*key)
         .agg(
-            F.sort_array(F.collect_list("entry")).alias("slots"),
+            F.sort_array(F.collect_list(F.when(F.isnotnull("slot"), entry))).alias("found"),
             *(F.max(name).alias(name) for name in constants),
         )
-        .withColumn("slots", spread_by_slot(F.col("slots")))
+        .withColumn("dense", dense)
+        .selectExpr(*key, *constants, *(f"dense.{name} AS {name}_block" for name in values))
     )
 
 
-def _slide(blocks: DataFrame, values: Sequence[str], starts: Column, block_size: int) -> DataFrame:
-    last_start = F.least(starts, F.lit(block_size)).cast("int") - 1
-    return (
-        blocks.withColumns({f"{name}_block": F.col(f"slots.{name}") for name in values})
-        .withColumn("start_slot", counting(0, last_start))
-        .withColumn("window_idx", (F.col("block") * block_size + F.col("start_slot")).cast("int"))
-        .drop("slots", "block")
-    )
+def _into_blocks(rows: DataFrame, reach: int, block_size: int) -> DataFrame:
+    position = F.col("position")
+    blocks = counting(F.floor((position - reach) / block_size), F.floor(position / block_size))
+    slot = (position - F.col("block") * block_size).cast("int")
+    return rows.withColumn("block", blocks).withColumn("slot", slot)
 
 
-def open_windows(
-    rows: DataFrame,
-    key: Sequence[str],
-    values: Sequence[str],
-    reach: int,
-    block_size: int = BLOCK_SIZE,
+def open_blocks(
+    rows: DataFrame, key: Sequence[str], values: Sequence[str], reach: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """A window starting at every row of each ``key``'s series, by its integer ``position``."""
-    blocks = _pack(_block_entries(rows, key, values, reach, block_size), key)
-    windows = _slide(blocks, [*values, "slot"], F.size("slots"), block_size)
-    return windows.where(ahead("slot", 0).isNotNull())
+    """The blocks around the rows of each ``key``, which have an integer ``position`` each."""
+    entries = _into_blocks(rows, reach, block_size)
+    blocks = gather_slots(entries, [*key, "block"], values, block_size + reach)
+    return blocks.withColumns({"first_window": F.col("block") * block_size, "windows": F.lit(block_size)})
 
 
-def split_windows(
+def split_blocks(
     rows: DataFrame,
     axis: TimeAxis,
     key: Sequence[str],
     values: Sequence[str],
     splits: Sequence[str],
     span: int,
+    *,
     reach: int | None = None,
     members: DataFrame | None = None,
+    fill: Column | None = None,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """The windows of each ``key`` and split, from rows with one ``valid_time`` per key.
+    """The blocks of each ``key`` and split, from rows with one ``valid_time`` per key.
 
-    A window exists if ``span`` positions after its start lie in its split. It can look ``reach``
-    positions ahead (by default ``span``) and sees null beyond the split.
+    A block has ``windows`` windows from ``first_window`` on. A window exists if ``span`` positions
+    after its start lie in its split. It can look ``reach`` positions ahead (by default ``span``),
+    and sees ``fill`` where values are missing or the split has ended.
 
-    Keys listed in ``members`` get every window, and their windows get any other columns of
-    ``members``. Other keys have no windows in blocks where they have no rows at all.
+    Keys listed in ``members`` get every block, along with any other columns of ``members``. Other
+    keys lack the blocks in which they have no rows at all.
     """
+    reach = reach or span
     constants = [] if members is None else [name for name in members.columns if name not in key]
-    key = [*key, "split"]
     windows = axis.window_count(span, splits)
-    starts_left = windows - F.col("block") * block_size
+    first_window = F.col("block") * block_size
     placed = axis.place(rows).withColumnRenamed("split_pos", "position")
-    entries = _block_entries(placed, key, values, reach or span, block_size)
-    entries = entries.where((F.col("block") >= 0) & (starts_left > 0))
+    entries = _into_blocks(placed, reach, block_size).where(first_window.between(0, windows - 1))
     if members is not None:
         every_block = members.withColumn("split", F.explode(F.lit(list(splits))))
         every_block = every_block.withColumn("block", counting(0, F.ceil(windows / block_size) - 1))
         entries = entries.unionByName(every_block, allowMissingColumns=True)
-    return _slide(_pack(entries, key, constants), values, starts_left, block_size)
+    group = [*key, "split", "block"]
+    return gather_slots(entries, group, values, block_size + reach, fill, constants).withColumns(
+        {"first_window": first_window, "windows": F.least(windows - first_window, F.lit(block_size))}
+    )
+
+
+def slide(blocks: DataFrame) -> DataFrame:
+    """One row per window of each block, numbered by ``window_idx``."""
+    windows = blocks.withColumn("start_slot", counting(0, F.col("windows").cast("int") - 1))
+    return windows.withColumn("window_idx", (F.col("first_window") + F.col("start_slot")).cast("int"))
 
 
-def ahead(name: str, offset: int | Column) -> Column:
-    """The value of ``name`` at ``offset`` positions after a window's start; null if missing."""
-    if isinstance(offset, int):
-        return F.expr(f"get({name}_block, start_slot + {offset})")
+def ahead(name: str, offset: Column | int) -> Column:
+    """The value of ``name`` at ``offset`` positions after a window's start."""
     return F.get(f"{name}_block", F.col("start_slot") + offset)
 
 
-def ahead_or_zero(name: str, offset: int | Column) -> Column:
-    """Like :func:`ahead`, with the zero that dense model input holds in place of missing data."""
-    return F.zeroifnull(ahead(name, offset))
+def run_ahead(name: str, offsets: range) -> Column:
+    """The values of ``name`` at several offsets, as an array."""
+    if offsets.step == 1:
+        return F.slice(f"{name}_block", F.col("start_slot") + offsets.start + 1, len(offsets))
+    return F.array(*(ahead(name, offset) for offset in offsets))

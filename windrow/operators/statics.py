@@ -1,8 +1,4 @@
-"""Terrain geopotential ``z`` and land share ``lsm`` of the grid points.
-
-The lookup grows with the grid, so no join here forces a broadcast: Spark broadcasts it while its
-measured size allows, and otherwise shuffles and splits hot points.
-"""
+"""Terrain geopotential ``z`` and land share ``lsm`` of the grid points."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +8,12 @@ from windrow.functions.weather import elevation_m
 from windrow.operators.dedup import latest
 from windrow.operators.readings import any_varies
 from windrow.settings import POINT, STATIC
+from windrow.workspace import measured
 
 
 def static_lookup(static_points: DataFrame) -> DataFrame:
-    """The ``z`` and ``lsm`` stored last for each grid point."""
-    return latest(snap_points(static_points), POINT, "static_id").select(*POINT, *STATIC)
+    """The ``z`` and ``lsm`` stored last for each grid point, ready to be joined."""
+    return measured(latest(snap_points(static_points), POINT, "static_id").select(*POINT, *STATIC))
 
 
 def audited_lookup(static_points: DataFrame) -> DataFrame:
@@ -42,7 +39,7 @@ def repair_statics(observations: DataFrame, lookup: DataFrame) -> DataFrame:
     Stored values and coordinates stay as they are.
     """
     known = lookup.toDF(*(f"known_{name}" for name in lookup.columns))
-    same_point = [snap(F.col(axis)) == F.col(f"known_{axis}") for axis in POINT]
+    same_point = [snap(axis) == F.col(f"known_{axis}") for axis in POINT]
     return (
         observations.where(lacks_statics())
         .join(known, same_point, "left")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.coordinates import snap_points
-from windrow.functions.times import hours, month_of, whole_hours
+from windrow.functions.times import hours, month_number, whole_hours
 from windrow.operators.readings import distinct_keys, latest_readings, newest_time
 from windrow.operators.statics import lacks_statics
 from windrow.operators.time_axis import TimeAxis
@@ -97,7 +97,7 @@ def series_gaps(observations: DataFrame, axis: TimeAxis) -> DataFrame:
 
     Series are sorted a month at a time; gaps between months come from each month's two ends.
     """
-    stamps = distinct_keys(observations).withColumn("month", month_of(F.col("valid_time")))
+    stamps = distinct_keys(observations).withColumn("month", month_number(F.col("valid_time")))
     following = F.lead("valid_time").over(Window.partitionBy(*POINT, "month").orderBy("valid_time"))
     within_months = stamps.select(*POINT, "valid_time", following)
     across_months = (

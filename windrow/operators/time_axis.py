@@ -4,20 +4,17 @@ Windows and forecast steps count positions on this axis, not clock hours: an hou
 everywhere is simply stepped over.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.functions.times import month_of, timestamp
-from windrow.operators.numbering import number_by_ranges
+from windrow.functions.times import month_number, timestamp
 from windrow.settings import SPLITS, SplitShares, WindowShape
-from windrow.workspace import materialize
-
-# More than a century of hours, a few tens of megabytes. A longer axis is joined by shuffle.
-MAX_BROADCAST_TIMES = 1_000_000
+from windrow.workspace import broadcast_if_small, materialize
 
 
 @dataclass(frozen=True)
@@ -47,7 +44,7 @@ class TimeAxis:
 
     def as_lookup(self, per_time: DataFrame) -> DataFrame:
         """Mark a table with at most one row per time for broadcast, if the axis is short enough."""
-        return F.broadcast(per_time) if self.size <= MAX_BROADCAST_TIMES else per_time
+        return broadcast_if_small(per_time, self.size)
 
     def lookup(self, time: str = "valid_time", position: str = "t_pos") -> DataFrame:
         """The join side that translates between times and positions, under the given names."""
@@ -113,17 +110,30 @@ def split_positions(count: int, shares: SplitShares = SplitShares()) -> dict[str
 
 
 def build_time_axis(observations: DataFrame, shares: SplitShares = SplitShares()) -> TimeAxis:
-    """Scan the time column once, number its distinct values month by month and split them."""
-    distinct = observations.select("valid_time").distinct()
-    month = month_of(F.col("valid_time"))
-    numbered = materialize(number_by_ranges(distinct, "t_pos", ["valid_time"], month))
-    return split_time_axis(numbered, shares)
+    """Scan the time column once, number its distinct values and split them.
+
+    Each calendar month is sorted on its own; only the months' sizes are added up in one place.
+    """
+    in_month = Window.partitionBy("month").orderBy("valid_time")
+    ranked = materialize(
+        observations.select("valid_time")
+        .distinct()
+        .withColumn("month", month_number(F.col("valid_time")))
+        .withColumns(
+            {"rank": F.row_number().over(in_month), "next": F.lead("valid_time").over(in_month)}
+        )
+    )
+    offsets, count = {}, 0
+    for month, size in sorted(ranked.where(F.isnull("next")).select("month", "rank").collect()):
+        offsets[month], count = count, count + size
+    offset = F.from_json(F.lit(json.dumps(offsets)), "map<string, bigint>")
+    position = offset[F.col("month").cast("string")] + F.col("rank") - 1
+    return split_time_axis(ranked.select("valid_time", position.alias("t_pos")), count, shares)
 
 
-def split_time_axis(numbered: DataFrame, shares: SplitShares = SplitShares()) -> TimeAxis:
-    """Split a stored table of ``valid_time`` and ``t_pos``."""
-    position = F.col("t_pos")
-    ranges = split_positions(numbered.count(), shares)
+def split_time_axis(numbered: DataFrame, count: int, shares: SplitShares) -> TimeAxis:
+    """Split a stored table of ``count`` rows with ``valid_time`` and ``t_pos``."""
+    ranges = split_positions(count, shares)
     ends = [end for span in ranges.values() if span for end in (span[0], span[-1])]
     time_at = _times_at(numbered, ends)
     splits = {
@@ -132,6 +142,7 @@ def split_time_axis(numbered: DataFrame, shares: SplitShares = SplitShares()) ->
         else Split(span.start, 0)
         for name, span in ranges.items()
     }
+    position = F.col("t_pos")
     name = F.coalesce(*(F.when(position < span.stop, name) for name, span in ranges.items()))
     start = F.coalesce(*(F.when(position < span.stop, span.start) for span in ranges.values()))
     times = numbered.select(

@@ -9,7 +9,7 @@ from windrow.functions.scores import all_finite
 from windrow.functions.times import hours, timestamp
 from windrow.operators.numbering import counting, number_by_ranges
 from windrow.operators.readings import distinct_points, latest_readings, point_count
-from windrow.operators.series import ahead_or_zero, split_windows
+from windrow.operators.series import ahead, run_ahead, slide, split_blocks
 from windrow.operators.time_axis import TimeAxis, batch_of
 from windrow.settings import MODELLED, POINT, SPLITS, WIND, WindowShape
 
@@ -17,23 +17,41 @@ from windrow.settings import MODELLED, POINT, SPLITS, WIND, WindowShape
 BATCHES_PER_UPDATE = 192
 
 
-def point_windows(
+def point_blocks(
     observations: DataFrame,
     axis: TimeAxis,
     shape: WindowShape,
     values: Sequence[str],
-    splits: Sequence[str] = SPLITS,
-    points: DataFrame | None = None,
+    splits: Sequence[str],
     min_steps: int | None = None,
+    **derived: Column,
 ) -> DataFrame:
-    """One row per split, window and point, to be read with :func:`series.ahead`.
+    """Blocks of each point's readings and of columns ``derived`` from them; null where missing.
 
-    ``points`` get every window, even with no data near it, and hand their other columns on to it.
     ``min_steps`` admits the windows at the end of a split that have only that many targets.
     """
-    readings = latest_readings(observations.where(axis.during(splits)), values)
+    readings = latest_readings(observations.where(axis.during(splits)), values).withColumns(derived)
     span = shape.history + shape.stride * (min_steps or shape.steps)
-    return split_windows(readings, axis, POINT, values, splits, span, shape.span, points)
+    return split_blocks(readings, axis, POINT, [*values, *derived], splits, span, reach=shape.span)
+
+
+def dense_windows(
+    observations: DataFrame,
+    axis: TimeAxis,
+    shape: WindowShape,
+    values: Sequence[str],
+    splits: Sequence[str] = SPLITS,
+    points: DataFrame | None = None,
+) -> DataFrame:
+    """Every window of every point as a model sees it, with 0 for missing values.
+
+    ``points`` are by default all those ever observed; any other columns pass on to their windows.
+    """
+    readings = latest_readings(observations.where(axis.during(splits)), values)
+    points = distinct_points(observations) if points is None else points
+    return slide(
+        split_blocks(readings, axis, POINT, values, splits, shape.span, members=points, fill=F.lit(0.0))
+    )
 
 
 def per_step(windows: DataFrame, shape: WindowShape) -> DataFrame:
@@ -50,15 +68,12 @@ def supervised_samples(observations: DataFrame, axis: TimeAxis, shape: WindowSha
     """Both input states and the targets of every window and point; missing values are 0."""
 
     def state(offset: int) -> Column:
-        return F.array(*(ahead_or_zero(name, offset) for name in MODELLED))
-
-    def targets(name: str) -> Column:
-        return F.array(*(ahead_or_zero(name, offset) for offset in shape.target_offsets))
+        return F.array(*(ahead(name, offset) for name in MODELLED))
 
     key = ["split", "window_idx", *POINT]
     arrays = {"past_state": state(0), "now_state": state(shape.history)}
-    arrays |= {f"{name}_targets": targets(name) for name in MODELLED}
-    windows = point_windows(observations, axis, shape, MODELLED, SPLITS, distinct_points(observations))
+    arrays |= {f"{name}_targets": run_ahead(name, shape.target_offsets) for name in MODELLED}
+    windows = dense_windows(observations, axis, shape, MODELLED)
     samples = windows.withColumns(arrays).select(*key, *arrays)
     return axis.with_init_time(samples, shape).select(*key, "init_time", *arrays)
 

@@ -102,7 +102,7 @@ def refresh_store_to_baseline(
         return build_time_axis(merged_readings(spark, out_dir), shares).times
 
     def score() -> DataFrame:
-        axis = split_time_axis(times, shares)
+        axis = split_time_axis(times, times.count(), shares)
         scores = baselines.observed_persistence_scores(merged_readings(spark, out_dir), axis, shape)
         return baselines.mean_over_batches(scores, "step").select("step", "pairs", "rmse")
 

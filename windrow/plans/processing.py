@@ -46,10 +46,11 @@ class ProcessedStore:
         ends = self.rows.read({commits[0], commits[-1]})
         return tuple(ends.agg(F.min("valid_time"), F.max("valid_time")).first())
 
-    def process(self, observations: DataFrame) -> Increment:
+    def process(self, observations: DataFrame, run_no: int | None = None) -> Increment:
         """Append the readings newer than the high-water mark; all of them to an empty table.
 
         Location ids are committed first. If the run stops after that, the next finds and uses them.
+        ``run_no`` labels the new rows, by default with the number of their increment.
         """
         base_time, mark = self.time_range()
         fresh = after_mark(observations, mark)
@@ -60,7 +61,7 @@ class ProcessedStore:
 
         added = self.locations.register(fresh)
         rows = with_features(latest_readings(fresh), base_time or earliest, self.locations.read())
-        rows = rows.withColumn("run_no", F.lit(len(self.rows.commits()) + 1))
+        rows = rows.withColumn("run_no", F.lit(run_no or self.rows.next_commit() + 1))
         increment = Increment(rows_read, self.rows.append(rows), added)
         log.info("processed %s", increment)
         return increment
@@ -87,7 +88,7 @@ def append_processed_increments(
     """
     store = ProcessedStore(spark, out_dir or new_folder(spark, "increments"))
     observations = read_table(spark, data_dir, "observations")
-    for moment in sorted(earlier_runs):
-        store.process(observations.where(F.col("loaded_at") < timestamp(moment)))
-    store.process(observations)
+    for run_no, moment in enumerate(sorted(earlier_runs), 1):
+        store.process(observations.where(F.col("loaded_at") < timestamp(moment)), run_no)
+    store.process(observations, len(earlier_runs) + 1)
     return store.rows.read().select(*READING_KEY, "obs_id", "run_no", *FEATURES)

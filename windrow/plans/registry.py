@@ -10,6 +10,7 @@ from windrow.plans import (
     experiments,
     forecasting,
     loading,
+    network,
     processing,
     scoring,
     store,
@@ -25,6 +26,7 @@ JOB_MODULES = (
     forecasting,
     scoring,
     training,
+    network,
     experiments,
     streams,
 )
@@ -32,12 +34,12 @@ JOB_MODULES = (
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
-    required = [name for name, p in signature.parameters.items() if p.default is p.empty]
-    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+    leading = list(signature.parameters)[:2]
+    return leading == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that need only a session and a data folder."""
+    """The public functions of the job modules that turn a data folder into a DataFrame."""
     return {
         name: member
         for module in JOB_MODULES

@@ -11,9 +11,8 @@ _FOLDER = files(__name__)
 _DEFINITION = re.compile(r"^(\w+) AS \(\n.*?^\)", re.MULTILINE | re.DOTALL)
 
 
-def statement(job: str) -> str:
-    """A job's complete statement: its own query, after the common definitions that it uses."""
-    query = _FOLDER.joinpath(f"{job}.sql").read_text(encoding="utf-8")
+def with_definitions(query: str) -> str:
+    """A query, preceded by the common definitions that it uses."""
     common = _FOLDER.joinpath("_common.sql").read_text(encoding="utf-8")
     used = []
     for definition in reversed(list(_DEFINITION.finditer(common))):
@@ -25,6 +24,11 @@ def statement(job: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{query})"
 
 
+def statement(job: str) -> str:
+    """A job's complete statement."""
+    return with_definitions(_FOLDER.joinpath(f"{job}.sql").read_text(encoding="utf-8"))
+
+
 def all_statements() -> dict[str, str]:
     """The statement of every job that has one, by the job's name."""
     names = sorted(file.name for file in _FOLDER.iterdir() if not file.name.startswith("_"))

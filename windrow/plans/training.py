@@ -32,10 +32,9 @@ def train_phased_sweep(
     row per run, with each phase's winner marked.
     """
     folder = TextFolder(spark, out_dir or new_folder(spark, "sweep"))
-    horizons = sorted({phase.steps for phase in phases})
-    shape = WindowShape(history, horizon=horizons[-1])
-    samples = step_model.training_samples(*split_store(spark, data_dir, shares), shape)
-    outcomes = sweep.run_sweep(step_model.summarize(samples, horizons), phases, folder)
+    horizons = [phase.steps for phase in phases]
+    data = step_model.summarize(*split_store(spark, data_dir, shares), history, horizons)
+    outcomes = sweep.run_sweep(data, phases, folder)
     return local_table(spark, map(astuple, outcomes), sweep.OUTCOME_FIELDS).drop("checkpoint_path")
 
 

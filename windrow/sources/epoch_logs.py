@@ -19,7 +19,8 @@ RUN = ("experiment_id", "phase", "lr_label")
 EPOCH = (*RUN, "epoch")
 
 _EPOCH_PATH = rf"^training/([^/]+)/lr_([^/]+)/epoch_([0-9]+)/{re.escape(EPOCH_FILE)}\z"
-_METRIC_NAME = r"(?s)^(train|val)/(.+?)(?:_step_([0-9]+))?\z"
+_STAGES = ("train", "val")
+_STEP_SUFFIX = "_step_"
 
 
 def _epoch_cells(files: DataFrame) -> DataFrame:
@@ -65,23 +66,24 @@ def epoch_losses(files: DataFrame) -> DataFrame:
 
 def epoch_metrics(files: DataFrame) -> DataFrame:
     """All logged cells in long form: stage, metric, step (0 for none) and ``metric_value``."""
-
-    def name_part(group: int) -> Column:
-        return F.regexp_extract("name", _METRIC_NAME, group)
-
+    name, stage, rest, digits = map(F.col, ("name", "stage", "rest", "digits"))
+    metric_length = F.length(rest) - F.length(digits) - len(_STEP_SUFFIX)
+    has_step = (metric_length > 0) & digits.rlike(r"^[0-9]+\z")
     return (
         latest(_epoch_cells(files), EPOCH, "file_id")
         .where(F.isnotnull("cells"))
         .select(*EPOCH, "cells", F.posexplode("header").alias("index", "name"))
-        .select(
-            *EPOCH,
-            name_part(1).alias("stage"),
-            name_part(2).alias("metric"),
-            F.concat(F.lit("0"), name_part(3)).try_cast("int").alias("step"),
-            "index",
-            parse_number(F.get("cells", "index")).alias("metric_value"),
+        .withColumn("stage", F.substring_index(name, "/", 1))
+        .withColumn("rest", F.substr(name, F.length(stage) + 2))
+        .where(stage.isin(*_STAGES) & (rest != ""))
+        .withColumn("digits", F.substring_index(rest, _STEP_SUFFIX, -1))
+        .withColumns(
+            {
+                "metric": F.when(has_step, F.left(rest, metric_length)).otherwise(rest),
+                "step": F.when(has_step, digits.try_cast("int")).otherwise(0),
+                "metric_value": parse_number(F.get("cells", "index")),
+            }
         )
-        .where((F.col("stage") != "") & F.isnotnull("step"))
         .groupBy(*EPOCH, "stage", "metric", "step")
         .agg(F.min_by("metric_value", "index").alias("metric_value"))
     )

@@ -1,10 +1,16 @@
 """Listing and renaming on whichever file system Spark itself resolves a path to."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
 
+def pending_name() -> str:
+    """An unused name for unfinished output. Spark's readers pass over names like it."""
+    return f"_pending-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder, which need not exist yet. All names are relative to it."""
 

@@ -5,14 +5,13 @@ therefore see a change entirely or not at all. Nothing is overwritten or removed
 one writer at a time.
 """
 
-import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from windrow.sources.filesystem import Folder
+from windrow.sources.filesystem import Folder, pending_name
 from windrow.workspace import local_table
 
 
@@ -32,6 +31,9 @@ class Table:
         """The numbers of the finished commits, oldest first."""
         return [int(name.partition("=")[2]) for name in self.folder.glob("commit=*")]
 
+    def next_commit(self) -> int:
+        return max(self.commits(), default=-1) + 1
+
     def _scan(self, names: Iterable[str]) -> DataFrame:
         paths = [self.folder.path(name) for name in names]
         if not paths:
@@ -39,13 +41,11 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _commit(self, rows: DataFrame, number: int | None = None, by: Sequence[str] = ()) -> int:
-        pending = f"_pending-{uuid.uuid4().hex}"
+        pending = pending_name()
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.partitionBy(*by).parquet(self.folder.path(pending))
-        if number is None:
-            number = max(self.commits(), default=-1) + 1
-        self.folder.rename(pending, _commit_name(number))
+        self.folder.rename(pending, _commit_name(self.next_commit() if number is None else number))
         return written.get["rows"]
 
 
@@ -142,6 +142,23 @@ def publish(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     return table.read()
 
 
+def publish_routed(rows: DataFrame, path: str, routes: dict[str, Column]) -> list[DataFrame]:
+    """Publish several tables under ``path`` in one pass; a row takes the first route it matches."""
+    spark, pending = rows.sparkSession, pending_name()
+    folder = Folder(spark, path)
+    route = F.coalesce(*(F.when(condition, name) for name, condition in routes.items()))
+    rows.withColumn("route", route).write.partitionBy("route").parquet(folder.path(pending))
+    tables = {name: SnapshotTable(spark, folder.path(name), rows.schema) for name in routes}
+    for name, table in tables.items():
+        written = f"{pending}/route={name}"
+        if folder.glob(written):
+            folder.create(name)
+            folder.rename(written, f"{name}/{_commit_name(table.next_commit())}")
+        else:
+            table.replace(rows.limit(0))
+    return [table.read() for table in tables.values()]
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The newest snapshot at ``path``."""
     folder = Folder(spark, path)

@@ -4,9 +4,9 @@ Spark's writers choose their own file names, so these files go through Arrow's f
 also work inside tasks.
 """
 
+import copy
 import posixpath
 import shutil
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import quote
@@ -16,7 +16,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.sources.filesystem import Folder
+from windrow.sources.filesystem import Folder, pending_name
 from windrow.workspace import new_folder
 
 
@@ -33,6 +33,11 @@ class TextFolder:
             raise ValueError(f"{name!r} points outside {self.uri}")
         return f"{self._root}/{name}"
 
+    def subfolder(self, name: str | int) -> "TextFolder":
+        inner = copy.copy(self)
+        inner.uri, inner._root = f"{self.uri}/{name}", self._path(str(name))
+        return inner
+
     def exists(self, name: str) -> bool:
         return self._files.get_file_info(self._path(name)).is_file
 
@@ -52,7 +57,7 @@ class TextFolder:
     def writing(self, name: str) -> Iterator[pa.NativeFile]:
         """A stream whose bytes become the file ``name`` once the block ends without an error."""
         folder = posixpath.dirname(self._path(name))
-        pending = f"{folder}/_pending-{uuid.uuid4().hex}"
+        pending = f"{folder}/{pending_name()}"
         self._files.create_dir(folder)
         with self._files.open_output_stream(pending) as sink:
             yield sink

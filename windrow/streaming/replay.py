@@ -1,11 +1,10 @@
 """Backfill: feed stored history through a streaming job, in the order in which it arrived."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.sources.catalog import read_table
+from windrow.sources.filesystem import pending_name
 from windrow.streaming.job import StreamJob
 
 
@@ -26,7 +25,7 @@ def replay(job: StreamJob, data_dir: str, deliveries: int, **arrivals: Column) -
     """
     folder = job.folder
     if not folder.glob("backlog"):
-        pending = f"_pending-{uuid.uuid4().hex}"
+        pending = pending_name()
         for table, arrival in arrivals.items():
             rows = _with_delivery(read_table(job.spark, data_dir, table), arrival, deliveries)
             rows.write.partitionBy("delivery").parquet(folder.path(f"{pending}/{table}"))

@@ -5,12 +5,16 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Enough for every point of a global quarter-degree grid: about 100 MB of narrow rows.
+MAX_BROADCAST_ROWS = 1_100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -30,12 +34,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/windrow/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks to spread few rows over when each of them means much work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` narrow rows for broadcast. More than the limit are joined by shuffle."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
+
+def measured(lookup: DataFrame) -> DataFrame:
+    """Compute and count a narrow join side now, and mark it for broadcast if it is small.
+
+    Spark takes an aggregate to be as large as its input. It would shuffle the other side of the
+    join before finding out that there was no need.
+    """
+    size = Observation()
+    stored = materialize(lookup.observe(size, F.count("*").alias("rows")))
+    return broadcast_if_small(stored, size.get["rows"])
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a table whose exact size Spark knows and that needs no Python worker to read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
