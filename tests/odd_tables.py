@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows. All content, corrupt text included, is made up for tests."""
+"""Small input tables of awkward rows. All content, corrupt text included, is made up for tests."""
 
 import io
 import json
@@ -27,7 +27,17 @@ GRID = [(lat, lon) for lat in (0.25, 0.0, -0.25) for lon in (-0.25, 0.0, 0.25)][
 TIED, POLE, EARLY_ONLY, LATE_ONLY = (43.125, -0.375), (90.0, 180.0), (-90.0, -180.0), (0.5, 0.0)
 POINTS = [*GRID, TIED, POLE, EARLY_ONLY, LATE_ONLY]
 TYPICAL = {"t2m": 285, "u10": 0, "v10": 0, "msl": 101000, "sp": 95000, "d2m": 280}
-BAD_TIMES = (None, "", "2024-02-30 01:00:00", "2024-1-20 01:00:00", "2024-01-20 01:00:00\n", "2024-01-20T01:00:00", " 2024-01-20 01:00:00", "２０２４-01-20 01:00:00", "2024-01-20 24:00:00")
+BAD_TIMES = (
+    None,
+    "",
+    "2024-02-30 01:00:00",
+    "2024-1-20 01:00:00",
+    "2024-01-20 01:00:00\n",
+    "2024-01-20T01:00:00",
+    " 2024-01-20 01:00:00",
+    "２０２４-01-20 01:00:00",
+    "2024-01-20 24:00:00",
+)
 
 
 def numbered(name: str, rows: list[dict], rng: random.Random) -> list[dict]:
@@ -57,10 +67,16 @@ def observations(rng: random.Random) -> list[dict]:
             values |= {GRID[0]: {"u10": 0.1, "v10": 0.0}, GRID[1]: {"msl": None}}.get(point, {})
             if position == 300:
                 values["v10"] = None
-            for _ in range(150 if (position, point) == (295, GRID[4]) else rng.choice([1] * 8 + [2, 3])):
-                statics = {"z": rng.choice([None, -40.5, 12000.25]), "lsm": rng.choice([None, 0.0, 1.0])}
+            for _ in range(
+                150 if (position, point) == (295, GRID[4]) else rng.choice([1] * 8 + [2, 3])
+            ):
+                statics = {
+                    "z": rng.choice([None, -40.5, 12000.25]), "lsm": rng.choice([None, 0.0, 1.0])
+                }
                 loaded = time + timedelta(hours=rng.choice([2] * 6 + [30, 200]))
-                rows.append({"valid_time": time, "loaded_at": loaded} | place(point, rng) | values | statics)
+                rows.append(
+                    {"valid_time": time, "loaded_at": loaded} | place(point, rng) | values | statics
+                )
                 if point != GRID[0] and rng.random() < 0.5:
                     values = values | {"u10": rng.choice([None, 1.5])}
     return numbered("obs_id", rows, rng)
@@ -80,7 +96,8 @@ def forecasts(rng: random.Random) -> list[dict]:
                     values = weather(rng, step)
                     if rng.random() < 0.05:
                         values[rng.choice(MODELLED)] = rng.choice([math.nan, math.inf, -math.inf])
-                    key = {"model_name": model, "init_time": start, "step": step} | place(point, rng)
+                    key = {"model_name": model, "init_time": start, "step": step}
+                    key |= place(point, rng)
                     rows.append(key | values | {"written_at": hour(rng.randrange(2000))})
     return numbered("forecast_id", rows, rng)
 
@@ -94,14 +111,18 @@ def point_records(rng: random.Random, stored: list[dict]) -> list[dict]:
             changes = [{}, {}, {}, {"sp": None}, weather(rng, line), {"longitude": None}]
             if block % 3 == 0:
                 changes += 3 * [{"valid_time": rng.choice(BAD_TIMES)}]
-            row |= rng.choice(changes) | {"block_id": block, "line_no": line, "received_at": hour(block)}
+            row |= rng.choice(changes) | {
+                "block_id": block, "line_no": line, "received_at": hour(block)
+            }
             rows += [row] * rng.choice([1, 1, 3])
     return rng.sample(rows, len(rows))
 
 
 def static_points(rng: random.Random) -> list[dict]:
     rows = [
-        place(point, rng) | {"z": rng.choice([-12.0, 9806.65, 20000.0]), "lsm": rng.choice([0.2, 0.5])}
+        place(point, rng) | {
+            "z": rng.choice([-12.0, 9806.65, 20000.0]), "lsm": rng.choice([0.2, 0.5])
+        }
         for point in [*POINTS[1:-2], *GRID[2:6]]
     ]
     return numbered("static_id", rows, rng)
@@ -113,7 +134,13 @@ def static_grids(rng: random.Random) -> list[dict]:
     rows = [
         {"latitudes": [0.0, 7.0], "longitudes": [0.25, None], "z": [[9.0, 9.0]] * 2, "lsm": mask},
         axes | {"z": z, "land_sea_mask": mask},
-        {"latitudes": [5.0, 5.001], "longitudes": [5.0, 4.999], "z": z, "lsm": mask, "land_sea_mask": []},
+        {
+            "latitudes": [5.0, 5.001],
+            "longitudes": [5.0, 4.999],
+            "z": z,
+            "lsm": mask,
+            "land_sea_mask": [],
+        },
         {"latitudes": [], "longitudes": [1.0], "z": [], "lsm": []},
         axes | {"lsm": mask},
         axes | {"z": z},
@@ -156,7 +183,12 @@ def point_downloads(rng: random.Random) -> list[dict]:
         b"",
         None,
     ]
-    asked = {"latitude": 0.0, "longitude": 0.0, "block_start": date(2024, 4, 1), "block_end": date(2024, 4, 2)}
+    asked = {
+        "latitude": 0.0,
+        "longitude": 0.0,
+        "block_start": date(2024, 4, 1),
+        "block_end": date(2024, 4, 2),
+    }
     rows = [asked | {"fetched_at": hour(rng.randrange(99)), "zip_bytes": data} for data in archives]
     return numbered("download_id", rows, rng)
 
@@ -165,13 +197,32 @@ def station_payloads(rng: random.Random) -> list[dict]:
     def body(charset: str, *reports) -> bytes:
         return json.dumps(reports, ensure_ascii=False).encode(charset)
 
-    report = {"station": "A", "name": "Peña € ", "day": "2024-01-18", "lat": -0.125, "lon": 0.125, "wind": 3}
+    report = {
+        "station": "A",
+        "name": "Peña € ",
+        "day": "2024-01-18",
+        "lat": -0.125,
+        "lon": 0.125,
+        "wind": 3,
+    }
     responses = [
         ("text/plain", body("iso-8859-15", report, report | {"day": "2024-01-19", "temp": 1.5})),
-        ("Application/JSON; Charset= UTF-8 ", body("utf-8", report | {"wind": 9}, report | {"wind": 4.5})),
-        ("text/plain;charset=x;charset=utf-16", body("utf-16", report | {"station": "a"}, 7, None, [report])),
-        ("text/plain", body("iso-8859-15", report | {"station": "B", "wind": True, "name": 5, "lat": "1"})),
-        ("text/plain", body("iso-8859-15", report | {"station": 5}, report | {"day": "2024-02-30"})),
+        (
+            "Application/JSON; Charset= UTF-8 ",
+            body("utf-8", report | {"wind": 9}, report | {"wind": 4.5}),
+        ),
+        (
+            "text/plain;charset=x;charset=utf-16",
+            body("utf-16", report | {"station": "a"}, 7, None, [report]),
+        ),
+        (
+            "text/plain",
+            body("iso-8859-15", report | {"station": "B", "wind": True, "name": 5, "lat": "1"}),
+        ),
+        (
+            "text/plain",
+            body("iso-8859-15", report | {"station": 5}, report | {"day": "2024-02-30"}),
+        ),
         ("text/plain;charset=utf-8", body("iso-8859-15", report | {"station": "C"})),
         ("text/plain;charset=hex", b"5b5d"),
         ("text/plain;charset=", b"[]"),
@@ -206,7 +257,9 @@ def run_plans(rng: random.Random) -> list[dict]:
 
 
 def listing(rng: random.Random, experiment: int, path: str, **content) -> dict:
-    return {"experiment_id": experiment, "file_path": path, "modified_at": hour(rng.randrange(4))} | content
+    return {
+        "experiment_id": experiment, "file_path": path, "modified_at": hour(rng.randrange(4))
+    } | content
 
 
 def run_folder(plan: dict) -> str:
@@ -214,14 +267,30 @@ def run_folder(plan: dict) -> str:
 
 
 def epoch_files(rng: random.Random, plans: list[dict]) -> list[dict]:
-    names = ["val/loss", "train/loss", "val/rmse_step_1", "val/rmse_step_01", "val/_step_2", "lr", "val/", "val/a_step_x", "train/a_step_1_step_2", "val/7"]
+    names = [
+        "val/loss",
+        "train/loss",
+        "val/rmse_step_1",
+        "val/rmse_step_01",
+        "val/_step_2",
+        "lr",
+        "val/",
+        "val/a_step_x",
+        "train/a_step_1_step_2",
+        "val/7",
+    ]
     rows = []
     for plan in plans[3:]:
         for epoch in rng.sample(range(120), rng.choice([1, 8, 40])):
             header = ",".join(rng.sample(names, len(names) - 1))
-            cells = [rng.choice([str(rng.randrange(12) / 4)] * 12 + ["", "inf", "-inf", "nan", "x"]) for _ in names]
+            cells = [
+                rng.choice([str(rng.randrange(12) / 4)] * 12 + ["", "inf", "-inf", "nan", "x"])
+                for _ in names
+            ]
             values = ",".join(cells[: rng.choice([3, 9, 9, 9, 10])])
-            text = rng.choice([f"{header}\n{values}", f"{header}\r\n{values}\r\n"] * 6 + [None, "", f"{header}\n"])
+            text = rng.choice(
+                [f"{header}\n{values}", f"{header}\r\n{values}\r\n"] * 6 + [None, "", f"{header}\n"]
+            )
             name = rng.choice(["metricas.csv"] * 12 + ["metricas.csv.bak", "Metricas.csv"])
             path = f"training/{run_folder(plan)}/epoch_{epoch:0{rng.choice([1, 2, 3])}}/{name}"
             rows.append(listing(rng, plan["experiment_id"], path, csv_text=text))
@@ -246,7 +315,21 @@ def batch_logs(rng: random.Random) -> list[dict]:
 
 
 def checkpoint_files(rng: random.Random, plans: list[dict]) -> list[dict]:
-    names = ["completed.txt"] * 4 + ["last.ckpt", "last-v1.ckpt", "model-01-2.50.ckpt", "model-02-2.5.ckpt", "model-03-10.0.ckpt", "model-04-1e-05.ckpt", "model-05-nan.ckpt", "model-e=6-loss=1.5.ckpt", "model-07-0.1-v1.ckpt", "model-08-0.2.ckpt.ckpt", "Model-09-0.1.CKPT", "3.ckpt", "año.ckpt"]
+    names = ["completed.txt"] * 4 + [
+        "last.ckpt",
+        "last-v1.ckpt",
+        "model-01-2.50.ckpt",
+        "model-02-2.5.ckpt",
+        "model-03-10.0.ckpt",
+        "model-04-1e-05.ckpt",
+        "model-05-nan.ckpt",
+        "model-e=6-loss=1.5.ckpt",
+        "model-07-0.1-v1.ckpt",
+        "model-08-0.2.ckpt.ckpt",
+        "Model-09-0.1.CKPT",
+        "3.ckpt",
+        "año.ckpt",
+    ]
     folders = [(plan["experiment_id"], f"checkpoints/{run_folder(plan)}/") for plan in plans]
     folders += [(0, ""), (0, "checkpoints/elastic/"), (folders[0][0], f"{folders[0][1]}old/")] * 3
     rows = [
@@ -262,12 +345,19 @@ def result_files(rng: random.Random) -> list[dict]:
     rows = []
     for number in range(24):
         header = rng.sample(["step", *rng.sample(scores, 4)], 5)
-        choices = {"step": ["1", "2", "3", "12", "1.5", ""], "rmse_persist": ["0"] if number == 5 else ["2"]}
+        choices = {
+            "step": ["1", "2", "3", "12", "1.5", ""],
+            "rmse_persist": ["0"] if number == 5 else ["2"],
+        }
         numbers = [str(round(rng.uniform(1, 2), 3)) for _ in range(9)] + ["", "inf", "80"]
-        lines = [[rng.choice(choices.get(name, numbers)) for name in header] for _ in range(number * 3)]
+        lines = [
+            [rng.choice(choices.get(name, numbers)) for name in header] for _ in range(number * 3)
+        ]
         lines = [header, *(line[: rng.choice([2, 5, 5, 5])] for line in lines), header]
         text = rng.choice(["\n", "\r\n"]).join(map(",".join, lines))
-        path = rng.choice(["results/a.csv", "results/b.csv"] * 3 + ["results/old/a.csv", "results/a.CSV"])
+        path = rng.choice(
+            ["results/a.csv", "results/b.csv"] * 3 + ["results/old/a.csv", "results/a.CSV"]
+        )
         rows.append(listing(rng, number % 7, path, csv_text=None if number == 3 else text))
     rows += [rows[-1], rows[-2] | {"experiment_id": 8}, listing(rng, 9, "results/summary.png")]
     return numbered("file_id", rows, rng)

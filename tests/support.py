@@ -55,7 +55,9 @@ def crashing_at(target: str, after: int = 0):
             raise Crash(target)
         rename(folder, name, new_name)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises((Crash, StreamingQueryException), match=target):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        (Crash, StreamingQueryException), match=target
+    ):
         patch.setattr(Folder, "rename", failing_rename)
         yield
 
@@ -83,7 +85,9 @@ def _close(left, right, tolerance: float) -> bool:
         return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         pairs = zip(left, right)
-        return left == right or len(left) == len(right) and all(_close(*p, tolerance) for p in pairs)
+        return left == right or len(left) == len(right) and all(
+            _close(*p, tolerance) for p in pairs
+        )
     return left == right
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, hour, observation, sql_rows, write_table
+from windrow.functions.keys import key_series, series_key
 from windrow.operators.numbering import at_every_position, number_rows
 from windrow.operators.series import run_ahead, slide, split_blocks
 from windrow.operators.time_axis import build_time_axis
@@ -35,15 +36,21 @@ def test_two_whole_years_split_as_expected(spark, tmp_path):
 def test_download_plan_follows_its_parameters(spark, tmp_path):
     data_dir = write_table(tmp_path, "observations", [observation(1, 0, latitude=0.1)])
     region = Region(AxisRange(0.0, 0.3, 0.1), AxisRange(0.0, 0.0))
-    plan = loading.ingest_work_plan(spark, data_dir, region, Period(date(2024, 1, 1), date(2024, 1, 3), 2))
+    plan = loading.ingest_work_plan(
+        spark, data_dir, region, Period(date(2024, 1, 1), date(2024, 1, 3), 2)
+    )
     blocks = ["2024-01-01/2024-01-02", "2024-01-03/2024-01-03"]
     expected = {(latitude, block) for latitude in (0.0, 0.1, 0.2, 0.3) for block in blocks}
     assert_same_rows(plan.select("latitude", "request_range"), expected - {(0.1, blocks[0])})
 
 
 def test_numbering_across_many_ranges(spark, many_partitions):
-    rows = spark.range(2000).select("id", (F.col("id") % 3 == 0).alias("hot"), F.hash("id").alias("h"))
-    numbered = sorted(number_rows(rows, "n", ["hot", "h", "id"]).collect(), key=lambda r: (r.hot, r.h))
+    rows = spark.range(2000).select(
+        "id", (F.col("id") % 3 == 0).alias("hot"), F.hash("id").alias("h")
+    )
+    numbered = sorted(
+        number_rows(rows, "n", ["hot", "h", "id"]).collect(), key=lambda r: (r.hot, r.h)
+    )
     assert [row.n for row in numbered] == list(range(2000))
 
 
@@ -56,30 +63,40 @@ def test_every_position_appears_once(spark, count):
 @pytest.mark.parametrize("block_size", [1, 4, 256])
 def test_windows_do_not_depend_on_the_block_size(spark, block_size):
     rng = random.Random(1)
-    values = {(key, at): rng.random() for at in range(60) for key in "ab" if key == "a" or at % 7 == 0}
-    layout = "key string, valid_time timestamp_ntz, x double"
-    rows = local_table(spark, [(key, hour(at), x) for (key, at), x in values.items()], layout)
-    axis = build_time_axis(rows)
-    members = local_table(spark, zip("abc"), "key string")
-    blocks = split_blocks(rows, axis, ["key"], ["x"], SPLITS, 5, members=members, block_size=block_size)
+    cases = [(series, at) for at in range(60) for series in (0, 1) if series == 0 or at % 7 == 0]
+    values = {case: rng.random() for case in cases}
+    layout = "id int, valid_time timestamp_ntz, x double"
+    rows = local_table(spark, [(series, hour(at), x) for (series, at), x in values.items()], layout)
+    axis, origin = build_time_axis(rows), series_key(F.col("id"))
+    rows = axis.place(rows).select((origin + F.col("t_pos")).alias("key"), "x")
+    members = spark.range(3).select(origin.alias("key"))
+    blocks = split_blocks(rows, axis, ["x"], SPLITS, 5, members=members, block_size=block_size)
     expected = [
-        (key, name, window, [values.get((key, split.start + window + offset)) for offset in range(6)])
-        for key in "abc"
+        (series, name, window, [values.get((series, split.start + window + n)) for n in range(6)])
+        for series in range(3)
         for name, split in axis.splits.items()
         for window in range(split.size - 5)
     ]
-    assert_same_rows(slide(blocks).select("key", "split", "window_idx", run_ahead("x", range(6))), expected)
+    windows = slide(blocks).select(key_series(), "split", "window_idx", run_ahead("x", range(6)))
+    assert_same_rows(windows, expected)
 
 
 def test_small_tiles_hold_the_same_samples_as_point_windows(spark, odd_dir, out_dir):
     shape, shares = WindowShape(history=5, stride=3, horizon=7), SplitShares(test=0.1, train=0.5)
-    samples = datasets.export_model_samples(spark, odd_dir, out_dir, shape, shares, rows=3, columns=4)
-    tiles = {(t.split, t.tile_row, t.tile_col): t for t in read_published(spark, f"{out_dir}/tiles").collect()}
+    samples = datasets.export_model_samples(
+        spark, odd_dir, out_dir, shape, shares, rows=3, columns=4
+    )
+    tiles = {
+        (t.split, t.tile_row, t.tile_col): t
+        for t in read_published(spark, f"{out_dir}/tiles").collect()
+    }
     assert len(tiles) == 3 * 3 * 2
     assert tiles["val", 0, 0].latitudes == [90.0, 43.12, 0.5]
     assert tiles["val", 0, 0].longitudes == [0.0, 180.0, 359.62, 359.75]
-    assert {name: np.shape(field) for name, field in tiles["val", 2, 1].upper_air.items()} == dict.fromkeys("zuvtq", (4, 1, 2))
-    assert sorted(path.name for path in Path(out_dir).glob("samples/*/split=*")) == sorted(f"split={s}" for s in SPLITS)
+    shapes = {name: np.shape(field) for name, field in tiles["val", 2, 1].upper_air.items()}
+    assert shapes == dict.fromkeys("zuvtq", (4, 1, 2))
+    folders = sorted(path.name for path in Path(out_dir).glob("samples/*/split=*"))
+    assert folders == sorted(f"split={s}" for s in SPLITS)
 
     expected = defaultdict(lambda: [0.0] * 4)
     for w in datasets.supervised_windows(spark, odd_dir, shape, shares).collect():
@@ -90,23 +107,32 @@ def test_small_tiles_hold_the_same_samples_as_point_windows(spark, odd_dir, out_
         tile = tiles[sample.split, sample.tile_row, sample.tile_col]
         grids = np.array(sample.inputs + sample.targets)
         for row, col in np.ndindex(grids.shape[1:]):
-            key = sample.split, sample.window_idx, tile.latitudes[row], tile.longitudes[col], tile.tile_col
+            cell = tile.latitudes[row], tile.longitudes[col], tile.tile_col
+            key = sample.split, sample.window_idx, *cell
             assert (grids[:, row, col] == np.float32(expected[key])).all()
             unseen.discard(key)
     assert not unseen
 
 
 def test_strided_targets_skip_positions(spark, tmp_path):
-    data_dir = write_table(tmp_path, "observations", (observation(n, n, u10=float(n)) for n in range(9)))
+    data_dir = write_table(
+        tmp_path, "observations", (observation(n, n, u10=float(n)) for n in range(9))
+    )
     shape = WindowShape(history=2, stride=3, horizon=7)
     windows = datasets.supervised_windows(spark, data_dir, shape, SplitShares(test=0, train=1))
-    assert_same_rows(windows.select("window_idx", "init_time", "u10_targets"), [(0, hour(2), [5.0, 8.0])])
+    assert_same_rows(
+        windows.select("window_idx", "init_time", "u10_targets"), [(0, hour(2), [5.0, 8.0])]
+    )
 
 
 def test_each_epoch_is_a_fresh_repeatable_permutation(spark, tiny_dir):
     rows = sorted(datasets.shuffled_train_batches(spark, tiny_dir).collect())
-    starts = sorted(sql_rows(tiny_dir, "SELECT window_idx, init_time FROM starts WHERE split = 'train'"))
-    assert [tuple(row)[:3] for row in rows] == [(epoch, *start) for epoch in range(25) for start in starts]
+    starts = sorted(
+        sql_rows(tiny_dir, "SELECT window_idx, init_time FROM starts WHERE split = 'train'")
+    )
+    assert [tuple(row)[:3] for row in rows] == [
+        (epoch, *start) for epoch in range(25) for start in starts
+    ]
     assert all((row.batch_idx, row.update_idx) == (row.slot // 2, row.slot // 384) for row in rows)
     slots = np.reshape([row.slot for row in rows], (25, -1))
     assert (np.sort(slots) == np.arange(len(starts))).all()

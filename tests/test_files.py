@@ -18,12 +18,18 @@ def test_results_flow_from_the_test_job_to_the_report(spark, odd_dir, tmp_path,
     summary = scoring.evaluate_forecasts(spark, odd_dir, f"{out_dir}/12")
     report = Path(out_dir, "12/results/metrics.txt").read_text().splitlines()
     assert report[2].split() == summary.columns
-    assert_same_rows([[float(cell) for cell in line.split()] for line in report[4:]], [map(float, r) for r in summary.collect()], 1e-6)
+    assert_same_rows(
+        [[float(cell) for cell in line.split()] for line in report[4:]],
+        [map(float, r) for r in summary.collect()],
+        1e-6,
+    )
 
     loading.import_folders(spark, str(tmp_path), experiments_dir=out_dir)
     charts = experiments.report_latest_results(spark, str(tmp_path), out_dir)
     assert_same_rows(charts.select(summary.columns), summary)
-    written = spark.read.csv(f"{out_dir}/12/charts/test_results_tuned.csv", header=True, inferSchema=True)
+    written = spark.read.csv(
+        f"{out_dir}/12/charts/test_results_tuned.csv", header=True, inferSchema=True
+    )
     assert_same_rows(written, charts.drop("experiment_id"))
 
 
@@ -47,11 +53,15 @@ def test_epoch_files_parse_back_to_their_values(spark, tiny_dir, tmp_path, out_d
 
 def test_writing_an_epoch_again_replaces_its_file(spark, tmp_path, out_dir):
     plan = {"run_id": 1, "experiment_id": 2, "phase": "fase1", "learning_rate": 5e-5}
-    log = {"log_id": 1, "run_id": 1, "epoch": 3, "batch_idx": 0, "batch_rows": 2, "logged_at": hour(0)}
+    log = {
+        "log_id": 1, "run_id": 1, "epoch": 3, "batch_idx": 0, "batch_rows": 2, "logged_at": hour(0)
+    }
     for name, value in (("train/loss", 1.5), ("val/loss", float("-inf"))):
         folder = tmp_path / name
         write_table(folder, "run_plans", [plan])
-        data_dir = write_table(folder, "batch_logs", [log | {"metric": name, "metric_value": value}])
+        data_dir = write_table(
+            folder, "batch_logs", [log | {"metric": name, "metric_value": value}]
+        )
         experiments.write_epoch_metrics(spark, data_dir, out_dir)
     (written,) = (path for path in Path(out_dir).rglob("*") if path.is_file())
     assert str(written.relative_to(out_dir)) == "2/training/fase1/lr_5e-5/epoch_03/metricas.csv"
@@ -63,7 +73,16 @@ def test_the_command_line_imports_and_reads_delivered_files(spark, tmp_path, cap
     (inbox / "deep").mkdir(parents=True)
     (inbox / "deep/a.zip").write_bytes(zipped({"a.csv": "valid_time,u10\n2024-01-01 00:00:00,2.5"}))
     (inbox / "b.json").write_bytes('[{"station": "€", "day": "2024-01-01"}]'.encode("iso-8859-15"))
-    cli.main(["import_folders", data_dir, "--set", f"downloads_dir={inbox}", "--set", f"stations_dir={inbox}"])
+    cli.main(
+        [
+            "import_folders",
+            data_dir,
+            "--set",
+            f"downloads_dir={inbox}",
+            "--set",
+            f"stations_dir={inbox}",
+        ]
+    )
     cli.main(["ingest_station_payloads", data_dir])
     assert "€" in capsys.readouterr().out
     cli.main(["parse_point_archives", data_dir, "--save", f"{tmp_path}/lines"])
@@ -72,10 +91,12 @@ def test_the_command_line_imports_and_reads_delivered_files(spark, tmp_path, cap
 
 def test_settings_become_typed_arguments():
     settings = cli.read_settings(Path(__file__).parents[1] / "examples/settings.toml")
-    assert cli.job_arguments(loading.ingest_work_plan, settings, {}) == {"region": Region(), "period": Period()}
+    arguments = cli.job_arguments(loading.ingest_work_plan, settings, {})
+    assert arguments == {"region": Region(), "period": Period()}
     assert cli.job_arguments(training.train_phased_sweep, settings, {})["phases"] == PHASES
     overrides = {"shape": {"horizon": 6}}
-    assert cli.job_arguments(scoring.evaluate_forecasts, settings, overrides)["shape"] == WindowShape(horizon=6)
+    arguments = cli.job_arguments(scoring.evaluate_forecasts, settings, overrides)
+    assert arguments["shape"] == WindowShape(horizon=6)
     with pytest.raises(ValueError, match="no parameter shap"):
         cli.job_arguments(scoring.evaluate_forecasts, settings, {"shap": 1})
 

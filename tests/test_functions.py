@@ -2,12 +2,13 @@
 
 import math
 from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from windrow.functions import coordinates, naming, parsing, scores, times, weather
+from windrow.functions import coordinates, keys, naming, parsing, scores, times, weather
 from windrow.workspace import local_table
 
 X = "x"
@@ -19,31 +20,66 @@ def check(spark, data_type: str, expression, cases: dict) -> None:
 
 
 def test_snap_rounds_half_to_even(spark):
-    cases = {43.249998: 43.25, 43.125: 43.12, 43.875: 43.88, -0.375: -0.38, 0.1249: 0.12, None: None}
+    cases = {
+        43.249998: 43.25, 43.125: 43.12, 43.875: 43.88, -0.375: -0.38, 0.1249: 0.12, None: None
+    }
     check(spark, "double", coordinates.snap(X), cases)
     check(spark, "double", coordinates.snap(X).cast("string"), {-0.0003: "0.0", -0.0: "0.0"})
 
 
 def test_snap_equals_exact_decimal_rounding(spark):
     every_thousandth = spark.range(-180_000, 180_001).select((F.col("id") / 1000).alias(X))
-    assert every_thousandth.where(coordinates.snap(X) != F.bround(X, 2)).isEmpty()
+    nudged = F.array(*(F.col(X) * factor for factor in (1 - 2**-52, 1.0, 1 + 2**-52)))
+    cases = every_thousandth.select(F.explode(nudged).alias(X))
+    assert cases.where(coordinates.snap(X) != F.bround(X, 2)).isEmpty()
+
+
+def test_keys_keep_point_position_and_their_order(spark):
+    latitudes, longitudes = (-90.0, -0.01, 0.0, 43.12, 90.0), (-180.0, -0.07, 0.0, 180.0, 359.75)
+    cases = list(product(latitudes, longitudes, (0, 1, 2**31 - 1)))
+    rows = local_table(spark, reversed(cases), "latitude double, longitude double, position int")
+    keyed = rows.select((keys.point_key() + F.col("position")).alias("key")).orderBy("key")
+    assert keyed.select(*keys.key_point().values(), keys.key_position()).collect() == cases
 
 
 def test_longitudes_wrap_and_stations_snap_upwards(spark):
-    check(spark, "double", coordinates.wrap_longitude(F.col(X)), {-10.0: 350, 4.0: 4, -0.07: 359.93, -180.0: 180})
-    check(spark, "double", coordinates.nearest_grid_line(F.col(X)), {0.125: 0.25, -0.125: 0, -0.13: -0.25})
+    check(
+        spark,
+        "double",
+        coordinates.wrap_longitude(X),
+        {-10.0: 350, 4.0: 4, -0.07: 359.93, -180.0: 180},
+    )
+    check(
+        spark,
+        "double",
+        coordinates.nearest_grid_line(F.col(X)),
+        {0.125: 0.25, -0.125: 0, -0.13: -0.25},
+    )
 
 
 def test_timestamps_must_be_exact_and_real(spark):
-    refused = ["2023-02-29 00:00:00", "2024-01-01 23:59:60", "2024-01-01", "0000-01-01 00:00:00", "2024-01-01 00:00:00Z", None]
+    refused = [
+        "2023-02-29 00:00:00",
+        "2024-01-01 23:59:60",
+        "2024-01-01",
+        "0000-01-01 00:00:00",
+        "2024-01-01 00:00:00Z",
+        None,
+    ]
     cases = dict.fromkeys(refused) | {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)}
     check(spark, "string", parsing.parse_timestamp(F.col(X)), cases)
 
 
 def test_numbers_must_be_decimal(spark):
-    cases = dict.fromkeys(["1d", "1f", "0x1p3", "1_0", "1.2.3", ".", "", "1e"]) | {" -.5 ": -0.5, "1.E2": 100}
+    cases = dict.fromkeys(["1d", "1f", "0x1p3", "1_0", "1.2.3", ".", "", "1e"])
+    cases |= {" -.5 ": -0.5, "1.E2": 100}
     check(spark, "string", parsing.parse_number(F.col(X)), cases | {"-inf": -math.inf})
-    check(spark, "string", parsing.parse_finite(F.col(X)), cases | dict.fromkeys(["inf", "NaN", "1e999"]))
+    check(
+        spark,
+        "string",
+        parsing.parse_finite(F.col(X)),
+        cases | dict.fromkeys(["inf", "NaN", "1e999"]),
+    )
 
 
 def test_hours_ignore_daylight_saving(spark):
@@ -60,15 +96,26 @@ def test_elevation_is_a_single_precision_quotient(spark):
 
 
 def test_rate_labels_round_the_exact_value(spark):
-    cases = {5e-5: "5e-5", 9.7e-5: "1e-4", 1.5e-4: "1e-4", 2.5e-5: "3e-5", 0.25: "2e-1", 1e-10: "1e-10"}
+    cases = {
+        5e-5: "5e-5", 9.7e-5: "1e-4", 1.5e-4: "1e-4", 2.5e-5: "3e-5", 0.25: "2e-1", 1e-10: "1e-10"
+    }
     check(spark, "double", naming.rate_label(X), cases)
+    rates = [float(f"{digits}e{power}") for digits in range(10, 100) for power in range(-20, -1)]
+    check(spark, "double", naming.rate_label(X), {rate: naming.format_rate(rate) for rate in rates})
 
 
 def test_paths_split_at_the_last_slash(spark):
-    check(spark, "string", naming.parent_folder(F.col(X)), {"a/b/c": "a/b", "c": "", "/c": "", "a/": "a"})
+    check(
+        spark,
+        "string",
+        naming.parent_folder(F.col(X)),
+        {"a/b/c": "a/b", "c": "", "/c": "", "a/": "a"},
+    )
 
 
 def test_skill_is_the_share_of_error_removed(spark):
-    errors = local_table(spark, [(0.703461, 0.767749), (3.0, 2.0), (1.0, 0.0)], "model double, base double")
+    errors = local_table(
+        spark, [(0.703461, 0.767749), (3.0, 2.0), (1.0, 0.0)], "model double, base double"
+    )
     skills = [row[0] for row in errors.select(scores.skill("model", "base")).collect()]
     assert skills == [pytest.approx(8.3736, abs=1e-4), -50.0, None]

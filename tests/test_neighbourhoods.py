@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, observation, sql_rows, write_table
+from windrow.models.exported import OnnxStep
 from windrow.operators import rollout
 from windrow.operators.gap_fill import fill_wind
 from windrow.plans import datasets, forecasting
@@ -19,7 +20,9 @@ def plain_fill(data_dir: str) -> list[tuple]:
     """Breadth-first filling, one time after the other."""
     points = sql_rows(data_dir, "FROM points")
     known = {time: {} for (time,) in sql_rows(data_dir, "SELECT valid_time FROM times")}
-    for time, *point, u10, v10 in sql_rows(data_dir, "SELECT valid_time, latitude, longitude, u10, v10 FROM winds"):
+    for time, *point, u10, v10 in sql_rows(
+        data_dir, "SELECT valid_time, latitude, longitude, u10, v10 FROM winds"
+    ):
         known[time][tuple(point)] = (u10, v10, 0)
     for field in known.values():
         for number in range(1, len(points) + 1):
@@ -28,7 +31,9 @@ def plain_fill(data_dir: str) -> list[tuple]:
                 around = [(y + 0.25, x), (y - 0.25, x), (y, x + 0.25), (y, x - 0.25)]
                 around = [field.get((round(y, 2), round(x, 2))) for y, x in around]
                 if sources := list(filter(None, around)):
-                    reached[y, x] = (fmean(s[0] for s in sources), fmean(s[1] for s in sources), number)
+                    reached[y, x] = (
+                        fmean(s[0] for s in sources), fmean(s[1] for s in sources), number
+                    )
             if not reached:
                 break
             field |= reached
@@ -52,7 +57,9 @@ def test_deep_holes_fill_across_tiles_and_passes(spark, tmp_path):
     data_dir = write_table(tmp_path, "observations", rows)
     expected = plain_fill(data_dir)
     assert max(row[-1] or 0 for row in expected) > 12
-    assert_same_rows(fill_wind(*datasets.split_store(spark, data_dir), depth=4, tile_size=3), expected)
+    assert_same_rows(
+        fill_wind(*datasets.split_store(spark, data_dir), depth=4, tile_size=3), expected
+    )
 
 
 @pytest.fixture(scope="module")
@@ -80,8 +87,12 @@ def test_all_three_runners_agree(states):
             return 1.5 * current - 0.5 * previous + 2
 
     def extrapolate(previous, current):
-        both = current.join(previous.select(*rollout.START, F.struct(*MODELLED).alias("old")), [*rollout.START])
-        return both.withColumns({n: 1.5 * F.col(n) - 0.5 * F.col(f"old.{n}") + 2 for n in MODELLED}).drop("old")
+        both = current.join(
+            previous.select(*rollout.START, F.struct(*MODELLED).alias("old")), [*rollout.START]
+        )
+        return both.withColumns(
+            {n: 1.5 * F.col(n) - 0.5 * F.col(f"old.{n}") + 2 for n in MODELLED}
+        ).drop("old")
 
     expected = rollout.roll_out_affine(states, rollout.AffineStep(1.5, -0.5, 2), 3).collect()
     assert expected
@@ -89,6 +100,32 @@ def test_all_three_runners_agree(states):
     assert_same_rows(rollout.roll_out_frames(states, extrapolate, 3), expected)
 
 
+def onnx_difference() -> bytes:
+    """The graph ``next = current - previous``, as short length-delimited protobuf fields."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def floats(name: bytes) -> bytes:
+        return field(1, name) + field(2, field(1, b"\x08\x01"))
+
+    node = field(1, b"current") + field(1, b"previous") + field(2, b"next") + field(4, b"Sub")
+    inputs = field(11, floats(b"previous")) + field(11, floats(b"current"))
+    graph = field(1, node) + field(2, b"step") + inputs + field(12, floats(b"next"))
+    format_8, operators_13 = b"\x08\x08", field(8, b"\x10\x0d")
+    return format_8 + field(7, graph) + operators_13
+
+
+def test_an_exported_network_is_rolled_out_in_the_tasks(spark, states, tmp_path):
+    pytest.importorskip("onnxruntime")
+    (tmp_path / "step.onnx").write_bytes(onnx_difference())
+    network = OnnxStep(spark, f"{tmp_path}/step.onnx", reach=0)
+    predicted = rollout.roll_out_grids(states, network, 2)
+    expected = rollout.roll_out_affine(states, rollout.AffineStep(1.0, -1.0), 2)
+    # Single precision leaves too few digits for differences of pressure.
+    assert_same_rows(predicted.drop("msl"), expected.drop("msl"), tolerance=1e-4)
+
+
 def test_rollouts_are_stored_like_any_forecast(spark, odd_dir, out_dir):
     forecasting.affine_rollout(spark, odd_dir, out_dir, shape=WindowShape(horizon=2))
     stored = read_published(spark, f"{out_dir}/forecasts")

@@ -26,7 +26,9 @@ def commits(folder: str) -> list[Path]:
 
 def test_static_fields_are_stored_once(spark, odd_dir, tiny_dir, out_dir):
     loading.load_static_fields(spark, odd_dir, out_dir)
-    assert_matches_sql(loading.load_static_fields(spark, tiny_dir, out_dir), "load_static_fields", odd_dir)
+    assert_matches_sql(
+        loading.load_static_fields(spark, tiny_dir, out_dir), "load_static_fields", odd_dir
+    )
     reasons = [(1, "no_z"), (2, "no_mask"), (3, "z_shape"), (4, "mask_shape")]
     assert_same_rows(read_published(spark, f"{out_dir}/invalid_grids"), reasons)
 
@@ -41,7 +43,9 @@ def test_only_whole_good_blocks_are_accepted(spark, odd_dir, out_dir):
 
 def test_every_record_is_accepted_or_quarantined(spark, odd_dir, out_dir):
     loading.quarantine_bad_records(spark, odd_dir, out_dir)
-    accepted, quarantine = (read_published(spark, f"{out_dir}/{n}") for n in ("accepted_records", "quarantine"))
+    accepted, quarantine = (
+        read_published(spark, f"{out_dir}/{n}") for n in ("accepted_records", "quarantine")
+    )
     keys = accepted.select("block_id", "line_no").union(quarantine.select("block_id", "line_no"))
     assert_same_rows(keys, sql_rows(odd_dir, "SELECT block_id, line_no FROM records"))
     assert quarantine.columns == [*read_table(spark, odd_dir, "point_records").columns, "reason"]
@@ -50,8 +54,11 @@ def test_every_record_is_accepted_or_quarantined(spark, odd_dir, out_dir):
 def test_forecasts_load_the_same_after_a_crash(spark, odd_dir, out_dir):
     with crashing_at("quarantined_forecasts"):
         loading.ingest_forecasts(spark, odd_dir, out_dir)
-    assert_matches_sql(loading.ingest_forecasts(spark, odd_dir, out_dir), "ingest_forecasts", odd_dir)
-    assert read_published(spark, f"{out_dir}/accepted_forecasts").where("status <> 'accepted'").isEmpty()
+    assert_matches_sql(
+        loading.ingest_forecasts(spark, odd_dir, out_dir), "ingest_forecasts", odd_dir
+    )
+    accepted = read_published(spark, f"{out_dir}/accepted_forecasts")
+    assert accepted.where("status <> 'accepted'").isEmpty()
 
 
 def test_processing_appends_only_newer_rows_with_stable_ids(spark, tmp_path, out_dir):
@@ -59,7 +66,9 @@ def test_processing_appends_only_newer_rows_with_stable_ids(spark, tmp_path, out
     later = [observation(3, 6, latitude=30.0), observation(4, 9, latitude=39.0), observation(5, 10)]
 
     def process(name: str, rows: list[dict]) -> Increment:
-        observations = read_table(spark, write_table(tmp_path / name, "observations", rows), "observations")
+        observations = read_table(
+            spark, write_table(tmp_path / name, "observations", rows), "observations"
+        )
         return ProcessedStore(spark, out_dir).process(observations)
 
     assert process("nothing", []) == Increment(0, 0, 0)
@@ -70,12 +79,16 @@ def test_processing_appends_only_newer_rows_with_stable_ids(spark, tmp_path, out
     assert ProcessedStore(spark, out_dir).rows.read().count() == 2
     assert process("second", first + later).rows_inserted == 2
     assert process("third", first + later) == Increment(0, 0, 0)
-    table = ProcessedStore(spark, out_dir).rows.read().select("obs_id", "run_no", "time_idx", "location_id")
+    table = ProcessedStore(spark, out_dir).rows.read().select(
+        "obs_id", "run_no", "time_idx", "location_id"
+    )
     assert_same_rows(table, [(1, 1, 0, 0), (2, 1, 2, 1), (4, 2, 4, 2), (5, 2, 5, 1)])
 
 
 def test_a_run_that_finds_nothing_still_counts(spark, odd_dir):
-    table = processing.append_processed_increments(spark, odd_dir, earlier_runs=[datetime(2020, 1, 1)])
+    table = processing.append_processed_increments(
+        spark, odd_dir, earlier_runs=[datetime(2020, 1, 1)]
+    )
     assert_same_rows(table.select("run_no").distinct(), [(2,)])
 
 
@@ -91,8 +104,11 @@ def test_merging_again_changes_nothing_and_statics_stay(spark, odd_dir, out_dir)
     assert_same_rows(again.select("outcome").distinct(), [("kept",), ("unchanged",)])
     assert commits(f"{out_dir}/readings") == written
     columns = ["valid_time", "latitude", "longitude", "z", "lsm"]
-    query = f"SELECT {', '.join(columns)} FROM merged LEFT JOIN readings USING (valid_time, latitude, longitude)"
-    assert_same_rows(store.merged_readings(spark, out_dir).select(columns), sql_rows(odd_dir, query))
+    query = f"""SELECT {', '.join(columns)}
+                FROM merged LEFT JOIN readings USING (valid_time, latitude, longitude)"""
+    assert_same_rows(
+        store.merged_readings(spark, out_dir).select(columns), sql_rows(odd_dir, query)
+    )
 
 
 def test_merging_an_edition_again_changes_nothing(spark, odd_dir, out_dir):
@@ -104,16 +120,24 @@ def test_merging_an_edition_again_changes_nothing(spark, odd_dir, out_dir):
 def test_backfill_keeps_every_row(spark, odd_dir, out_dir):
     store.backfill_observation_statics(spark, odd_dir, out_dir)
     repaired = read_published(spark, f"{out_dir}/repaired")
-    assert_same_rows(repaired.drop("z", "lsm"), read_table(spark, odd_dir, "observations").drop("z", "lsm"))
+    assert_same_rows(
+        repaired.drop("z", "lsm"), read_table(spark, odd_dir, "observations").drop("z", "lsm")
+    )
     query = "SELECT * FROM points ANTI JOIN statics USING (latitude, longitude)"
-    assert_same_rows(read_published(spark, f"{out_dir}/points_without_statics"), sql_rows(odd_dir, query))
+    assert_same_rows(
+        read_published(spark, f"{out_dir}/points_without_statics"), sql_rows(odd_dir, query)
+    )
 
 
 def test_an_extract_without_a_mark_is_whole_and_sorted(spark, odd_dir, out_dir):
     store.observations_after_mark(spark, odd_dir, out_dir, mark=None)
     parts = sorted(Path(out_dir).glob("**/part-*"))
-    written = [time for part in parts for time in pq.ParquetFile(part).read()["valid_time"].to_pylist()]
-    assert written == sorted(time for (time,) in sql_rows(odd_dir, "SELECT valid_time FROM observations"))
+    written = [
+        time for part in parts for time in pq.ParquetFile(part).read()["valid_time"].to_pylist()
+    ]
+    assert written == sorted(
+        time for (time,) in sql_rows(odd_dir, "SELECT valid_time FROM observations")
+    )
     assert store.observations_after_mark(spark, odd_dir, mark=hour(99_999)).isEmpty()
 
 
@@ -123,4 +147,5 @@ def test_a_refresh_resumes_after_its_finished_stages(spark, odd_dir, out_dir):
     finished = commits(out_dir)
     summary = forecasting.refresh_store_to_baseline(spark, odd_dir, out_dir)
     assert_matches_sql(summary, "refresh_store_to_baseline", odd_dir)
-    assert [path.parent.name for path in commits(out_dir) if path not in finished] == ["step_summary"]
+    added = [path.parent.name for path in commits(out_dir) if path not in finished]
+    assert added == ["step_summary"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql
 from windrow import workspace
+from windrow.operators import evaluation
 from windrow.operators.readings import latest_readings
 from windrow.plans import scoring
 from windrow.plans.registry import all_jobs
@@ -51,13 +52,36 @@ def test_repeats_are_combined_before_the_shuffle(spark, odd_dir, capsys):
     assert "t2m" not in plan
 
 
-def test_scoring_reads_only_the_test_period(spark, odd_dir, capsys):
-    pushed = " ".join(re.findall("PushedFilters: .*", plan_of(scoring.composite_loss_by_batch(spark, odd_dir), capsys)))
+def test_scoring_reads_only_the_test_period(spark, odd_dir, capsys, monkeypatch):
+    # Without the checkpoint, the plan also shows how the observations are read.
+    monkeypatch.setattr(evaluation, "counted", lambda rows: (rows, 0))
+    plan = plan_of(scoring.composite_loss_by_batch(spark, odd_dir), capsys)
+    pushed = " ".join(re.findall("PushedFilters: .*", plan))
     assert "GreaterThanOrEqual(valid_time" in pushed and "GreaterThanOrEqual(init_time" in pushed
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "supervised_windows",
+        "persistence_rmse_by_step",
+        "skill_against_all_baselines",
+        "forecast_coverage_audit",
+        "skill_by_terrain",
+    ],
+)
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, odd_dir, capsys, job):
+    result = all_jobs()[job](spark, odd_dir)
+    result.collect()
+    result.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 def test_a_lookup_is_broadcast_only_up_to_the_limit(spark, nothing_is_small, monkeypatch, capsys):
     monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 5)
     for size in (5, 6):
-        lookup = workspace.measured(spark.range(100).select((F.col("id") % size).alias("id")).distinct())
+        lookup = workspace.measured(
+            spark.range(100).select((F.col("id") % size).alias("id")).distinct()
+        )
         assert ("Broadcast" in plan_of(spark.range(9).join(lookup, "id"), capsys)) == (size == 5)

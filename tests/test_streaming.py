@@ -58,6 +58,17 @@ def test_scrambled_arrival_and_a_crash_change_nothing(spark, odd_dir, out_dir, n
     assert len(list(Path(out_dir, "progress", "commits").glob("[0-9]"))) == 3
 
 
+def test_a_table_of_many_files_is_followed_where_it_lies(spark, odd_dir, tmp_path, out_dir):
+    observations = read_table(spark, odd_dir, "observations")
+    for part, files in (("obs_id % 4 <> 0", 6), ("obs_id % 4 = 0", 1)):
+        writer = observations.where(part).repartition(files).write
+        writer.parquet(f"{tmp_path}/observations.parquet", mode="append")
+        progress = streams.stream_point_progress(spark, str(tmp_path), out_dir)
+    assert_matches_sql(progress, "stream_point_progress", odd_dir)
+    assert len(list(Path(out_dir, "progress", "commits").glob("[0-9]"))) == 4
+    assert not list(Path(out_dir).glob("inbox/**/*.parquet"))
+
+
 def test_records_redelivered_in_a_later_batch_count_once(spark, odd_dir, out_dir):
     with crashing_at("/records/", after=1):
         streams.stream_enrich_records(spark, odd_dir, out_dir)
@@ -65,12 +76,16 @@ def test_records_redelivered_in_a_later_batch_count_once(spark, odd_dir, out_dir
     everything = read_table(spark, odd_dir, "point_records").toArrow().to_pylist()
     deliver(job, out_dir, "point_records", everything)
     assert_matches_sql(job.result(), "stream_enrich_records", odd_dir)
-    assert job.result().count() + job.quarantine.read().count() == len(sql_rows(odd_dir, "FROM records"))
+    assert job.result().count() + job.quarantine.read().count() == len(
+        sql_rows(odd_dir, "FROM records")
+    )
 
 
 def test_a_revision_takes_a_pair_back(spark, out_dir):
     job = VerificationStream(spark, out_dir)
-    forecast = {"forecast_id": 1, "model_name": "m", "init_time": hour(0), "step": 2, "u10": 3.0, "v10": 4.0}
+    forecast = {
+        "forecast_id": 1, "model_name": "m", "init_time": hour(0), "step": 2, "u10": 3.0, "v10": 4.0
+    }
     deliver(job, out_dir, "forecasts", [forecast | {"latitude": 40.0, "longitude": 0.0}])
     assert job.result().isEmpty()
     deliver(job, out_dir, "observations", [observation(5, 2, u10=0.0, v10=0.0)])
@@ -82,7 +97,10 @@ def test_a_revision_takes_a_pair_back(spark, out_dir):
 def test_daily_runs_equal_catching_up(spark, tmp_path, out_dir):
     days = [[1, 3, 3], [0, 3, 4], [2], [4, 9]]
     loads = [
-        [observation(10 * day + i, at, latitude=40.0 - day, loaded_at=hour(24 * day)) for i, at in enumerate(times)]
+        [
+            observation(10 * day + i, at, latitude=40.0 - day, loaded_at=hour(24 * day))
+            for i, at in enumerate(times)
+        ]
         for day, times in enumerate(days)
     ]
     for rows in loads:

@@ -11,7 +11,9 @@ from windrow import workspace
 from windrow.sources.catalog import SchemaMismatch, read_checked_table, read_table
 from windrow.sources.tables import (
     AppendTable,
+    PartitionedLog,
     PartitionedTable,
+    SnapshotTable,
     publish,
     publish_routed,
     read_published,
@@ -26,6 +28,8 @@ def test_a_stopped_write_leaves_the_earlier_snapshot(spark, out_dir):
         publish(spark.range(9), out_dir)
     assert read_published(spark, out_dir).count() == 3
     assert publish(spark.range(5), out_dir).count() == 5
+    table = SnapshotTable(spark, out_dir, "id bigint")
+    assert table.superseded() == [f"file:{out_dir}/commit=00000000"]
 
 
 def test_a_repeated_batch_is_appended_once(spark, out_dir):
@@ -39,11 +43,21 @@ def test_a_repeated_batch_is_appended_once(spark, out_dir):
 
 def test_an_upsert_rewrites_only_its_partitions(spark, out_dir):
     layout = "id int, value string"
-    table = PartitionedTable(spark, out_dir, layout, F.floor(F.col("id") / 10))
+    table = PartitionedTable(spark, out_dir, layout, "floor(id / 10)")
     table.upsert(local_table(spark, [(-1, "a"), (1, "b"), (2, "c")], layout), ["id"])
     assert table.upsert(local_table(spark, [(2, None), (30, "d")], layout), ["id"]) == {"0", "3"}
     assert_same_rows(table.read(), [(-1, "a"), (1, "b"), (2, None), (30, "d")])
     assert len(list(Path(out_dir).glob("*/part=-1"))) == 1
+    assert table.superseded() == [f"file:{out_dir}/commit=00000000/part=0"]
+
+
+def test_a_log_takes_each_batch_once_and_reads_by_partition(spark, out_dir):
+    log = PartitionedLog(spark, out_dir, "id bigint", "id div 10")
+    assert log.append_batch(spark.range(8, 12), 0) == {"0", "1"}
+    for _ in range(2):
+        assert log.append_batch(spark.range(19, 21), 1) == {"1", "2"}
+    assert log.partitions() == {"0", "1", "2"}
+    assert_same_rows(log.read({"1"}), [(10,), (11,), (19,)])
 
 
 def test_a_route_without_rows_gives_an_empty_table(spark, out_dir):

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import Crash, assert_same_rows, observation, sql_rows, write_table
 from windrow.models import regression, step_model, sweep
-from windrow.models.network import Network
+from windrow.models.network import Network, Pretraining
 from windrow.operators.rollout import AffineStep
 from windrow.plans import datasets, experiments, loading, network, scoring, training
 from windrow.settings import PHASES
@@ -50,21 +50,26 @@ def numeric_gradient(function, at: np.ndarray) -> np.ndarray:
 
 @pytest.fixture(scope="module")
 def data(spark, odd_dir) -> step_model.TrainingData:
-    return step_model.summarize(*datasets.split_store(spark, odd_dir), 24, [1, 6, 12])
+    blocks = step_model.training_blocks(*datasets.split_store(spark, odd_dir), 24, 12)
+    return step_model.summarize(blocks, 24, [1, 6, 12])
 
 
 @pytest.mark.parametrize("steps", [1, 6, 12])
 def test_moments_give_the_exact_loss_and_gradient(odd_dir, data, steps):
     weights = np.random.default_rng(0).normal(0, 0.05, PERSISTENCE.shape)
     (objective,) = data.objectives("val", steps)
-    assert objective.metrics(weights)["loss"] == pytest.approx(plain_val_loss(odd_dir, weights, steps))
+    assert objective.metrics(weights)["loss"] == pytest.approx(
+        plain_val_loss(odd_dir, weights, steps)
+    )
     expected = numeric_gradient(lambda w: objective.metrics(w)["loss"], weights)
     assert objective.gradient(weights) == pytest.approx(expected, rel=1e-5, abs=1e-5)
 
 
 def test_winners_beat_persistence_and_the_logs_agree(spark, tiny_dir, tmp_path):
     runs = training.train_phased_sweep(spark, tiny_dir, str(tmp_path / "experiments/7")).collect()
-    assert [run[:2] for run in runs] == [(p.name, rate) for p in PHASES for rate in p.learning_rates]
+    assert [run[:2] for run in runs] == [
+        (p.name, rate) for p in PHASES for rate in p.learning_rates
+    ]
     for phase in PHASES:
         tried = [run for run in runs if run.phase == phase.name]
         (winner,) = (run for run in tried if run.is_winner)
@@ -85,7 +90,9 @@ def test_winners_beat_persistence_and_the_logs_agree(spark, tiny_dir, tmp_path):
 def test_winners_are_no_worse_than_persistence_when_the_weather_turns(spark, tmp_path):
     # The wind flips every hour in the train split and then falls almost still.
     rows = [
-        observation(n, n, t2m=280.0, u10=(-1.0) ** n * 5 if n < 178 else 5 + n / 1e3, v10=1.0, msl=1e5)
+        observation(
+            n, n, t2m=280.0, u10=(-1.0) ** n * 5 if n < 178 else 5 + n / 1e3, v10=1.0, msl=1e5
+        )
         for n in range(300)
     ]
     data_dir = write_table(tmp_path, "observations", rows)
@@ -127,9 +134,11 @@ def test_point_models_solve_their_ridge_problem(spark, tmp_path):
     wind = np.random.default_rng(0).normal(size=200).cumsum()
     rows = [observation(n, n, u10=value) for n, value in enumerate(wind)]
     model = training.fit_point_step_models(spark, write_table(tmp_path, "observations", rows))
-    count = 118 - 24 - 3 + 1
+    count = len(range(24 + 3, 118))
     inputs = np.column_stack([wind[24 : 24 + count], wind[:count], np.ones(count)])
-    weights = np.linalg.solve(inputs.T @ inputs + np.diag([1, 1, 0]), inputs.T @ wind[27 : 27 + count])
+    weights = np.linalg.solve(
+        inputs.T @ inputs + np.diag([1, 1, 0]), inputs.T @ wind[27 : 27 + count]
+    )
     fitted = model.where("step = 3").select("train_samples", *regression.WEIGHTS)
     assert_same_rows(fitted, [(count, *weights)])
 
@@ -157,8 +166,12 @@ def test_learned_wind_does_not_look_ahead(spark, tmp_path):
     wind = np.random.default_rng(0).normal(size=300).cumsum()
 
     def forecast(name: str, later_shift: float) -> list:
-        rows = [observation(n, n, u10=u + later_shift * (n > 280), v10=-u) for n, u in enumerate(wind)]
-        result = training.learned_wind_forecast(spark, write_table(tmp_path / name, "observations", rows))
+        rows = [
+            observation(n, n, u10=u + later_shift * (n > 280), v10=-u) for n, u in enumerate(wind)
+        ]
+        result = training.learned_wind_forecast(
+            spark, write_table(tmp_path / name, "observations", rows)
+        )
         return sorted(result.collect())
 
     plain, altered = forecast("plain", 0), forecast("altered", 50)
@@ -169,27 +182,33 @@ def test_learned_wind_does_not_look_ahead(spark, tmp_path):
 def test_network_gradient():
     rng = np.random.default_rng(0)
     model = Network.untrained(features=3, history=24, seed=0)
-    batch, at = (rng.normal(size=(9, 11)), rng.normal(size=(9, 4))), rng.normal(size=model.parameters.shape)
+    batch = rng.normal(size=(9, 11)), rng.normal(size=(9, 4))
+    at = rng.normal(size=model.parameters.shape)
     expected = numeric_gradient(lambda p: model.with_parameters(p).loss_and_gradient(*batch)[0], at)
-    assert model.with_parameters(at).loss_and_gradient(*batch)[1] == pytest.approx(expected, abs=1e-5)
+    assert model.with_parameters(at).loss_and_gradient(*batch)[1] == pytest.approx(
+        expected, abs=1e-5
+    )
 
 
-def test_finetuning_beats_the_pretrained_network_on_test_times(spark, tiny_dir, tmp_path, out_dir):
+def test_finetuning_beats_the_pretrained_network_on_test_times(spark, small_dir, tmp_path, out_dir):
     model_dir = str(tmp_path / "model")
-    losses = [row.train_loss for row in network.pretrain_network(spark, tiny_dir, model_dir).collect()]
+    losses = [
+        row.train_loss for row in network.pretrain_network(spark, small_dir, model_dir).collect()
+    ]
     assert losses[-1] < losses[0]
-    runs = network.finetune_by_plans(spark, tiny_dir, model_dir).collect()
-    network.forecast_with_network(spark, tiny_dir, model_dir, out_dir, phase=max(r.phase for r in runs))
+    runs = network.finetune_pretrained_network(spark, small_dir, model_dir).collect()
+    assert all(run.epochs_run > 15 for run in runs)
+    files = set(Path(model_dir).rglob("*"))
+    network.network_rollout_inference(spark, small_dir, model_dir, out_dir)
+    assert set(Path(model_dir).rglob("*")) == files
 
-    read_published(spark, f"{out_dir}/forecasts").write.parquet(f"{tmp_path}/forecasts.parquet")
-    (tmp_path / "observations.parquet").symlink_to(f"{tiny_dir}/observations.parquet")
-    last_step = max(scoring.evaluate_forecasts(spark, str(tmp_path)).collect())
+    last_step = max(scoring.evaluate_forecasts(spark, small_dir, rollout_dir=out_dir).collect())
     assert last_step.skill_vs_base > 3 and last_step.skill_vs_persist > 3
 
 
 def test_phases_hand_over_and_finished_runs_are_skipped(spark, odd_dir, out_dir):
-    network.pretrain_network(spark, odd_dir, out_dir, passes=1)
-    runs = sorted(network.finetune_by_plans(spark, odd_dir, out_dir).collect())
+    network.pretrain_network(spark, odd_dir, out_dir, Pretraining(passes=1))
+    runs = sorted(network.finetune_pretrained_network(spark, odd_dir, out_dir).collect())
     assert len(runs) == read_table(spark, odd_dir, "run_plans").count()
     trained = [run for run in runs if run.epochs_run]
     assert len({run.started_from for run in trained}) > 2
@@ -197,10 +216,57 @@ def test_phases_hand_over_and_finished_runs_are_skipped(spark, odd_dir, out_dir)
         earlier = [
             other.checkpoint_path
             for other in trained[: trained.index(run)]
-            if other.is_winner and other.experiment_id == run.experiment_id and other.phase != run.phase
+            if other.is_winner
+            and other.experiment_id == run.experiment_id
+            and other.phase != run.phase
         ]
         assert run.started_from == ["pretrained.ckpt", *earlier][-1]
 
     stamps = {path: path.stat().st_mtime_ns for path in Path(out_dir).rglob("*")}
-    assert sorted(network.finetune_by_plans(spark, odd_dir, out_dir).collect()) == runs
+    assert sorted(network.finetune_pretrained_network(spark, odd_dir, out_dir).collect()) == runs
     assert {path: path.stat().st_mtime_ns for path in Path(out_dir).rglob("*")} == stamps
+    with pytest.raises(FileExistsError):
+        network.pretrain_network(spark, odd_dir, out_dir)
+
+
+def test_runs_with_one_recipe_share_their_training(spark, tiny_dir, tmp_path, out_dir):
+    plan = {"phase": "fase1", "max_epochs": 3, "forecast_hours": 1, "min_delta": 0.0}
+    plans = [
+        plan | {"run_id": number, "experiment_id": number, "learning_rate": rate}
+        for number, rate in enumerate([1e-4, 1e-4, 9.7e-5])
+    ]
+    data_dir = write_table(tmp_path, "run_plans", plans)
+    (tmp_path / "observations.parquet").symlink_to(f"{tiny_dir}/observations.parquet")
+    runs = network.finetune_pretrained_network(spark, data_dir, out_dir, Pretraining(passes=1))
+    first, second, third = (run.checkpoint_path for run in sorted(runs.collect()))
+    assert first == second != third
+    assert len(list(Path(out_dir).glob("*/checkpoints/fase1/lr_1e-4/completed.txt"))) == 2
+
+
+def test_inference_without_weights_tunes_at_the_best_listed_rates(
+    spark, odd_dir, tmp_path, out_dir
+):
+    paths = ["fase1/lr_3e-4/model-01-1.5.ckpt", "fase1/lr_7e-5/model-01-2.5.ckpt"]
+    listing = [
+        {"file_id": number, "experiment_id": number, "file_path": f"checkpoints/{path}"}
+        for number, path in enumerate(paths)
+    ]
+    data_dir = write_table(tmp_path, "checkpoint_files", listing)
+    (tmp_path / "observations.parquet").symlink_to(f"{odd_dir}/observations.parquet")
+    forecasts = network.network_rollout_inference(spark, data_dir, out_dir, phases=SHORT_PHASES)
+    assert [path.name for path in Path(out_dir).glob("*/checkpoints/fase1/*")] == ["lr_3e-4"]
+    assert len(list(Path(out_dir).glob("*/checkpoints/fase2/*"))) == 3
+
+    query = """SELECT unnest(['tuned', 'base']), init_time, step, latitude, longitude
+               FROM start_steps JOIN readings ON valid_time = init_time WHERE split = 'test'"""
+    rows = forecasts.collect()
+    assert_same_rows([row[:5] for row in rows], sql_rows(odd_dir, query))
+    assert np.isfinite([row[5:] for row in rows]).all()
+
+
+def test_a_whole_experiment_beats_persistence_and_resumes(spark, tiny_dir, out_dir):
+    summary = training.train_and_test_model(spark, tiny_dir, out_dir).collect()
+    assert len(summary) == 12 and max(summary).skill_vs_persist > 3
+    assert Path(out_dir, "results/test_results_tuned.csv").is_file()
+    assert_same_rows(training.train_and_test_model(spark, tiny_dir, out_dir), summary)
+    assert len(list(Path(out_dir).glob("forecasts/commit=*"))) == 1

@@ -73,7 +73,9 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a parameter of this job, as TOML or plain text; nothing after = means none",
     )
-    parser.add_argument("--save", metavar="PATH", help="also write the result as a new Parquet table")
+    parser.add_argument(
+        "--save", metavar="PATH", help="also write the result as a new Parquet table"
+    )
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     return parser
 

@@ -6,15 +6,21 @@ from pyspark.sql import functions as F
 from windrow.settings import GRID_SPACING, POINT
 
 
+def hundredths(name: str) -> Column:
+    """A column of degrees in whole hundredths, rounded half to even like ``bround``.
+
+    The value is compared with the nearest tie, which is exact and needs no BigDecimal.
+    """
+    tie = f"(rint({name} * 100 - 0.5D) + 0.5D)"
+    return F.expr(f"rint({tie} + signum({name} - {tie} / 100) * 0.25D)")
+
+
 def snap(name: str) -> Column:
-    """A column rounded half-even to two decimals, so that noisy coordinates meet on one point.
+    """A column rounded to two decimals, so that noisy coordinates meet on one point.
 
-    ``bround`` goes through BigDecimal, so it is kept for values close to a tie. Adding zero turns
-    the -0.0 of points just west of Greenwich into 0.0.
+    Adding zero turns the -0.0 of points just west of Greenwich into 0.0.
     """
-    nearest = f"rint({name} * 100)"
-    is_clear = f"abs({name} * 100 - {nearest}) < 0.499"
-    return F.expr(f"if({is_clear}, {nearest} / 100 + 0, bround({name}, 2))")
+    return hundredths(name) / 100 + 0
 
 
 def snap_points(rows: DataFrame) -> DataFrame:
@@ -22,14 +28,9 @@ def snap_points(rows: DataFrame) -> DataFrame:
     return rows.withColumns({axis: snap(axis) for axis in POINT})
 
 
-def hundredths(degrees: Column) -> Column:
-    """A snapped coordinate as an integer, for exact distances."""
-    return F.rint(degrees * 100).cast("int")
-
-
-def wrap_longitude(longitude: Column) -> Column:
-    """A snapped longitude in [0, 360), the convention of global weather models."""
-    return F.pmod(hundredths(longitude), F.lit(36000)) / 100
+def wrap_longitude(name: str = "longitude") -> Column:
+    """A longitude snapped and put in [0, 360), the convention of global weather models."""
+    return F.pmod(hundredths(name).cast("int"), F.lit(36000)) / 100
 
 
 def nearest_grid_line(degrees: Column, spacing: float = GRID_SPACING) -> Column:

@@ -1,9 +1,7 @@
 """How training runs name their folders and files."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # The layout of an experiment's folder. The templates suit both Python's % and format_string.
 EPOCH_FOLDER = "training/%s/lr_%s/epoch_%02d"
@@ -23,14 +21,13 @@ def format_rate(rate: float) -> str:
     return f"{digit}e{int(exponent)}" if exponent else digit
 
 
-@F.pandas_udf(StringType())
-def rate_label(rates: pd.Series) -> pd.Series:
+def rate_label(name: str) -> Column:
     """Column form of :func:`format_rate`.
 
-    Trainers name folders from the exact binary value, so 1.5e-4 is ``1e-4``. The JVM's formatter
-    rounds the shortest decimal form instead and would look in ``2e-4``.
+    Trainers name folders from the exact binary value, so 1.5e-4 is ``1e-4``. ``format_number``
+    does the same; ``format_string`` rounds the shortest decimal form and would look in ``2e-4``.
     """
-    return rates.map(format_rate)
+    return F.expr(f"lower(format_number({name}, '0E0'))")
 
 
 def file_name(path: Column) -> Column:

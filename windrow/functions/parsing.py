@@ -48,7 +48,8 @@ def has_text(text: Column) -> Column:
 
 def text_lines(text: Column) -> Column:
     """The lines that are not blank, whether they end in LF or CRLF."""
-    return F.filter(F.split(text, r"\r?\n|\r\z"), has_text)
+    uniform = F.replace(F.concat(text, F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
+    return F.filter(F.split(uniform, "\n"), has_text)
 
 
 def split_fields(line: Column) -> Column:

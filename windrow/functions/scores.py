@@ -1,12 +1,11 @@
 """Forecast errors and skill.
 
-The wind aggregates expect columns ``du`` and ``dv``: forecast minus observed wind components.
+The wind scores read the columns ``<prefix>du`` and ``<prefix>dv``: forecast minus observed wind
+components. The aggregates pass over rows in which either is null.
 """
 
 import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,32 +18,42 @@ def finite_or_null(value: Column) -> Column:
 
 def all_finite(*names: str) -> Column:
     """Whether every named column holds a finite number; never null."""
-    checks = (F.isnotnull(name) & (F.abs(name) < math.inf) for name in names)
-    return reduce(operator.and_, checks)
+    checks = (f"{name} IS NOT NULL AND abs({name}) < double('inf')" for name in names)
+    return F.expr(" AND ".join(checks))
 
 
-def squared_error(du: str = "du", dv: str = "dv") -> Column:
+def squared_error(prefix: str = "") -> Column:
     """Squared length of the wind error vector."""
-    east, north = F.col(du), F.col(dv)
-    return east * east + north * north
+    return F.expr(f"{prefix}du * {prefix}du + {prefix}dv * {prefix}dv")
 
 
-def absolute_error(du: str = "du", dv: str = "dv") -> Column:
+def absolute_error(prefix: str = "") -> Column:
     """Sum of the absolute errors of both wind components."""
-    return F.abs(du) + F.abs(dv)
+    return F.expr(f"abs({prefix}du) + abs({prefix}dv)")
 
 
-def wind_rmse(du: str = "du", dv: str = "dv") -> Column:
+def wind_rmse(prefix: str = "") -> Column:
     """Aggregate: root mean squared wind vector error."""
-    return F.sqrt(F.avg(squared_error(du, dv)))
+    return F.sqrt(F.avg(squared_error(prefix)))
+
+
+def wind_mae(prefix: str = "") -> Column:
+    """Aggregate: the mean absolute errors of both wind components, added."""
+    return F.avg(absolute_error(prefix))
 
 
 def wind_scores() -> list[Column]:
     """Aggregates ``pairs``, ``rmse`` and ``mae``."""
+    pairs = F.count(squared_error())
+    return [pairs.alias("pairs"), wind_rmse().alias("rmse"), wind_mae().alias("mae")]
+
+
+def pooled_scores() -> list[Column]:
+    """Aggregates over rows of :func:`wind_scores` that give the scores of all their pairs."""
     return [
-        F.count("*").alias("pairs"),
-        wind_rmse().alias("rmse"),
-        F.avg(absolute_error()).alias("mae"),
+        F.expr("sum(pairs) AS pairs"),
+        F.expr("sqrt(sum(rmse * rmse * pairs) / sum(pairs)) AS rmse"),
+        F.expr("sum(mae * pairs) / sum(pairs) AS mae"),
     ]
 
 

@@ -10,7 +10,7 @@ EPOCH = datetime(1970, 1, 1)
 
 def timestamp(moment: datetime | None) -> Column:
     """A zone-less literal; ``lit`` would read the value in the machine's time zone."""
-    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'" if moment else "CAST(NULL AS TIMESTAMP_NTZ)")
 
 
 def as_utc(instant: Column) -> Column:

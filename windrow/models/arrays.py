@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from windrow.operators.time_axis import TimeAxis
 from windrow.settings import POINT, WindowShape
-from windrow.sources.catalog import POINT_FIELDS
 
 # Keeps the windows that a task holds at a time to a few megabytes.
 _BLOCKS_PER_CHUNK = 32
-_PARTIAL_SUMS = pa.schema({"split": pa.string(), "part": pa.int32(), "sums": pa.list_(pa.float64())})
+_SUMS = pa.schema({"split": pa.string(), "part": pa.int32(), "sums": pa.list_(pa.float64())})
 
 
 class Windows:
@@ -33,6 +32,7 @@ class Windows:
         self._block = np.repeat(np.arange(len(blocks)), counts)
         self._start = np.concatenate([np.arange(count) for count in counts])
         self.index = self.column("first_window") + self._start
+        self.key = self.column("key") + self._start
 
     def column(self, name: str) -> np.ndarray:
         """A plain column of the blocks, repeated for each window."""
@@ -40,9 +40,11 @@ class Windows:
 
     def values(self, names: Sequence[str], offsets: Sequence[int]) -> np.ndarray:
         """Indexed [window, offset, name], with NaN for missing values."""
-        flat = [self._blocks[f"{name}_block"].flatten().to_numpy(zero_copy_only=False) for name in names]
-        series = np.stack(flat, axis=1, dtype=float).reshape(len(self._blocks), -1, len(names))
-        return series[self._block[:, np.newaxis], self._start[:, np.newaxis] + offsets]
+        arrays = [self._blocks[f"{name}_block"] for name in names]
+        flat = [array.flatten().to_numpy(zero_copy_only=False) for array in arrays]
+        lengths = arrays[0].value_lengths().to_numpy()
+        starts = (lengths.cumsum() - lengths)[self._block] + self._start
+        return np.stack(flat, axis=1, dtype=float).take(starts[:, np.newaxis] + offsets, axis=0)
 
 
 def window_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Windows]:
@@ -86,7 +88,7 @@ def second_moments(
                     members = vectors[usable & (parts == part)]
                     sums[split, part] += members.T @ members
         for (split, part), total in sums.items():
-            yield pa.record_batch([[split], [part], [total.ravel()]], schema=_PARTIAL_SUMS)
+            yield pa.record_batch([[split], [part], [total.ravel()]], schema=_SUMS)
 
     totals = (
         blocks.mapInArrow(accumulate, "split string, part int, sums array<double>")
@@ -115,16 +117,15 @@ def predict_windows(
         for windows in window_chunks(batches):
             predicted = predict(windows)
             ends = np.arange(len(predicted) + 1, dtype=np.int32) * shape.steps
-            columns = {name: windows.column(name) for name in ("split", *POINT)}
-            columns["window_idx"] = windows.index.astype(np.int32)
+            columns = {"key": windows.key}
             for position, name in enumerate(names):
                 columns[name] = pa.ListArray.from_arrays(ends, predicted[..., position].ravel())
             yield pa.record_batch(columns).filter(~np.isnan(predicted).any(axis=(1, 2)))
 
     series = ", ".join(f"{name} array<double>" for name in names)
-    windows = blocks.mapInArrow(run, f"split string, {POINT_FIELDS}, window_idx int, {series}")
+    windows = blocks.mapInArrow(run, f"key bigint, {series}")
     return (
-        axis.with_init_time(windows, shape)
+        axis.unkeyed(windows, "init_time", shape.history)
         .select("init_time", *POINT, F.posexplode(F.arrays_zip(*names)).alias("index", "state"))
         .select("init_time", (F.col("index") + 1).alias("step"), *POINT, "state.*")
     )

@@ -1,0 +1,42 @@
+"""Step models that were trained elsewhere and exported to ONNX. Needs ``onnxruntime``."""
+
+from functools import cached_property
+from importlib import import_module
+
+import numpy as np
+from pyspark.sql import SparkSession
+
+from windrow.sources.text_files import TextFolder
+
+
+class OnnxStep:
+    """A :class:`windrow.operators.rollout.GridStepModel` that runs an ONNX file.
+
+    The graph's first two inputs are the previous and the current state, and its first output is the
+    next one: floats indexed [window, variable, row, col], of any number of windows, rows and
+    columns. ``reach`` is how many cells the network looks around itself. Each task reads the file
+    from shared storage, so the weights are never sent along with the plan.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, reach: int):
+        folder, _, self._name = path.rpartition("/")
+        self._folder = TextFolder(spark, folder or ".")
+        self.reach = reach
+        if not self._folder.exists(self._name):
+            raise FileNotFoundError(path)
+
+    @cached_property
+    def _session(self):
+        runtime = import_module("onnxruntime")
+        options = runtime.SessionOptions()
+        # Spark already runs one task per core.
+        options.intra_op_num_threads = 1
+        with self._folder.open(self._name) as weights:
+            return runtime.InferenceSession(weights.read(), options)
+
+    def __call__(
+        self, previous: np.ndarray, current: np.ndarray, present: np.ndarray
+    ) -> np.ndarray:
+        names = (declared.name for declared in self._session.get_inputs())
+        states = (state.astype(np.float32) for state in (previous, current))
+        return self._session.run(None, dict(zip(names, states)))[0]

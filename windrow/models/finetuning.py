@@ -1,8 +1,11 @@
 """Fine-tuning for many experiments at once.
 
 The runs of a phase do not depend on each other, nor do experiments. So the first phases of all
-experiments train side by side, spread over the cluster run by run, then all second phases, and so
-on. Every run reads the same moments, whose size does not depend on the amount of data.
+experiments train side by side, spread over the cluster, then all second phases, and so on. Every
+run reads the same moments, whose size does not depend on the amount of data.
+
+Training is repeatable, so runs with the same *recipe*, that is starting weights and settings, would
+end alike. Each recipe is trained once, in a folder named by its id, and its runs share the outcome.
 """
 
 from collections.abc import Iterator
@@ -15,18 +18,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from windrow.models.network import PRETRAINED_FILE
 from windrow.models.step_model import TrainingData
-from windrow.models.sweep import Run, load_checkpoint
-from windrow.operators.dedup import latest
-from windrow.operators.runs import labelled_plans
+from windrow.models.sweep import load_checkpoint, run_sweep
 from windrow.settings import Phase
-from windrow.sources.epoch_logs import RUN
 from windrow.sources.text_files import TextFolder
-from windrow.workspace import local_table, materialize, shuffle_partitions
+from windrow.workspace import cores, local_table, materialize, measured
 
 _CONTEST = ["experiment_id", "phase"]
-_TRAINED = pa.schema(
+_RECIPE = ("started_from", "phase", "forecast_hours", "learning_rate", "max_epochs", "min_delta")
+_OUTCOME = pa.schema(
     {
-        "run_id": pa.int64(),
+        "recipe_id": pa.int64(),
         "started_from": pa.string(),
         "epochs_run": pa.int32(),
         "best_epoch": pa.int32(),
@@ -36,28 +37,41 @@ _TRAINED = pa.schema(
 )
 
 
-def _train(plan: dict, data: TrainingData, folder: TextFolder) -> dict | None:
-    steps, rate = plan["forecast_hours"], plan["learning_rate"]
-    shards, validation = (data.objectives(split, steps) for split in ("train", "val"))
-    if not (shards and validation):
-        return None
-    phase = Phase(plan["phase"], steps, (rate,), plan["max_epochs"], plan["min_delta"])
-    start = load_checkpoint(folder, plan["started_from"])["weights"]
-    outcome = Run(folder.subfolder(plan["experiment_id"]), phase, rate, start).finish(shards, *validation)
-    path = f"{plan['experiment_id']}/{outcome.checkpoint_path}"
-    return plan | asdict(outcome) | {"checkpoint_path": path}
+def _train(recipe: dict, data: TrainingData, folder: TextFolder) -> Iterator[dict]:
+    """The recipe's outcome; none if the data hold no rollout of its length."""
+    steps, rates = recipe["forecast_hours"], (recipe["learning_rate"],)
+    phase = Phase(recipe["phase"], steps, rates, recipe["max_epochs"], recipe["min_delta"])
+    start = load_checkpoint(folder, recipe["started_from"])["weights"]
+    for outcome in run_sweep(data, [phase], folder.subfolder(recipe["recipe_id"]), start):
+        path = f"{recipe['recipe_id']}/{outcome.checkpoint_path}"
+        yield recipe | asdict(outcome) | {"checkpoint_path": path}
 
 
-def trainable_runs(run_plans: DataFrame) -> DataFrame:
-    """The plans that can be carried out, with the ``turn`` (from 1) of their phase.
+def _train_recipes(runs: DataFrame, data: TrainingData, folder: TextFolder) -> DataFrame:
+    """The runs that can be trained, each with its recipe's outcome."""
 
-    Of runs that would share a folder only the first is kept; the others would find it finished.
-    """
-    sound = run_plans.where((F.col("max_epochs") > 0) & (F.col("forecast_hours") > 0))
-    plans = latest(labelled_plans(sound).withColumn("earliness", -F.col("run_id")), RUN, "earliness")
+    def train_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outcomes = [row for recipe in batch.to_pylist() for row in _train(recipe, data, folder)]
+            yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
+
+    runs = runs.withColumn("recipe_id", F.shiftrightunsigned(F.xxhash64(*_RECIPE), 1))
+    recipes = runs.select("recipe_id", *_RECIPE).distinct().repartition(cores(runs.sparkSession))
+    outcomes = recipes.mapInArrow(train_all, from_arrow_schema(_OUTCOME))
+    return runs.drop("started_from").join(measured(outcomes), "recipe_id")
+
+
+def _in_turns(run_plans: DataFrame) -> DataFrame:
+    """The plans that can be carried out, with the ``turn`` (from 1) of their phase."""
+    sound = run_plans.where("max_epochs > 0 AND forecast_hours > 0")
     in_order = Window.partitionBy("experiment_id").orderBy("first_run")
     phases = sound.groupBy(_CONTEST).agg(F.min("run_id").alias("first_run"))
-    return plans.join(phases.withColumn("turn", F.row_number().over(in_order)), _CONTEST)
+    return sound.join(phases.withColumn("turn", F.row_number().over(in_order)), _CONTEST)
+
+
+def _winners(trained: DataFrame) -> DataFrame:
+    best = F.min(F.struct("best_val_loss", "run_id", "checkpoint_path")).alias("best")
+    return trained.groupBy("experiment_id", "turn").agg(best).select("*", "best.*")
 
 
 def finetune(run_plans: DataFrame, data: TrainingData, folder: TextFolder) -> DataFrame:
@@ -66,37 +80,20 @@ def finetune(run_plans: DataFrame, data: TrainingData, folder: TextFolder) -> Da
     Returns every plan with its outcome, which is null if it could not be trained. A retried task
     picks its runs up at their last checkpoints.
     """
-    spark = run_plans.sparkSession
-
-    def train_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outcomes = (_train(plan, data, folder) for plan in batch.to_pylist())
-            yield pa.RecordBatch.from_pylist(list(filter(None, outcomes)), _TRAINED)
-
-    def winners(trained: DataFrame) -> DataFrame:
-        best = F.min(F.struct("best_val_loss", "run_id", "checkpoint_path")).alias("best")
-        contests = trained.join(runs, "run_id").groupBy("experiment_id", "turn")
-        return contests.agg(best).select("experiment_id", "turn", "best.*")
-
-    runs = materialize(trainable_runs(run_plans))
-    trained = local_table(spark, [], from_arrow_schema(_TRAINED))
+    runs = materialize(_in_turns(run_plans))
+    nothing = local_table(run_plans.sparkSession, [], from_arrow_schema(_OUTCOME))
+    trained = runs.limit(0).unionByName(nothing, allowMissingColumns=True)
     (turns,) = runs.agg(F.zeroifnull(F.max("turn"))).first()
     for turn in range(1, turns + 1):
         newest_winner = F.max_by("checkpoint_path", "turn").alias("started_from")
-        starts = winners(trained).groupBy("experiment_id").agg(newest_winner)
-        outcomes = (
-            runs.where(F.col("turn") == turn)
-            .join(starts, "experiment_id", "left")
-            .fillna({"started_from": PRETRAINED_FILE})
-            .repartition(shuffle_partitions(spark))
-            .mapInArrow(train_all, trained.schema)
-        )
-        trained = trained.union(materialize(outcomes))
-
-    won = winners(trained).select("run_id", F.lit(True).alias("is_winner"))
+        starts = _winners(trained).groupBy("experiment_id").agg(newest_winner)
+        due = runs.where(F.col("turn") == turn).join(starts, "experiment_id", "left")
+        due = due.fillna({"started_from": PRETRAINED_FILE})
+        trained = trained.unionByName(materialize(_train_recipes(due, data, folder)))
+
     return (
         run_plans.select("run_id", *_CONTEST, "learning_rate")
-        .join(trained, "run_id", "left")
-        .join(won, "run_id", "left")
+        .join(trained.select("run_id", *_OUTCOME.names[1:]), "run_id", "left")
+        .join(_winners(trained).selectExpr("run_id", "true AS is_winner"), "run_id", "left")
         .fillna({"epochs_run": 0, "is_winner": False})
     )

@@ -5,8 +5,9 @@ with those features as further forcing. Pretraining learns both on single steps;
 the encoder and teaches the head long rollouts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.models import step_model
-from windrow.models.arrays import Windows, window_chunks
-from windrow.models.optimiser import AdamW
+from windrow.models.arrays import Windows, predict_windows, window_chunks
+from windrow.models.optimiser import AdamW, cosine_rate
 from windrow.models.step_model import ERROR_WEIGHTS, INPUT_SIZE, STATE_SIZE
 from windrow.models.sweep import load_checkpoint, save_checkpoint
+from windrow.operators.rollout import as_forecast_rows
+from windrow.operators.time_axis import TimeAxis
+from windrow.settings import MODELLED, WindowShape
 from windrow.sources.text_files import TextFolder
 
 PRETRAINED_FILE = "pretrained.ckpt"
@@ -27,6 +31,17 @@ PRETRAINED_FILE = "pretrained.ckpt"
 _WINDOWS_PER_UPDATE = 256
 
 
+@dataclass(frozen=True)
+class Pretraining:
+    """How a new network is made: its size, its inputs' distance and its training."""
+
+    features: int = 8
+    history: int = WindowShape.history
+    passes: int = 5
+    learning_rate: float = 3e-3
+    seed: int = 0
+
+
 @dataclass(frozen=True)
 class Network:
     """``encoder`` is indexed [input, feature] and ``head`` [variable, input or feature]."""
@@ -41,11 +56,16 @@ class Network:
         encoder = np.random.default_rng(seed).normal(0, INPUT_SIZE**-0.5, (INPUT_SIZE, features))
         return cls(encoder, np.zeros((STATE_SIZE, INPUT_SIZE + features)), history)
 
+    @classmethod
+    def linear(cls, head: np.ndarray, history: int) -> "Network":
+        """The plain step model: a head without any features."""
+        return cls(np.zeros((INPUT_SIZE, 0)), head, history)
+
     @classmethod
     def load(cls, folder: TextFolder, head_from: str = PRETRAINED_FILE) -> "Network":
         """The network pretrained in ``folder``, optionally with the head of a checkpoint there."""
-        saved = load_checkpoint(folder, PRETRAINED_FILE)
-        return cls(saved["encoder"], load_checkpoint(folder, head_from)["weights"], saved["history"])
+        saved, tuned = (load_checkpoint(folder, name) for name in (PRETRAINED_FILE, head_from))
+        return cls(saved["encoder"], tuned["weights"], saved["history"])
 
     def save(self, folder: TextFolder) -> None:
         content = {"encoder": self.encoder, "weights": self.head, "history": self.history}
@@ -64,11 +84,13 @@ class Network:
         return np.hstack([inputs, np.tanh(inputs @ self.encoder)])
 
     def roll_out(self, windows: Windows, steps: int) -> np.ndarray:
-        """Physical states indexed [window, step, variable]; NaN without two complete states."""
-        inputs = self.encode(step_model.first_inputs(windows, self.history))
-        return step_model.predict(self.head, inputs, steps)
+        """Physical states indexed [window, step, variable]; NaN without a reading at *now*."""
+        inputs = step_model.with_gaps_filled(step_model.first_inputs(windows, self.history))
+        return step_model.predict(self.head, self.encode(inputs), steps)
 
-    def loss_and_gradient(self, inputs: np.ndarray, changes: np.ndarray) -> tuple[float, np.ndarray]:
+    def loss_and_gradient(
+        self, inputs: np.ndarray, changes: np.ndarray
+    ) -> tuple[float, np.ndarray]:
         """The loss of predicting one step's ``changes``, and its gradient by ``parameters``."""
         encoded = self.encode(inputs)
         errors = encoded @ self.head.T - changes
@@ -88,7 +110,9 @@ def _mini_batches(windows: Windows, history: int) -> Iterator[tuple[np.ndarray,
         yield inputs[chosen], changes[chosen]
 
 
-def train_one_pass(network: Network, blocks: DataFrame, rate: float) -> tuple[Network, int, float | None]:
+def train_one_pass(
+    network: Network, blocks: DataFrame, rate: float
+) -> tuple[Network, int, float | None]:
     """Train on every window once; return the new network, the window count and the mean loss.
 
     Each task trains a copy on its own partition, and the copies are averaged by their numbers of
@@ -114,3 +138,30 @@ def train_one_pass(network: Network, blocks: DataFrame, rate: float) -> tuple[Ne
         return network, 0, None
     _, parameters, seen, total = merged
     return network.with_parameters(parameters.toArray()), seen, total / seen
+
+
+def pretrain(blocks: DataFrame, settings: Pretraining) -> tuple[Network, list[tuple]]:
+    """A new network trained on stored blocks, and the number, windows and loss of each pass."""
+    network, progress = Network.untrained(settings.features, settings.history, settings.seed), []
+    for epoch in range(settings.passes):
+        rate = cosine_rate(settings.learning_rate, epoch, settings.passes)
+        network, *totals = train_one_pass(network, blocks, rate)
+        progress.append((epoch, *totals))
+    return network, progress
+
+
+def forecast(
+    networks: Mapping[str, Network], observations: DataFrame, axis: TimeAxis, steps: int
+) -> DataFrame:
+    """Rows for the forecast table: each named network rolled out from every test window."""
+    (history,) = {network.history for network in networks.values()}
+    shape = WindowShape(history, horizon=steps)
+    blocks = step_model.state_blocks(observations, axis, shape, ["test"])
+
+    def rolled_out(name: str) -> DataFrame:
+        roll_out = partial(networks[name].roll_out, steps=steps)
+        predictions = predict_windows(blocks, axis, shape, MODELLED, roll_out)
+        return predictions.withColumn("model_name", F.lit(name))
+
+    predictions = reduce(DataFrame.union, map(rolled_out, networks))
+    return as_forecast_rows(predictions, F.col("model_name"))

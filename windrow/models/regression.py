@@ -10,97 +10,117 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.times import month_number
+from windrow.functions.keys import key_origin, key_point, key_position
 from windrow.functions.weather import row_per_variable
 from windrow.operators.numbering import number_by_ranges
 from windrow.operators.rollout import AffineStep
 from windrow.operators.series import ahead, slide
 from windrow.operators.time_axis import TimeAxis
-from windrow.operators.windows import per_step, point_blocks, target_offset
+from windrow.operators.windows import per_step, point_blocks, target
 from windrow.settings import MODELLED, POINT, SHORT_NAMES, WIND, WindowShape
-from windrow.workspace import materialize
+from windrow.workspace import materialize, measured
 
 WEIGHTS = ("now_weight", "past_weight", "intercept")
 
 # Inputs whose squared correlation is this close to 1 do not determine two separate weights.
 _COLLINEAR = 1e-12
+_STARTS_PER_RANGE = 1024
 
 
 def _moments(samples: DataFrame, key: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Per ``key``, the structs ``fit`` and ``held`` for the samples by their ``is_fit`` flag.
+    """Per ``key``: ``count``, each name's mean, ``_min`` and ``_max``, covariances ``<a>_<b>``."""
+    aggregates = ["count(*) AS count"]
+    for n in names:
+        aggregates += [f"avg({n}) AS {n}", f"min({n}) AS {n}_min", f"max({n}) AS {n}_max"]
+    for a, b in combinations_with_replacement(names, 2):
+        aggregates.append(f"covar_pop({a}, {b}) AS {a}_{b}")
+    return samples.groupBy(*key).agg(*map(F.expr, aggregates))
 
-    Each has ``count``, the mean of each name, ``<name>_varies`` and covariances ``<a>_<b>``.
-    """
-    pairs = combinations_with_replacement(names, 2)
-    moments = F.struct(
-        F.count("*").alias("count"),
-        *(F.avg(name).alias(name) for name in names),
-        *((F.min(name) < F.max(name)).alias(f"{name}_varies") for name in names[:-1]),
-        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in pairs),
+
+def _pooled(parts: DataFrame, key: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The :func:`_moments` of each ``key``, from those of its parts."""
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("count")) / F.sum("count")
+
+    def departure(name: str) -> Column:
+        return F.col(name) - F.col(f"overall_{name}")
+
+    overall = parts.groupBy(*key).agg(*(mean(F.col(n)).alias(f"overall_{n}") for n in names))
+    covariances = (
+        mean(F.col(f"{a}_{b}") + departure(a) * departure(b)).alias(f"{a}_{b}")
+        for a, b in combinations_with_replacement(names, 2)
     )
-    is_fit = F.col("is_fit")
-    return (
-        samples.groupBy(*key, is_fit)
-        .agg(moments.alias("moments"))
-        .groupBy(*key)
-        .agg(
-            F.first(F.when(is_fit, F.col("moments")), ignorenulls=True).alias("fit"),
-            F.first(F.when(~is_fit, F.col("moments")), ignorenulls=True).alias("held"),
-        )
+    groups = parts.join(overall, list(key)).groupBy(*key)
+    return groups.agg(
+        F.sum("count").alias("count"),
+        *(F.first(f"overall_{name}").alias(name) for name in names),
+        *(F.min(f"{name}_min").alias(f"{name}_min") for name in names),
+        *(F.max(f"{name}_max").alias(f"{name}_max") for name in names),
+        *covariances,
     )
 
 
-def _held_out_rmse(weights: dict[str, Column | float], intercept: Column | float) -> Column:
-    """RMSE of ``sum(weight * input) + intercept`` as a prediction of ``target``."""
-    held = F.col("held")
-    terms = {**weights, "target": -1.0}
-    bias = sum(held[name] * weight for name, weight in terms.items()) + intercept
-    variance = sum(
-        held[f"{a}_{b}"] * terms[a] * terms[b] * (1 if a == b else 2)
+def _fit_beside_held(moments: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key``: moments with ``is_fit`` as they are, the others as ``held_<name>``."""
+    names = [name for name in moments.columns if name not in (*key, "is_fit")]
+    return moments.groupBy(*key).agg(
+        *(F.expr(f"max(if(is_fit, {name}, NULL)) AS {name}") for name in names),
+        *(F.expr(f"max(if(is_fit, NULL, {name})) AS held_{name}") for name in names),
+    )
+
+
+def _varies(name: str) -> Column:
+    return F.col(f"{name}_min") < F.col(f"{name}_max")
+
+
+def _held_out_rmse(intercept: str = "0", **weights: str) -> Column:
+    """RMSE of predicting ``target`` as each input times its weight, plus ``intercept``; all SQL."""
+    terms = {**weights, "target": "-1"}
+    bias = " + ".join([intercept, *(f"held_{name} * {weight}" for name, weight in terms.items())])
+    variance = " + ".join(
+        f"held_{a}_{b} * {terms[a]} * {terms[b]} * {1 if a == b else 2}"
         for a, b in combinations_with_replacement(terms, 2)
     )
-    return F.sqrt(F.greatest(variance, F.lit(0.0)) + bias * bias)
+    return F.expr(f"sqrt(greatest({variance}, 0) + pow({bias}, 2))")
 
 
 def _step_samples(
     observations: DataFrame, axis: TimeAxis, shape: WindowShape, names: Sequence[str]
 ) -> DataFrame:
-    """Complete (now, past, target) triples of the train and val splits, per variable and step."""
-    windows = slide(point_blocks(observations, axis, shape, names, ["train", "val"], min_steps=1))
-    offsets = {"now": shape.history, "past": 0, "target": target_offset(shape)}
-    triples = row_per_variable(
-        names, lambda name: {part: ahead(name, offset) for part, offset in offsets.items()}
+    """Complete (now, past, target) triples of train and val, per point, variable and step."""
+    blocks = point_blocks(observations, axis, shape, names, ["train", "val"], min_steps=1)
+    series = blocks.withColumn("is_fit", F.col("split") == "train").select(
+        "*", row_per_variable(names, lambda name: {"value_block": F.col(f"{name}_block")})
     )
-    is_fit = (F.col("split") == "train").alias("is_fit")
-    return per_step(windows, shape).select(*POINT, "step", is_fit, triples).dropna(subset=[*offsets])
+    inputs = {"key": key_origin(), "now": ahead("value", shape.history), "past": ahead("value", 0)}
+    windows = slide(series).withColumns(inputs).where("now IS NOT NULL AND past IS NOT NULL")
+    samples = per_step(windows, shape).withColumn("target", target("value", shape))
+    return samples.where(F.isnotnull("target"))
 
 
 def _fit_two_states(samples: DataFrame, key: Sequence[str], penalty: float) -> DataFrame:
     """Least squares of target on now and past, plus ``penalty`` times the squared weights."""
-    fit = F.col("fit")
-    ridge = penalty / fit["count"]
-    now, past, both = fit["now_now"] + ridge, fit["past_past"] + ridge, fit["now_past"]
+    ridge = penalty / F.col("count")
+    now, past, both = F.col("now_now") + ridge, F.col("past_past") + ridge, F.col("now_past")
     determinant = now * past - both * both
     if not penalty:
-        unique = fit["now_varies"] & fit["past_varies"] & (determinant > _COLLINEAR * now * past)
+        unique = _varies("now") & _varies("past") & (determinant > _COLLINEAR * now * past)
         determinant = F.when(unique, determinant)
-    now_weight, past_weight, intercept = map(F.col, WEIGHTS)
+    with_now, with_past = F.col("now_target"), F.col("past_target")
+    moments = _moments(samples, [*key, "is_fit"], ["now", "past", "target"])
     return (
-        _moments(samples, key, ["now", "past", "target"])
-        .withColumns(
-            {
-                "now_weight": (past * fit["now_target"] - both * fit["past_target"]) / determinant,
-                "past_weight": (now * fit["past_target"] - both * fit["now_target"]) / determinant,
-            }
-        )
-        .withColumn("intercept", fit["target"] - now_weight * fit["now"] - past_weight * fit["past"])
+        _fit_beside_held(moments, key)
+        .withColumn("now_weight", (past * with_now - both * with_past) / determinant)
+        .withColumn("past_weight", (now * with_past - both * with_now) / determinant)
+        .withColumn("intercept", F.expr("target - now_weight * now - past_weight * past"))
         .select(
             *key,
             *WEIGHTS,
-            F.zeroifnull(fit["count"]).alias("train_samples"),
-            F.zeroifnull("held.count").alias("val_samples"),
-            _held_out_rmse({"now": now_weight, "past": past_weight}, intercept).alias("val_rmse"),
-            _held_out_rmse({"now": 1.0}, 0.0).alias("persist_rmse"),
+            F.zeroifnull("count").alias("train_samples"),
+            F.zeroifnull("held_count").alias("val_samples"),
+            _held_out_rmse("intercept", now="now_weight", past="past_weight").alias("val_rmse"),
+            _held_out_rmse(now="1").alias("persist_rmse"),
         )
     )
 
@@ -127,46 +147,55 @@ def fit_point_models(
     observations: DataFrame, axis: TimeAxis, shape: WindowShape, penalty: float
 ) -> DataFrame:
     """A ridge model for every point, wind component and step that has training samples."""
-    key = [*POINT, "variable", "step"]
-    fitted = _fit_two_states(_step_samples(observations, axis, shape, WIND), key, penalty)
-    trained = fitted.where(F.col("train_samples") > 0)
-    return trained.select(*key, "train_samples", *WEIGHTS, "val_rmse")
+    samples = _step_samples(observations, axis, shape, WIND)
+    return (
+        _fit_two_states(samples, ["key", "variable", "step"], penalty)
+        .where(F.col("train_samples") > 0)
+        .withColumns(key_point())
+        .select(*POINT, "variable", "step", "train_samples", *WEIGHTS, "val_rmse")
+    )
+
+
+def _last_fitted_starts(starts: DataFrame, fit_percent: int) -> DataFrame:
+    """Per model, the ``last_fitted`` position among the first ``fit_percent`` of its starts."""
+    range_id = F.floor(F.col("init_pos") / _STARTS_PER_RANGE)
+    return (
+        number_by_ranges(starts, "start_no", ["init_pos"], range_id, ["model_name"])
+        .join(starts.groupBy("model_name").count(), "model_name")
+        .where(F.col("start_no") == F.floor(F.col("count") * fit_percent / 100) - 1)
+        .select("model_name", F.col("init_pos").alias("last_fitted"))
+    )
 
 
 def fit_bias_corrections(pairs: DataFrame, fit_percent: int) -> DataFrame:
     """Per model, step and wind component, the line from forecast to observed wind.
 
     It is fitted on the model's first ``fit_percent`` of starts and measured on the later ones.
+    Which starts there are is known only after reading the pairs, so each start gets moments of its
+    own, and those are pooled.
     """
-    observed = [f"observed_{name}" for name in WIND]
-    pairs = materialize(pairs.select("model_name", "init_time", "step", *WIND, *observed))
-    starts = pairs.select("model_name", "init_time").distinct()
-    month = month_number(F.col("init_time"))
-    cutoffs = (
-        number_by_ranges(starts, "start_no", ["init_time"], month, ["model_name"])
-        .join(starts.groupBy("model_name").count(), "model_name")
-        .where(F.col("start_no") == F.floor(F.col("count") * fit_percent / 100) - 1)
-        .select("model_name", F.col("init_time").alias("last_fitted"))
-    )
-    samples = pairs.join(cutoffs, "model_name").select(
-        "model_name",
-        "step",
-        (F.col("init_time") <= F.col("last_fitted")).alias("is_fit"),
-        row_per_variable(WIND, lambda n: {"forecast": F.col(n), "target": F.col(f"observed_{n}")}),
-    )
-    key = ["model_name", "step", "variable"]
-    fit, slope, intercept = map(F.col, ("fit", "slope", "intercept"))
+
+    def sides(name: str) -> dict[str, Column]:
+        return {"forecast": F.col(name), "target": F.col(f"observed_{name}")}
+
+    key, names = ["model_name", "step", "variable"], ["forecast", "target"]
+    start = key_position().alias("init_pos")
+    samples = pairs.select("model_name", "step", start, row_per_variable(WIND, sides))
+    parts = materialize(_moments(samples, [*key, "init_pos"], names))
+    cutoffs = _last_fitted_starts(parts.select("model_name", "init_pos").distinct(), fit_percent)
+    parts = parts.join(measured(cutoffs), "model_name")
+    parts = parts.withColumn("is_fit", F.col("init_pos") <= F.col("last_fitted"))
     return (
-        _moments(samples, key, ["forecast", "target"])
-        .where(fit["forecast_varies"])
-        .withColumn("slope", F.try_divide(fit["forecast_target"], fit["forecast_forecast"]))
-        .withColumn("intercept", fit["target"] - slope * fit["forecast"])
+        _fit_beside_held(_pooled(parts, [*key, "is_fit"], names), key)
+        .where(_varies("forecast"))
+        .withColumn("slope", F.try_divide("forecast_target", "forecast_forecast"))
+        .withColumn("intercept", F.expr("target - slope * forecast"))
         .select(
             *key,
-            fit["count"].alias("fit_pairs"),
-            slope,
-            intercept,
-            _held_out_rmse({"forecast": 1.0}, 0.0).alias("rmse_before"),
-            _held_out_rmse({"forecast": slope}, intercept).alias("rmse_after"),
+            F.col("count").alias("fit_pairs"),
+            "slope",
+            "intercept",
+            _held_out_rmse(forecast="1").alias("rmse_before"),
+            _held_out_rmse("intercept", forecast="slope").alias("rmse_after"),
         )
     )

@@ -30,7 +30,8 @@ SPREAD = np.array([10.0, 5.0, 5.0, 1000.0])
 SHARDS = 13
 
 # What a squared error in the model's units adds to the loss, by variable.
-ERROR_WEIGHTS = SPREAD**2 * [SECONDARY_LOSS_WEIGHT, 1, 1, SECONDARY_LOSS_WEIGHT / PRESSURE_LOSS_UNIT**2]
+_PRESSURE_WEIGHT = SECONDARY_LOSS_WEIGHT / PRESSURE_LOSS_UNIT**2
+ERROR_WEIGHTS = SPREAD**2 * [SECONDARY_LOSS_WEIGHT, 1, 1, _PRESSURE_WEIGHT]
 
 STATE_SIZE, INPUT_SIZE = 4, 11
 _PREVIOUS, _CURRENT, _CONSTANT, _CYCLE = slice(0, 4), slice(4, 8), 8, slice(9, 11)
@@ -51,6 +52,18 @@ def state_blocks(
     return point_blocks(observations, axis, shape, MODELLED, splits, min_steps, hour=hour)
 
 
+def training_blocks(
+    observations: DataFrame,
+    axis: TimeAxis,
+    history: int,
+    longest: int,
+    splits: Sequence[str] = ("train", "val"),
+) -> DataFrame:
+    """The blocks of all windows with at least one target, looking up to ``longest`` steps ahead."""
+    shape = WindowShape(history, horizon=longest)
+    return state_blocks(observations, axis, shape, splits, min_steps=1)
+
+
 def scaled_states(windows: Windows, offsets: Sequence[int]) -> np.ndarray:
     """States in the model's units, indexed [window, offset, variable]."""
     return (windows.values(MODELLED, offsets) - CENTRE) / SPREAD
@@ -63,6 +76,13 @@ def first_inputs(windows: Windows, history: int) -> np.ndarray:
     return np.column_stack([states, np.ones(len(states)), cycle])
 
 
+def with_gaps_filled(inputs: np.ndarray) -> np.ndarray:
+    """Inputs that take a missing current value as typical, and a missing past one as unchanged."""
+    previous, current = inputs[:, _PREVIOUS], np.nan_to_num(inputs[:, _CURRENT])
+    previous = np.where(np.isnan(previous), current, previous)
+    return np.hstack([previous, current, inputs[:, _CONSTANT:]])
+
+
 def rollout_maps(weights: np.ndarray, steps: int) -> np.ndarray:
     """The matrices that map the first input to the input after 0, 1, ..., ``steps`` steps."""
     size = weights.shape[1]
@@ -143,16 +163,14 @@ class TrainingData:
 
 
 def summarize(
-    observations: DataFrame,
-    axis: TimeAxis,
+    blocks: DataFrame,
     history: int,
     horizons: Sequence[int],
     encode: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> TrainingData:
-    """Reduce all train and val windows to moments; ``encode`` may add features to their inputs."""
+    """Reduce :func:`training_blocks` to moments; ``encode`` may add features to their inputs."""
     horizons = sorted(set(horizons))
     shape = WindowShape(history, horizon=horizons[-1])
-    blocks = state_blocks(observations, axis, shape, ["train", "val"], min_steps=horizons[0])
 
     def describe(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
         inputs = encode(first_inputs(windows, history))

@@ -8,7 +8,7 @@ from windrow.settings import PATIENCE
 
 @dataclass
 class EarlyStopping:
-    """Stops once ``patience`` epochs in a row have not lowered the best loss by over ``min_delta``."""
+    """Stops once ``patience`` epochs in a row have not cut the best loss by over ``min_delta``."""
 
     min_delta: float
     patience: int = PATIENCE

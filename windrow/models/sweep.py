@@ -90,7 +90,9 @@ class Run:
         if not finished:
             save_checkpoint(self.folder, best_file, **self.best)
             self.folder.write(self._file(COMPLETED_FLAG), f"{best_file}\n")
-        return RunOutcome(self.phase.name, self.rate, self.epochs_run, epoch, loss, False, best_file)
+        return RunOutcome(
+            self.phase.name, self.rate, self.epochs_run, epoch, loss, False, best_file
+        )
 
     def _train_epoch(self, shards: Sequence[Objective], validation: Objective) -> None:
         epoch, optimiser = self.epochs_run, self.optimiser
@@ -140,7 +142,8 @@ def run_sweep(
             continue
         if start is None:
             start = np.zeros((STATE_SIZE, data.input_size))
-        tried = [Run(folder, phase, rate, start).finish(shards, *validation) for rate in phase.learning_rates]
+        runs = [Run(folder, phase, rate, start) for rate in phase.learning_rates]
+        tried = [run.finish(shards, *validation) for run in runs]
         winner = min(tried, key=lambda outcome: outcome.best_val_loss)
         winner.is_winner = True
         start = load_checkpoint(folder, winner.checkpoint_path)["weights"]

@@ -17,7 +17,7 @@ from windrow.models.arrays import (
 )
 from windrow.operators.time_axis import TimeAxis
 from windrow.operators.windows import point_blocks
-from windrow.settings import POINT, WIND, WindowShape
+from windrow.settings import WIND, WindowShape
 from windrow.workspace import local_table
 
 # Penalties per sample; each step takes the one with the lowest validation error.
@@ -31,9 +31,14 @@ def _feature_count(shape: WindowShape) -> int:
 
 
 def _features(windows: Windows, shape: WindowShape) -> np.ndarray:
-    """Per window: the wind now, past departures from it (0 if unknown), the hour and a constant."""
+    """Per window: the wind now, its past departures from that, the hour and a constant.
+
+    A gap in the history takes the next known wind, which lies no later than now.
+    """
     wind = windows.values(WIND, range(shape.history + 1))
-    departures = np.nan_to_num(wind[:, :-1] - wind[:, -1:]).reshape(len(wind), -1)
+    for offset in reversed(range(shape.history)):
+        np.copyto(wind[:, offset], wind[:, offset + 1], where=np.isnan(wind[:, offset]))
+    departures = (wind[:, :-1] - wind[:, -1:]).reshape(len(wind), -1)
     hours = windows.values(["hour"], [shape.history])
     clock = [daily_cycle(hours), daily_cycle(hours, harmonic=2)]
     return np.column_stack([wind[:, -1], departures, *clock, np.ones(len(wind))])
@@ -81,16 +86,25 @@ def fit(observations: DataFrame, axis: TimeAxis, shape: WindowShape) -> DataFram
 
 
 def forecast(
-    model: DataFrame, observations: DataFrame, axis: TimeAxis, shape: WindowShape, split: str = "test"
+    model: DataFrame,
+    observations: DataFrame,
+    axis: TimeAxis,
+    shape: WindowShape,
+    split: str = "test",
 ) -> DataFrame:
-    """The wind at every step of every window of ``split``, for the points that have wind now."""
+    """The wind at every step of every window of ``split``, for the points that have wind now.
+
+    The predicted change is scaled by the share of the history that is known, so a point that has
+    only just begun to report stays close to persistence.
+    """
     rows = sorted(model.select("step", *WIND).collect())
     weights = np.array([row[name] for row in rows for name in WIND]).T
 
     def predict(windows: Windows) -> np.ndarray:
         features = _features(windows, shape)
         changes = (features @ weights).reshape(len(features), shape.steps, len(WIND))
-        return features[:, np.newaxis, : len(WIND)] + changes
+        known = np.isfinite(windows.values(WIND, range(shape.history + 1)))
+        return features[:, np.newaxis, : len(WIND)] + changes * known.mean(axis=1, keepdims=True)
 
     blocks = point_blocks(observations, axis, shape, WIND, [split], hour=F.hour("valid_time"))
     return predict_windows(blocks, axis, shape, WIND, predict)

@@ -10,46 +10,47 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.keys import point_key
 from windrow.functions.scores import all_finite, wind_scores
 from windrow.functions.times import hours, timestamp, whole_hours
 from windrow.operators.climatology import point_statistics
 from windrow.operators.numbering import counting
-from windrow.operators.readings import distinct_points, latest_readings
+from windrow.operators.readings import latest_readings, point_keys
 from windrow.operators.series import ahead, open_blocks, slide, split_blocks
 from windrow.operators.time_axis import TimeAxis, batch_of
-from windrow.operators.windows import dense_windows, per_step, target_offset
-from windrow.settings import POINT, SPLITS, WIND, WindowShape
-
-
-def _batch_scores(windows: DataFrame, shape: WindowShape, forecast: Sequence[Column]) -> DataFrame:
-    du, dv = (wind - ahead(name, target_offset(shape)) for name, wind in zip(WIND, forecast))
-    batch = batch_of(F.col("window_idx"), shape).alias("batch_idx")
-    return (
-        per_step(windows, shape)
-        .select("split", batch, "step", du.alias("du"), dv.alias("dv"))
-        .dropna(subset=["du", "dv"])
-        .groupBy("split", "batch_idx", "step")
-        .agg(*wind_scores())
-    )
+from windrow.operators.windows import dense_blocks, per_step, target
+from windrow.settings import SPLITS, WIND, WindowShape
+
+
+def _scores_by(errors: DataFrame, *key: str) -> DataFrame:
+    return errors.groupBy(*key).agg(*wind_scores()).where(F.col("pairs") > 0)
+
+
+def _batch_scores(blocks: DataFrame, shape: WindowShape, forecast: Sequence[Column]) -> DataFrame:
+    du, dv = (wind - target(name, shape) for name, wind in zip(WIND, forecast))
+    windows = slide(blocks).withColumn("batch_idx", batch_of(F.col("window_idx"), shape))
+    errors = per_step(windows, shape).withColumns({"du": du, "dv": dv})
+    return _scores_by(errors, "split", "batch_idx", "step")
+
+
+def block_persistence_scores(blocks: DataFrame, shape: WindowShape) -> DataFrame:
+    """Per split, batch and step, the error of repeating the wind at each window's *now*."""
+    return _batch_scores(blocks, shape, [ahead(name, shape.history) for name in WIND])
 
 
 def persistence_scores(
     observations: DataFrame, axis: TimeAxis, shape: WindowShape, splits: Sequence[str] = SPLITS
 ) -> DataFrame:
-    """Per split, batch and step, the error of repeating the wind at the window's *now*.
-
-    Missing wind counts as calm, as it does in model input.
-    """
-    windows = dense_windows(observations, axis, shape, WIND, splits)
-    return _batch_scores(windows, shape, [ahead(name, shape.history) for name in WIND])
+    """Batch scores of persistence. Missing wind counts as calm, as it does in model input."""
+    return block_persistence_scores(dense_blocks(observations, axis, shape, WIND, splits), shape)
 
 
 def observed_persistence_scores(
     readings: DataFrame, axis: TimeAxis, shape: WindowShape, splits: Sequence[str] = ("test",)
 ) -> DataFrame:
-    """Like :func:`persistence_scores` for duplicate-free readings, skipping missing wind."""
-    blocks = split_blocks(readings.where(axis.during(splits)), axis, POINT, WIND, splits, shape.span)
-    return _batch_scores(slide(blocks), shape, [ahead(name, shape.history) for name in WIND])
+    """Batch scores of persistence on duplicate-free readings, skipping missing wind."""
+    winds = axis.keyed(readings.where(axis.during(splits)))
+    return block_persistence_scores(split_blocks(winds, axis, WIND, splits, shape.span), shape)
 
 
 def climatology_scores(
@@ -63,11 +64,11 @@ def climatology_scores(
 
     The means come from the split ``fitted_on``. Missing wind and missing means count as calm.
     """
-    means = point_statistics(observations, axis, WIND, fitted_on)
-    means = means.select(*POINT, *(f"{name}_mean" for name in WIND))
-    points = distinct_points(observations).join(means, list(POINT), "left")
-    windows = dense_windows(observations, axis, shape, WIND, splits, points)
-    return _batch_scores(windows, shape, [F.zeroifnull(f"{name}_mean") for name in WIND])
+    names = [f"{name}_mean" for name in WIND]
+    means = point_statistics(observations, axis, WIND, fitted_on).select("key", *names)
+    points = point_keys(observations).unionByName(means, allowMissingColumns=True)
+    blocks = dense_blocks(observations, axis, shape, WIND, splits, points)
+    return _batch_scores(blocks, shape, [F.zeroifnull(name) for name in names])
 
 
 def mean_over_batches(batch_scores: DataFrame, *key: str) -> DataFrame:
@@ -88,14 +89,13 @@ def clock_persistence_scores(observations: DataFrame, max_lead_hours: int) -> Da
     readings = (
         latest_readings(observations, WIND)
         .where(all_finite(*WIND))
-        .withColumns({"position": hour, "past_the_hour": time - hours(hour)})
+        .withColumns({"key": point_key() + hour, "past_the_hour": time - hours(hour)})
     )
-    du, dv = (ahead(name, 0) - ahead(name, F.col("lead_hours")) for name in WIND)
-    return (
-        slide(open_blocks(readings, [*POINT, "past_the_hour"], WIND, max_lead_hours))
+    du, dv = (ahead(name, 0) - ahead(name, "lead_hours") for name in WIND)
+    errors = (
+        slide(open_blocks(readings, WIND, max_lead_hours, within=["past_the_hour"]))
+        .where(ahead("u10", 0).isNotNull())
         .withColumn("lead_hours", counting(1, max_lead_hours))
-        .select("lead_hours", du.alias("du"), dv.alias("dv"))
-        .dropna()
-        .groupBy("lead_hours")
-        .agg(*wind_scores())
+        .withColumns({"du": du, "dv": dv})
     )
+    return _scores_by(errors, "lead_hours")

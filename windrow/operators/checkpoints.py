@@ -2,8 +2,9 @@
 
 import math
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.naming import (
@@ -22,6 +23,7 @@ from windrow.operators.runs import labelled_plans
 
 FOLDER = ["experiment_id", "folder"]
 
+_RUN_FOLDER = "^" + CHECKPOINT_FOLDER % ("([^/]+)", "([^/]+)") + r"\z"
 _REGULAR_NAME = rf"^{CHECKPOINT_PREFIX}[0-9]+-([0-9]+\.[0-9]+){re.escape(CHECKPOINT_SUFFIX)}\z"
 
 
@@ -71,12 +73,43 @@ def best_in_folders(files: DataFrame) -> DataFrame:
     )
 
 
-def best_in_phase(files: DataFrame, phase: str) -> str | None:
-    """``<experiment_id>/<file_path>`` of the lowest loss that any run of ``phase`` has saved."""
-    in_phase = F.col("folder").startswith(CHECKPOINT_FOLDER % (phase, ""))
+def best_by_phase(files: DataFrame, phases: Sequence[str]) -> dict[str, Row]:
+    """For each of ``phases`` that has any, the checkpoint with the lowest loss of all experiments.
+
+    It is given by its learning ``rate`` and its ``path``, which begins with the experiment's id.
+    """
+    phase, label = (F.regexp_extract("folder", _RUN_FOLDER, group) for group in (1, 2))
     path = F.concat_ws("/", "experiment_id", "file_path")
-    best = best_in_folders(files).where(in_phase).agg(F.min_by(path, F.struct("score", path)))
-    return best.first()[0]
+    best = (
+        best_in_folders(files)
+        .withColumns({"phase": phase, "rate": parse_finite(label), "path": path})
+        .where(F.col("phase").isin(*phases) & (F.col("rate") > 0))
+        .groupBy("phase")
+        .agg(F.min(F.struct("score", "path", "rate")))
+    )
+    return dict(best.collect())
+
+
+def retention(files: DataFrame) -> DataFrame:
+    """Each checkpoint's ``verdict``: its folder's best, the rolling one to resume from, or surplus.
+
+    Only a checkpoint whose name shows a higher or equal loss than the best is surplus. Any other
+    file cannot be judged by its name, and is marked ``unscored``.
+    """
+    best = best_in_folders(files).select(*FOLDER, F.col("file_id").alias("best_id"))
+    name = F.col("name")
+    verdict = (
+        F.when(F.col("file_id") == F.col("best_id"), "best")
+        .when(name == LAST_CHECKPOINT, "rolling")
+        .when(name.rlike(_REGULAR_NAME) & ~_is_rolling(), "surplus")
+        .otherwise("unscored")
+    )
+    return (
+        _current(files)
+        .where(name.endswith(CHECKPOINT_SUFFIX))
+        .join(best, FOLDER, "left")
+        .select("experiment_id", "file_path", "size_bytes", verdict.alias("verdict"))
+    )
 
 
 def resume_actions(run_plans: DataFrame, files: DataFrame) -> DataFrame:

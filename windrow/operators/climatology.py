@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.keys import key_origin, key_point, point_key
 from windrow.functions.scores import approx_quantiles
 from windrow.functions.weather import row_per_variable, wind_speed
 from windrow.operators.grid import GridAxes, cells_per_split
-from windrow.operators.readings import latest_readings
+from windrow.operators.readings import keyed_readings, latest_readings
 from windrow.operators.time_axis import TimeAxis
 from windrow.settings import MODELLED, POINT, READING_KEY, WIND
 from windrow.workspace import measured
@@ -21,13 +22,12 @@ def _statistics(names: Sequence[str]) -> list[Column]:
     """
     aggregates = []
     for name in names:
-        spread = F.when(F.min(name) == F.max(name), 1.0).otherwise(F.stddev_pop(name))
         aggregates += [
-            F.count(name).alias(f"{name}_count"),
-            F.avg(name).alias(f"{name}_mean"),
-            spread.alias(f"{name}_std"),
+            f"count({name}) AS {name}_count",
+            f"avg({name}) AS {name}_mean",
+            f"if(min({name}) = max({name}), 1, stddev_pop({name})) AS {name}_std",
         ]
-    return aggregates
+    return list(map(F.expr, aggregates))
 
 
 def _neutral(names: Sequence[str]) -> dict[str, float]:
@@ -68,9 +68,9 @@ def cell_statistics(observations: DataFrame, axes: GridAxes, axis: TimeAxis) ->
 def point_statistics(
     observations: DataFrame, axis: TimeAxis, names: Sequence[str], split: str = "train"
 ) -> DataFrame:
-    """``<name>_count``, ``_mean`` and ``_std`` of each point that has rows in ``split``."""
-    readings = latest_readings(observations.where(axis.during([split])), names)
-    return readings.groupBy(*POINT).agg(*_statistics(names))
+    """The ``key``, ``<name>_count``, ``_mean`` and ``_std`` of the points seen in ``split``."""
+    readings = keyed_readings(observations.where(axis.during([split])), axis, names)
+    return readings.groupBy(key_origin().alias("key")).agg(*_statistics(names))
 
 
 def anomalies(observations: DataFrame, axis: TimeAxis) -> DataFrame:
@@ -79,9 +79,11 @@ def anomalies(observations: DataFrame, axis: TimeAxis) -> DataFrame:
         ((F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_std")).alias(f"{name}_anomaly")
         for name in MODELLED
     )
+    climate = point_statistics(observations, axis, MODELLED).withColumnRenamed("key", "point")
     return (
-        axis.place(latest_readings(observations, MODELLED))
-        .join(measured(point_statistics(observations, axis, MODELLED)), list(POINT), "left")
+        axis.unkeyed(keyed_readings(observations, axis, MODELLED))
+        .withColumns(axis.in_split())
+        .join(measured(climate), key_origin() == F.col("point"), "left")
         .fillna(_neutral(MODELLED))
         .select(*READING_KEY, "split", *scaled)
     )
@@ -89,9 +91,11 @@ def anomalies(observations: DataFrame, axis: TimeAxis) -> DataFrame:
 
 def wind_quantiles(observations: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Approximate percentiles of the wind speed at each point."""
-    speeds = latest_readings(observations, WIND).select(*POINT, wind_speed().alias("speed"))
-    return (
-        speeds.where(F.isnotnull("speed"))
-        .groupBy(*POINT)
+    quantiles = (
+        latest_readings(observations, WIND)
+        .select(point_key().alias("key"), wind_speed().alias("speed"))
+        .where(F.isnotnull("speed"))
+        .groupBy("key")
         .agg(F.count("*").alias("value_count"), *approx_quantiles("speed", percents))
     )
+    return quantiles.withColumns(key_point()).select(*POINT, *quantiles.columns[1:])

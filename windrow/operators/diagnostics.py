@@ -1,37 +1,75 @@
-"""Where, when and for which model forecasts go wrong. All take :func:`forecasts.wind_pairs`."""
+"""Where, when and for which model forecasts go wrong.
+
+``pairs`` are those of :func:`windrow.operators.forecasts.wind_pairs`.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrow.functions.keys import key_origin, key_point, key_position, point_key
 from windrow.functions.scores import (
     absolute_error,
     approx_quantiles,
+    pooled_scores,
     skill,
     squared_error,
     wind_rmse,
     wind_scores,
 )
 from windrow.functions.weather import terrain_class
-from windrow.settings import POINT
+from windrow.operators.time_axis import TimeAxis
+from windrow.settings import POINT, WindowShape
+
+# Rankings ignore differences beyond nine decimals, which depend on the order of summation.
+_RANKING_SCALE = 1e9
+
+
+def _rankable(value: Column) -> Column:
+    return F.rint(value * _RANKING_SCALE) / _RANKING_SCALE + 0.0
+
+
+def _against_persistence(pairs: DataFrame, *key: str) -> DataFrame:
+    errors = pairs.groupBy(*key).agg(
+        F.count("*").alias("pairs"),
+        wind_rmse().alias("rmse_model"),
+        wind_rmse("persist_").alias("rmse_persist"),
+    )
+    return errors.withColumn("skill", skill("rmse_model", "rmse_persist"))
 
-# Rankings ignore differences beyond this many decimals, which depend on the order of summation.
-_RANKING_DECIMALS = 9
 
+def skill_by_step(pairs: DataFrame) -> DataFrame:
+    """Each model's pooled RMSE by step, against that of persistence on the same pairs."""
+    return _against_persistence(pairs, "model_name", "step")
 
-def _rankable(value: Column | str) -> Column:
-    return F.round(value, _RANKING_DECIMALS)
+
+def terrain_skill(pairs: DataFrame, statics: DataFrame) -> DataFrame:
+    """Like :func:`skill_by_step` for each kind of terrain."""
+    terrain = statics.select(point_key().alias("point"), terrain_class().alias("terrain"))
+    classified = pairs.join(terrain, key_origin() == F.col("point"), "left")
+    classified = classified.fillna({"terrain": "unknown"})
+    return _against_persistence(classified, "model_name", "terrain", "step")
 
 
-def _persistence_rmse() -> Column:
-    return wind_rmse("persist_du", "persist_dv")
+def errors_by_point(pairs: DataFrame) -> DataFrame:
+    """The wind scores and both mean errors per model, step and grid point."""
+    return (
+        pairs.groupBy("model_name", "step", key_origin().alias("key"))
+        .agg(*wind_scores(), F.avg("du").alias("bias_u"), F.avg("dv").alias("bias_v"))
+        .withColumns(key_point())
+        .select("model_name", "step", *POINT, "pairs", "rmse", "mae", "bias_u", "bias_v")
+    )
 
 
-def errors_by(pairs: DataFrame, *key: Column | str) -> DataFrame:
-    """``pairs``, ``rmse``, ``mae``, ``bias_u`` and ``bias_v`` per model, step and ``key``."""
-    return pairs.groupBy("model_name", "step", *key).agg(
-        *wind_scores(), F.avg("du").alias("bias_u"), F.avg("dv").alias("bias_v")
+def errors_by_hour(pairs: DataFrame, axis: TimeAxis, shape: WindowShape) -> DataFrame:
+    """The wind scores per model, step and hour of the day that is being forecast."""
+    by_start = pairs.groupBy("model_name", "step", key_position().alias("init_pos"))
+    reached = F.col("init_pos") + F.col("step") * shape.stride
+    return (
+        axis.with_time(by_start.agg(*wind_scores()), "valid_time", reached)
+        .groupBy("model_name", "step", F.hour("valid_time").alias("hour_of_day"))
+        .agg(*pooled_scores())
     )
 
 
@@ -44,51 +82,30 @@ def error_quantiles(pairs: DataFrame, percents: Sequence[int]) -> DataFrame:
     )
 
 
-def terrain_skill(pairs: DataFrame, statics: DataFrame) -> DataFrame:
-    """Each model against persistence by terrain and step. Errors are summed per point first."""
-    per_point = pairs.groupBy("model_name", "step", *POINT).agg(
-        F.count("*").alias("count"),
-        F.sum(squared_error()).alias("model"),
-        F.sum(squared_error("persist_du", "persist_dv")).alias("persist"),
-    )
-    count = F.sum("count")
-    return (
-        per_point.join(statics.withColumn("terrain", terrain_class()), list(POINT), "left")
-        .fillna({"terrain": "unknown"})
-        .groupBy("model_name", "terrain", "step")
-        .agg(
-            count.alias("pairs"),
-            *(F.sqrt(F.sum(name) / count).alias(f"rmse_{name}") for name in ("model", "persist")),
-        )
-        .withColumn("skill", skill("rmse_model", "rmse_persist"))
-    )
-
-
 def worst_starts(pairs: DataFrame, places: int) -> DataFrame:
     """Each model's starts with the highest RMSE, and the step and point that erred most in each."""
-    worst = F.struct(
-        (-_rankable(squared_error())).alias("order"), F.col("step").alias("worst_step"), *POINT
-    )
-    ranking = Window.partitionBy("model_name").orderBy(_rankable("rmse").desc(), "init_time")
+    order = (-_rankable(squared_error())).alias("order")
+    worst = F.min(F.struct(order, F.col("step").alias("worst_step"), "key"))
+    ranking = Window.partitionBy("model_name").orderBy(_rankable(F.col("rmse")).desc(), "init_time")
     return (
-        pairs.select("model_name", "init_time", "du", "dv", worst.alias("worst"))
-        .groupBy("model_name", "init_time")
-        .agg(F.count("*").alias("pairs"), wind_rmse().alias("rmse"), F.min("worst").alias("worst"))
-        .withColumn("place", F.row_number().over(ranking))
+        pairs.groupBy("init_time", "model_name")
+        .agg(F.count("*").alias("pairs"), wind_rmse().alias("rmse"), worst.alias("worst"))
+        .select("*", "worst.*", F.row_number().over(ranking).alias("place"))
         .where(F.col("place") <= places)
-        .select("model_name", "place", "init_time", "pairs", "rmse", "worst.*")
-        .drop("order")
+        .withColumns(key_point())
+        .select("model_name", "place", "init_time", "pairs", "rmse", "worst_step", *POINT)
     )
 
 
-def leaderboard(pairs: DataFrame) -> DataFrame:
+def leaderboard(pairs: DataFrame, axis: TimeAxis) -> DataFrame:
     """The models ranked within each start and step, with the share of points that each covers."""
-    contest = ["init_time", "step"]
-    scores = pairs.groupBy(*contest, "model_name").agg(*wind_scores())
-    points = pairs.select(*contest, *POINT).distinct().groupBy(contest).count()
-    ranking = Window.partitionBy(contest).orderBy(_rankable("rmse"), "model_name")
-    return scores.join(points, contest).select(
-        *contest,
+    contest, start = ["init_pos", "step"], key_position().alias("init_pos")
+    scores = pairs.groupBy(start, "step", "model_name").agg(*wind_scores())
+    points = pairs.select("key", "step").distinct().groupBy(start, "step").count()
+    ranking = Window.partitionBy(contest).orderBy(_rankable(F.col("rmse")), "model_name")
+    return axis.with_time(scores.join(points, contest), "init_time", F.col("init_pos")).select(
+        "init_time",
+        "step",
         "model_name",
         "pairs",
         "rmse",
@@ -101,43 +118,29 @@ def useful_horizons(pairs: DataFrame) -> DataFrame:
     """Per point, the steps at which the one model in ``pairs`` beats persistence."""
     step = F.col("step")
     winning_step = F.when(F.col("gain") > 0, step)
+    summary = {
+        "scored_steps": F.count("*").cast("int"),
+        "winning_steps": F.count(winning_step).cast("int"),
+        "first_win": F.min(winning_step),
+        "last_win": F.max(winning_step),
+        "best_step": F.max_by(step, F.struct("gain", -step)),
+        "best_gain": F.max("gain"),
+    }
     return (
-        pairs.groupBy(*POINT, step)
-        .agg(_rankable(_persistence_rmse() - wind_rmse()).alias("gain"))
-        .groupBy(*POINT)
-        .agg(
-            F.count("*").cast("int").alias("scored_steps"),
-            F.count(winning_step).cast("int").alias("winning_steps"),
-            F.min(winning_step).alias("first_win"),
-            F.max(winning_step).alias("last_win"),
-            F.max_by(step, F.struct("gain", -step)).alias("best_step"),
-            F.max("gain").alias("best_gain"),
-        )
+        pairs.groupBy(key_origin().alias("key"), step)
+        .agg(_rankable(wind_rmse("persist_") - wind_rmse()).alias("gain"))
+        .groupBy("key")
+        .agg(*(value.alias(name) for name, value in summary.items()))
+        .withColumns(key_point())
+        .select(*POINT, *summary)
     )
 
 
-def rmse_gains(pairs: DataFrame, model: str, baseline: str) -> DataFrame:
-    """Per start and step, the baseline's RMSE minus the model's, on the points both forecast."""
-
-    def error_of(name: str) -> Column:
-        return F.max(F.when(F.col("model_name") == name, squared_error()))
-
-    # The target time adds nothing to this key, but with it the pairs need no new shuffle.
-    return (
-        pairs.where(F.col("model_name").isin(model, baseline))
-        .groupBy("valid_time", *POINT, "init_time", "step")
-        .agg(error_of(model).alias("model"), error_of(baseline).alias("baseline"))
-        .dropna(subset=["model", "baseline"])
-        .groupBy("init_time", "step")
-        .agg((F.sqrt(F.avg("baseline")) - F.sqrt(F.avg("model"))).alias("gain"))
-    )
-
-
-def skill_by_step(pairs: DataFrame) -> DataFrame:
-    """Each model's pooled RMSE by step, against that of persistence on the same pairs."""
-    errors = pairs.groupBy("model_name", "step").agg(
-        F.count("*").alias("pairs"),
-        wind_rmse().alias("rmse"),
-        _persistence_rmse().alias("rmse_persist"),
+def rmse_gains(contender_pairs: DataFrame, axis: TimeAxis) -> DataFrame:
+    """Per start and step, the base model's RMSE minus the tuned one's, where both forecast."""
+    gains = (
+        contender_pairs.where(F.isnotnull("tuned_du") & F.isnotnull("base_du"))
+        .groupBy(key_position().alias("init_pos"), "step")
+        .agg((wind_rmse("base_") - wind_rmse("tuned_")).alias("gain"))
     )
-    return errors.withColumn("skill", skill("rmse", "rmse_persist"))
+    return axis.with_time(gains, "init_time", F.col("init_pos")).select("init_time", "step", "gain")

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.coordinates import snap_points
+from windrow.functions.keys import point_key
+from windrow.functions.parsing import parse_timestamp
 from windrow.functions.times import hours, timestamp, whole_hours
 from windrow.operators.grid import regular_grid
 from windrow.operators.numbering import counting
@@ -65,9 +67,9 @@ def incomplete_blocks(observations: DataFrame, period: Period) -> DataFrame:
     hour, block_hours = F.col("hour"), period.block_days * 24
     # The set of a point and block holds each hour of the block at most once.
     present = (
-        stamps.withColumn("hour", whole_hours(opening, F.col("valid_time")))
+        observations.withColumn("hour", whole_hours(opening, F.col("valid_time")))
         .where((hour >= 0) & (F.col("valid_time") == opening + hours(hour)))
-        .groupBy(*POINT, F.floor(hour / block_hours).cast("int").alias("block"))
+        .groupBy((point_key() + F.floor(hour / block_hours)).alias("key"))
         .agg(F.collect_set(hour % block_hours).alias("present"))
     )
     final_hour = F.least(F.col("block_end").cast("timestamp_ntz") + hours(23), "newest")
@@ -77,7 +79,8 @@ def incomplete_blocks(observations: DataFrame, period: Period) -> DataFrame:
         .withColumn("newest", newest_time(observations))
         .where(_block_opens() <= F.col("newest"))
         .withColumn("expected_hours", whole_hours(_block_opens(), final_hour) + 1)
-        .join(present, [*POINT, "block"], "left")
+        .withColumn("key", point_key() + F.col("block"))
+        .join(present, "key", "left")
         .withColumn("missing", F.array_except(expected, F.coalesce("present", F.array())))
         .where(F.size("missing") > 0)
         .select(
@@ -90,3 +93,34 @@ def incomplete_blocks(observations: DataFrame, period: Period) -> DataFrame:
             (F.col("last_time") >= _block_opens()).alias("skipped_on_restart"),
         )
     )
+
+
+def request_coverage(downloads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per download: the hours that were asked for, those delivered, and its ``stray_lines``.
+
+    A line is stray unless it is for the requested point and a whole hour of the requested dates.
+    """
+    requests = snap_points(downloads).select(
+        "download_id",
+        F.struct(*POINT).alias("asked"),
+        _block_opens().alias("opening"),
+        ((F.datediff("block_end", "block_start").cast("long") + 1) * 24).alias("requested_hours"),
+    )
+    time, hour = F.col("valid_time"), F.col("hour")
+    as_asked = (
+        (F.struct(*POINT) == F.col("asked"))
+        & (time == F.col("opening") + hours(hour))
+        & hour.between(0, F.col("requested_hours") - 1)
+    )
+    return (
+        snap_points(lines)
+        .withColumn("valid_time", parse_timestamp(time))
+        .join(requests, "download_id", "right")
+        .withColumn("hour", whole_hours(F.col("opening"), time))
+        .withColumn("hour", F.when(as_asked, hour))
+        .groupBy("download_id", "requested_hours")
+        .agg(
+            F.count_distinct(hour).alias("delivered_hours"),
+            (F.count("line_no") - F.count(hour)).alias("stray_lines"),
+        )
+    )

@@ -1,41 +1,39 @@
 """Scoring on the windows of a split, the way a training loop would: by batch, with zero fill."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.coordinates import wrap_longitude
-from windrow.functions.scores import all_finite, finite_or_null, skill, wind_scores
+from windrow.functions.keys import key_origin, key_point, key_position, point_key
+from windrow.functions.scores import all_finite, finite_or_null, skill, wind_mae, wind_rmse
 from windrow.functions.times import timestamp
-from windrow.operators.baselines import climatology_scores, persistence_scores
-from windrow.operators.forecasts import (
-    latest_forecasts,
-    prefixed,
-    step_in_range,
-    with_target_time,
-)
-from windrow.operators.grid import at_every_time
+from windrow.operators.baselines import block_persistence_scores, climatology_scores
+from windrow.operators.dedup import latest
+from windrow.operators.forecasts import contender_errors, keyed_forecasts, side_by_side
 from windrow.operators.numbering import at_every_position, number_rows
-from windrow.operators.readings import distinct_points, latest_readings
-from windrow.operators.time_axis import TimeAxis
-from windrow.operators.windows import per_step
+from windrow.operators.readings import point_keys
+from windrow.operators.series import BLOCK_SIZE, join_windows
+from windrow.operators.time_axis import TimeAxis, batch_of
+from windrow.operators.windows import dense_blocks, per_step, target
 from windrow.settings import (
     MODELLED,
     POINT,
     PRESSURE_LOSS_UNIT,
-    READING_KEY,
     SECONDARY_LOSS_WEIGHT,
     WIND,
     Contenders,
     WindowShape,
 )
-from windrow.workspace import measured
+from windrow.workspace import broadcast_if_small, counted
 
 SCORES = ("rmse_tuned", "rmse_base", "rmse_persist", "mae_tuned")
 
 _BATCH_STEP = ["batch_idx", "step"]
+# In a broadcast, this many numbers in an array take the room of one narrow row.
+_NUMBERS_PER_ROW = 12
 
 
 def step_summary(batch_scores: DataFrame, *key: str) -> DataFrame:
@@ -60,56 +58,39 @@ class Evaluation:
     split: str = "test"
     models: Contenders = Contenders()
 
-    def _windows(self) -> DataFrame:
-        return self.axis.windows(self.shape, [self.split])
-
-    def _both_models(self) -> DataFrame:
-        return self.forecasts.where(F.col("model_name").isin(self.models.tuned, self.models.base))
+    def _issued(self) -> DataFrame:
+        return self.forecasts.where(self.axis.during([self.split], "init_time"))
 
-    def _delivered(self, forecasts: DataFrame, values: Sequence[str]) -> DataFrame:
-        """The current forecasts for the split's windows and steps."""
-        in_scope = self.axis.during([self.split], "init_time") & step_in_range(self.shape)
-        current = latest_forecasts(forecasts.where(in_scope), values)
-        return current.join(self.axis.as_lookup(self._windows()), "init_time")
+    def _with_truth(self, issued: DataFrame, values: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Keyed forecasts with the window that each starts from, and the blocks of all windows.
 
-    def _errors(self, forecasts: DataFrame, values: Sequence[str]) -> DataFrame:
-        """Forecast minus observation in place of ``values``, for forecasts finite in all of them.
-
-        The truth is made dense first, so the one join also drops points that were never observed.
+        The blocks are dense, so the one join also drops points that were never observed.
         """
-        key = list(READING_KEY)
-        readings = latest_readings(self.observations.where(self.axis.during([self.split])), values)
-        cases = at_every_time(distinct_points(self.observations), self.axis, self.split)
-        truth = cases.join(prefixed(readings, "observed", values), key, "left")
-        usable = self._delivered(forecasts, values).where(all_finite(*values))
-        return (
-            with_target_time(usable, self.axis, self.shape)
-            .join(truth, key)
-            .withColumns({name: F.col(name) - F.zeroifnull(f"observed_{name}") for name in values})
-        )
+        shape, split = self.shape, self.axis.splits[self.split]
+        truth = dense_blocks(self.observations, self.axis, shape, values, [self.split])
+        blocks, count = counted(truth)
+        numbers = count * len(values) * min(split.size, BLOCK_SIZE + shape.span)
+        lookup = broadcast_if_small(blocks, numbers // _NUMBERS_PER_ROW)
+        windows = join_windows(issued, lookup, split, shape.history)
+        return windows.withColumn("batch_idx", batch_of(F.col("window_idx"), shape)), blocks
 
     def batch_scores(self) -> DataFrame:
-        """Per batch and step: its ``windows`` and the wind errors of both models and persistence."""
-
-        def of(model: str, score: str) -> Column:
-            return F.max(F.when(F.col("model_name") == model, F.col(score)))
-
+        """Per batch and step: its ``windows`` and the errors of both models and persistence."""
+        issued = side_by_side(self._issued(), self.axis, self.shape, WIND, self.models)
+        windows, blocks = self._with_truth(issued, WIND)
         models = (
-            self._errors(self._both_models(), WIND)
-            .withColumnsRenamed({"u10": "du", "v10": "dv"})
-            .groupBy("model_name", *_BATCH_STEP)
-            .agg(*wind_scores())
+            windows.withColumns(contender_errors([target(name, self.shape) for name in WIND]))
             .groupBy(_BATCH_STEP)
             .agg(
-                of(self.models.tuned, "rmse").alias("rmse_tuned"),
-                of(self.models.base, "rmse").alias("rmse_base"),
-                of(self.models.tuned, "mae").alias("mae_tuned"),
+                wind_rmse("tuned_").alias("rmse_tuned"),
+                wind_rmse("base_").alias("rmse_base"),
+                wind_mae("tuned_").alias("mae_tuned"),
             )
         )
         size = self.shape.batch_size
         left = self.axis.splits[self.split].windows(self.shape.span) - F.col("batch_idx") * size
         return (
-            persistence_scores(self.observations, self.axis, self.shape, [self.split])
+            block_persistence_scores(blocks, self.shape)
             .withColumnRenamed("rmse", "rmse_persist")
             .join(models, _BATCH_STEP, "left")
             .select(*_BATCH_STEP, F.least(left, F.lit(size)).cast("int").alias("windows"), *SCORES)
@@ -118,13 +99,13 @@ class Evaluation:
     def skill_by_baseline(self) -> DataFrame:
         """Per step, the tuned model against persistence, climatology and the base model."""
         climatology = climatology_scores(self.observations, self.axis, self.shape, [self.split])
-        climatology = climatology.groupBy("step").agg(F.avg("rmse").alias("rmse_clima"))
-        baselines = {"persistence": "rmse_persist", "climatology": "rmse_clima", "base": "rmse_base"}
-        columns = [F.col(score).alias(name) for name, score in baselines.items()]
+        climatology = climatology.groupBy("step").agg(F.avg("rmse").alias("climatology"))
+        baselines = ["persistence", "climatology", "base"]
         return (
             step_summary(self.batch_scores())
+            .withColumnsRenamed({"rmse_persist": "persistence", "rmse_base": "base"})
             .join(climatology, "step")
-            .unpivot(["step", "rmse_tuned"], columns, "baseline", "rmse_baseline")
+            .unpivot(["step", "rmse_tuned"], baselines, "baseline", "rmse_baseline")
             .select("step", "baseline", "rmse_tuned", "rmse_baseline")
             .withColumn("skill", skill("rmse_tuned", "rmse_baseline"))
         )
@@ -132,16 +113,18 @@ class Evaluation:
     def batch_losses(self) -> DataFrame:
         """The training loss of each model on each batch: its step losses, added up."""
 
-        def mse(error: Column) -> Column:
-            return F.avg(error * error)
+        def squared(error: Column) -> Column:
+            return error * error
 
+        issued = keyed_forecasts(self._issued(), self.axis, self.shape, MODELLED)
+        windows, _ = self._with_truth(issued.where(all_finite(*MODELLED)), MODELLED)
         t2m, u10, v10, msl = map(F.col, MODELLED)
         return (
-            self._errors(self.forecasts, MODELLED)
+            windows.withColumns({name: F.col(name) - target(name, self.shape) for name in MODELLED})
             .groupBy("model_name", *_BATCH_STEP)
             .agg(
-                (mse(u10) + mse(v10)).alias("wind"),
-                (mse(t2m) + mse(msl / PRESSURE_LOSS_UNIT)).alias("other"),
+                F.avg(squared(u10) + squared(v10)).alias("wind"),
+                F.avg(squared(t2m) + squared(msl / PRESSURE_LOSS_UNIT)).alias("other"),
             )
             .groupBy("model_name", "batch_idx")
             .agg(
@@ -154,53 +137,61 @@ class Evaluation:
 
     def coverage_gaps(self) -> DataFrame:
         """The windows and steps for which either model lacks points or has unusable values."""
-        key = ["model_name", "init_time", "step"]
-        models = F.explode(F.lit(sorted({self.models.tuned, self.models.base})))
-        owed = per_step(self._windows(), self.shape).withColumn("model_name", models)
-        checked = self._both_models().withColumn("is_bad", ~all_finite(*MODELLED))
-        points = measured(distinct_points(self.observations))
+        points, expected = counted(point_keys(self.observations).toDF("point"))
+        roles = {name: role for role, name in asdict(self.models).items()}
+
+        def account(name: str, role: str) -> Column:
+            return F.struct(
+                F.lit(name).alias("model_name"),
+                (expected - F.zeroifnull(f"{role}_points")).alias("absent_points"),
+                F.zeroifnull(f"{role}_bad").alias("bad_points"),
+            )
+
+        checked = self._issued().withColumn("is_bad", ~all_finite(*MODELLED))
         delivered = (
-            self._delivered(checked, ["is_bad"])
-            .join(points, list(POINT))
-            .groupBy(key)
-            .agg(F.count("*").alias("points"), F.count_if("is_bad").alias("bad"))
+            side_by_side(checked, self.axis, self.shape, ["is_bad"], self.models)
+            .join(broadcast_if_small(points, expected), key_origin() == F.col("point"))
+            .groupBy(key_position().alias("init_pos"), "step")
+            .agg(
+                *(F.count(f"{role}_is_bad").alias(f"{role}_points") for role in roles.values()),
+                *(F.count_if(f"{role}_is_bad").alias(f"{role}_bad") for role in roles.values()),
+            )
         )
+        delivered = self.axis.with_time(delivered, "init_time", F.col("init_pos"))
+        owed = F.lit(expected).cast("long").alias("expected_points")
         return (
-            owed.join(delivered, key, "left")
-            .withColumn("expected_points", F.lit(points.count()).cast("long"))
-            .select(
-                *key,
-                "expected_points",
-                (F.col("expected_points") - F.zeroifnull("points")).alias("absent_points"),
-                F.zeroifnull("bad").alias("bad_points"),
-            )
+            per_step(self.axis.windows(self.shape, [self.split]), self.shape)
+            .join(delivered, ["init_time", "step"], "left")
+            .select("init_time", "step", F.inline(F.array(*map(account, roles, roles.values()))))
             .where((F.col("absent_points") > 0) | (F.col("bad_points") > 0))
+            .select("model_name", "init_time", "step", owed, "absent_points", "bad_points")
         )
 
     def first_step_maps(self) -> DataFrame:
         """Each model's eastward wind beside the observed one, for step 1 of the first window."""
         split = self.axis.splits[self.split]
         now = split.start + self.shape.history
-        target = now + self.shape.stride
-        time_at = self.axis.times_at([now, target] if target < split.start + split.size else [])
+        then = now + self.shape.stride
+        time_at = self.axis.times_at([now, then] if then < split.stop else [])
         issued = self.forecasts.where(
             (F.col("init_time") == timestamp(time_at.get(now))) & (F.col("step") == 1)
+        ).select(point_key().alias("key"), "model_name", "forecast_id", "u10")
+        id_then = F.when(F.col("valid_time") == timestamp(time_at.get(then)), F.col("obs_id"))
+        targets = self.observations.groupBy(point_key().alias("key")).agg(
+            F.zeroifnull(F.max_by("u10", id_then)).alias("target_u10")
         )
-        observed = self.observations.where(F.col("valid_time") == timestamp(time_at.get(target)))
-        targets = (
-            distinct_points(self.observations)
-            .join(latest_readings(observed, ["u10"]), list(POINT), "left")
-            .select(*POINT, F.zeroifnull("u10").alias("target_u10"))
-        )
-        models = number_rows(issued.select("model_name").distinct(), "model_no", ["model_name"])
+        names = issued.select("model_name").distinct()
+        models, count = counted(number_rows(names, "model_no", ["model_name"]))
+        key = ["key", "model_name"]
         return (
-            at_every_position(targets, "model_no", models.count())
-            .join(models, "model_no")
-            .join(latest_forecasts(issued, ["u10"]), ["model_name", *POINT], "left")
+            at_every_position(targets, "model_no", count)
+            .join(broadcast_if_small(models, count), "model_no")
+            .join(latest(issued, key, "forecast_id"), key, "left")
+            .withColumns(key_point())
             .select(
                 "model_name",
                 *POINT,
-                wrap_longitude(F.col("longitude")).alias("lon360"),
+                wrap_longitude().alias("lon360"),
                 "target_u10",
                 finite_or_null(F.col("u10")).alias("predicted_u10"),
             )

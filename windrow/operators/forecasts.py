@@ -1,27 +1,24 @@
 """The forecast table: its current rows, their validation, and their pairing with observations.
 
-Joins with observations use the time *and* the point. A single start time may hold a large share of
-all forecasts, but its rows are then spread over all the points.
+Forecasts are grouped and joined by ``key``, which stands for their start time *and* their point. A
+single start or model may hold a large share of all forecasts, but is then spread over all points.
 """
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.coordinates import snap_points
+from windrow.functions.keys import key_point, point_key
 from windrow.functions.scores import all_finite
+from windrow.functions.times import timestamp
 from windrow.operators.dedup import latest
-from windrow.operators.readings import distinct_points, latest_readings
-from windrow.operators.time_axis import TimeAxis
-from windrow.settings import FORECAST_KEY, MODELLED, POINT, READING_KEY, WIND, WindowShape
-from windrow.workspace import measured
-
-
-def latest_forecasts(forecasts: DataFrame, values: Sequence[str] = MODELLED) -> DataFrame:
-    """The ``forecast_id`` and ``values`` written last for each model, start, step and point."""
-    rows = snap_points(forecasts.select(*FORECAST_KEY, "forecast_id", *values))
-    return latest(rows, FORECAST_KEY, "forecast_id")
+from windrow.operators.readings import keyed_readings, point_keys
+from windrow.operators.time_axis import TimeAxis, build_time_axis
+from windrow.settings import MODELLED, WIND, Contenders, WindowShape
+from windrow.workspace import broadcast_if_small, measured
 
 
 def step_in_range(shape: WindowShape) -> Column:
@@ -29,22 +26,64 @@ def step_in_range(shape: WindowShape) -> Column:
     return F.col("step").between(1, shape.steps)
 
 
-def with_target_time(forecasts: DataFrame, axis: TimeAxis, shape: WindowShape) -> DataFrame:
-    """Add the ``valid_time`` that ``step`` leads to from ``init_pos``; drop rows past the end."""
-    ahead = forecasts.withColumn("t_pos", F.col("init_pos") + F.col("step") * shape.stride)
-    return ahead.join(axis.lookup(), "t_pos").drop("t_pos", "init_pos")
+def keyed_forecasts(
+    forecasts: DataFrame, axis: TimeAxis, shape: WindowShape, values: Sequence[str]
+) -> DataFrame:
+    """The ``values`` written last for each ``model_name``, ``step`` and ``key`` of a start."""
+    key = ["key", "step", "model_name"]
+    rows = axis.keyed(forecasts.where(step_in_range(shape)), "init_time")
+    return latest(rows.select(*key, "forecast_id", *values), key, "forecast_id")
+
+
+def side_by_side(
+    forecasts: DataFrame,
+    axis: TimeAxis,
+    shape: WindowShape,
+    values: Sequence[str],
+    models: Contenders,
+) -> DataFrame:
+    """Like :func:`keyed_forecasts`, with both models in a row: ``tuned_<name>``, ``base_<name>``.
+
+    This halves the rows to shuffle and join. A model that has no forecast there has nulls.
+    """
+    model, roles = F.col("model_name"), asdict(models)
+    wanted = forecasts.where(step_in_range(shape) & model.isin(*roles.values()))
+    ids = {role: F.when(model == name, F.col("forecast_id")) for role, name in roles.items()}
+    picks = (F.max_by(name, role).alias(f"{role}_{name}") for role in roles for name in values)
+    return axis.keyed(wanted, "init_time").withColumns(ids).groupBy("key", "step").agg(*picks)
+
+
+def contender_errors(observed: Sequence[Column]) -> dict[str, Column]:
+    """``<role>_du`` and ``<role>_dv`` of winds side by side; null where one is not finite."""
+    errors = {}
+    for role in asdict(Contenders()):
+        winds = [f"{role}_{name}" for name in WIND]
+        for error, wind, truth in zip(("du", "dv"), winds, observed):
+            errors[f"{role}_{error}"] = F.when(all_finite(*winds), F.col(wind) - truth)
+    return errors
+
 
+def _observed_winds(observations: DataFrame, axis: TimeAxis, needed: DataFrame) -> DataFrame:
+    """The complete winds from the earliest ``needed`` time on; the axis bounds their number."""
+    time = F.col("valid_time")
+    covered = axis.numbered.where(time >= needed.agg(F.min(needed.columns[0])).scalar())
+    first, at_most = covered.agg(F.min(time), F.zeroifnull(F.sum("stored_rows"))).first()
+    winds = keyed_readings(observations.where(time >= timestamp(first)), axis, WIND)
+    return broadcast_if_small(winds.where(all_finite(*WIND)).select("key", *WIND), at_most)
 
-def prefixed(readings: DataFrame, prefix: str, values: Sequence[str]) -> DataFrame:
-    """The keys of readings and their ``values`` as ``<prefix>_<name>``, to set beside forecasts."""
-    return readings.select(*READING_KEY, *(F.col(name).alias(f"{prefix}_{name}") for name in values))
 
+def _with_wind(rows: DataFrame, winds: DataFrame, prefix: str, key: Column) -> DataFrame:
+    side = winds.toDF(*(f"{prefix}_{name}" for name in winds.columns))
+    return rows.withColumn(f"{prefix}_key", key).join(side, f"{prefix}_key")
 
-def with_wind_errors(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
-    """The forecasts that have a reading at their ``valid_time``, with errors ``du`` and ``dv``."""
-    du, dv = (F.col(name) - F.col(f"observed_{name}") for name in WIND)
-    pairs = forecasts.join(prefixed(readings, "observed", WIND), list(READING_KEY))
-    return pairs.withColumns({"du": du, "dv": dv})
+
+def _errors(prefix: str = "") -> dict[str, Column]:
+    du, dv = (F.col(f"{prefix}{name}") - F.col(f"observed_{name}") for name in WIND)
+    return {f"{prefix}du": du, f"{prefix}dv": dv}
+
+
+def _target_key(shape: WindowShape) -> Column:
+    return F.col("key") + F.col("step") * shape.stride
 
 
 def wind_pairs(
@@ -56,24 +95,39 @@ def wind_pairs(
 ) -> DataFrame:
     """Every usable wind forecast with the reading that it predicts. Nothing is filled in.
 
-    Beside the forecast's columns, a pair has ``valid_time``, ``observed_u10``, ``observed_v10`` and
-    the errors ``du`` and ``dv``. ``with_persistence`` also requires the wind at the start and adds
-    the errors of repeating it, ``persist_du`` and ``persist_dv``.
+    Beside the forecast's columns and ``key``, a pair has ``observed_u10``, ``observed_v10`` and the
+    errors ``du`` and ``dv``. ``with_persistence`` also requires the wind at the start and adds the
+    errors of repeating it, ``persist_du`` and ``persist_dv``.
     """
-    first_start = forecasts.agg(F.min("init_time")).scalar()
-    recent = observations.where(F.col("valid_time") >= first_start)
-    winds = latest_readings(recent, WIND).where(all_finite(*WIND))
-    issued = (
-        latest_forecasts(forecasts.where(step_in_range(shape)), WIND)
-        .where(all_finite(*WIND))
-        .join(axis.lookup("init_time", "init_pos"), "init_time")
-    )
-    pairs = with_wind_errors(with_target_time(issued, axis, shape), winds)
-    if not with_persistence:
-        return pairs
-    starts = prefixed(winds, "start", WIND).withColumnRenamed("valid_time", "init_time")
-    du, dv = (F.col(f"start_{name}") - F.col(f"observed_{name}") for name in WIND)
-    return pairs.join(starts, ["init_time", *POINT]).withColumns({"persist_du": du, "persist_dv": dv})
+    winds = _observed_winds(observations, axis, forecasts.select("init_time"))
+    issued = keyed_forecasts(forecasts, axis, shape, ["init_time", *WIND]).where(all_finite(*WIND))
+    pairs = _with_wind(issued, winds, "observed", _target_key(shape))
+    if with_persistence:
+        pairs = _with_wind(pairs, winds, "persist", F.col("key")).withColumns(_errors("persist_"))
+    return pairs.withColumns(_errors() | key_point())
+
+
+def dated_pairs(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
+    """Like :func:`wind_pairs`, for forecasts that name the ``valid_time`` that they predict."""
+    axis, key = build_time_axis(observations), ["key", "step", "model_name"]
+    winds = _observed_winds(observations, axis, forecasts.select("valid_time"))
+    rows = axis.keyed(forecasts).select(*key, "forecast_id", "valid_time", *WIND)
+    issued = latest(rows, key, "forecast_id").where(all_finite(*WIND))
+    return _with_wind(issued, winds, "observed", F.col("key")).withColumns(_errors())
+
+
+def contender_pairs(
+    forecasts: DataFrame,
+    observations: DataFrame,
+    axis: TimeAxis,
+    models: Contenders,
+    shape: WindowShape = WindowShape(),
+) -> DataFrame:
+    """Like :func:`wind_pairs` for two models, with their :func:`contender_errors` in one row."""
+    winds = _observed_winds(observations, axis, forecasts.select("init_time"))
+    issued = side_by_side(forecasts, axis, shape, WIND, models)
+    errors = contender_errors([F.col(f"observed_{name}") for name in WIND])
+    return _with_wind(issued, winds, "observed", _target_key(shape)).withColumns(errors)
 
 
 def with_status(
@@ -81,17 +135,18 @@ def with_status(
 ) -> DataFrame:
     """Every forecast row on its grid point, with ``accepted`` or the first reason against it.
 
-    Only keys that were written more than once are joined back. They are usually few enough to be
-    broadcast, so that the rows themselves stay where they are.
+    Only forecasts that were written more than once are joined back. They are usually few enough to
+    be broadcast, so that the rows themselves stay where they are.
     """
-    rows = snap_points(forecasts)
+    identity = ["key", "init_time", "step", "model_name"]
+    rows = forecasts.withColumn("key", point_key())
     rewritten = (
-        rows.groupBy(*FORECAST_KEY)
-        .agg(F.min("forecast_id").alias("first_id"), F.max("forecast_id").alias("last_id"))
-        .where(F.col("first_id") < F.col("last_id"))
+        rows.groupBy(identity)
+        .agg(F.count("*").alias("copies"), F.max("forecast_id").alias("last_id"))
+        .where(F.col("copies") > 1)
     )
     times = observations.selectExpr("valid_time AS init_time", "true AS known_start").distinct()
-    points = distinct_points(observations).withColumn("known_point", F.lit(True))
+    points = point_keys(observations).withColumn("known_point", F.lit(True))
     status = (
         F.when(F.col("forecast_id") < F.col("last_id"), "superseded")
         .when(~step_in_range(shape), "bad_step")
@@ -100,9 +155,9 @@ def with_status(
         .when(~all_finite(*MODELLED), "bad_value")
         .otherwise("accepted")
     )
-    return (
+    judged = (
         rows.join(measured(times), "init_time", "left")
-        .join(measured(points), list(POINT), "left")
-        .join(measured(rewritten), list(FORECAST_KEY), "left")
-        .select(*forecasts.columns, status.alias("status"))
+        .join(measured(points), "key", "left")
+        .join(measured(rewritten), identity, "left")
     )
+    return snap_points(judged.select(*forecasts.columns, status.alias("status")))

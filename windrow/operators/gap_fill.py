@@ -5,7 +5,7 @@ before it, and the next number. Each pass advances all holes by ``depth`` cells
 tiles; passes repeat on what is left until no hole can shrink any more.
 """
 
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -13,14 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.keys import key_point, key_position
 from windrow.functions.scores import all_finite
 from windrow.operators.grid import at_every_time
-from windrow.operators.readings import distinct_points, latest_readings
+from windrow.operators.readings import keyed_readings, point_keys
 from windrow.operators.tiles import (
     TILE_KEY,
     TILE_SIZE,
     Raster,
-    at_neighbours,
+    neighbour_keys,
     neighbour_sum,
     onto_tiles,
 )
@@ -33,7 +34,7 @@ _TIMES_PER_TILE = 16
 
 def _fill_tile(numbers: range, tile: pa.Table) -> pa.Table:
     """The tile's own missing cases after one fill for each of ``numbers``."""
-    raster = Raster(tile, "valid_time")
+    raster = Raster(tile, "t_pos")
     missing = tile["u10"].is_null().to_numpy()
     known = raster.paint(~missing)
     wind = np.stack([raster.paint(tile[name].fill_null(0).to_numpy()) for name in WIND])
@@ -47,22 +48,21 @@ def _fill_tile(numbers: range, tile: pa.Table) -> pa.Table:
         filled_in[reached] = number
         known |= reached
 
-    result = tile.select(READING_KEY)
+    result = tile.select(["key"])
     for name, array in zip((*WIND, "fill_round"), (*wind, filled_in)):
         result = result.append_column(name, pa.array(raster.read(array), mask=~raster.read(known)))
     return result.filter(missing & tile["owned"].to_numpy())
 
 
-def _fill_pass(
-    holes: DataFrame, rim: DataFrame, axis: TimeAxis, numbers: range, tile_size: int
-) -> DataFrame:
+def _fill_pass(holes: DataFrame, rim: DataFrame, numbers: range, tile_size: int) -> DataFrame:
     cases = rim.unionByName(holes, allowMissingColumns=True)
-    fill = partial(_fill_tile, numbers)
+    located = cases.withColumns(key_point() | {"t_pos": key_position()})
+    period = F.floor(F.col("t_pos") / _TIMES_PER_TILE).alias("period")
     return (
-        onto_tiles(cases.join(axis.lookup(), "valid_time"), len(numbers), tile_size)
-        .withColumn("period", F.floor(F.col("t_pos") / _TIMES_PER_TILE))
+        onto_tiles(located, len(numbers), tile_size)
+        .select(period, *TILE_KEY, "key", "t_pos", "row", "col", "owned", *WIND)
         .groupBy("period", *TILE_KEY)
-        .applyInArrow(lambda tile: fill(tile), cases.schema)
+        .applyInArrow(lambda tile: _fill_tile(numbers, tile), cases.schema)
     )
 
 
@@ -70,18 +70,18 @@ def fill_wind(
     observations: DataFrame, axis: TimeAxis, depth: int = 24, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Wind at every time and observed point; null where no known wind is connected to it."""
-    key = list(READING_KEY)
-    readings = latest_readings(observations, WIND).where(all_finite(*WIND))
-    known = readings.select(*key, *WIND, F.lit(0).alias("fill_round"))
-    cases = materialize(at_every_time(distinct_points(observations), axis).join(known, key, "left"))
+    readings = keyed_readings(observations, axis, WIND).where(all_finite(*WIND))
+    known = readings.select("key", *WIND, F.lit(0).alias("fill_round"))
+    cases = materialize(at_every_time(point_keys(observations), axis).join(known, "key", "left"))
     front = cases.where(F.isnotnull("fill_round"))
     settled = [front]
     for first in count(1, depth):
         numbers = range(first, first + depth)
-        holes = cases.where(F.isnull("fill_round")).select(key)
-        rim = front.join(measured(at_neighbours(holes).distinct()), key, "left_semi")
-        cases = materialize(_fill_pass(holes, rim, axis, numbers, tile_size))
+        holes = cases.where(F.isnull("fill_round")).select("key")
+        rim = front.join(measured(neighbour_keys(holes)), "key", "left_semi")
+        cases = materialize(_fill_pass(holes, rim, numbers, tile_size))
         front = cases.where(F.col("fill_round") == numbers[-1])
         if front.isEmpty():
-            return reduce(DataFrame.unionByName, settled, cases)
+            filled = axis.unkeyed(reduce(DataFrame.unionByName, settled, cases))
+            return filled.select(*READING_KEY, *WIND, "fill_round")
         settled.append(cases.where(F.isnotnull("fill_round")))

@@ -7,10 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.coordinates import snap_points, wrap_longitude
+from windrow.functions.keys import point_key
 from windrow.functions.times import timestamp
 from windrow.operators.numbering import at_every_position
-from windrow.operators.readings import distinct_keys, distinct_points, latest_readings
-from windrow.operators.time_axis import Split, TimeAxis
+from windrow.operators.readings import (
+    distinct_keys,
+    distinct_points,
+    keyed_readings,
+    latest_readings,
+)
+from windrow.operators.time_axis import TimeAxis
 from windrow.settings import GRAVITY, MODELLED, POINT, READING_KEY, STATIC, AxisRange, Region
 from windrow.workspace import local_table
 
@@ -31,7 +37,7 @@ def _index_pairs(spark: SparkSession, rows: int, columns: int) -> DataFrame:
 
 
 def regular_grid(spark: SparkSession, region: Region) -> DataFrame:
-    """Every point of ``region`` with its ``lat_idx`` and ``lon_idx``, counted from the south-west."""
+    """Every point of ``region`` with its ``lat_idx`` and ``lon_idx``, from the south-west."""
 
     def coordinate(axis: AxisRange, index: str) -> Column:
         return axis.start + F.col(index) * axis.spacing
@@ -74,14 +80,18 @@ class GridAxes:
 
         Models expect longitudes in [0, 360), so within a tile the western ones come last.
         """
-        return self._index(self.longitudes, columns, lambda east: (east % 360, east), _LONGITUDE_INDEX)
+        return self._index(
+            self.longitudes, columns, lambda east: (east % 360, east), _LONGITUDE_INDEX
+        )
 
     def _index(self, axis: Sequence[float], tile_size: int, order, schema: str) -> DataFrame:
         entries = []
         for tile, start in enumerate(range(0, len(axis), tile_size)):
             run = axis[start : start + tile_size]
             place = {value: rank for rank, value in enumerate(sorted(run, key=order))}
-            entries += [(value, i, tile, place[value], len(run)) for i, value in enumerate(run, start)]
+            entries += [
+                (value, i, tile, place[value], len(run)) for i, value in enumerate(run, start)
+            ]
         return F.broadcast(local_table(self.spark, entries, schema))
 
     def cells(self) -> DataFrame:
@@ -127,28 +137,24 @@ def crop_readings(observations: DataFrame, axes: GridAxes, rows: int, columns: i
             *READING_KEY,
             "lat_idx",
             "lon_idx",
-            wrap_longitude(F.col("longitude")).alias("lon360"),
+            wrap_longitude().alias("lon360"),
             F.col("col").alias("model_lon_idx"),
             *MODELLED,
         )
     )
 
 
-def at_every_time(points: DataFrame, axis: TimeAxis, split: str | None = None) -> DataFrame:
-    """The keys of a dense field: each of ``points`` at every time of the axis or of one split."""
-    times = axis.splits[split] if split else Split(0, axis.size)
-    return (
-        at_every_position(points, "t_pos", times.size)
-        .withColumn("t_pos", F.col("t_pos") + times.start)
-        .join(axis.lookup(), "t_pos")
-        .select(*READING_KEY)
-    )
+def at_every_time(points: DataFrame, axis: TimeAxis) -> DataFrame:
+    """The keys of a dense field, from the ``key`` of each of its points."""
+    cases = at_every_position(points, "t_pos", axis.size)
+    return cases.select((F.col("key") + F.col("t_pos")).alias("key"))
 
 
 def dense_fields(observations: DataFrame, axes: GridAxes, axis: TimeAxis) -> DataFrame:
     """Every cell at every time, with 0 for missing values and a count of those zeros."""
-    readings = latest_readings(observations, MODELLED)
-    return at_every_time(axes.cells(), axis).join(readings, list(READING_KEY), "left").select(
+    cases = at_every_time(axes.cells().select(point_key().alias("key")), axis)
+    fields = cases.join(keyed_readings(observations, axis, MODELLED), "key", "left")
+    return axis.unkeyed(fields).select(
         *READING_KEY,
         *(F.zeroifnull(name).alias(name) for name in MODELLED),
         F.isnotnull("obs_id").alias("observed"),
@@ -177,7 +183,7 @@ def split_statics(observations: DataFrame, axes: GridAxes, axis: TimeAxis) -> Da
             "split",
             *POINT,
             F.col("valid_time").alias("source_time"),
-            wrap_longitude(F.col("longitude")).alias("lon360"),
+            wrap_longitude().alias("lon360"),
             (F.zeroifnull("z") / GRAVITY / 1000).cast("float").alias("elevation_km"),
             F.zeroifnull("lsm").cast("float").alias("lsm"),
         )

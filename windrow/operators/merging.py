@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windrow.workspace import broadcast_if_small
+
 
 def classify_changes(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataFrame:
     """The delivered rows as they would be stored, with their ``outcome`` and the ``old`` values.
@@ -30,5 +32,5 @@ def effective(changes: DataFrame) -> DataFrame:
 
 def with_outcomes(merged: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The merged table with each row's ``outcome`` (kept, if not delivered) and ``old`` values."""
-    labelled = merged.join(changes.select(*key, "old", "outcome"), list(key), "left")
-    return labelled.fillna({"outcome": "kept"})
+    outcomes = broadcast_if_small(changes.select(*key, "old", "outcome"), changes.count())
+    return merged.join(outcomes, list(key), "left").fillna({"outcome": "kept"})

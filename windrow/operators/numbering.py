@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.workspace import materialize, shuffle_partitions
+from windrow.workspace import cores, materialize
 
 _POSITIONS_PER_ROW = 128
 
@@ -66,7 +66,7 @@ def at_every_position(rows: DataFrame, name: str, count: int) -> DataFrame:
     stop = F.least(start + _POSITIONS_PER_ROW, F.lit(count))
     return (
         rows.withColumn("_stretch", counting(0, (count - 1) // _POSITIONS_PER_ROW))
-        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_stretch")
+        .repartition(cores(rows.sparkSession), *rows.columns, "_stretch")
         .withColumn(name, counting(start, stop - 1))
         .drop("_stretch")
     )

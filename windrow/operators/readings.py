@@ -1,16 +1,17 @@
 """From the append-only observation store to readings: one row per time and grid point."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.coordinates import snap_points
+from windrow.functions.keys import point_key
 from windrow.functions.times import timestamp
 from windrow.operators.dedup import latest
+from windrow.operators.time_axis import TimeAxis
 from windrow.settings import MEASURED, POINT, READING_KEY, STATIC
 from windrow.workspace import measured
 
@@ -23,6 +24,11 @@ def latest_readings(
     return latest(rows, READING_KEY, "obs_id", **summaries)
 
 
+def keyed_readings(observations: DataFrame, axis: TimeAxis, values: Sequence[str]) -> DataFrame:
+    """Like :func:`latest_readings`, with time and point folded into ``key``."""
+    return latest(axis.keyed(observations).select("key", "obs_id", *values), ["key"], "obs_id")
+
+
 def distinct_keys(observations: DataFrame) -> DataFrame:
     """Every time and grid point that has a row."""
     return snap_points(observations.select(*READING_KEY)).distinct()
@@ -33,6 +39,11 @@ def distinct_points(rows: DataFrame) -> DataFrame:
     return snap_points(rows.select(*POINT)).distinct()
 
 
+def point_keys(rows: DataFrame) -> DataFrame:
+    """The ``key`` of every grid point that has a row."""
+    return rows.select(point_key().alias("key")).distinct()
+
+
 def point_count(rows: DataFrame) -> Column:
     """Scalar subquery: the number of grid points."""
     return distinct_points(rows).agg(F.count("*")).scalar()
@@ -52,17 +63,17 @@ def after_mark(observations: DataFrame, mark: datetime | None) -> DataFrame:
 
 def at_times(observations: DataFrame, times: DataFrame) -> DataFrame:
     """The rows whose time is listed in the single column of ``times``."""
-    return observations.join(measured(times.toDF("valid_time").distinct()), "valid_time", "left_semi")
+    wanted = measured(times.toDF("valid_time").distinct())
+    return observations.join(wanted, "valid_time", "left_semi")
 
 
 def any_varies(names: Sequence[str]) -> Column:
-    """Aggregate: whether the rows differ in a named column, null being a value of its own."""
-
-    def varies(name: str) -> Column:
-        present = F.count(name)
-        return (present > 0) & ((present < F.count("*")) | (F.min(name) != F.max(name)))
+    """Aggregate: whether the rows differ in a named number, null being a value of its own.
 
-    return reduce(or_, map(varies, names))
+    Rows are compared by a 64-bit fingerprint, so that the shuffle need not carry all their values.
+    """
+    fingerprint = F.xxhash64(*(F.coalesce(name, F.lit(math.nan)) for name in names))
+    return F.min(fingerprint) != F.max(fingerprint)
 
 
 def compact(observations: DataFrame) -> DataFrame:

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from windrow.functions.times import as_utc
 from windrow.operators.numbering import counting
-from windrow.operators.series import ahead
+from windrow.operators.series import ahead, slide
 from windrow.operators.tiles import TILE_KEY, TILE_SIZE, Raster, neighbour_sum, onto_tiles
 from windrow.operators.time_axis import TimeAxis
-from windrow.operators.windows import dense_windows
+from windrow.operators.windows import dense_blocks
 from windrow.settings import MODELLED, POINT, WindowShape
 from windrow.sources.catalog import MODELLED_FIELDS, POINT_FIELDS
 from windrow.workspace import materialize
@@ -39,14 +39,13 @@ def starting_states(
     observations: DataFrame, axis: TimeAxis, shape: WindowShape, split: str = "test"
 ) -> DataFrame:
     """``past_<name>`` and ``now_<name>`` of every window of ``split`` and every observed point."""
-    states = dense_windows(observations, axis, shape, MODELLED, [split]).select(
-        "split",
+    states = slide(dense_blocks(observations, axis, shape, MODELLED, [split])).select(
+        "key",
         "window_idx",
-        *POINT,
         *(ahead(name, 0).alias(f"past_{name}") for name in MODELLED),
         *(ahead(name, shape.history).alias(f"now_{name}") for name in MODELLED),
     )
-    return axis.with_init_time(states, shape).drop("split")
+    return axis.unkeyed(states, "init_time", shape.history).drop("key", "t_pos")
 
 
 def as_forecast_rows(predictions: DataFrame, model_name: str | Column) -> DataFrame:
@@ -102,7 +101,9 @@ class GridStepModel(Protocol):
 
     reach: int
 
-    def __call__(self, previous: np.ndarray, current: np.ndarray, present: np.ndarray) -> np.ndarray:
+    def __call__(
+        self, previous: np.ndarray, current: np.ndarray, present: np.ndarray
+    ) -> np.ndarray:
         """The next state, in the shape of ``current``."""
 
 
@@ -115,7 +116,9 @@ class NeighbourBlend:
     neighbour_weight: float = 0.2
     reach = 1
 
-    def __call__(self, previous: np.ndarray, current: np.ndarray, present: np.ndarray) -> np.ndarray:
+    def __call__(
+        self, previous: np.ndarray, current: np.ndarray, present: np.ndarray
+    ) -> np.ndarray:
         neighbours = neighbour_sum(present)
         around = np.divide(neighbour_sum(current), neighbours, current.copy(), where=neighbours > 0)
         own = self.current_weight * current + self.previous_weight * previous
@@ -140,7 +143,9 @@ def roll_out_grids(
         for step in range(1, steps + 1):
             previous, current = current, np.where(present, model(previous, current, present), 0.0)
             values = (raster.read(field)[owned].astype(float) for field in current.swapaxes(0, 1))
-            columns = [init_time, np.full(owned.sum(), step, np.int32), latitude, longitude, *values]
+            columns = [
+                init_time, np.full(owned.sum(), step, np.int32), latitude, longitude, *values
+            ]
             predictions.append(pa.table(columns, names=PREDICTION_COLUMNS))
         return pa.concat_tables(predictions)
 

@@ -2,13 +2,15 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.naming import EPOCH_FILE, EPOCH_FOLDER, rate_label
 from windrow.operators.dedup import latest
+from windrow.operators.early_stopping import EPOCHS_PER_STRETCH, stopping_states
 from windrow.settings import MIN_LEARNING_RATE
 from windrow.sources.epoch_logs import RUN, epoch_values
+from windrow.workspace import materialize
 
 
 def labelled_plans(run_plans: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def roll_up_epochs(batch_logs: DataFrame, run_plans: DataFrame) -> DataFrame:
 
 def epoch_documents(epochs: DataFrame) -> DataFrame:
     """The one-row CSV file of each rolled-up epoch. Of runs that share a folder, the later wins."""
-    number = F.lower(F.replace(F.col("metric_value").cast("string"), F.lit("Infinity"), F.lit("inf")))
+    number = F.expr("lower(replace(string(metric_value), 'Infinity', 'inf'))")
     cells = F.sort_array(F.collect_list(F.struct("metric", number.alias("number"))))
     header, values = (F.array_join(f"cells.{name}", ",") for name in ("metric", "number"))
     documents = (
@@ -71,6 +73,7 @@ def best_epochs(epoch_files: DataFrame) -> DataFrame:
 def winners(epoch_files: DataFrame, run_plans: DataFrame) -> DataFrame:
     """Per experiment and phase, the planned run with the lowest loss and its runner-up's loss."""
     contest = ["experiment_id", "phase"]
+    winner = ["run_id", "lr_label", "best_epoch", "best_val_loss"]
     scored = best_epochs(epoch_files).where(F.isnotnull("best_val_loss"))
     runs = labelled_plans(run_plans).join(scored, list(RUN))
     ranking = Window.partitionBy(contest).orderBy("best_val_loss", "run_id")
@@ -81,60 +84,39 @@ def winners(epoch_files: DataFrame, run_plans: DataFrame) -> DataFrame:
         .withColumn("runner_up_loss", F.lead("best_val_loss").over(ranking))
         .where(F.col("place") == 1)
         .join(runs.groupBy(contest).agg(F.count("*").alias("competitors")), contest)
-        .select(
-            *contest, "run_id", "lr_label", "best_epoch", "best_val_loss", "competitors", "runner_up_loss"
-        )
+        .select(*contest, *winner, "competitors", "runner_up_loss")
     )
 
 
 def replay_early_stopping(epoch_files: DataFrame, run_plans: DataFrame, patience: int) -> DataFrame:
-    """Where each planned run should have stopped, and how many epochs it logged after that.
-
-    Whether a loss improves depends on which earlier ones did, so a run's epochs are folded in
-    order. The fold holds one number per distinct epoch, however often files were rewritten.
-    """
-
-    def state(loss: Column, epoch: Column, wait: Column, stop: Column, wasted: Column) -> Column:
-        fields = {"loss": loss, "epoch": epoch, "wait": wait, "stop": stop, "wasted": wasted}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    def advance(so_far: Column, logged: Column) -> Column:
-        wait = so_far["wait"] + 1
-        improved = state(logged["val_loss"], logged["epoch"], zero, never, zero)
-        waiting = so_far.withField("wait", wait)
-        return (
-            F.when(so_far["stop"].isNotNull(), so_far.withField("wasted", so_far["wasted"] + 1))
-            .when(so_far["loss"] - logged["val_loss"] > F.col("min_delta"), improved)
-            .otherwise(waiting.withField("stop", F.when(wait >= patience, logged["epoch"])))
-        )
-
-    zero, never = F.lit(0), F.lit(None).cast("int")
-    start = state(F.lit(math.inf), never, zero, never, zero)
-    end = F.col("end")
+    """Where each planned run should have stopped, and how many epochs it logged after that."""
+    plans, rule = labelled_plans(run_plans), [*RUN, "min_delta"]
+    losses = epoch_values(epoch_files, val_loss="val/loss")
     return (
-        epoch_values(epoch_files, val_loss="val/loss")
-        .groupBy(*RUN)
-        .agg(F.sort_array(F.collect_list(F.struct("epoch", "val_loss"))).alias("history"))
-        .join(labelled_plans(run_plans), list(RUN))
-        .select("run_id", F.aggregate("history", start, advance).alias("end"))
-        .select(
-            "run_id",
-            end["epoch"].alias("best_epoch"),
-            F.when(end["epoch"].isNotNull(), end["loss"]).alias("best_val_loss"),
-            end["stop"].alias("stop_epoch"),
-            end["wasted"].cast("long").alias("wasted_epochs"),
-        )
+        stopping_states(losses.join(plans.select(rule).distinct(), list(RUN)), RUN, patience)
+        .join(plans, rule)
+        .select("run_id", "best_epoch", "best_val_loss", "stop_epoch", "wasted_epochs")
     )
 
 
+def _with_best_so_far(epochs: DataFrame) -> DataFrame:
+    """Add the running minimum of ``val_loss``, sorting only a bounded stretch of a run at once."""
+    key = [*RUN, "stretch"]
+    epochs = epochs.withColumn("stretch", F.floor(F.col("epoch") / EPOCHS_PER_STRETCH))
+    earlier = Window.partitionBy(*RUN).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = epochs.groupBy(key).agg(F.min("val_loss").alias("lowest"))
+    carried = carried.select(*key, F.min("lowest").over(earlier).alias("carried"))
+    in_stretch = F.min("val_loss").over(Window.partitionBy(key).orderBy("epoch"))
+    return epochs.join(carried, key).withColumn("best_so_far", F.least("carried", in_stretch))
+
+
 def loss_curves(epoch_files: DataFrame, run_plans: DataFrame) -> DataFrame:
-    """Per planned run and logged epoch: both losses, the best so far and the cosine-decayed rate."""
+    """Per planned run and logged epoch: both losses, the best so far and the decayed rate."""
     angle = math.pi * F.col("epoch") / F.col("max_epochs")
     decayed = (F.col("learning_rate") - MIN_LEARNING_RATE) * (1 + F.cos(angle)) / 2
-    so_far = Window.partitionBy(*RUN).orderBy("epoch")
+    epochs = materialize(epoch_values(epoch_files, train_loss="train/loss", val_loss="val/loss"))
     return (
-        epoch_values(epoch_files, train_loss="train/loss", val_loss="val/loss")
-        .withColumn("best_so_far", F.min("val_loss").over(so_far))
+        _with_best_so_far(epochs)
         .join(labelled_plans(run_plans), list(RUN))
         .withColumn("scheduled_rate", F.when(F.col("max_epochs") > 0, MIN_LEARNING_RATE + decayed))
         .select("run_id", "epoch", "train_loss", "val_loss", "best_so_far", "scheduled_rate")

@@ -4,18 +4,21 @@ A tile's grid is assembled once per time. Windows then slide over those grids, s
 repetition in the samples happens after the last shuffle.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.keys import key_position, key_series, series_key
 from windrow.functions.weather import row_per_variable
 from windrow.operators.grid import MODEL_COLUMNS, MODEL_ROWS, GridAxes, split_statics
 from windrow.operators.readings import latest_readings
-from windrow.operators.series import ahead, gather_slots, run_ahead, slide, split_blocks
+from windrow.operators.series import ahead, gather, pad, run_ahead, slide, split_blocks
 from windrow.operators.time_axis import TimeAxis
 from windrow.settings import MODELLED, SHORT_NAMES, SPLITS, WindowShape
+from windrow.workspace import materialize
 
 TILE = ("tile_row", "tile_col")
 
@@ -23,89 +26,113 @@ TILE = ("tile_row", "tile_col")
 UPPER_AIR_VARIABLES = ("z", "u", "v", "t", "q")
 PRESSURE_LEVELS = (100, 250, 500, 850)
 
-_SIZED_TILE = (*TILE, "height", "width")
 # A block of this many windows holds about a hundred grids, less than a megabyte.
 _WINDOWS_PER_BLOCK = 64
 
 
+def _zero() -> Column:
+    return F.lit(0).cast("float")
+
+
 @dataclass(frozen=True)
 class Tiling:
-    """Tiles of ``rows`` by ``columns`` cells; those at the southern and eastern edge are smaller."""
+    """Tiles of ``rows`` by ``columns`` cells; those at the southern and eastern edge are smaller.
+
+    Each tile is a series, so its grid at one time has a ``key``.
+    """
 
     axes: GridAxes
     rows: int = MODEL_ROWS
     columns: int = MODEL_COLUMNS
 
-    def locate(self, cells: DataFrame) -> DataFrame:
-        """Add each cell's tile, that tile's size and the cell's ``row`` and ``col`` in it."""
-        by_latitude = cells.join(self.axes.latitude_index(self.rows), "latitude")
-        return by_latitude.join(self.axes.longitude_index(self.columns), "longitude")
+    @property
+    def _across(self) -> int:
+        return max(1, math.ceil(len(self.axes.longitudes) / self.columns))
 
     def tiles(self) -> DataFrame:
-        """Every tile and its size, also those without any observed point."""
-        axes = self.axes
-        corners = GridAxes(axes.spark, axes.latitudes[:: self.rows], axes.longitudes[:: self.columns])
-        return self.locate(corners.cells()).select(*_SIZED_TILE)
-
-    def gather(self, cells: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-        """One row per ``key`` and tile, with each of ``values`` as a grid; 0 where it is missing."""
-        height, width = F.col("height"), F.col("width")
-
-        def grid(name: str) -> Column:
-            starts = F.sequence(F.lit(1), height * width, width)
-            return F.transform(starts, lambda start: F.slice(f"{name}_block", start, width))
-
-        entries = self.locate(cells).withColumn("slot", F.col("row") * width + F.col("col"))
-        flat = gather_slots(entries, [key, *_SIZED_TILE], values, height * width, _zero())
-        return flat.select(key, *_SIZED_TILE, *(grid(name).alias(name) for name in values))
-
-
-def _zero() -> Column:
-    return F.lit(0).cast("float")
-
-
-def _zero_grid() -> Column:
-    return F.array_repeat(F.array_repeat(_zero(), F.col("width")), F.col("height"))
+        """The ``key`` of every tile, also of those without any observed point."""
+        count = math.ceil(len(self.axes.latitudes) / self.rows) * self._across
+        return self.axes.spark.range(count).select(series_key(F.col("id")).alias("key"))
+
+    def key_tile(self) -> dict[str, Column]:
+        """The ``tile_row`` and ``tile_col`` of a ``key``."""
+        place = F.floor(key_series() / self._across), key_series() % self._across
+        return {name: index.cast("int") for name, index in zip(TILE, place)}
+
+    def _key_size(self) -> tuple[Column, Column]:
+        down, across = self.key_tile().values()
+        height = F.least(len(self.axes.latitudes) - down * self.rows, F.lit(self.rows))
+        width = F.least(len(self.axes.longitudes) - across * self.columns, F.lit(self.columns))
+        return height, width
+
+    def zero_grid(self) -> Column:
+        """A grid of zeros in the size of the tile of a ``key``."""
+        height, width = self._key_size()
+        return F.array_repeat(F.array_repeat(_zero(), width), height)
+
+    def grids(self, cells: DataFrame, axis: TimeAxis, values: Sequence[str]) -> DataFrame:
+        """Per tile and ``valid_time``: its ``key`` and a grid of each value, 0 where it lacks."""
+        height, width = self._key_size()
+        tile = F.col("tile_row") * self._across + F.col("tile_col")
+        entries = (
+            cells.join(axis.lookup(), "valid_time")
+            .join(self.axes.latitude_index(self.rows), "latitude")
+            .join(self.axes.longitude_index(self.columns), "longitude")
+            .withColumn("key", series_key(tile) + F.col("t_pos"))
+            .withColumn("slot", F.expr("row * width + col"))
+        )
+        row_starts = "sequence(1, size(slots), width)"
+        grids = (f"transform({row_starts}, i -> slice(slots, i, width).{v}) AS {v}" for v in values)
+        gathered = pad(gather(entries, values, _zero()), values, height * width, _zero())
+        return gathered.withColumn("width", width).selectExpr("key", *grids)
 
 
 def grid_samples(
     observations: DataFrame, tiling: Tiling, axis: TimeAxis, shape: WindowShape
 ) -> DataFrame:
-    """Per split, window, tile and variable: ``inputs`` (past, now) and ``targets`` by step."""
-    readings = latest_readings(observations, MODELLED)
-    readings = readings.withColumns({name: F.col(name).cast("float") for name in MODELLED})
-    grids = tiling.gather(readings, "valid_time", MODELLED).select(
-        "valid_time", *_SIZED_TILE, row_per_variable(MODELLED, lambda name: {"grid": F.col(name)})
-    )
-    series = tiling.tiles().withColumn("variable", F.explode(F.lit(list(SHORT_NAMES.values()))))
+    """Per split, window, tile and variable: ``inputs`` (past, now) and ``targets`` by step.
+
+    The grids behind the samples are stored, so the result is cheap to read more than once.
+    """
+    floats = observations.withColumns({name: F.col(name).cast("float") for name in MODELLED})
+    grids = tiling.grids(latest_readings(floats, MODELLED), axis, MODELLED)
+    variables = F.explode(F.lit(list(SHORT_NAMES.values())))
     blocks = split_blocks(
-        grids,
+        grids.select("key", row_per_variable(MODELLED, lambda name: {"grid": F.col(name)})),
         axis,
-        series.columns,
         ["grid"],
         SPLITS,
         shape.span,
-        members=series,
-        fill=_zero_grid(),
+        within=["variable"],
+        members=tiling.tiles().withColumn("variable", variables),
+        fill=tiling.zero_grid(),
         block_size=_WINDOWS_PER_BLOCK,
     )
-    key = ["split", "window_idx", *TILE, "variable"]
-    samples = slide(blocks).select(
-        *key,
+    windows = slide(materialize(blocks)).withColumns(tiling.key_tile())
+    samples = windows.select(
+        "key",
+        "split",
+        "window_idx",
+        *TILE,
+        "variable",
         F.array(ahead("grid", 0), ahead("grid", shape.history)).alias("inputs"),
         run_ahead("grid", shape.target_offsets).alias("targets"),
     )
-    return axis.with_init_time(samples, shape).select(*key, "init_time", "inputs", "targets")
+    timed = axis.with_time(samples, "init_time", key_position() + shape.history)
+    return timed.select("split", "window_idx", *TILE, "variable", "init_time", "inputs", "targets")
 
 
 def tile_constants(observations: DataFrame, tiling: Tiling, axis: TimeAxis) -> DataFrame:
     """What all samples of a split and tile share: axes, static grids and zero upper-air fields."""
     cells = split_statics(observations, tiling.axes, axis)
-    levels = F.array_repeat(_zero_grid(), len(PRESSURE_LEVELS))
+    cells = cells.withColumnRenamed("source_time", "valid_time")
+    levels = F.array_repeat(tiling.zero_grid(), len(PRESSURE_LEVELS))
     upper_air = F.map_from_arrays(
         F.lit(list(UPPER_AIR_VARIABLES)), F.array_repeat(levels, len(UPPER_AIR_VARIABLES))
     )
-    return tiling.gather(cells, "split", ["latitude", "lon360", "elevation_km", "lsm"]).select(
+    grids = tiling.grids(cells, axis, ["latitude", "lon360", "elevation_km", "lsm"])
+    grids = grids.withColumn("t_pos", key_position())
+    return grids.withColumns(tiling.key_tile() | axis.in_split()).select(
         "split",
         *TILE,
         F.transform("latitude", lambda row: row[0]).alias("latitudes"),

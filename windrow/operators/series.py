@@ -5,8 +5,9 @@ positions after its last start, so all its windows can be read from one short ar
 ``<name>_block``. A value is then shuffled little more than once instead of once per window that
 uses it, and no group has more than ``block_size + reach`` entries, however long a series grows.
 
-Window rows refer to their block's arrays. Select values with :func:`ahead` before the next shuffle,
-so that the arrays are never copied.
+Rows, blocks and windows all have a ``key`` (see :mod:`windrow.functions.keys`); that of a block or
+a window names its first position. Window rows refer to their block's arrays. Select values with
+:func:`ahead` before the next shuffle, so that the arrays are never copied.
 """
 
 from collections.abc import Sequence
@@ -14,114 +15,165 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.operators.numbering import counting
-from windrow.operators.time_axis import TimeAxis
+from windrow.functions.keys import key_position
+from windrow.operators.time_axis import Split, TimeAxis
 
 BLOCK_SIZE = 256
 
 
-def gather_slots(
+def gather(
     entries: DataFrame,
-    key: Sequence[str],
     values: Sequence[str],
-    length: Column | int,
     fill: Column | None = None,
+    within: Sequence[str] = (),
     constants: Sequence[str] = (),
 ) -> DataFrame:
-    """Per ``key``, arrays ``<name>_block`` of ``length`` with each value at its row's ``slot``.
+    """Per ``key`` and ``within``, an array ``found`` of each row's ``slot`` and ``values``.
 
-    Null values and unused slots hold ``fill``. A row without a slot only makes its key appear, and
-    can bring ``constants`` for it.
+    A group has a fixed number of slots and uses each once at most. Null values become ``fill``. A
+    row without a slot only makes its group appear, and can bring ``constants`` for it.
     """
-    fill, length, found = F.lit(fill), F.lit(length), F.col("found")
-    entry = F.struct("slot", *(F.coalesce(name, fill).alias(name) for name in values))
-    filler = F.struct(length.alias("slot"), *(fill.alias(name) for name in values))
+    group = ["key", *within]
+    filled = ", ".join(f"coalesce({name}, fill) AS {name}" for name in values)
+    found = F.expr(f"collect_list(if(slot IS NULL, NULL, struct(slot, {filled}))) AS found")
+    # Gathering shrinks nothing, so the rows are shuffled as they are and sorted only once.
+    return (
+        entries.selectExpr(*group, "slot", *values, *constants)
+        .repartition(*group)
+        .withColumn("fill", F.lit(fill))
+        .groupBy(group)
+        .agg(found, *(F.max(name).alias(name) for name in constants))
+    )
 
-    def after_gap(element: Column, index: Column) -> Column:
-        next_free = F.coalesce(F.get(found, index - 1)["slot"] + 1, F.lit(0))
-        return F.concat(F.array_repeat(filler, element["slot"] - next_free), F.array(element))
 
-    # The filler's slot lies just past the end, so the gap before it pads the array.
-    padded = F.flatten(F.transform(F.concat(found, F.array(filler)), after_gap))
-    dense = F.when(F.size(found) == length, found).otherwise(F.slice(padded, 1, length))
+def pad(
+    gathered: DataFrame, values: Sequence[str], length: Column, fill: Column | None = None
+) -> DataFrame:
+    """Turn ``found`` into the array of all ``length`` ``slots``, with ``fill`` in unused ones."""
+    others = [name for name in gathered.columns if name != "found"]
+    fillers = f"arrays_zip(slot, {', '.join(values)})"
     return (
-        entries.groupBy(*key)
-        .agg(
-            F.sort_array(F.collect_list(F.when(F.isnotnull("slot"), entry))).alias("found"),
-            *(F.max(name).alias(name) for name in constants),
-        )
-        .withColumn("dense", dense)
-        .selectExpr(*key, *constants, *(f"dense.{name} AS {name}_block" for name in values))
+        gathered.withColumn("slot", F.array_except(F.sequence(F.lit(0), length - 1), "found.slot"))
+        .withColumns(dict.fromkeys(values, F.array_repeat(F.lit(fill), F.size("slot"))))
+        .selectExpr(*others, f"sort_array(concat(found, {fillers})) AS slots")
     )
 
 
 def _into_blocks(rows: DataFrame, reach: int, block_size: int) -> DataFrame:
-    position = F.col("position")
-    blocks = counting(F.floor((position - reach) / block_size), F.floor(position / block_size))
-    slot = (position - F.col("block") * block_size).cast("int")
-    return rows.withColumn("block", blocks).withColumn("slot", slot)
+    """Copy each row, ``offset`` positions into its series, to the blocks that can see it."""
+    earlier = range(0, block_size + reach, block_size)
+    slots = ", ".join(f"int(offset % {block_size}) + {back}" for back in earlier)
+    # An inner explode would push a copy of all this arithmetic down to the scan, as a filter.
+    return (
+        rows.selectExpr("*", f"explode_outer(array({slots})) AS slot")
+        .where(f"slot < {block_size + reach} AND slot <= offset")
+        .withColumn("key", F.expr("key - slot"))
+    )
+
+
+def _every_block(
+    members: DataFrame, splits: Sequence[Split], span: int, block_size: int
+) -> DataFrame:
+    starts = ", ".join(
+        f"sequence({split.start}, {split.start + split.windows(span) - 1}, {block_size})"
+        for split in splits
+        if split.windows(span)
+    )
+    if not starts:
+        return members.limit(0)
+    blocks = members.selectExpr("*", f"explode(concat({starts})) AS start")
+    return blocks.withColumn("key", F.expr("key + start"))
+
+
+def _as_arrays(blocks: DataFrame, values: Sequence[str]) -> DataFrame:
+    arrays = (f"slots.{name} AS {name}_block" for name in values)
+    return blocks.selectExpr("* EXCEPT (slots)", *arrays)
 
 
 def open_blocks(
-    rows: DataFrame, key: Sequence[str], values: Sequence[str], reach: int, block_size: int = BLOCK_SIZE
+    rows: DataFrame, values: Sequence[str], reach: int, within: Sequence[str] = ()
 ) -> DataFrame:
-    """The blocks around the rows of each ``key``, which have an integer ``position`` each."""
-    entries = _into_blocks(rows, reach, block_size)
-    blocks = gather_slots(entries, [*key, "block"], values, block_size + reach)
-    return blocks.withColumns({"first_window": F.col("block") * block_size, "windows": F.lit(block_size)})
+    """The blocks around ``rows``, with a window at every position and null for missing values."""
+    entries = _into_blocks(rows.withColumn("offset", key_position()), reach, BLOCK_SIZE)
+    blocks = pad(gather(entries, values, within=within), values, F.lit(BLOCK_SIZE + reach))
+    extent = {"first_window": key_position(), "windows": F.lit(BLOCK_SIZE)}
+    return _as_arrays(blocks, values).withColumns(extent)
 
 
 def split_blocks(
     rows: DataFrame,
     axis: TimeAxis,
-    key: Sequence[str],
     values: Sequence[str],
     splits: Sequence[str],
     span: int,
     *,
     reach: int | None = None,
+    within: Sequence[str] = (),
     members: DataFrame | None = None,
     fill: Column | None = None,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """The blocks of each ``key`` and split, from rows with one ``valid_time`` per key.
+    """The blocks of each series and ``split``, from rows that are unique in ``key`` and ``within``.
 
     A block has ``windows`` windows from ``first_window`` on. A window exists if ``span`` positions
-    after its start lie in its split. It can look ``reach`` positions ahead (by default ``span``),
-    and sees ``fill`` where values are missing or the split has ended.
+    after its start lie in its split. It can look ``reach`` positions ahead (at least ``span``), and
+    sees ``fill`` where values are missing or the split has ended.
 
-    Keys listed in ``members`` get every block, along with any other columns of ``members``. Other
-    keys lack the blocks in which they have no rows at all.
+    The series listed in ``members`` get every block, along with any other columns of ``members``.
+    Other series lack the blocks in which they have no rows at all.
     """
     reach = reach or span
-    constants = [] if members is None else [name for name in members.columns if name not in key]
-    windows = axis.window_count(span, splits)
-    first_window = F.col("block") * block_size
-    placed = axis.place(rows).withColumnRenamed("split_pos", "position")
-    entries = _into_blocks(placed, reach, block_size).where(first_window.between(0, windows - 1))
+    place, window_count = axis.in_split(), axis.window_count(span, splits)
+    extent = {"split": place["split"], "offset": place["split_pos"], "in_split": window_count}
+
+    def placed(keyed: DataFrame) -> DataFrame:
+        return keyed.withColumn("t_pos", key_position()).withColumns(extent).drop("t_pos")
+
+    entries = _into_blocks(placed(rows), reach, block_size).where("offset - slot < in_split")
+    constants = []
     if members is not None:
-        every_block = members.withColumn("split", F.explode(F.lit(list(splits))))
-        every_block = every_block.withColumn("block", counting(0, F.ceil(windows / block_size) - 1))
-        entries = entries.unionByName(every_block, allowMissingColumns=True)
-    group = [*key, "split", "block"]
-    return gather_slots(entries, group, values, block_size + reach, fill, constants).withColumns(
-        {"first_window": first_window, "windows": F.least(windows - first_window, F.lit(block_size))}
+        constants = [name for name in members.columns if name not in ("key", *within)]
+        skeleton = _every_block(members, [axis.splits[name] for name in splits], span, block_size)
+        entries = entries.unionByName(skeleton, allowMissingColumns=True)
+    gathered = placed(gather(entries, values, fill, within, constants)).selectExpr(
+        "* EXCEPT (offset, in_split)",
+        "offset AS first_window",
+        f"int(least(in_split - offset, {block_size})) AS windows",
     )
+    return _as_arrays(pad(gathered, values, F.col("windows") + reach, fill), values)
 
 
 def slide(blocks: DataFrame) -> DataFrame:
     """One row per window of each block, numbered by ``window_idx``."""
-    windows = blocks.withColumn("start_slot", counting(0, F.col("windows").cast("int") - 1))
-    return windows.withColumn("window_idx", (F.col("first_window") + F.col("start_slot")).cast("int"))
+    windows = blocks.selectExpr("*", "explode_outer(sequence(0, windows - 1)) AS start_slot")
+    return windows.selectExpr(
+        "* EXCEPT (key)", "key + start_slot AS key", "int(first_window + start_slot) AS window_idx"
+    )
+
+
+def join_windows(rows: DataFrame, blocks: DataFrame, split: Split, offset: int) -> DataFrame:
+    """Give each row the window of ``split`` that has the row's ``key`` at ``offset``.
+
+    ``blocks`` are those of that split alone. Rows without such a window in them are dropped.
+    """
+    index, slot = F.col("window_idx"), F.col("start_slot")
+    return (
+        rows.withColumn("window_idx", (key_position() - offset - split.start).cast("int"))
+        .withColumn("start_slot", F.zeroifnull(F.pmod(index, BLOCK_SIZE)))
+        .withColumn("key", F.col("key") - offset - slot)
+        .join(blocks, "key")
+        .where(slot < F.col("windows"))
+        .withColumn("key", F.col("key") + slot)
+    )
 
 
-def ahead(name: str, offset: Column | int) -> Column:
-    """The value of ``name`` at ``offset`` positions after a window's start."""
-    return F.get(f"{name}_block", F.col("start_slot") + offset)
+def ahead(name: str, offset: int | str) -> Column:
+    """The value of ``name`` at ``offset`` (a number or SQL) positions after a window's start."""
+    return F.expr(f"get({name}_block, start_slot + {offset})")
 
 
 def run_ahead(name: str, offsets: range) -> Column:
     """The values of ``name`` at several offsets, as an array."""
     if offsets.step == 1:
-        return F.slice(f"{name}_block", F.col("start_slot") + offsets.start + 1, len(offsets))
+        return F.expr(f"slice({name}_block, start_slot + {offsets.start + 1}, {len(offsets)})")
     return F.array(*(ahead(name, offset) for offset in offsets))

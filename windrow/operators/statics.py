@@ -11,16 +11,22 @@ from windrow.settings import POINT, STATIC
 from windrow.workspace import measured
 
 
+def current_statics(static_points: DataFrame) -> DataFrame:
+    """The ``z`` and ``lsm`` stored last for each grid point."""
+    return latest(snap_points(static_points), POINT, "static_id").select(*POINT, *STATIC)
+
+
 def static_lookup(static_points: DataFrame) -> DataFrame:
-    """The ``z`` and ``lsm`` stored last for each grid point, ready to be joined."""
-    return measured(latest(snap_points(static_points), POINT, "static_id").select(*POINT, *STATIC))
+    """The :func:`current_statics`, ready to be joined."""
+    return measured(current_statics(static_points))
 
 
 def audited_lookup(static_points: DataFrame) -> DataFrame:
     """The lookup with elevations, each point's number of ``copies`` and whether they conflict."""
     summaries = {"copies": F.count("*"), "conflicting": any_varies(STATIC)}
     lookup = latest(snap_points(static_points), POINT, "static_id", **summaries)
-    return lookup.select(*POINT, "static_id", *STATIC, elevation_m().alias("elevacion_m"), *summaries)
+    elevation = elevation_m().alias("elevacion_m")
+    return lookup.select(*POINT, "static_id", *STATIC, elevation, *summaries)
 
 
 def with_statics(rows: DataFrame, lookup: DataFrame) -> DataFrame:

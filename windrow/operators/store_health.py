@@ -4,14 +4,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.coordinates import snap_points
-from windrow.functions.times import hours, month_number, whole_hours
-from windrow.operators.readings import distinct_keys, latest_readings, newest_time
+from windrow.functions.keys import key_origin, key_position
+from windrow.functions.scores import all_finite
+from windrow.functions.times import hours, whole_hours
+from windrow.operators.readings import any_varies, distinct_keys, latest_readings, newest_time
 from windrow.operators.statics import lacks_statics
 from windrow.operators.time_axis import TimeAxis
 from windrow.settings import POINT, READING_KEY, STATIC, WIND
 
 # 2**14 registers per sketch give a standard error of 0.8 %.
 _SKETCH_PRECISION = 14
+# Series are searched for gaps 2**10 positions at a time.
+_STRETCH_BITS = 10
 
 
 def _valid_date() -> Column:
@@ -93,32 +97,52 @@ def daily_cardinality(observations: DataFrame) -> DataFrame:
 
 
 def series_gaps(observations: DataFrame, axis: TimeAxis) -> DataFrame:
-    """Every stretch of missing hours between two rows of a point.
+    """Every run of missing hours between two rows of a point.
 
-    Series are sorted a month at a time; gaps between months come from each month's two ends.
+    Series are sorted a bounded stretch at a time; gaps between stretches come from their two ends.
     """
-    stamps = distinct_keys(observations).withColumn("month", month_number(F.col("valid_time")))
-    following = F.lead("valid_time").over(Window.partitionBy(*POINT, "month").orderBy("valid_time"))
-    within_months = stamps.select(*POINT, "valid_time", following)
-    across_months = (
-        stamps.groupBy(*POINT, "month")
-        .agg(F.min("valid_time").alias("first"), F.max("valid_time").alias("last"))
-        .select(*POINT, "last", F.lead("first").over(Window.partitionBy(*POINT).orderBy("month")))
+    stretches = (
+        axis.keyed(observations)
+        .groupBy(F.shiftright("key", _STRETCH_BITS))
+        .agg(F.sort_array(F.collect_set("key")).alias("keys"))
     )
+    within = stretches.select(F.inline(F.arrays_zip("keys", F.slice("keys", 2, F.size("keys")))))
+    across = stretches.selectExpr("array_min(keys) AS first", "array_max(keys) AS key").select(
+        "key", F.lead("first").over(Window.partitionBy(key_origin()).orderBy("key"))
+    )
+    neighbours = axis.unkeyed(within.union(across).toDF("key", "next_key"), "before_gap")
+    distance = F.col("next_key") - F.col("key")
     before, after = F.col("before_gap"), F.col("after_gap")
     return (
-        within_months.union(across_months)
-        .toDF(*POINT, "before_gap", "after_gap")
+        axis.with_time(neighbours, "after_gap", key_position() + distance)
         .where(after - before > hours(1))
-        .join(axis.lookup("before_gap", "before_pos"), "before_gap")
-        .join(axis.lookup("after_gap", "after_pos"), "after_gap")
         .select(
             *POINT,
             before,
             after,
             whole_hours(before, after - F.expr("INTERVAL 1 MICROSECOND")).alias("missing_hours"),
-            (F.col("after_pos") == F.col("before_pos") + 1).alias("everywhere"),
+            (distance == 1).alias("everywhere"),
+        )
+    )
+
+
+def stuck_winds(observations: DataFrame, min_readings: int) -> DataFrame:
+    """Per point that has any, the days on which at least ``min_readings`` winds are all equal."""
+    stuck_date = F.when(~F.col("varies"), F.col("valid_date"))
+    return (
+        latest_readings(observations, WIND)
+        .where(all_finite(*WIND))
+        .groupBy(*POINT, _valid_date())
+        .agg(F.count("*").alias("readings"), any_varies(WIND).alias("varies"))
+        .where(F.col("readings") >= min_readings)
+        .groupBy(*POINT)
+        .agg(
+            F.count("*").alias("judged_days"),
+            F.count(stuck_date).alias("stuck_days"),
+            F.min(stuck_date).alias("first_stuck"),
+            F.max(stuck_date).alias("last_stuck"),
         )
+        .where(F.col("stuck_days") > 0)
     )
 
 
@@ -141,6 +165,7 @@ def late_arrivals(observations: DataFrame) -> DataFrame:
         .select("load_date", F.max("newest").over(earlier_dates).alias("mark"))
     )
     late = F.col("valid_time") <= F.col("mark")
+    hours_late = whole_hours(F.col("valid_time"), F.col("mark"))
     return (
         loaded.join(first_seen, arrival, "left")
         .join(marks, "load_date")
@@ -149,6 +174,6 @@ def late_arrivals(observations: DataFrame) -> DataFrame:
             F.sum("rows").alias("loaded_rows"),
             F.zeroifnull(F.sum(F.when(late, F.col("rows")))).alias("late_rows"),
             F.zeroifnull(F.sum(F.when(late, F.col("new_readings")))).alias("lost_readings"),
-            F.max(F.when(late, whole_hours(F.col("valid_time"), F.col("mark")))).alias("max_late_hours"),
+            F.max(F.when(late, hours_late)).alias("max_late_hours"),
         )
     )

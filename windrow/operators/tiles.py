@@ -14,20 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.coordinates import hundredths
+from windrow.functions.keys import EAST, NORTH
 from windrow.operators.numbering import counting
-from windrow.settings import GRID_SPACING, POINT
+from windrow.settings import GRID_SPACING
 
 TILE_KEY = ("lattice", "tile_row", "tile_col")
 TILE_SIZE = 96
 
 _SPACING = round(GRID_SPACING * 100)
-_DIRECTIONS = ((1, 0), (-1, 0), (0, 1), (0, -1))
 
 
 def onto_tiles(points: DataFrame, margin: int, size: int = TILE_SIZE) -> DataFrame:
     """Copy each row to the tiles that need it, adding ``row``, ``col`` and ``owned``."""
-    north = hundredths(F.col("latitude")) + 9000
-    east = hundredths(F.col("longitude")) + 18000
+    north = hundredths("latitude").cast("int") + 9000
+    east = hundredths("longitude").cast("int") + 18000
     row, col = F.col("row"), F.col("col")
 
     def tiles_near(index: Column) -> Column:
@@ -48,19 +48,11 @@ def onto_tiles(points: DataFrame, margin: int, size: int = TILE_SIZE) -> DataFra
     )
 
 
-def at_neighbours(points: DataFrame) -> DataFrame:
-    """Each row four times, moved one grid spacing north, south, east and west."""
-
-    def moved(direction: tuple[int, int]) -> Column:
-        return F.struct(
-            *(
-                ((hundredths(F.col(axis)) + cells * _SPACING) / 100).alias(axis)
-                for axis, cells in zip(POINT, direction)
-            )
-        )
-
-    others = [name for name in points.columns if name not in POINT]
-    return points.select(*others, F.inline(F.array(*map(moved, _DIRECTIONS))))
+def neighbour_keys(rows: DataFrame) -> DataFrame:
+    """The keys one grid spacing north, south, east and west of any row's ``key``."""
+    moves = [_SPACING * direction for direction in (NORTH, -NORTH, EAST, -EAST)]
+    around = F.array(*(F.col("key") + move for move in moves))
+    return rows.select(F.explode(around).alias("key")).distinct()
 
 
 class Raster:

@@ -5,14 +5,15 @@ everywhere is simply stepped over.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.times import month_number, timestamp
+from windrow.functions.keys import key_point, key_position, point_key
+from windrow.functions.times import timestamp
 from windrow.settings import SPLITS, SplitShares, WindowShape
 from windrow.workspace import broadcast_if_small, materialize
 
@@ -26,6 +27,10 @@ class Split:
     first_time: datetime | None = None
     last_time: datetime | None = None
 
+    @property
+    def stop(self) -> int:
+        return self.start + self.size
+
     def windows(self, span: int) -> int:
         """How many windows that reach ``span`` positions ahead fit inside."""
         return max(0, self.size - span)
@@ -33,30 +38,62 @@ class Split:
 
 @dataclass(frozen=True)
 class TimeAxis:
-    """``times`` has the columns ``valid_time``, ``t_pos``, ``split`` and ``split_pos``."""
+    """``numbered`` is a stored table of each ``valid_time``, its ``t_pos`` and ``stored_rows``."""
 
-    times: DataFrame
+    numbered: DataFrame
     splits: dict[str, Split]
 
     @property
     def size(self) -> int:
         return sum(split.size for split in self.splits.values())
 
-    def as_lookup(self, per_time: DataFrame) -> DataFrame:
-        """Mark a table with at most one row per time for broadcast, if the axis is short enough."""
-        return broadcast_if_small(per_time, self.size)
+    @property
+    def times(self) -> DataFrame:
+        """The numbered times with their ``split`` and their ``split_pos`` in it."""
+        return self.numbered.withColumns(self.in_split())
+
+    def _by_split(self, value: Callable[[str, Split], str | int]) -> Column:
+        """The SQL ``value`` of the split that a row's ``t_pos`` lies in; never null."""
+        *earlier, last = self.splits.items()
+        cases = (f"WHEN t_pos < {split.stop} THEN {value(name, split)}" for name, split in earlier)
+        return F.expr(f"CASE {' '.join(cases)} ELSE {value(*last)} END")
+
+    def in_split(self) -> dict[str, Column]:
+        """The ``split`` and ``split_pos`` of a row's ``t_pos``."""
+        return {
+            "split": self._by_split(lambda name, _: f"'{name}'"),
+            "split_pos": self._by_split(lambda _, split: f"t_pos - {split.start}"),
+        }
 
-    def lookup(self, time: str = "valid_time", position: str = "t_pos") -> DataFrame:
-        """The join side that translates between times and positions, under the given names."""
-        return self.as_lookup(self.times.select("valid_time", "t_pos").toDF(time, position))
+    def window_count(self, span: int, splits: Sequence[str] = SPLITS) -> Column:
+        """The number of windows in the split of a row's ``t_pos``; 0 outside ``splits``."""
+        return self._by_split(lambda name, split: split.windows(span) if name in splits else 0)
+
+    def lookup(self, time: str = "valid_time") -> DataFrame:
+        """The join side that translates between ``time`` and ``t_pos``, which is never null."""
+        pairs = self.numbered.selectExpr(f"valid_time AS {time}", "zeroifnull(t_pos) AS t_pos")
+        return broadcast_if_small(pairs, self.size)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add position and split to rows that have a ``valid_time``."""
-        return rows.join(self.as_lookup(self.times), "valid_time")
+        return rows.join(self.lookup(), "valid_time").withColumns(self.in_split())
+
+    def keyed(self, rows: DataFrame, time: str = "valid_time") -> DataFrame:
+        """Add the ``key`` of each row's grid point and ``time``; drop rows at unknown times."""
+        placed = rows.join(self.lookup(time), time)
+        return placed.withColumn("key", point_key() + F.col("t_pos")).drop("t_pos")
+
+    def with_time(self, rows: DataFrame, time: str, position: Column) -> DataFrame:
+        """Add each row's ``position`` as ``t_pos``, and the ``time`` there."""
+        return rows.withColumn("t_pos", position).join(self.lookup(time), "t_pos")
+
+    def unkeyed(self, rows: DataFrame, time: str = "valid_time", ahead: int = 0) -> DataFrame:
+        """Add the grid point of each row's ``key``, and the ``time`` that lies ``ahead`` of it."""
+        return self.with_time(rows, time, key_position() + ahead).withColumns(key_point())
 
     def times_at(self, positions: Sequence[int]) -> dict[int, datetime]:
         """The times at a few positions."""
-        return _times_at(self.times, positions)
+        return _times_at(self.numbered, positions)
 
     def during(self, splits: Sequence[str], time: str = "valid_time") -> Column:
         """A filter from the first to the last time of ``splits`` that reaches the file scan."""
@@ -65,31 +102,20 @@ class TimeAxis:
         last = max((split.last_time for split in filled), default=None)
         return F.col(time).between(timestamp(first), timestamp(last))
 
-    def window_count(self, span: int, splits: Sequence[str] = SPLITS) -> Column:
-        """The number of windows in a row's ``split``; null for other splits than ``splits``."""
-        split = F.col("split")
-        return F.coalesce(*(F.when(split == s, self.splits[s].windows(span)) for s in splits))
-
     def windows(self, shape: WindowShape, splits: Sequence[str] = SPLITS) -> DataFrame:
-        """One row per window: split, window_idx, batch_idx, init_time and init_pos."""
+        """One row per window: split, window_idx, init_time and init_pos."""
         index = F.col("split_pos") - shape.history
         fits = (index >= 0) & (index < self.window_count(shape.span, splits))
         return self.times.where(fits).select(
             "split",
             index.cast("int").alias("window_idx"),
-            batch_of(index, shape).alias("batch_idx"),
             F.col("valid_time").alias("init_time"),
             F.col("t_pos").alias("init_pos"),
         )
 
-    def with_init_time(self, windows: DataFrame, shape: WindowShape) -> DataFrame:
-        """Add the time of *now* to rows that have a ``split`` and a ``window_idx``."""
-        starts = self.windows(shape).select("split", "window_idx", "init_time")
-        return windows.join(self.as_lookup(starts), ["split", "window_idx"])
 
-
-def _times_at(times: DataFrame, positions: Sequence[int]) -> dict[int, datetime]:
-    wanted = times.where(F.col("t_pos").isin(list(positions)))
+def _times_at(numbered: DataFrame, positions: Sequence[int]) -> dict[int, datetime]:
+    wanted = numbered.where(F.col("t_pos").isin(list(positions)))
     return dict(wanted.select("t_pos", "valid_time").collect())
 
 
@@ -114,25 +140,29 @@ def build_time_axis(observations: DataFrame, shares: SplitShares = SplitShares()
 
     Each calendar month is sorted on its own; only the months' sizes are added up in one place.
     """
-    in_month = Window.partitionBy("month").orderBy("valid_time")
+    month = "year(valid_time) * 12 + month(valid_time)"
+    in_month = f"OVER (PARTITION BY {month} ORDER BY valid_time)"
+    times = observations.groupBy("valid_time").count()
     ranked = materialize(
-        observations.select("valid_time")
-        .distinct()
-        .withColumn("month", month_number(F.col("valid_time")))
-        .withColumns(
-            {"rank": F.row_number().over(in_month), "next": F.lead("valid_time").over(in_month)}
+        times.selectExpr(
+            "*",
+            f"{month} AS month",
+            f"row_number() {in_month} AS rank",
+            f"lead(valid_time) {in_month} IS NULL AS is_last",
         )
     )
     offsets, count = {}, 0
-    for month, size in sorted(ranked.where(F.isnull("next")).select("month", "rank").collect()):
-        offsets[month], count = count, count + size
-    offset = F.from_json(F.lit(json.dumps(offsets)), "map<string, bigint>")
-    position = offset[F.col("month").cast("string")] + F.col("rank") - 1
-    return split_time_axis(ranked.select("valid_time", position.alias("t_pos")), count, shares)
+    for number, size in sorted(ranked.where("is_last").selectExpr("month", "rank").collect()):
+        offsets[number], count = count, count + size
+    offset = f"from_json('{json.dumps(offsets)}', 'map<string, bigint>')[string(month)]"
+    numbered = ranked.selectExpr(
+        "valid_time", f"{offset} + rank - 1 AS t_pos", "count AS stored_rows"
+    )
+    return split_time_axis(numbered, count, shares)
 
 
 def split_time_axis(numbered: DataFrame, count: int, shares: SplitShares) -> TimeAxis:
-    """Split a stored table of ``count`` rows with ``valid_time`` and ``t_pos``."""
+    """Split a stored table of ``count`` numbered times."""
     ranges = split_positions(count, shares)
     ends = [end for span in ranges.values() if span for end in (span[0], span[-1])]
     time_at = _times_at(numbered, ends)
@@ -142,10 +172,4 @@ def split_time_axis(numbered: DataFrame, count: int, shares: SplitShares) -> Tim
         else Split(span.start, 0)
         for name, span in ranges.items()
     }
-    position = F.col("t_pos")
-    name = F.coalesce(*(F.when(position < span.stop, name) for name, span in ranges.items()))
-    start = F.coalesce(*(F.when(position < span.stop, span.start) for span in ranges.values()))
-    times = numbered.select(
-        "valid_time", "t_pos", name.alias("split"), (position - start).alias("split_pos")
-    )
-    return TimeAxis(times, splits)
+    return TimeAxis(numbered, splits)

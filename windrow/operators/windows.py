@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.keys import key_position
 from windrow.functions.scores import all_finite
 from windrow.functions.times import hours, timestamp
 from windrow.operators.numbering import counting, number_by_ranges
-from windrow.operators.readings import distinct_points, latest_readings, point_count
+from windrow.operators.readings import keyed_readings, point_count, point_keys
 from windrow.operators.series import ahead, run_ahead, slide, split_blocks
 from windrow.operators.time_axis import TimeAxis, batch_of
 from windrow.settings import MODELLED, POINT, SPLITS, WIND, WindowShape
@@ -30,12 +31,14 @@ def point_blocks(
 
     ``min_steps`` admits the windows at the end of a split that have only that many targets.
     """
-    readings = latest_readings(observations.where(axis.during(splits)), values).withColumns(derived)
+    values = [*values, *derived]
+    rows = observations.where(axis.during(splits)).withColumns(derived)
+    readings = keyed_readings(rows, axis, values)
     span = shape.history + shape.stride * (min_steps or shape.steps)
-    return split_blocks(readings, axis, POINT, [*values, *derived], splits, span, reach=shape.span)
+    return split_blocks(readings, axis, values, splits, span, reach=shape.span)
 
 
-def dense_windows(
+def dense_blocks(
     observations: DataFrame,
     axis: TimeAxis,
     shape: WindowShape,
@@ -43,15 +46,13 @@ def dense_windows(
     splits: Sequence[str] = SPLITS,
     points: DataFrame | None = None,
 ) -> DataFrame:
-    """Every window of every point as a model sees it, with 0 for missing values.
+    """Every block of every point as a model sees it, with 0 for missing values.
 
-    ``points`` are by default all those ever observed; any other columns pass on to their windows.
+    ``points`` are by default all those ever observed; any other columns pass on to their blocks.
     """
-    readings = latest_readings(observations.where(axis.during(splits)), values)
-    points = distinct_points(observations) if points is None else points
-    return slide(
-        split_blocks(readings, axis, POINT, values, splits, shape.span, members=points, fill=F.lit(0.0))
-    )
+    readings = keyed_readings(observations.where(axis.during(splits)), axis, values)
+    points = point_keys(observations) if points is None else points
+    return split_blocks(readings, axis, values, splits, shape.span, members=points, fill=F.lit(0.0))
 
 
 def per_step(windows: DataFrame, shape: WindowShape) -> DataFrame:
@@ -59,9 +60,9 @@ def per_step(windows: DataFrame, shape: WindowShape) -> DataFrame:
     return windows.withColumn("step", counting(1, shape.steps))
 
 
-def target_offset(shape: WindowShape) -> Column:
-    """Positions from a window's start to the target of the row's ``step``."""
-    return F.col("step") * shape.stride + shape.history
+def target(name: str, shape: WindowShape) -> Column:
+    """The value of ``name`` that a window observes at the row's ``step``."""
+    return ahead(name, f"step * {shape.stride} + {shape.history}")
 
 
 def supervised_samples(observations: DataFrame, axis: TimeAxis, shape: WindowShape) -> DataFrame:
@@ -70,12 +71,11 @@ def supervised_samples(observations: DataFrame, axis: TimeAxis, shape: WindowSha
     def state(offset: int) -> Column:
         return F.array(*(ahead(name, offset) for name in MODELLED))
 
-    key = ["split", "window_idx", *POINT]
     arrays = {"past_state": state(0), "now_state": state(shape.history)}
     arrays |= {f"{name}_targets": run_ahead(name, shape.target_offsets) for name in MODELLED}
-    windows = dense_windows(observations, axis, shape, MODELLED)
-    samples = windows.withColumns(arrays).select(*key, *arrays)
-    return axis.with_init_time(samples, shape).select(*key, "init_time", *arrays)
+    samples = slide(dense_blocks(observations, axis, shape, MODELLED)).withColumns(arrays)
+    timed = axis.unkeyed(samples, "init_time", shape.history)
+    return timed.select("split", "window_idx", *POINT, "init_time", *arrays)
 
 
 def window_counts(axis: TimeAxis, shapes: Sequence[WindowShape]) -> DataFrame:
@@ -102,9 +102,12 @@ def window_distortions(observations: DataFrame, axis: TimeAxis, shape: WindowSha
     The grid is reduced to one count per time first; the windows then slide over those counts.
     """
     offsets = [0, shape.history, *shape.target_offsets]
-    with_wind = F.count_if(all_finite(*WIND)).alias("with_wind")
-    per_time = latest_readings(observations, WIND).groupBy("valid_time").agg(with_wind)
-    per_time = per_time.join(axis.lookup(), "valid_time")
+    per_time = (
+        keyed_readings(observations.withColumn("has_wind", all_finite(*WIND)), axis, ["has_wind"])
+        .groupBy(key_position().alias("t_pos"))
+        .agg(F.count_if("has_wind").alias("with_wind"))
+        .join(axis.lookup(), "t_pos")
+    )
     lead = F.col("offset") - shape.history
     windows = (
         axis.windows(shape)

@@ -28,7 +28,8 @@ def chronological_split(
 ) -> DataFrame:
     """Every stored time with its position, its split and the number of points observed at it."""
     observations, axis = split_store(spark, data_dir, shares)
-    return axis.place(points_per_time(observations)).select(*axis.times.columns, "points")
+    times = axis.place(points_per_time(observations))
+    return times.select("valid_time", "t_pos", "split", "split_pos", "points")
 
 
 def split_window_counts(
@@ -151,4 +152,5 @@ def export_model_samples(
     tiling = samples.Tiling(grid.grid_axes(observations), rows, columns)
     publish(samples.tile_constants(observations, tiling, axis), f"{out_dir}/tiles", by=["split"])
     grids = samples.grid_samples(observations, tiling, axis, shape)
-    return publish(grids, f"{out_dir}/samples", by=["split"])
+    publish(grids, f"{out_dir}/samples", by=["split"])
+    return grids

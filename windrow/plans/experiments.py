@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from windrow.operators import checkpoints, results, runs
 from windrow.settings import PATIENCE
 from windrow.sources import epoch_logs
-from windrow.sources.catalog import has_table, read_table
+from windrow.sources.catalog import has_table, read_file_table, read_table
 from windrow.sources.tables import publish
 from windrow.sources.text_files import write_documents
 from windrow.workspace import materialize, new_folder
@@ -15,7 +15,13 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def write_epoch_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _logs_and_plans(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_file_table(spark, data_dir, "epoch_files"), read_table(spark, data_dir, "run_plans")
+
+
+def write_epoch_metrics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Roll batch logs up to epochs and write one wide metrics file per run and epoch.
 
     Files go to ``<experiment_id>/training/<phase>/lr_<label>/epoch_<NN>/`` under ``out_dir``.
@@ -33,22 +39,22 @@ def parse_epoch_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_epoch_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged run's epoch with the lowest validation loss."""
-    return runs.best_epochs(read_table(spark, data_dir, "epoch_files"))
+    return runs.best_epochs(read_file_table(spark, data_dir, "epoch_files"))
 
 
 def phase_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning learning rate of each phase in each experiment."""
-    return runs.winners(*_tables(spark, data_dir, "epoch_files", "run_plans"))
+    return runs.winners(*_logs_and_plans(spark, data_dir))
 
 
 def early_stop_replay(spark: SparkSession, data_dir: str, patience: int = PATIENCE) -> DataFrame:
     """Where early stopping ends each run, by its logged losses, and how many epochs were wasted."""
-    return runs.replay_early_stopping(*_tables(spark, data_dir, "epoch_files", "run_plans"), patience)
+    return runs.replay_early_stopping(*_logs_and_plans(spark, data_dir), patience)
 
 
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation loss by epoch, with the best so far and the scheduled rate."""
-    return runs.loss_curves(*_tables(spark, data_dir, "epoch_files", "run_plans"))
+    return runs.loss_curves(*_logs_and_plans(spark, data_dir))
 
 
 def best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +62,11 @@ def best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoints.best_in_folders(read_table(spark, data_dir, "checkpoint_files"))
 
 
+def checkpoint_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which checkpoints to keep, and which a better one has made surplus. Nothing is removed."""
+    return checkpoints.retention(read_table(spark, data_dir, "checkpoint_files"))
+
+
 def sweep_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a stop: whether to skip, resume or start each planned run, and from which file."""
     return checkpoints.resume_actions(*_tables(spark, data_dir, "run_plans", "checkpoint_files"))
@@ -90,9 +101,9 @@ def report_latest_results(
 
 def mae_dispersion_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the tuned model's batch MAE at each step of every result file."""
-    return results.box_plots(read_table(spark, data_dir, "result_files"), "mae_tuned")
+    return results.box_plots(read_file_table(spark, data_dir, "result_files"), "mae_tuned")
 
 
 def rank_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tested checkpoints of all experiments, ranked at each step by skill over persistence."""
-    return results.skill_ranking(read_table(spark, data_dir, "result_files"))
+    return results.skill_ranking(read_file_table(spark, data_dir, "result_files"))

@@ -1,104 +1,145 @@
 """Jobs for the neural step model: pretrain it, fine-tune it by the run plans, forecast with it.
 
-They share a ``model_dir``, which holds the pretrained network and a folder for each experiment.
+They share a ``model_dir``, which holds the pretrained network and numbered folders of checkpoints
+and logs. Each job first makes what it needs from the ones before it, if that is not there yet.
 """
 
-from functools import partial, reduce
+import logging
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.models import finetuning, step_model
-from windrow.models.arrays import predict_windows
-from windrow.models.network import Network, train_one_pass
-from windrow.models.optimiser import cosine_rate
-from windrow.operators.checkpoints import best_in_phase
-from windrow.operators.rollout import as_forecast_rows
+from windrow.models import finetuning, step_model, sweep
+from windrow.models.network import PRETRAINED_FILE, Network, Pretraining, forecast, pretrain
+from windrow.operators import checkpoints
+from windrow.operators.time_axis import TimeAxis
 from windrow.plans.datasets import split_store
-from windrow.settings import FORECAST_KEY, MODELLED, PHASES, Contenders, SplitShares, WindowShape
-from windrow.sources.catalog import read_table
+from windrow.settings import FORECAST_KEY, MODELLED, PHASES, Contenders, Phase, SplitShares
+from windrow.sources.catalog import has_table, read_table
 from windrow.sources.folders import read_experiment_files
 from windrow.sources.tables import publish
 from windrow.sources.text_files import TextFolder
 from windrow.workspace import local_table, materialize, new_folder
 
+log = logging.getLogger(__name__)
+
+# The numbered folder for tuning that no run plan has asked for.
+_UNPLANNED = 0
+
 
 def pretrain_network(
     spark: SparkSession,
     data_dir: str,
     model_dir: str | None = None,
-    features: int = 8,
-    passes: int = 5,
-    learning_rate: float = 3e-3,
-    seed: int = 0,
-    history: int = WindowShape.history,
+    pretraining: Pretraining = Pretraining(),
     shares: SplitShares = SplitShares(),
 ) -> DataFrame:
-    """Train a new network on single steps of the train split and save it; return the loss by pass."""
+    """Train a new network on single steps of the train split, save it and return each pass's loss.
+
+    A ``model_dir`` that has a network already is an error, since its checkpoints depend on it.
+    """
     folder = TextFolder(spark, model_dir or new_folder(spark, "network"))
-    observations, axis = split_store(spark, data_dir, shares)
-    shape = WindowShape(history, horizon=1)
-    blocks = materialize(step_model.state_blocks(observations, axis, shape, ["train"]))
-    network, progress = Network.untrained(features, history, seed), []
-    for epoch in range(passes):
-        network, *totals = train_one_pass(network, blocks, cosine_rate(learning_rate, epoch, passes))
-        progress.append((epoch, *totals))
+    if folder.exists(PRETRAINED_FILE):
+        raise FileExistsError(f"{folder.uri} holds a pretrained network already")
+    store = split_store(spark, data_dir, shares)
+    blocks = step_model.training_blocks(*store, pretraining.history, 1, ["train"])
+    network, progress = pretrain(materialize(blocks), pretraining)
     network.save(folder)
     return local_table(spark, progress, "epoch int, windows bigint, train_loss double")
 
 
-def finetune_by_plans(
+def _tuning_data(
+    observations: DataFrame,
+    axis: TimeAxis,
+    folder: TextFolder,
+    pretraining: Pretraining,
+    horizons: Sequence[int],
+) -> step_model.TrainingData:
+    """The windows as the folder's network encodes them; without one, it is pretrained on them."""
+    network = Network.load(folder) if folder.exists(PRETRAINED_FILE) else None
+    history = (network or pretraining).history
+    horizons = [steps for steps in horizons if axis.splits["val"].windows(history + steps)] or [1]
+    blocks = step_model.training_blocks(observations, axis, history, max(horizons))
+    if network is None:
+        log.info("%s holds no network yet; pretraining one", folder.uri)
+        blocks = materialize(blocks)
+        network, _ = pretrain(blocks.where(F.col("split") == "train"), pretraining)
+        network.save(folder)
+    return step_model.summarize(blocks, history, horizons, network.encode)
+
+
+def finetune_pretrained_network(
     spark: SparkSession,
     data_dir: str,
-    model_dir: str,
-    run_plans: DataFrame | None = None,
+    model_dir: str | None = None,
+    pretraining: Pretraining = Pretraining(),
     shares: SplitShares = SplitShares(),
 ) -> DataFrame:
-    """Fine-tune the pretrained network for every planned run, by default those in ``data_dir``.
+    """Fine-tune the pretrained network for every planned run, phase after phase.
 
     Runs stop early, keep their best and last checkpoints, and are skipped or resumed on a restart.
     Returns each plan's outcome, with the winner of every experiment's phases marked.
     """
-    folder = TextFolder(spark, model_dir)
-    network = Network.load(folder)
-    run_plans = read_table(spark, data_dir, "run_plans") if run_plans is None else run_plans
+    folder = TextFolder(spark, model_dir or new_folder(spark, "network"))
+    run_plans = read_table(spark, data_dir, "run_plans")
     observations, axis = split_store(spark, data_dir, shares)
-
-    fits = F.col("forecast_hours").between(1, axis.splits["val"].windows(network.history + 1))
-    planned = run_plans.where(fits).select("forecast_hours").distinct().collect()
-    horizons = [row.forecast_hours for row in planned] or [1]
-    data = step_model.summarize(observations, axis, network.history, horizons, network.encode)
+    feasible = run_plans.where(F.col("forecast_hours").between(1, axis.splits["val"].size))
+    (horizons,) = feasible.agg(F.collect_set("forecast_hours")).first()
+    data = _tuning_data(observations, axis, folder, pretraining, horizons)
     return finetuning.finetune(run_plans, data, folder)
 
 
-def forecast_with_network(
+def _proven_phases(spark: SparkSession, data_dir: str, phases: Sequence[Phase]) -> Sequence[Phase]:
+    """Each phase at the one rate that gave its best listed checkpoint, or as it is without any."""
+    if not has_table(spark, data_dir, "checkpoint_files"):
+        return phases
+    listing = read_table(spark, data_dir, "checkpoint_files")
+    best = checkpoints.best_by_phase(listing, [phase.name for phase in phases])
+    return [
+        replace(phase, learning_rates=(best[phase.name].rate,)) if phase.name in best else phase
+        for phase in phases
+    ]
+
+
+def _best_stored(spark: SparkSession, folder: TextFolder, phases: Sequence[Phase]) -> str | None:
+    """The best checkpoint in ``folder`` of the last of ``phases``."""
+    if not folder.exists(PRETRAINED_FILE):
+        return None
+    listing = read_experiment_files(spark, folder.uri, "checkpoint_files")
+    best = checkpoints.best_by_phase(listing, [phases[-1].name])
+    return next((checkpoint.path for checkpoint in best.values()), None)
+
+
+def network_rollout_inference(
     spark: SparkSession,
     data_dir: str,
-    model_dir: str,
+    model_dir: str | None = None,
     out_dir: str | None = None,
-    phase: str = PHASES[-1].name,
-    steps: int = PHASES[-1].steps,
+    phases: Sequence[Phase] = PHASES,
+    pretraining: Pretraining = Pretraining(),
     models: Contenders = Contenders(),
     shares: SplitShares = SplitShares(),
 ) -> DataFrame:
-    """Roll out the best checkpoint of ``phase`` and the untuned network from every test window.
+    """Roll out the best fine-tuned checkpoint and the untuned network from every test window.
 
-    Writes ``forecasts`` for the points whose two starting states are complete.
+    The checkpoint is the one of the last phase with the lowest loss. If ``model_dir`` has none, the
+    network is first tuned at the rates that did best according to ``checkpoint_files``. Writes
+    ``forecasts`` for the points that have a reading at a window's start.
     """
-    best = best_in_phase(read_experiment_files(spark, model_dir, "checkpoint_files"), phase)
+    folder = TextFolder(spark, model_dir or new_folder(spark, "network"))
+    observations, axis = split_store(spark, data_dir, shares)
+    best = _best_stored(spark, folder, phases)
     if best is None:
-        raise FileNotFoundError(f"{model_dir} holds no checkpoint of {phase}")
-    folder = TextFolder(spark, model_dir)
-    networks = {models.tuned: Network.load(folder, best), models.base: Network.load(folder)}
+        log.info("%s holds no checkpoint of %s yet; tuning one", folder.uri, phases[-1].name)
+        data = _tuning_data(observations, axis, folder, pretraining, [p.steps for p in phases])
+        proven, start = _proven_phases(spark, data_dir, phases), Network.load(folder).head
+        outcomes = sweep.run_sweep(data, proven, folder.subfolder(_UNPLANNED), start)
+        winners = [f"{_UNPLANNED}/{run.checkpoint_path}" for run in outcomes if run.is_winner]
+        best = winners[-1] if winners else PRETRAINED_FILE
 
-    observations, axis = split_store(spark, data_dir, shares)
-    shape = WindowShape(networks[models.base].history, horizon=steps)
-    blocks = step_model.state_blocks(observations, axis, shape, ["test"])
-    predictions = (
-        predict_windows(blocks, axis, shape, MODELLED, partial(network.roll_out, steps=steps))
-        .withColumn("model_name", F.lit(name))
-        for name, network in networks.items()
-    )
-    rows = as_forecast_rows(reduce(DataFrame.union, predictions), F.col("model_name"))
+    networks = {models.tuned: Network.load(folder, best), models.base: Network.load(folder)}
+    rows = forecast(networks, observations, axis, phases[-1].steps)
     stored = publish(rows, f"{out_dir or new_folder(spark, 'network-forecasts')}/forecasts")
     return stored.select(*FORECAST_KEY, *MODELLED)

@@ -60,7 +60,7 @@ class ProcessedStore:
             return Increment(0, 0, 0)
 
         added = self.locations.register(fresh)
-        rows = with_features(latest_readings(fresh), base_time or earliest, self.locations.read())
+        rows = with_features(latest_readings(fresh), base_time or earliest, self.locations.lookup())
         rows = rows.withColumn("run_no", F.lit(run_no or self.rows.next_commit() + 1))
         increment = Increment(rows_read, self.rows.append(rows), added)
         log.info("processed %s", increment)

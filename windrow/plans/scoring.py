@@ -1,4 +1,8 @@
-"""Jobs that verify the forecast table against the observations."""
+"""Jobs that verify forecasts against the observations.
+
+They score the table ``forecasts``. Those that take a ``rollout_dir`` can instead score what one of
+the forecasting jobs has written to that folder.
+"""
 
 from collections.abc import Sequence
 
@@ -8,38 +12,38 @@ from pyspark.sql import functions as F
 from windrow.functions.naming import RESULT_FILE
 from windrow.operators import bootstrap, diagnostics
 from windrow.operators.evaluation import Evaluation, step_summary
-from windrow.operators.forecasts import wind_pairs
+from windrow.operators.forecasts import contender_pairs, wind_pairs
 from windrow.operators.statics import static_lookup
 from windrow.operators.station_check import station_errors
+from windrow.operators.time_axis import TimeAxis
 from windrow.plans.datasets import split_store
-from windrow.settings import POINT, Contenders, SplitShares, WindowShape
+from windrow.settings import Contenders, SplitShares, WindowShape
 from windrow.sources import stations
-from windrow.sources.catalog import read_checked_table, read_table
+from windrow.sources.catalog import read_checked_table, read_file_table, read_table
+from windrow.sources.tables import read_published
 from windrow.sources.text_files import write_csv, write_report
 from windrow.workspace import new_folder
 
 
-def _evaluation(
+def _inputs(
     spark: SparkSession,
     data_dir: str,
-    shape: WindowShape,
-    shares: SplitShares,
-    models: Contenders = Contenders(),
-    split: str = "test",
-) -> Evaluation:
-    forecasts = read_checked_table(spark, data_dir, "forecasts")
-    return Evaluation(forecasts, *split_store(spark, data_dir, shares), shape, split, models)
-
-
-def _pairs(spark: SparkSession, data_dir: str, with_persistence: bool = False) -> DataFrame:
-    forecasts = read_table(spark, data_dir, "forecasts")
-    return wind_pairs(forecasts, *split_store(spark, data_dir), with_persistence=with_persistence)
+    rollout_dir: str | None,
+    shares: SplitShares = SplitShares(),
+) -> tuple[DataFrame, DataFrame, TimeAxis]:
+    """The forecasts, the observations and the time axis."""
+    if rollout_dir:
+        forecasts = read_published(spark, f"{rollout_dir}/forecasts")
+    else:
+        forecasts = read_checked_table(spark, data_dir, "forecasts")
+    return forecasts, *split_store(spark, data_dir, shares)
 
 
 def evaluation_batch_detail(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    rollout_dir: str | None = None,
     models: Contenders = Contenders(),
     shape: WindowShape = WindowShape(),
     shares: SplitShares = SplitShares(),
@@ -49,7 +53,8 @@ def evaluation_batch_detail(
     Writes them to ``results/test_results_<tuned model>.csv`` and returns them as read back.
     """
     out_dir = out_dir or new_folder(spark, "evaluation")
-    scores = _evaluation(spark, data_dir, shape, shares, models).batch_scores()
+    inputs = _inputs(spark, data_dir, rollout_dir, shares)
+    scores = Evaluation(*inputs, shape, models=models).batch_scores()
     return write_csv(scores, out_dir, RESULT_FILE % models.tuned, order=["batch_idx", "step"])
 
 
@@ -57,6 +62,7 @@ def evaluate_forecasts(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    rollout_dir: str | None = None,
     models: Contenders = Contenders(),
     shape: WindowShape = WindowShape(),
     shares: SplitShares = SplitShares(),
@@ -66,7 +72,8 @@ def evaluate_forecasts(
     Writes the detailed CSV file and, beside it, the summary as ``results/metrics.txt``.
     """
     out_dir = out_dir or new_folder(spark, "evaluation")
-    summary = step_summary(evaluation_batch_detail(spark, data_dir, out_dir, models, shape, shares))
+    detail = evaluation_batch_detail(spark, data_dir, out_dir, rollout_dir, models, shape, shares)
+    summary = step_summary(detail)
     title = f"Test scores of {models.tuned} by forecast step (errors in m/s, skill in percent)"
     write_report(summary, out_dir, "results/metrics.txt", title, order=["step"])
     return summary
@@ -75,33 +82,38 @@ def evaluate_forecasts(
 def skill_against_all_baselines(
     spark: SparkSession,
     data_dir: str,
+    rollout_dir: str | None = None,
     models: Contenders = Contenders(),
     shape: WindowShape = WindowShape(),
     shares: SplitShares = SplitShares(),
 ) -> DataFrame:
     """The tuned model's skill by step against persistence, climatology and the base model."""
-    return _evaluation(spark, data_dir, shape, shares, models).skill_by_baseline()
+    inputs = _inputs(spark, data_dir, rollout_dir, shares)
+    return Evaluation(*inputs, shape, models=models).skill_by_baseline()
 
 
 def composite_loss_by_batch(
     spark: SparkSession,
     data_dir: str,
+    rollout_dir: str | None = None,
     shape: WindowShape = WindowShape(),
     shares: SplitShares = SplitShares(),
 ) -> DataFrame:
     """The training loss over wind, temperature and pressure, for each model and test batch."""
-    return _evaluation(spark, data_dir, shape, shares).batch_losses()
+    return Evaluation(*_inputs(spark, data_dir, rollout_dir, shares), shape).batch_losses()
 
 
 def forecast_coverage_audit(
     spark: SparkSession,
     data_dir: str,
+    rollout_dir: str | None = None,
     models: Contenders = Contenders(),
     shape: WindowShape = WindowShape(),
     shares: SplitShares = SplitShares(),
 ) -> DataFrame:
     """Before scoring: the test windows and steps whose forecast is absent or incomplete."""
-    return _evaluation(spark, data_dir, shape, shares, models).coverage_gaps()
+    inputs = _inputs(spark, data_dir, rollout_dir, shares)
+    return Evaluation(*inputs, shape, models=models).coverage_gaps()
 
 
 def validation_comparison_map(
@@ -110,67 +122,92 @@ def validation_comparison_map(
     shape: WindowShape = WindowShape(),
     shares: SplitShares = SplitShares(),
 ) -> DataFrame:
-    """Each training snapshot's map of eastward wind for the first validation window, and the truth."""
-    return _evaluation(spark, data_dir, shape, shares, split="val").first_step_maps()
+    """Each training snapshot's eastward wind map of the first validation window, and the truth."""
+    inputs = _inputs(spark, data_dir, None, shares)
+    return Evaluation(*inputs, shape, split="val").first_step_maps()
 
 
-def forecast_error_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_error_map(
+    spark: SparkSession, data_dir: str, rollout_dir: str | None = None
+) -> DataFrame:
     """Each model's wind error and bias at every grid point and step."""
-    return diagnostics.errors_by(_pairs(spark, data_dir), *POINT)
+    return diagnostics.errors_by_point(wind_pairs(*_inputs(spark, data_dir, rollout_dir)))
 
 
-def error_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_hour_of_day(
+    spark: SparkSession, data_dir: str, rollout_dir: str | None = None
+) -> DataFrame:
     """How each model's wind error depends on the hour (UTC) that is being forecast."""
-    hour = F.hour("valid_time").alias("hour_of_day")
-    return diagnostics.errors_by(_pairs(spark, data_dir), hour).drop("bias_u", "bias_v")
+    forecasts, observations, axis = _inputs(spark, data_dir, rollout_dir)
+    pairs = wind_pairs(forecasts, observations, axis)
+    return diagnostics.errors_by_hour(pairs, axis, WindowShape())
 
 
 def approx_error_quantiles(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = (25, 50, 75, 99)
+    spark: SparkSession,
+    data_dir: str,
+    rollout_dir: str | None = None,
+    percents: Sequence[int] = (25, 50, 75, 99),
 ) -> DataFrame:
     """Quartiles and tail of the single-point wind errors of each model and step."""
-    return diagnostics.error_quantiles(_pairs(spark, data_dir), percents)
+    return diagnostics.error_quantiles(wind_pairs(*_inputs(spark, data_dir, rollout_dir)), percents)
 
 
-def skill_by_terrain(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_by_terrain(
+    spark: SparkSession, data_dir: str, rollout_dir: str | None = None
+) -> DataFrame:
     """Each model against persistence over sea, lowland and highland."""
     statics = static_lookup(read_table(spark, data_dir, "static_points"))
-    return diagnostics.terrain_skill(_pairs(spark, data_dir, with_persistence=True), statics)
+    pairs = wind_pairs(*_inputs(spark, data_dir, rollout_dir), with_persistence=True)
+    return diagnostics.terrain_skill(pairs, statics)
 
 
-def worst_forecast_windows(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def worst_forecast_windows(
+    spark: SparkSession, data_dir: str, rollout_dir: str | None = None, places: int = 10
+) -> DataFrame:
     """Each model's worst forecast starts, and the point that went most wrong in each."""
-    return diagnostics.worst_starts(_pairs(spark, data_dir), places)
+    return diagnostics.worst_starts(wind_pairs(*_inputs(spark, data_dir, rollout_dir)), places)
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, rollout_dir: str | None = None
+) -> DataFrame:
     """A ranking of all models and training snapshots that forecast the same start and step."""
-    return diagnostics.leaderboard(_pairs(spark, data_dir))
+    forecasts, observations, axis = _inputs(spark, data_dir, rollout_dir)
+    return diagnostics.leaderboard(wind_pairs(forecasts, observations, axis), axis)
 
 
 def useful_horizon_by_point(
-    spark: SparkSession, data_dir: str, model_name: str = Contenders.tuned
+    spark: SparkSession,
+    data_dir: str,
+    rollout_dir: str | None = None,
+    model_name: str = Contenders.tuned,
 ) -> DataFrame:
     """For each grid point, the steps at which a model beats persistence."""
-    pairs = _pairs(spark, data_dir, with_persistence=True)
-    return diagnostics.useful_horizons(pairs.where(F.col("model_name") == model_name))
+    forecasts, observations, axis = _inputs(spark, data_dir, rollout_dir)
+    own = forecasts.where(F.col("model_name") == model_name)
+    return diagnostics.useful_horizons(wind_pairs(own, observations, axis, with_persistence=True))
 
 
 def rmse_gain_bootstrap(
     spark: SparkSession,
     data_dir: str,
+    rollout_dir: str | None = None,
     models: Contenders = Contenders(),
     confidence: float = 0.95,
     resamples: int = 2000,
     seed: int = 0,
 ) -> DataFrame:
     """A confidence interval on the error that tuning removes at each step."""
-    gains = diagnostics.rmse_gains(_pairs(spark, data_dir), models.tuned, models.base)
+    forecasts, observations, axis = _inputs(spark, data_dir, rollout_dir)
+    gains = diagnostics.rmse_gains(contender_pairs(forecasts, observations, axis, models), axis)
     return bootstrap.gain_intervals(gains, confidence, resamples, seed)
 
 
-def station_grid_comparison(spark: SparkSession, data_dir: str, min_readings: int = 18) -> DataFrame:
+def station_grid_comparison(
+    spark: SparkSession, data_dir: str, min_readings: int = 18
+) -> DataFrame:
     """Bias and error of the gridded daily wind against each station, at its nearest grid point."""
-    decoded = stations.decode_payloads(read_table(spark, data_dir, "station_payloads"))
+    decoded = stations.decode_payloads(read_file_table(spark, data_dir, "station_payloads"))
     observations = read_table(spark, data_dir, "observations")
     return station_errors(stations.daily_reports(decoded), observations, min_readings)

@@ -1,13 +1,15 @@
 -- Definitions that several statements share. Each may use those above it.
 
 stored AS (
-    SELECT * REPLACE (round_even(latitude, 2) + 0 AS latitude, round_even(longitude, 2) + 0 AS longitude)
+    SELECT * REPLACE (round_even(latitude, 2) + 0 AS latitude,
+                      round_even(longitude, 2) + 0 AS longitude)
     FROM observations
 )
 
 readings AS (
     SELECT * FROM stored
-    QUALIFY row_number() OVER (PARTITION BY valid_time, latitude, longitude ORDER BY obs_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY valid_time, latitude, longitude
+                               ORDER BY obs_id DESC) = 1
 )
 
 winds AS (
@@ -65,7 +67,8 @@ persistence_batches AS (
            avg(abs(a.u10 - b.u10) + abs(a.v10 - b.v10)) AS mae
     FROM start_steps
     JOIN series a ON a.t_pos = init_pos
-    JOIN series b ON b.t_pos = init_pos + step AND b.latitude = a.latitude AND b.longitude = a.longitude
+    JOIN series b ON b.t_pos = init_pos + step AND b.latitude = a.latitude
+         AND b.longitude = a.longitude
     GROUP BY ALL
 )
 
@@ -83,9 +86,12 @@ climatology_batches AS (
 
 ranked_forecasts AS (
     SELECT *, row_number() OVER (
-        PARTITION BY model_name, init_time, step, latitude, longitude ORDER BY forecast_id DESC) AS age,
-        coalesce(isfinite(t2m) AND isfinite(u10) AND isfinite(v10) AND isfinite(msl), false) AS is_whole
-    FROM (SELECT * REPLACE (round_even(latitude, 2) + 0 AS latitude, round_even(longitude, 2) + 0 AS longitude)
+        PARTITION BY model_name, init_time, step, latitude, longitude
+        ORDER BY forecast_id DESC) AS age,
+        coalesce(isfinite(t2m) AND isfinite(u10) AND isfinite(v10) AND isfinite(msl),
+                 false) AS is_whole
+    FROM (SELECT * REPLACE (round_even(latitude, 2) + 0 AS latitude,
+                            round_even(longitude, 2) + 0 AS longitude)
           FROM forecasts)
 )
 
@@ -98,7 +104,8 @@ test_errors AS (
            f.v10 - s.v10 AS dv, f.msl - s.msl AS dp
     FROM start_steps w
     JOIN issued f USING (init_time, step)
-    JOIN series s ON s.t_pos = init_pos + w.step AND s.latitude = f.latitude AND s.longitude = f.longitude
+    JOIN series s ON s.t_pos = init_pos + w.step AND s.latitude = f.latitude
+         AND s.longitude = f.longitude
     WHERE split = 'test'
 )
 
@@ -109,7 +116,8 @@ test_batches AS (
                       sqrt(avg(du * du + dv * dv) FILTER (model_name = 'tuned')) AS rmse_tuned,
                       sqrt(avg(du * du + dv * dv) FILTER (model_name = 'base')) AS rmse_base,
                       avg(abs(du) + abs(dv)) FILTER (model_name = 'tuned') AS mae_tuned
-               FROM test_errors WHERE isfinite(du) AND isfinite(dv) GROUP BY ALL) USING (batch_idx, step)
+               FROM test_errors WHERE isfinite(du) AND isfinite(dv) GROUP BY ALL)
+                    USING (batch_idx, step)
     WHERE split = 'test'
 )
 
@@ -117,7 +125,8 @@ targeted AS (
     SELECT f.*, later_times[step] AS valid_time
     FROM issued f
     JOIN (SELECT valid_time AS init_time,
-                 list(valid_time) OVER (ORDER BY t_pos ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING) AS later_times
+                 list(valid_time) OVER (ORDER BY t_pos
+                                        ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING) AS later_times
           FROM times) USING (init_time)
     WHERE step BETWEEN 1 AND 12 AND isfinite(u10) AND isfinite(v10)
 )
@@ -127,8 +136,10 @@ paired AS (
            o.u10 AS observed_u, o.v10 AS observed_v, f.u10 - o.u10 AS du, f.v10 - o.v10 AS dv,
            du * du + dv * dv AS error, (s.u10 - o.u10) ^ 2 + (s.v10 - o.v10) ^ 2 AS persist_error
     FROM targeted f
-    JOIN winds o ON o.valid_time = f.valid_time AND o.latitude = f.latitude AND o.longitude = f.longitude
-    LEFT JOIN winds s ON s.valid_time = f.init_time AND s.latitude = f.latitude AND s.longitude = f.longitude
+    JOIN winds o ON o.valid_time = f.valid_time AND o.latitude = f.latitude
+         AND o.longitude = f.longitude
+    LEFT JOIN winds s ON s.valid_time = f.init_time AND s.latitude = f.latitude
+         AND s.longitude = f.longitude
 )
 
 statics AS (
@@ -139,20 +150,24 @@ statics AS (
 )
 
 edition AS (
-    SELECT round_even(latitudes[i], 2) + 0 AS latitude, round_even(longitudes[j], 2) + 0 AS longitude,
+    SELECT round_even(latitudes[i], 2) + 0 AS latitude,
+           round_even(longitudes[j], 2) + 0 AS longitude,
            heights[i][j] AS z, mask[i][j] AS lsm, grid_id
     FROM (SELECT *, generate_subscripts(longitudes, 1) AS j
           FROM (SELECT *, generate_subscripts(latitudes, 1) AS i
                 FROM (SELECT grid_id, latitudes, longitudes, z AS heights,
                              coalesce(lsm, land_sea_mask) AS mask FROM static_grids)
                 WHERE len(heights) = len(latitudes) AND len(mask) = len(latitudes)
-                  AND len([1 FOR r IN heights || mask IF len(r) = len(longitudes)]) = 2 * len(latitudes)))
+                  AND len([1 FOR r IN heights || mask IF len(r) = len(longitudes)])
+                      = 2 * len(latitudes)))
     WHERE latitude + longitude + z + lsm IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY latitude, longitude ORDER BY grid_id DESC, i DESC, j DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY latitude, longitude
+                               ORDER BY grid_id DESC, i DESC, j DESC) = 1
 )
 
 records AS (
-    SELECT DISTINCT *, CASE WHEN strftime(try_cast(valid_time AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = valid_time
+    SELECT DISTINCT *, CASE WHEN strftime(try_cast(valid_time AS TIMESTAMP),
+                                          '%Y-%m-%d %H:%M:%S') = valid_time
                              AND valid_time NOT LIKE '0000%' AND length(valid_time) = 19
                             THEN try_cast(valid_time AS TIMESTAMP) END AS moment
     FROM point_records
@@ -170,7 +185,8 @@ merged AS (
                 WHEN s.six IS NOT DISTINCT FROM d.six THEN 'unchanged' ELSE 'updated' END AS outcome
     FROM (SELECT valid_time, latitude, longitude, struct_pack(t2m, u10, v10, msl, sp, d2m) AS six
           FROM readings) s
-    FULL JOIN (SELECT valid_time, latitude, longitude, struct_pack(t2m, u10, v10, msl, sp, d2m) AS six
+    FULL JOIN (SELECT valid_time, latitude, longitude,
+                      struct_pack(t2m, u10, v10, msl, sp, d2m) AS six
                FROM good_records
                QUALIFY row_number() OVER (PARTITION BY valid_time, latitude, longitude
                                           ORDER BY block_id DESC, line_no DESC) = 1) d
@@ -186,10 +202,12 @@ plans AS (
 epoch_texts AS (
     SELECT experiment_id, parts[2] AS phase, parts[3][4:] AS lr_label, parts[4][7:]::INT AS epoch,
            string_split(lines[1], ',') AS names, string_split(nullif(lines[2], ''), ',') AS cells
-    FROM (SELECT *, string_split(file_path, '/') AS parts, regexp_split_to_array(csv_text, '\r?\n') AS lines
+    FROM (SELECT *, string_split(file_path, '/') AS parts,
+                 regexp_split_to_array(csv_text, '\r?\n') AS lines
           FROM epoch_files
           WHERE regexp_full_match(file_path, 'training/[^/]+/lr_[^/]+/epoch_[0-9]+/metricas\.csv'))
-    QUALIFY row_number() OVER (PARTITION BY experiment_id, phase, lr_label, epoch ORDER BY file_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY experiment_id, phase, lr_label, epoch
+                               ORDER BY file_id DESC) = 1
 )
 
 epochs AS (
@@ -204,17 +222,20 @@ epochs AS (
 
 best_epochs AS (
     SELECT * FROM epochs WHERE val_loss IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY experiment_id, phase, lr_label ORDER BY val_loss, epoch) = 1
+    QUALIFY row_number() OVER (PARTITION BY experiment_id, phase, lr_label
+                               ORDER BY val_loss, epoch) = 1
 )
 
 listed AS (
-    SELECT *, regexp_extract(file_path, '^(.*)/', 1) AS folder, string_split(file_path, '/')[-1] AS name
+    SELECT *, regexp_extract(file_path, '^(.*)/', 1) AS folder,
+           string_split(file_path, '/')[-1] AS name
     FROM checkpoint_files
     QUALIFY row_number() OVER (PARTITION BY experiment_id, file_path ORDER BY file_id DESC) = 1
 )
 
 run_files AS (
-    SELECT p.run_id, p.phase, l.*, bool_or(name = 'completed.txt') OVER (PARTITION BY run_id) AS finished
+    SELECT p.run_id, p.phase, l.*,
+           bool_or(name = 'completed.txt') OVER (PARTITION BY run_id) AS finished
     FROM plans p
     JOIN listed l ON l.experiment_id = p.experiment_id
                  AND l.folder = 'checkpoints/' || phase || '/lr_' || lr_label
@@ -226,7 +247,8 @@ results AS (
 )
 
 result_values AS (
-    SELECT file_id, experiment_id, step::INT AS step, score, if(isfinite(value), value, NULL) AS value
+    SELECT file_id, experiment_id, step::INT AS step, score,
+           if(isfinite(value), value, NULL) AS value
     FROM (SELECT *, cells[list_position(names, 'step')] AS step,
                  try_cast(cells[list_position(names, score)] AS DOUBLE) AS value
           FROM (SELECT *, unnest(['rmse_tuned', 'rmse_base', 'rmse_persist', 'mae_tuned']) AS score

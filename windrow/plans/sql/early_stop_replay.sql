@@ -6,7 +6,8 @@ WITH RECURSIVE logged AS (
     FROM logged
     UNION ALL
     SELECT e.run_id, e.turn, e.epoch, if(best - val_loss > min_delta, e.epoch, best_epoch),
-           if(best - val_loss > min_delta, val_loss, best), if(best - val_loss > min_delta, 0, waited + 1)
+           if(best - val_loss > min_delta, val_loss, best),
+           if(best - val_loss > min_delta, 0, waited + 1)
     FROM walk w JOIN logged e ON e.run_id = w.run_id AND e.turn = w.turn + 1
     WHERE waited < 15
 )

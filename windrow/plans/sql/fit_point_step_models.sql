@@ -1,10 +1,12 @@
 WITH samples AS (
     SELECT a.latitude, a.longitude, a.variable, step, a.split, a.value AS past, b.value AS present,
            c.value AS target
-    FROM (SELECT *, unnest(range(1, 13))::INT AS step FROM variable_values WHERE variable IN ('10u', '10v')) a
+    FROM (SELECT *, unnest(range(1, 13))::INT AS step FROM variable_values
+          WHERE variable IN ('10u', '10v')) a
     JOIN variable_values b ON b.t_pos = a.t_pos + 24 AND b.variable = a.variable
                           AND b.latitude = a.latitude AND b.longitude = a.longitude
-    JOIN variable_values c ON c.t_pos = a.t_pos + 24 + step AND c.variable = a.variable AND c.split = a.split
+    JOIN variable_values c ON c.t_pos = a.t_pos + 24 + step AND c.variable = a.variable
+         AND c.split = a.split
                           AND c.latitude = a.latitude AND c.longitude = a.longitude
     WHERE a.value + b.value + c.value IS NOT NULL
 ), fitted AS (

@@ -5,7 +5,8 @@ WITH planned AS (
 ), blocks AS (
     SELECT *, DATE '2024-01-01' + 32 * unnest(range(23))::INT AS block_start FROM planned
 )
-SELECT latitude, longitude, block_start, least(block_start + 31, DATE '2025-12-31') AS block_end, last_time,
+SELECT latitude, longitude, block_start, least(block_start + 31, DATE '2025-12-31') AS block_end,
+       last_time,
        block_start || '/' || block_end AS request_range,
        block_start || 'T00:00:00UTC' AS range_from, block_end || 'T23:59:59UTC' AS range_to
 FROM blocks

@@ -5,4 +5,5 @@ FROM (SELECT *, generate_subscripts(names, 1) AS i,
                             ['stage', 'metric', 'step']) AS parts
       FROM epoch_texts WHERE cells IS NOT NULL)
 WHERE stage <> ''
-QUALIFY row_number() OVER (PARTITION BY experiment_id, phase, lr_label, epoch, stage, metric, step ORDER BY i) = 1
+QUALIFY row_number() OVER (PARTITION BY experiment_id, phase, lr_label, epoch, stage, metric, step
+                           ORDER BY i) = 1

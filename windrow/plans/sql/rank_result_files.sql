@@ -1,4 +1,5 @@
-SELECT *, row_number() OVER (PARTITION BY step ORDER BY round(skill, 6) DESC, file_id) AS overall_place,
+SELECT *, row_number() OVER (PARTITION BY step ORDER BY round(skill, 6) DESC,
+                             file_id) AS overall_place,
        row_number() OVER (PARTITION BY step, experiment_id ORDER BY round(skill, 6) DESC, file_id)
            AS experiment_place
 FROM (SELECT file_id, step, experiment_id, rmse_tuned, rmse_persist,

@@ -5,7 +5,8 @@ WITH bounds AS (
     FROM points
 ), grid AS (
     SELECT (i // width)::INT AS lat_idx, (i % width)::INT AS lon_idx,
-           round(south + 0.25 * lat_idx, 2) AS latitude, round(west + 0.25 * lon_idx, 2) AS longitude
+           round(south + 0.25 * lat_idx, 2) AS latitude,
+           round(west + 0.25 * lon_idx, 2) AS longitude
     FROM (SELECT *, unnest(range(height * width)) AS i FROM bounds)
 )
 SELECT lat_idx, lon_idx, latitude, longitude, count(obs_id) AS stored_times,

@@ -1,9 +1,11 @@
 WITH RECURSIVE states AS (
-    SELECT init_time, 0 AS step, round(b.latitude * 100)::INT AS y, round(b.longitude * 100)::INT AS x,
+    SELECT init_time, 0 AS step, round(b.latitude * 100)::INT AS y,
+           round(b.longitude * 100)::INT AS x,
            [a.t2m, a.u10, a.v10, a.msl] AS earlier, [b.t2m, b.u10, b.v10, b.msl] AS state
     FROM starts
     JOIN series b ON b.t_pos = init_pos
-    JOIN series a ON a.t_pos = init_pos - 24 AND a.latitude = b.latitude AND a.longitude = b.longitude
+    JOIN series a ON a.t_pos = init_pos - 24 AND a.latitude = b.latitude
+         AND a.longitude = b.longitude
     WHERE split = 'test'
     UNION ALL
     SELECT c.init_time, c.step + 1, c.y, c.x, c.state,

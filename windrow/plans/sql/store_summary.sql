@@ -1,4 +1,5 @@
-SELECT valid_time::DATE AS valid_date, count(*) AS stored_rows, count(DISTINCT (latitude, longitude)) AS points,
+SELECT valid_time::DATE AS valid_date, count(*) AS stored_rows,
+       count(DISTINCT (latitude, longitude)) AS points,
        count(DISTINCT valid_time) AS times, count(*) FILTER (counts) AS readings,
        count(*) FILTER (counts AND u10 + v10 IS NULL) AS null_wind,
        count(*) FILTER (counts AND z + lsm IS NULL) AS null_static,

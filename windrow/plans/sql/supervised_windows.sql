@@ -7,5 +7,6 @@ JOIN (SELECT latitude, longitude, t_pos, lag([t2m, u10, v10, msl], 24) OVER alon
              list(msl) OVER ahead AS msl_targets
       FROM series
       WINDOW along AS (PARTITION BY latitude, longitude ORDER BY t_pos),
-             ahead AS (PARTITION BY latitude, longitude ORDER BY t_pos ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING))
+             ahead AS (PARTITION BY latitude, longitude ORDER BY t_pos ROWS BETWEEN 1 FOLLOWING
+                       AND 12 FOLLOWING))
   ON t_pos = init_pos

@@ -1,11 +1,14 @@
 WITH saved AS (
-    SELECT *, try_cast(string_split(name[:-6], '-')[-1] AS DOUBLE) AS loss FROM run_files WHERE name LIKE '%.ckpt'
+    SELECT *, try_cast(string_split(name[:-6], '-')[-1] AS DOUBLE) AS loss FROM run_files
+    WHERE name LIKE '%.ckpt'
 ), kept AS (
-    SELECT run_id, if(bool_and(coalesce(isfinite(loss), false)), first(file_path ORDER BY loss, file_path),
+    SELECT run_id, if(bool_and(coalesce(isfinite(loss), false)),
+                      first(file_path ORDER BY loss, file_path),
                       first(file_path ORDER BY modified_at DESC, file_path)) AS best_path
     FROM saved WHERE finished AND file_path NOT LIKE '%last%' GROUP BY run_id
 ), newest AS (
-    SELECT run_id, first(file_path ORDER BY name = 'last.ckpt' DESC, modified_at DESC, file_path) AS last_path
+    SELECT run_id, first(file_path ORDER BY name = 'last.ckpt' DESC, modified_at DESC,
+                         file_path) AS last_path
     FROM saved GROUP BY run_id
 )
 SELECT run_id, experiment_id, lr_label,

@@ -4,7 +4,8 @@ SELECT run_id, epoch, metric, experiment_id,
           arg_max(metric_value, batch_idx)) AS metric_value,
        count(*) AS batches
 FROM (SELECT * FROM batch_logs
-      QUALIFY row_number() OVER (PARTITION BY run_id, epoch, batch_idx, metric ORDER BY log_id DESC) = 1) b
+      QUALIFY row_number() OVER (PARTITION BY run_id, epoch, batch_idx, metric
+                                 ORDER BY log_id DESC) = 1) b
 JOIN plans USING (run_id)
 WHERE b.metric_value IS NOT NULL AND (metric LIKE 'train/%' OR metric LIKE 'val/%')
 GROUP BY 1, 2, 3, 4, 5

@@ -13,7 +13,7 @@ from windrow.operators.time_axis import build_time_axis
 from windrow.settings import GRID_SPACING, MEASURED, MODELLED, POINT, READING_KEY, STATIC
 from windrow.sources import static_grids
 from windrow.sources.catalog import POINT_FIELDS, READING_FIELDS, STATIC_FIELDS, read_table
-from windrow.sources.tables import daily_table, publish, zonal_table
+from windrow.sources.tables import BY_DATE, BY_ZONE, PartitionedTable, publish
 from windrow.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -30,20 +30,25 @@ def compact_observations(
     return publish(readings.compact(observations), f"{out_dir}/compacted")
 
 
+def _reading_table(spark: SparkSession, out_dir: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{out_dir}/readings", READING_FIELDS, BY_DATE)
+
+
 def merge_records(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Merge the delivered records into ``readings`` and return the classified deliveries.
 
     The table begins as the readings of ``observations``. Only dates with a change are rewritten,
     and invalid records go to ``quarantine``.
     """
-    store = daily_table(spark, f"{out_dir}/readings", READING_FIELDS)
+    store = _reading_table(spark, out_dir)
     if not store.commits():
-        store.replace_partitions(readings.latest_readings(read_table(spark, data_dir, "observations")))
+        observations = read_table(spark, data_dir, "observations")
+        store.replace_partitions(readings.latest_readings(observations))
     arrived = read_table(spark, data_dir, "point_records")
     publish(records.invalid_records(records.distinct_records(arrived)), f"{out_dir}/quarantine")
 
-    delivered = records.delivered_readings(arrived)
-    affected = store.read(store.partitions_of(delivered))
+    delivered = materialize(records.delivered_readings(arrived))
+    affected = store.matching(delivered, READING_KEY)
     changes = materialize(merging.classify_changes(affected, delivered, READING_KEY))
     rewritten = store.upsert(merging.effective(changes), READING_KEY)
     log.info("the merge changed %d dates", len(rewritten))
@@ -52,10 +57,12 @@ def merge_records(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
 
 def merged_readings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table that :func:`merge_records` maintains."""
-    return daily_table(spark, f"{out_dir}/readings", READING_FIELDS).read()
+    return _reading_table(spark, out_dir).read()
 
 
-def upsert_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_observations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Insert delivered hours and replace revised ones; return the store with each row's outcome."""
     out_dir = out_dir or new_folder(spark, "merge")
     changes = merge_records(spark, data_dir, out_dir)
@@ -71,9 +78,11 @@ def upsert_static_fields(
     The table begins as the lookup of ``static_points``. Unusable files go to ``invalid_grids``.
     """
     out_dir = out_dir or new_folder(spark, "static-merge")
-    table = zonal_table(spark, f"{out_dir}/static_lookup", f"{POINT_FIELDS}, {STATIC_FIELDS}")
+    layout = f"{POINT_FIELDS}, {STATIC_FIELDS}"
+    table = PartitionedTable(spark, f"{out_dir}/static_lookup", layout, BY_ZONE)
     if not table.commits():
-        table.replace_partitions(statics.static_lookup(read_table(spark, data_dir, "static_points")))
+        static_points = read_table(spark, data_dir, "static_points")
+        table.replace_partitions(statics.current_statics(static_points))
     grids = read_table(spark, data_dir, "static_grids")
     publish(static_grids.invalid_grids(grids), f"{out_dir}/invalid_grids")
 
@@ -111,7 +120,7 @@ def observations_after_mark(
     out_dir: str | None = None,
     mark: datetime | None = END_OF_JANUARY_2024,
 ) -> DataFrame:
-    """Write the stored rows newer than ``mark`` (all, if it is None) to ``extract``, oldest first."""
+    """Write the stored rows newer than ``mark`` (all without one) to ``extract``, oldest first."""
     out_dir = out_dir or new_folder(spark, "extract")
     newer = readings.after_mark(read_table(spark, data_dir, "observations"), mark)
     # The id lets the sort split a time that holds a large share of the rows.
@@ -161,6 +170,11 @@ def point_time_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_health.series_gaps(observations, build_time_axis(observations))
 
 
+def stuck_wind_days(spark: SparkSession, data_dir: str, min_readings: int = 18) -> DataFrame:
+    """The points whose wind stays the same for whole days, which flatters persistence."""
+    return store_health.stuck_winds(read_table(spark, data_dir, "observations"), min_readings)
+
+
 def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load date, the late rows that a high-water-mark load would silently lose."""
     return store_health.late_arrivals(read_table(spark, data_dir, "observations"))

@@ -3,21 +3,36 @@
 from collections.abc import Sequence
 from dataclasses import astuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.models import regression, step_model, sweep, wind_forecaster
+from windrow.models import network, regression, step_model, sweep, wind_forecaster
 from windrow.operators.diagnostics import skill_by_step
 from windrow.operators.forecasts import wind_pairs
 from windrow.operators.rollout import as_forecast_rows
+from windrow.operators.time_axis import TimeAxis
+from windrow.plans import scoring
 from windrow.plans.datasets import split_store
-from windrow.settings import PHASES, POINT, WIND, Phase, SplitShares, WindowShape
+from windrow.settings import PHASES, POINT, WIND, Contenders, Phase, SplitShares, WindowShape
 from windrow.sources.catalog import read_table
-from windrow.sources.tables import publish
+from windrow.sources.tables import publish, publish_once
 from windrow.sources.text_files import TextFolder
 from windrow.workspace import local_table, new_folder
 
 
+def _sweep(
+    observations: DataFrame,
+    axis: TimeAxis,
+    folder: TextFolder,
+    phases: Sequence[Phase],
+    history: int,
+) -> list[sweep.RunOutcome]:
+    horizons = [phase.steps for phase in phases]
+    blocks = step_model.training_blocks(observations, axis, history, max(horizons))
+    return sweep.run_sweep(step_model.summarize(blocks, history, horizons), phases, folder)
+
+
 def train_phased_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -32,12 +47,40 @@ def train_phased_sweep(
     row per run, with each phase's winner marked.
     """
     folder = TextFolder(spark, out_dir or new_folder(spark, "sweep"))
-    horizons = [phase.steps for phase in phases]
-    data = step_model.summarize(*split_store(spark, data_dir, shares), history, horizons)
-    outcomes = sweep.run_sweep(data, phases, folder)
+    outcomes = _sweep(*split_store(spark, data_dir, shares), folder, phases, history)
     return local_table(spark, map(astuple, outcomes), sweep.OUTCOME_FIELDS).drop("checkpoint_path")
 
 
+def train_and_test_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    phases: Sequence[Phase] = PHASES,
+    history: int = WindowShape.history,
+    shares: SplitShares = SplitShares(),
+) -> DataFrame:
+    """A whole experiment: run the sweep, forecast the test windows with its outcome and score that.
+
+    The last phase's winner is the tuned model and the first phase's the base, so the scores show
+    what training on long rollouts adds. Without any winner, both repeat the present. ``out_dir``
+    gets the sweep's files, ``forecasts`` and ``results``; a restart redoes only the scoring.
+    """
+    out_dir = out_dir or new_folder(spark, "experiment")
+    folder, shape = TextFolder(spark, out_dir), WindowShape(history, horizon=phases[-1].steps)
+
+    def train_and_forecast() -> DataFrame:
+        store = split_store(spark, data_dir, shares)
+        winners = [run for run in _sweep(*store, folder, phases, history) if run.is_winner]
+        heads = [sweep.load_checkpoint(folder, run.checkpoint_path)["weights"] for run in winners]
+        heads = heads or [np.zeros((step_model.STATE_SIZE, step_model.INPUT_SIZE))]
+        tuned, base = (network.Network.linear(head, history) for head in (heads[-1], heads[0]))
+        models = {Contenders.tuned: tuned, Contenders.base: base}
+        return network.forecast(models, *store, shape.steps)
+
+    publish_once(spark, f"{out_dir}/forecasts", train_and_forecast)
+    return scoring.evaluate_forecasts(spark, data_dir, out_dir, out_dir, shape=shape, shares=shares)
+
+
 def fit_affine_step_model(
     spark: SparkSession,
     data_dir: str,

@@ -8,12 +8,16 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM only interprets longer methods, which is far slower than not fusing their operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None):
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("windrow").config(map=RECOMMENDED | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -41,7 +41,9 @@ _BROKEN_ARCHIVE = (
 )
 # Inflated text is far larger than its archive, so it goes back to Spark in small batches.
 _ARCHIVES_PER_BATCH = 128
-_INFLATED = "download_id bigint, fetched_at timestamp_ntz, failure string, member_name string, text string"
+_INFLATED = (
+    "download_id bigint, fetched_at timestamp_ntz, failure string, member_name string, text string"
+)
 
 
 def inflate(archive: bytes | None) -> tuple[str | None, str | None, str | None]:
@@ -95,13 +97,14 @@ def unpack(downloads: DataFrame) -> DataFrame:
         .when(F.col("bad_times") > 0, "bad_time")
         .otherwise("ok")
     )
+    positions = {f"{name}_at": field_position(header, name) for name in ("time", "valid_time")}
     uncommented = F.regexp_replace(F.coalesce("text", F.lit("")), "#[^\n]*", "")
     return (
         downloads.select("download_id", "fetched_at", "zip_bytes")
         .mapInArrow(_inflate_batches, _INFLATED)
         .withColumn("rows", F.transform(text_lines(uncommented), split_fields))
         .withColumn("header", F.get(rows, 0))
-        .withColumns({f"{name}_at": field_position(header, name) for name in ("time", "valid_time")})
+        .withColumns(positions)
         .withColumn("lines", F.filter(body, kept))
         .withColumns(
             {

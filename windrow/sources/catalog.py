@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from windrow.sources.filesystem import Folder
+from windrow.workspace import cores
 
 POINT_FIELDS = "latitude double, longitude double"
 MODELLED_FIELDS = "t2m double, u10 double, v10 double, msl double"
@@ -69,6 +70,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
 
 
+def read_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, for tables whose rows are whole files and much work to parse.
+
+    A table that is stored in too few parts to keep all cores busy is spread by its id first.
+    """
+    rows = read_table(spark, data_dir, name)
+    if len(rows.inputFiles()) >= cores(spark):
+        return rows
+    return rows.repartition(cores(spark), rows.columns[0])
+
+
 def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`read_table`, for tables that others write: fail before reading any row."""
     stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.naming import EPOCH_FILE
@@ -19,71 +19,65 @@ RUN = ("experiment_id", "phase", "lr_label")
 EPOCH = (*RUN, "epoch")
 
 _EPOCH_PATH = rf"^training/([^/]+)/lr_([^/]+)/epoch_([0-9]+)/{re.escape(EPOCH_FILE)}\z"
-_STAGES = ("train", "val")
-_STEP_SUFFIX = "_step_"
+# A header name that counts: its stage, its metric, and its step without leading zeros.
+_METRIC_NAME = r"(?<![^,])(train|val)/([^,]+?)(?:_step_(?=[0-9])0*+([0-9]*+))?(?![^,])"
 
 
-def _epoch_cells(files: DataFrame) -> DataFrame:
-    """Every epoch file, also replaced ones, with its ``header`` and ``cells`` or nulls."""
+def _epoch_files(files: DataFrame) -> DataFrame:
+    """The run, epoch, ``file_id`` and text of every epoch file, also of replaced ones."""
+    phase, label, epoch = (F.regexp_extract("file_path", _EPOCH_PATH, group) for group in (1, 2, 3))
+    named = files.withColumns({"phase": phase, "lr_label": label, "epoch": epoch.try_cast("int")})
+    return named.where(F.isnotnull("epoch")).select(*EPOCH, "file_id", "csv_text")
 
-    def path_part(group: int) -> Column:
-        return F.regexp_extract("file_path", _EPOCH_PATH, group)
 
-    return (
-        files.withColumn("epoch", path_part(3).try_cast("int"))
-        .where(F.isnotnull("epoch"))
-        .withColumn("lines", text_lines(F.col("csv_text")))
-        .select(
-            "experiment_id",
-            path_part(1).alias("phase"),
-            path_part(2).alias("lr_label"),
-            "epoch",
-            "file_id",
-            split_fields(F.get("lines", 0)).alias("header"),
-            split_fields(F.get("lines", 1)).alias("cells"),
-        )
-    )
+def _with_lines(files: DataFrame) -> DataFrame:
+    """Add the ``header`` line and the ``cells`` of the value line; null where a line is absent."""
+    lines = files.withColumn("lines", text_lines(F.col("csv_text")))
+    header, values = F.get("lines", 0), F.get("lines", 1)
+    return lines.withColumns({"header": header, "cells": split_fields(values)})
 
 
-def epoch_values(files: DataFrame, **metrics: str) -> DataFrame:
-    """One row per logged epoch with the chosen cells, such as ``val_loss="val/loss"``.
+def file_values(files: DataFrame, **metrics: str) -> DataFrame:
+    """The chosen cells of every epoch file, such as ``val_loss="val/loss"``; streamable.
 
-    A cell is null unless it is a finite number. Only these numbers are shuffled, not the text.
+    A cell is null unless it is a finite number.
     """
-    header = F.col("header")
-    cells = {name: F.get("cells", field_position(header, m)) for name, m in metrics.items()}
-    numbers = (parse_finite(F.col(name)).alias(name) for name in metrics)
-    chosen = _epoch_cells(files).withColumns(cells).select(*EPOCH, "file_id", *numbers)
-    return latest(chosen, EPOCH, "file_id").drop("file_id")
+    names = F.col("names")
+    cells = {name: F.get("cells", field_position(names, m)) for name, m in metrics.items()}
+    return (
+        _with_lines(_epoch_files(files))
+        .withColumn("names", split_fields(F.col("header")))
+        .withColumns(cells)
+        .select(*EPOCH, "file_id", *(parse_finite(F.col(name)).alias(name) for name in metrics))
+    )
 
 
-def epoch_losses(files: DataFrame) -> DataFrame:
-    """The validation loss and ``file_id`` of every epoch file, also replaced ones; streamable."""
-    cell = F.get("cells", field_position(F.col("header"), "val/loss"))
-    loss = parse_finite(F.col("cell")).alias("val_loss")
-    return _epoch_cells(files).withColumn("cell", cell).select(*EPOCH, "file_id", loss)
+def epoch_values(files: DataFrame, **metrics: str) -> DataFrame:
+    """:func:`file_values` of each epoch's newest file. Only numbers are shuffled, not the text."""
+    return latest(file_values(files, **metrics), EPOCH, "file_id").drop("file_id")
 
 
 def epoch_metrics(files: DataFrame) -> DataFrame:
-    """All logged cells in long form: stage, metric, step (0 for none) and ``metric_value``."""
-    name, stage, rest, digits = map(F.col, ("name", "stage", "rest", "digits"))
-    metric_length = F.length(rest) - F.length(digits) - len(_STEP_SUFFIX)
-    has_step = (metric_length > 0) & digits.rlike(r"^[0-9]+\z")
+    """All logged cells in long form: stage, metric, step (0 for none) and ``metric_value``.
+
+    Header names get one spelling first, with line feeds between their three parts. Repeated columns
+    are then found inside the file's own row, and the cells need no shuffle.
+    """
+    names = split_fields(F.regexp_replace("header", _METRIC_NAME, "$1\n$2\n0$3"))
+    is_first = F.col("all_differ") | (F.array_position("names", F.col("name")) > F.col("index"))
+    stage, metric, step = (F.get("parts", index) for index in range(3))
     return (
-        latest(_epoch_cells(files), EPOCH, "file_id")
-        .where(F.isnotnull("cells"))
-        .select(*EPOCH, "cells", F.posexplode("header").alias("index", "name"))
-        .withColumn("stage", F.substring_index(name, "/", 1))
-        .withColumn("rest", F.substr(name, F.length(stage) + 2))
-        .where(stage.isin(*_STAGES) & (rest != ""))
-        .withColumn("digits", F.substring_index(rest, _STEP_SUFFIX, -1))
-        .withColumns(
-            {
-                "metric": F.when(has_step, F.left(rest, metric_length)).otherwise(rest),
-                "step": F.when(has_step, digits.try_cast("int")).otherwise(0),
-                "metric_value": parse_number(F.get("cells", "index")),
-            }
+        _with_lines(latest(_epoch_files(files), EPOCH, "file_id"))
+        .withColumn("names", F.when(F.isnotnull("cells"), names))
+        .withColumn("all_differ", F.size(F.array_distinct("names")) == F.size("names"))
+        .select("*", F.posexplode_outer("names").alias("index", "name"))
+        .where(F.col("name").contains("\n") & is_first)
+        .withColumns({"parts": F.split("name", "\n"), "cell": F.get("cells", "index")})
+        .select(
+            *EPOCH,
+            stage.alias("stage"),
+            metric.alias("metric"),
+            step.try_cast("int").alias("step"),
+            parse_number(F.col("cell")).alias("metric_value"),
         )
-        .groupBy(*EPOCH, "stage", "metric", "step")
-        .agg(F.min_by("metric_value", "index").alias("metric_value"))
     )

@@ -8,7 +8,7 @@ from windrow.operators.numbering import number_rows
 from windrow.settings import POINT
 from windrow.sources.catalog import POINT_FIELDS
 from windrow.sources.tables import AppendTable
-from windrow.workspace import materialize
+from windrow.workspace import broadcast_if_small, counted
 
 
 class LocationTable(AppendTable):
@@ -17,12 +17,17 @@ class LocationTable(AppendTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{POINT_FIELDS}, location_id int")
 
+    def lookup(self) -> DataFrame:
+        """All ids, ready to be joined."""
+        known = self.read()
+        return broadcast_if_small(known, known.count())
+
     def register(self, observations: DataFrame) -> int:
         """Give the next ids to unknown points, earliest observed first; return how many."""
         known = self.read()
         points = snap_points(observations).groupBy(*POINT).agg(F.min("valid_time").alias("first"))
-        unknown = materialize(points.join(known, list(POINT), "left_anti"))
-        if unknown.isEmpty():
+        unknown, count = counted(points.join(known, list(POINT), "left_anti"))
+        if not count:
             return 0
         location_id = (F.col("number") + known.count()).cast("int")
         numbered = number_rows(unknown, "number", ["first", *POINT])

@@ -12,13 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrow.sources.filesystem import Folder, pending_name
-from windrow.workspace import local_table
+from windrow.workspace import broadcast_if_small, local_table
+
+# Partitions for timed rows and for grid points: calendar dates, and ten degrees of latitude.
+BY_DATE = "CAST(valid_time AS date)"
+BY_ZONE = "floor(latitude / 10)"
 
 
 def _commit_name(number: int) -> str:
     return f"commit={number:08d}"
 
 
+def _folder_value(name: str) -> str:
+    return name.rpartition("=")[2]
+
+
 class Table:
     """What all kinds of table share; they differ in which commits a read takes."""
 
@@ -29,7 +37,7 @@ class Table:
 
     def commits(self) -> list[int]:
         """The numbers of the finished commits, oldest first."""
-        return [int(name.partition("=")[2]) for name in self.folder.glob("commit=*")]
+        return [int(_folder_value(name)) for name in self.folder.glob("commit=*")]
 
     def next_commit(self) -> int:
         return max(self.commits(), default=-1) + 1
@@ -41,10 +49,10 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _commit(self, rows: DataFrame, number: int | None = None, by: Sequence[str] = ()) -> int:
-        pending = pending_name()
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*by).parquet(self.folder.path(pending))
+        pending, written = pending_name(), Observation()
+        columns = dict.fromkeys([*self.schema.names, *by])
+        observed = rows.selectExpr(*columns).observe(written, F.count("*").alias("rows"))
+        observed.write.partitionBy(*by).parquet(self.folder.path(pending))
         self.folder.rename(pending, _commit_name(self.next_commit() if number is None else number))
         return written.get["rows"]
 
@@ -54,12 +62,12 @@ class AppendTable(Table):
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` and return their number."""
-        return self._commit(rows.select(self.schema.names))
+        return self._commit(rows)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's micro-batch, unless it was stored before the stream restarted."""
-        if batch_id not in self.commits():
-            self._commit(rows.select(self.schema.names), batch_id)
+        if not self.folder.glob(_commit_name(batch_id)):
+            self._commit(rows, batch_id)
 
     def read(self, commits: Iterable[int] | None = None) -> DataFrame:
         """The whole table, or what some commits added."""
@@ -71,68 +79,99 @@ class SnapshotTable(Table):
 
     def replace(self, rows: DataFrame, by: Sequence[str] = ()) -> int:
         """Make ``rows`` the content, in a subfolder per value of ``by``; return their number."""
-        return self._commit(rows.select(self.schema.names), by=by)
+        return self._commit(rows, by=by)
 
     def replace_where(self, outdated: Column, rows: DataFrame) -> int:
         """Put ``rows`` in place of the stored rows that match ``outdated``. For small tables."""
         return self.replace(self.read().where(~outdated).unionByName(rows))
 
     def read(self) -> DataFrame:
-        return self._scan(map(_commit_name, self.commits()[-1:])).select(self.schema.names)
+        return self._scan(map(_commit_name, self.commits()[-1:])).selectExpr(*self.schema.names)
 
+    def superseded(self) -> list[str]:
+        """The folders that no new read will open, for whoever decides how long to keep them."""
+        return [self.folder.path(_commit_name(number)) for number in self.commits()[:-1]]
 
-class PartitionedTable(Table):
-    """The newest copy of each partition, so that a merge rewrites only what it touches.
 
-    ``partition`` must take few values and never be null, such as a calendar date.
-    """
+class _Partitioned(Table):
+    """``partition`` is an SQL expression that takes few values and is never null."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str):
         super().__init__(spark, path, schema)
-        self._partition = partition
+        self._partition = F.expr(partition)
+
+    def _folders(self, commit: str = "commit=*") -> list[str]:
+        return self.folder.glob(f"{commit}/part=*")
+
+    def _scan_partitions(self, names: Iterable[str], wanted: Collection[str] | None) -> DataFrame:
+        return self._scan(name for name in names if wanted is None or _folder_value(name) in wanted)
+
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return set(map(_folder_value, self._folders()))
+
+
+class PartitionedLog(_Partitioned):
+    """The rows of all commits, filed so that a read can take just a few partitions."""
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> set[str]:
+        """Add a stream's micro-batch once, without a shuffle; return the partitions it touches."""
+        if not self.folder.glob(_commit_name(batch_id)):
+            self._commit(rows.withColumn("part", self._partition), batch_id, by=["part"])
+        return set(map(_folder_value, self._folders(_commit_name(batch_id))))
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The whole table, or only some partitions."""
+        return self._scan_partitions(self._folders(), partitions)
+
+
+class PartitionedTable(_Partitioned):
+    """The newest copy of each partition, so that a merge rewrites only what it touches."""
+
+    def _newest(self) -> Collection[str]:
+        return {_folder_value(name): name for name in self._folders()}.values()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only some partitions."""
-        newest = {name.rpartition("=")[2]: name for name in self.folder.glob("commit=*/part=*")}
-        wanted = newest if partitions is None else newest.keys() & partitions
-        return self._scan(newest[partition] for partition in sorted(wanted))
+        return self._scan_partitions(self._newest(), partitions)
+
+    def superseded(self) -> list[str]:
+        """The folders that no new read will open, for whoever decides how long to keep them."""
+        return sorted(map(self.folder.path, set(self._folders()).difference(self._newest())))
+
+    def _row_counts(self, rows: DataFrame) -> dict[str, int]:
+        counts = rows.groupBy(self._partition.alias("part")).count()
+        return dict(counts.selectExpr("string(part)", "count").collect())
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` fall in."""
-        distinct = rows.select(self._partition.alias("part")).distinct()
-        return {row.part for row in distinct.select(F.col("part").cast("string")).collect()}
+    def _against(self, rows: DataFrame, key: Sequence[str], how: str) -> tuple[DataFrame, set[str]]:
+        """Join the partitions that ``rows`` touch with their keys, in place if those are few."""
+        touched = self._row_counts(rows)
+        keys = broadcast_if_small(rows.select(*key), sum(touched.values()))
+        return self.read(touched).join(keys, list(key), how), set(touched)
+
+    def matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that share their ``key`` with any of ``rows``."""
+        return self._against(rows, key, "left_semi")[0]
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Make ``rows`` the content of the partitions that they fall in."""
-        parted = rows.select(*self.schema.names, self._partition.alias("part"))
+        parted = rows.withColumn("part", self._partition)
         return self._commit(parted.hint("rebalance", "part"), by=["part"])
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> set[str]:
-        """Rewrite the touched partitions as ``combine(stored, changes)`` and return their names."""
-        touched = self.partitions_of(changes)
+    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """Rewrite the touched partitions as ``resolve`` of their rows and ``changes`` together."""
+        touched = set(self._row_counts(changes))
         if touched:
-            self.replace_partitions(combine(self.read(touched), changes.select(self.schema.names)))
+            both = self.read(touched).union(changes.select(self.schema.names))
+            self.replace_partitions(resolve(both))
         return touched
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> set[str]:
         """Insert ``changes``, which hold each ``key`` once, in place of rows with the same key."""
-
-        def replace_rows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            return stored.join(fresh, list(key), "left_anti").unionByName(fresh)
-
-        return self.merge(changes, replace_rows)
-
-
-def daily_table(spark: SparkSession, path: str, schema: str) -> PartitionedTable:
-    """A table of timed rows, partitioned by the date of ``valid_time``."""
-    return PartitionedTable(spark, path, schema, F.col("valid_time").cast("date"))
-
-
-def zonal_table(spark: SparkSession, path: str, schema: str) -> PartitionedTable:
-    """A table of grid points, partitioned into bands of ten degrees of latitude."""
-    return PartitionedTable(spark, path, schema, F.floor(F.col("latitude") / 10))
+        kept, touched = self._against(changes, key, "left_anti")
+        if touched:
+            self.replace_partitions(kept.unionByName(changes.select(self.schema.names)))
+        return touched
 
 
 def publish(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
@@ -146,11 +185,11 @@ def publish_routed(rows: DataFrame, path: str, routes: dict[str, Column]) -> lis
     """Publish several tables under ``path`` in one pass; a row takes the first route it matches."""
     spark, pending = rows.sparkSession, pending_name()
     folder = Folder(spark, path)
-    route = F.coalesce(*(F.when(condition, name) for name, condition in routes.items()))
+    route = F.coalesce(*(F.when(matches, number) for number, matches in enumerate(routes.values())))
     rows.withColumn("route", route).write.partitionBy("route").parquet(folder.path(pending))
     tables = {name: SnapshotTable(spark, folder.path(name), rows.schema) for name in routes}
-    for name, table in tables.items():
-        written = f"{pending}/route={name}"
+    for number, (name, table) in enumerate(tables.items()):
+        written = f"{pending}/route={number}"
         if folder.glob(written):
             folder.create(name)
             folder.rename(written, f"{name}/{_commit_name(table.next_commit())}")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.sources.filesystem import Folder, pending_name
-from windrow.workspace import new_folder
+from windrow.workspace import cores, new_folder
 
 
 class TextFolder:
@@ -73,13 +73,16 @@ def write_documents(documents: DataFrame, path: str) -> None:
 
     A retried task writes the same files again, which does no harm.
     """
-    folder = TextFolder(documents.sparkSession, path)
+    spark = documents.sparkSession
+    folder = TextFolder(spark, path)
 
     def write_all(rows) -> None:
         for file_path, text in rows:
             folder.write(file_path, text)
 
-    documents.select("file_path", "text").foreachPartition(write_all)
+    # Each file is a request of its own, so even little text is worth spreading over all cores.
+    spread = documents.select("file_path", "text").repartition(cores(spark), "file_path")
+    spread.foreachPartition(write_all)
 
 
 def csv_line(columns: Sequence[str]) -> Column:

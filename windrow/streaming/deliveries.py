@@ -11,6 +11,7 @@ from windrow.sources import archives
 from windrow.sources.catalog import MEASURED_FIELDS, POINT_FIELDS, READING_FIELDS, SCHEMAS
 from windrow.sources.tables import AppendTable
 from windrow.streaming.job import StreamJob, cached
+from windrow.workspace import cores
 
 
 class DownloadStream(StreamJob):
@@ -25,13 +26,16 @@ class DownloadStream(StreamJob):
         )
 
     def stream(self) -> DataFrame:
-        return archives.unpack(self.arrivals("point_downloads"))
+        # Archives are small to move and much work to parse, whatever files they came in.
+        downloads = self.arrivals("point_downloads").repartition(cores(self.spark), "download_id")
+        return archives.unpack(downloads)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as unpacked:
             self.rejected.append_batch(archives.rejected_downloads(unpacked), batch_id)
             lines = archives.loadable_lines(unpacked)
-            self.readings.append_batch(latest(lines, ["download_id", *READING_KEY], "line_no"), batch_id)
+            readings = latest(lines, ["download_id", *READING_KEY], "line_no")
+            self.readings.append_batch(readings, batch_id)
 
     def result(self) -> DataFrame:
         return self.readings.read()
@@ -41,7 +45,7 @@ class RecordStream(StreamJob):
     """Appends each valid record once to ``records``, with static fields; others to ``quarantine``.
 
     A redelivery may come at any time, so repeats are recognised against the stored keys rather
-    than against stream state that could never be dropped. Only the batch's range of blocks is read.
+    than against stream state that could never be dropped. Only the batch's block range is read.
     """
 
     def __init__(self, spark: SparkSession, path: str, static_points: DataFrame):

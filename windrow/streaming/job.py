@@ -7,9 +7,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from windrow.settings import MEASURED, STATIC, WIND
 from windrow.sources.catalog import SCHEMAS
 from windrow.sources.filesystem import Folder
 
+NOT_WIND = tuple(name for name in (*MEASURED, *STATIC) if name not in WIND)
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -28,10 +31,13 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    unused_columns: tuple[str, ...] = ()
+    depends_on_arrival_order = False
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._followed: dict[str, dict] = {}
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -45,12 +51,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
+    def follow(self, table: str, path: str, files_per_batch: int) -> None:
+        """Take a table's files from the folder that other jobs add them to, not from the inbox."""
+        self._followed[table] = {"path": path, "maxFilesPerTrigger": files_per_batch}
+
     def arrivals(self, table: str) -> DataFrame:
-        """The stream of rows in a table's inbox. Move files in only once they are complete."""
+        """The stream of a table's rows. Move files in only once they are complete."""
         self.folder.create(f"inbox/{table}")
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+        source = self._followed.get(table, {"path": self.folder.path(f"inbox/{table}")})
+        reader = self.spark.readStream.format("parquet").schema(SCHEMAS[table])
         # By default Spark ignores a file that is a week older than the newest one it has seen.
-        return reader.option("maxFileAge", "36500d").parquet(self.folder.path(f"inbox/{table}"))
+        rows = reader.load(recursiveFileLookup=True, maxFileAge="36500d", **source)
+        return rows.drop(*self.unused_columns)
 
     def start(self, **trigger) -> StreamingQuery:
         """Start from the saved progress, for instance with ``processingTime="5 seconds"``."""

@@ -2,23 +2,33 @@
 
 Days arrive late and are revised long after, and no row may be lost for that. So none of these jobs
 has a watermark: state is either bounded by the grid, or lives in tables partitioned by date, of
-which a micro-batch reads and rewrites only the dates it touches.
+which a micro-batch reads only the dates it touches.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.coordinates import snap_points
+from windrow.functions.keys import point_key
 from windrow.functions.scores import all_finite
 from windrow.operators.dedup import latest
 from windrow.operators.features import FEATURE_FIELDS, with_features
-from windrow.operators.readings import distinct_points, latest_readings
+from windrow.operators.readings import latest_readings, point_keys
 from windrow.settings import MEASURED, POINT, READING_KEY, STATIC, WIND
 from windrow.sources.catalog import MEASURED_FIELDS, POINT_FIELDS, SCHEMAS, STATIC_FIELDS
 from windrow.sources.locations import LocationTable
-from windrow.sources.tables import AppendTable, SnapshotTable, daily_table, zonal_table
-from windrow.streaming.job import StreamJob, cached
-from windrow.workspace import materialize
+from windrow.sources.tables import (
+    BY_DATE,
+    BY_ZONE,
+    AppendTable,
+    PartitionedLog,
+    PartitionedTable,
+    SnapshotTable,
+)
+from windrow.streaming.job import NOT_WIND, StreamJob, cached
+from windrow.workspace import broadcast_if_small, counted, local_table
 
 _KEY_FIELDS = f"valid_time timestamp_ntz, {POINT_FIELDS}"
 _CURRENT_FIELDS = f"{_KEY_FIELDS}, obs_id bigint, {MEASURED_FIELDS}, {STATIC_FIELDS}"
@@ -29,13 +39,13 @@ class ReadingStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.readings = daily_table(spark, f"{path}/readings", _CURRENT_FIELDS)
+        self.readings = PartitionedTable(spark, f"{path}/readings", _CURRENT_FIELDS, BY_DATE)
 
     def stream(self) -> DataFrame:
         return snap_points(self.arrivals("observations"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.readings.merge(batch, lambda old, new: latest(old.union(new), READING_KEY, "obs_id"))
+        self.readings.merge(batch, lambda rows: latest(rows, READING_KEY, "obs_id"))
 
     def result(self) -> DataFrame:
         return self.readings.read()
@@ -45,6 +55,7 @@ class ProgressStream(StreamJob):
     """Keeps each point's time range, last load time and row count in ``point_progress``."""
 
     output_mode = "update"
+    unused_columns = ("obs_id", *MEASURED, *STATIC)
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -52,7 +63,7 @@ class ProgressStream(StreamJob):
             f"{POINT_FIELDS}, first_time timestamp_ntz, last_time timestamp_ntz, "
             "last_loaded timestamp_ntz, stored_rows bigint"
         )
-        self.progress = zonal_table(spark, f"{path}/point_progress", layout)
+        self.progress = PartitionedTable(spark, f"{path}/point_progress", layout, BY_ZONE)
 
     def stream(self) -> DataFrame:
         return snap_points(self.arrivals("observations")).groupBy(*POINT).agg(
@@ -76,16 +87,16 @@ class CompletenessStream(StreamJob):
     A time is ready from the moment at which ``ready_percent`` of them had.
     """
 
+    unused_columns = ("obs_id", *NOT_WIND)
+
     def __init__(
         self, spark: SparkSession, path: str, static_points: DataFrame, ready_percent: int = 90
     ):
         super().__init__(spark, path)
-        self.expected = materialize(distinct_points(static_points))
-        self.expected_count = self.expected.count()
+        self.expected, self.expected_count = counted(point_keys(static_points))
         self.ready_percent = ready_percent
-        self.first_arrivals = daily_table(
-            spark, f"{path}/first_arrivals", f"{_KEY_FIELDS}, arrived_at timestamp_ntz"
-        )
+        layout = "valid_time timestamp_ntz, key bigint, arrived_at timestamp_ntz"
+        self.arrived = PartitionedLog(spark, f"{path}/arrived", layout, BY_DATE)
         self.completeness = SnapshotTable(
             spark,
             f"{path}/completeness",
@@ -96,21 +107,25 @@ class CompletenessStream(StreamJob):
     def stream(self) -> DataFrame:
         expected = self.expected.withColumn("expected", F.lit(True))
         arrived_at = F.when(F.col("expected") & all_finite(*WIND), F.col("loaded_at"))
-        rows = snap_points(self.arrivals("observations")).join(expected, list(POINT), "left")
-        return rows.select(*READING_KEY, arrived_at.alias("arrived_at"))
+        return (
+            self.arrivals("observations")
+            .withColumn("key", point_key())
+            .join(broadcast_if_small(expected, self.expected_count), "key", "left")
+            .select("valid_time", "key", arrived_at.alias("arrived_at"))
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        def earliest(old: DataFrame, new: DataFrame) -> DataFrame:
-            return old.union(new).groupBy(*READING_KEY).agg(F.min("arrived_at").alias("arrived_at"))
-
-        dates = self.first_arrivals.merge(batch, earliest)
-        touched = F.col("valid_time").cast("date").cast("string").isin(dates)
-        self.completeness.replace_where(touched, self._assess(self.first_arrivals.read(dates)))
+        dates = self.arrived.append_batch(batch, batch_id)
+        touched = F.expr(BY_DATE).cast("string").isin(dates)
+        self.completeness.replace_where(touched, self._assess(self.arrived.read(dates)))
 
     def _assess(self, arrivals: DataFrame) -> DataFrame:
+        # A time has at most one first arrival per expected point, which bounds this window.
         so_far = F.sum("points").over(Window.partitionBy("valid_time").orderBy("arrived_at"))
         return (
-            arrivals.groupBy("valid_time", "arrived_at")
+            arrivals.groupBy("valid_time", "key")
+            .agg(F.min("arrived_at").alias("arrived_at"))
+            .groupBy("valid_time", "arrived_at")
             .agg(F.count("arrived_at").alias("points"))
             .withColumn("ready", so_far * 100 >= self.expected_count * self.ready_percent)
             .groupBy("valid_time")
@@ -134,6 +149,8 @@ class ProcessingStream(StreamJob):
     ``loads`` keeps the time range of each load, and with it the mark and the base time.
     """
 
+    depends_on_arrival_order = True
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         layout = f"{_CURRENT_FIELDS}, {FEATURE_FIELDS}, load_date date"
@@ -149,7 +166,19 @@ class ProcessingStream(StreamJob):
         self.locations = LocationTable(spark, f"{path}/locations")
 
     def stream(self) -> DataFrame:
-        return self.arrivals("observations").withColumn("load_date", F.col("loaded_at").cast("date"))
+        load_date = F.col("loaded_at").cast("date")
+        return self.arrivals("observations").withColumn("load_date", load_date)
+
+    def _marks(self, batch_id: int) -> tuple[DataFrame, datetime | None]:
+        """The ``mark`` of each load date of a batch, and the base time. Loads are one a day."""
+        marks, mark, base_time = [], None, None
+        for load in sorted(self.loads.read().collect()):
+            if load.batch_id == batch_id:
+                marks.append((load.load_date, mark))
+            mark = max(mark or datetime.min, load.last_time)
+            base_time = base_time or load.first_time
+        lookup = local_table(self.spark, marks, "load_date date, mark timestamp_ntz")
+        return broadcast_if_small(lookup, len(marks)), base_time
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         time = F.col("valid_time")
@@ -157,19 +186,15 @@ class ProcessingStream(StreamJob):
             F.min(time).alias("first_time"), F.max(time).alias("last_time")
         )
         self.loads.append_batch(ranges, batch_id)
-        loads = self.loads.read()
-        # This window sorts one row per load date.
-        earlier = Window.orderBy("batch_id", "load_date").rowsBetween(Window.unboundedPreceding, -1)
-        marks = loads.withColumn("mark", F.max("last_time").over(earlier))
-        rows = batch.join(marks.where(F.col("batch_id") == batch_id), "load_date")
-
+        marks, base_time = self._marks(batch_id)
+        rows = batch.join(marks, "load_date")
         self.late.append_batch(rows.where(time <= F.col("mark")), batch_id)
+
         on_time = rows.where(F.isnull("mark") | (time > F.col("mark")))
-        with cached(latest_readings(on_time, (*MEASURED, *STATIC, "load_date"))) as readings:
-            self.locations.register(readings)
-            (base_time,) = loads.agg(F.min("first_time")).first()
-            processed = with_features(readings, base_time, self.locations.read())
-            self.processed.append_batch(processed, batch_id)
+        self.locations.register(on_time)
+        readings = latest_readings(on_time, (*MEASURED, *STATIC, "load_date"))
+        processed = with_features(readings, base_time, self.locations.lookup())
+        self.processed.append_batch(processed, batch_id)
 
     def result(self) -> DataFrame:
         return self.processed.read()

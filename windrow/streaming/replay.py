@@ -1,37 +1,64 @@
-"""Backfill: feed stored history through a streaming job, in the order in which it arrived."""
+"""Backfill: feed stored history through a streaming job in several micro-batches."""
+
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.sources.catalog import read_table
+from windrow.sources.catalog import read_table, table_path
 from windrow.sources.filesystem import pending_name
 from windrow.streaming.job import StreamJob
+from windrow.workspace import cores
+
+# Deliveries may differ in size by about one part in this many.
+_SIZE_ACCURACY = 100
+# A delivery gets a file for each core, unless those would have fewer rows than this.
+_MIN_ROWS_PER_FILE = 50_000
 
 
 def _with_delivery(rows: DataFrame, arrival: Column, deliveries: int) -> DataFrame:
     """Number deliveries of about equal size. Rows that arrived together stay together."""
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(arrival, shares)).scalar()
+    ends = rows.agg(F.percentile_approx(arrival, shares, _SIZE_ACCURACY)).scalar()
     delivery = sum((arrival > F.get("ends", index)).cast("int") for index in range(deliveries))
     return rows.withColumn("ends", ends).withColumn("delivery", delivery).drop("ends")
 
 
+def _write_backlog(job: StreamJob, tables: dict[str, DataFrame], deliveries: int) -> None:
+    pending = pending_name()
+    job.folder.create(pending)
+    for table, rows in tables.items():
+        per_file = max(_MIN_ROWS_PER_FILE, rows.count() // (deliveries * cores(job.spark)))
+        writer = rows.drop(*job.unused_columns).write.option("maxRecordsPerFile", per_file)
+        writer.partitionBy("delivery").parquet(job.folder.path(f"{pending}/{table}"))
+        job.folder.create(f"inbox/{table}")
+    job.folder.rename(pending, "backlog")
+
+
 def replay(job: StreamJob, data_dir: str, deliveries: int, **arrivals: Column) -> DataFrame:
-    """Run ``job`` over whole stored tables and return its result.
+    """Run ``job`` over whole stored tables in ``deliveries`` batches and return its result.
 
-    Each keyword names a table and gives the time at which its rows arrived. The tables are cut into
-    ``deliveries`` that wait in a backlog; the job resumes from its saved progress as each is moved
-    to the inbox. A stopped replay continues with what is left of the backlog.
+    Each keyword names a table and gives the time at which its rows arrived. A table of many files
+    is streamed where it lies, and a later replay takes the files that were added since. One with
+    too few files, or whose order matters, is first cut by arrival into a backlog; the job resumes
+    from its saved progress as each part is moved to the inbox. A stopped replay can be repeated.
     """
     folder = job.folder
-    if not folder.glob("backlog"):
-        pending = pending_name()
-        for table, arrival in arrivals.items():
-            rows = _with_delivery(read_table(job.spark, data_dir, table), arrival, deliveries)
-            rows.write.partitionBy("delivery").parquet(folder.path(f"{pending}/{table}"))
-            folder.create(f"inbox/{table}")
-        folder.rename(pending, "backlog")
-    else:
+    tables = {table: read_table(job.spark, data_dir, table) for table in arrivals}
+    files = {table: len(rows.inputFiles()) for table, rows in tables.items()}
+    resumed = bool(folder.glob("backlog"))
+    if not resumed:
+        to_cut = {
+            table: _with_delivery(rows, arrivals[table], deliveries)
+            for table, rows in tables.items()
+            if files[table] < max(2, deliveries) or job.depends_on_arrival_order
+        }
+        _write_backlog(job, to_cut, deliveries)
+
+    in_place = [table for table in tables if not folder.glob(f"backlog/{table}")]
+    for table in in_place:
+        job.follow(table, table_path(data_dir, table), math.ceil(files[table] / deliveries))
+    if resumed or in_place:
         job.catch_up()
 
     numbers = {int(name.rpartition("=")[2]) for name in folder.glob("backlog/*/delivery=*")}

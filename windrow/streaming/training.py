@@ -1,36 +1,31 @@
 """Watching training runs as their epoch files arrive."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from windrow.models.stopping import EarlyStopping
+from windrow.operators.dedup import latest
+from windrow.operators.early_stopping import stopping_states
 from windrow.settings import PATIENCE, PHASES, Phase
-from windrow.sources.epoch_logs import RUN, epoch_losses
-from windrow.sources.tables import PartitionedTable
-from windrow.streaming.job import StreamJob, cached
+from windrow.sources.epoch_logs import EPOCH, RUN, file_values
+from windrow.sources.tables import PartitionedLog, PartitionedTable
+from windrow.streaming.job import StreamJob
 
-_STATUS = (
-    "experiment_id bigint, phase string, lr_label string, best_epoch int, best_val_loss double, "
-    "waited int, should_stop boolean"
-)
-_HISTORY = "epochs array<int>, file_ids array<bigint>, losses array<double>"
-_EXPERIMENTS_PER_PARTITION = 1000
-_PARTITIONS = 256
+_RUN_FIELDS = "experiment_id bigint, phase string, lr_label string"
+_LOSSES = f"{_RUN_FIELDS}, epoch int, file_id bigint, val_loss double"
+_STATUS = f"{_RUN_FIELDS}, best_epoch int, best_val_loss double, waited int, should_stop boolean"
+# Experiments that are active together have neighbouring ids and so share a partition.
+_BY_EXPERIMENTS = "pmod(experiment_id div 1000, 64)"
 
 
 class EarlyStopMonitor(StreamJob):
     """Keeps in ``run_status`` each run's best epoch, its wait and whether it should stop.
 
-    A run's state is one loss per epoch. An epoch that comes late or again changes every later
-    decision, so the stopping rule is applied to that short history anew.
+    An epoch that comes late or again changes every later decision. So each file's loss is kept in
+    ``losses``, and the rule is applied anew to the partitions that a micro-batch has touched.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -39,38 +34,22 @@ class EarlyStopMonitor(StreamJob):
         patience: int = PATIENCE,
     ):
         super().__init__(spark, path)
-        self.min_deltas = {phase.name: phase.min_delta for phase in phases}
-        self.patience = patience
-        # Experiments that are active together have neighbouring ids and so share a partition.
-        band = F.floor(F.col("experiment_id") / _EXPERIMENTS_PER_PARTITION)
-        self.status = PartitionedTable(spark, f"{path}/run_status", _STATUS, band % _PARTITIONS)
+        self.phases, self.patience = phases, patience
+        self.losses = PartitionedLog(spark, f"{path}/losses", _LOSSES, _BY_EXPERIMENTS)
+        self.status = PartitionedTable(spark, f"{path}/run_status", _STATUS, _BY_EXPERIMENTS)
 
     def stream(self) -> DataFrame:
-        min_deltas, patience, columns = self.min_deltas, self.patience, self.status.schema.names
-
-        def update(run: tuple, arrived: Iterator[pd.DataFrame], state: GroupState):
-            logged = {epoch: tuple(file) for epoch, *file in zip(*(state.getOption or ()))}
-            for files in arrived:
-                for epoch, *file in zip(files["epoch"], files["file_id"], files["val_loss"]):
-                    logged[epoch] = max(tuple(file), logged.get(epoch, ()))
-            epochs = sorted(logged)
-            file_ids, losses = zip(*(logged[epoch] for epoch in epochs))
-            state.update((epochs, list(file_ids), list(losses)))
-
-            rule = EarlyStopping(min_deltas.get(run[1], 0.0), patience)
-            for epoch, loss in zip(epochs, losses):
-                rule.record(epoch, loss)
-            status = (*run, rule.best_epoch, rule.best_loss, rule.waited, rule.stopped)
-            yield pd.DataFrame([status], columns=columns, dtype=object)
-
-        runs = epoch_losses(self.arrivals("epoch_files")).groupBy(*RUN)
-        return runs.applyInPandasWithState(
-            update, _STATUS, _HISTORY, self.output_mode, GroupStateTimeout.NoTimeout
-        )
+        return file_values(self.arrivals("epoch_files"), val_loss="val/loss")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as statuses:
-            self.status.upsert(statuses, RUN)
+        touched = self.losses.append_batch(batch, batch_id)
+        if not touched:
+            return
+        deltas = (F.when(F.col("phase") == phase.name, phase.min_delta) for phase in self.phases)
+        epochs = latest(self.losses.read(touched), EPOCH, "file_id")
+        epochs = epochs.withColumn("min_delta", F.coalesce(*deltas, F.lit(0.0)))
+        states = stopping_states(epochs, RUN, self.patience)
+        self.status.replace_partitions(states.withColumn("should_stop", F.isnotnull("stop_epoch")))
 
     def result(self) -> DataFrame:
         return self.status.read()

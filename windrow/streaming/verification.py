@@ -3,60 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.coordinates import snap_points
-from windrow.functions.scores import all_finite, wind_scores
+from windrow.functions.scores import wind_scores
 from windrow.functions.times import hours
-from windrow.operators.dedup import latest
-from windrow.operators.forecasts import step_in_range, with_wind_errors
-from windrow.settings import READING_KEY, WIND, WindowShape
+from windrow.operators.forecasts import dated_pairs, step_in_range
+from windrow.settings import WindowShape
 from windrow.sources.catalog import POINT_FIELDS
-from windrow.sources.tables import SnapshotTable, daily_table
-from windrow.streaming.job import StreamJob
+from windrow.sources.tables import BY_DATE, PartitionedLog, SnapshotTable
+from windrow.streaming.job import NOT_WIND, StreamJob
 
 _WIND_FIELDS = f"valid_time timestamp_ntz, {POINT_FIELDS}, u10 double, v10 double"
+_OBSERVED = f"obs_id bigint, {_WIND_FIELDS}"
+_ISSUED = f"forecast_id bigint, model_name string, step int, {_WIND_FIELDS}"
+_SCORES = "model_name string, step int, valid_date date, pairs bigint, rmse double, mae double"
 
 
 class VerificationStream(StreamJob):
     """Keeps the wind errors per model, step and observed date in ``scores``.
 
     A step is a clock hour here. A stream-stream join could not take back a pair once either side is
-    revised, so the current rows of both sides are stored by the date that they speak about, and
-    each micro-batch scores the dates that it touched afresh.
+    revised. So both sides are filed under the date that they speak about, where forecasts wait for
+    their observations, and each micro-batch scores afresh the touched dates that have both.
     """
 
+    unused_columns = NOT_WIND
+
     def __init__(self, spark: SparkSession, path: str, shape: WindowShape = WindowShape()):
         super().__init__(spark, path)
         self.shape = shape
-        self.observed = daily_table(spark, f"{path}/observed", f"obs_id bigint, {_WIND_FIELDS}")
-        self.issued = daily_table(
-            spark, f"{path}/issued", f"forecast_id bigint, model_name string, step int, {_WIND_FIELDS}"
-        )
-        self.scores = SnapshotTable(
-            spark,
-            f"{path}/scores",
-            "model_name string, step int, valid_date date, pairs bigint, rmse double, mae double",
-        )
+        self.observed = PartitionedLog(spark, f"{path}/observed", _OBSERVED, BY_DATE)
+        self.issued = PartitionedLog(spark, f"{path}/issued", _ISSUED, BY_DATE)
+        self.scores = SnapshotTable(spark, f"{path}/scores", _SCORES)
 
     def stream(self) -> DataFrame:
         target = F.col("init_time") + hours(F.col("step") * self.shape.stride)
         forecasts = self.arrivals("forecasts").where(step_in_range(self.shape))
-        both = forecasts.withColumn("valid_time", target).unionByName(
+        return forecasts.withColumn("valid_time", target).unionByName(
             self.arrivals("observations"), allowMissingColumns=True
         )
-        return snap_points(both)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        forecast_key = ["model_name", "step", *READING_KEY]
-        dates = self.issued.merge(
-            batch.where(F.isnotnull("forecast_id")),
-            lambda old, new: latest(old.union(new), forecast_key, "forecast_id"),
-        ) | self.observed.merge(
-            batch.where(F.isnotnull("obs_id")),
-            lambda old, new: latest(old.union(new), READING_KEY, "obs_id"),
+        dates = self.issued.append_batch(batch.where(F.isnotnull("forecast_id")), batch_id)
+        dates |= self.observed.append_batch(batch.where(F.isnotnull("obs_id")), batch_id)
+        dates &= self.issued.partitions() & self.observed.partitions()
+        if not dates:
+            return
+        scores = (
+            dated_pairs(self.issued.read(dates), self.observed.read(dates))
+            .groupBy("model_name", "step", F.expr(BY_DATE).alias("valid_date"))
+            .agg(*wind_scores())
         )
-        sides = (table.read(dates).where(all_finite(*WIND)) for table in (self.issued, self.observed))
-        valid_date = F.col("valid_time").cast("date").alias("valid_date")
-        scores = with_wind_errors(*sides).groupBy("model_name", "step", valid_date).agg(*wind_scores())
         self.scores.replace_where(F.col("valid_date").cast("string").isin(dates), scores)
 
     def result(self) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Enough for every point of a global quarter-degree grid: about 100 MB of narrow rows.
-MAX_BROADCAST_ROWS = 1_100_000
+# Twice the points of a global quarter-degree grid: about 200 MB of narrow rows in a hash table.
+MAX_BROADCAST_ROWS = 2_100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,9 +34,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/windrow/{purpose}-{uuid.uuid4().hex}"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
+def cores(spark: SparkSession) -> int:
     """How many tasks to spread few rows over when each of them means much work."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark.sparkContext.defaultParallelism
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,8 +45,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and count them in the same pass."""
+    size = Observation()
+    stored = materialize(rows.observe(size, F.count("*").alias("rows")))
+    return stored, size.get["rows"]
+
+
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
-    """Mark ``count`` narrow rows for broadcast. More than the limit are joined by shuffle."""
+    """Mark up to ``count`` narrow rows for broadcast. More than the limit are joined by shuffle."""
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
@@ -56,13 +63,13 @@ def measured(lookup: DataFrame) -> DataFrame:
     Spark takes an aggregate to be as large as its input. It would shuffle the other side of the
     join before finding out that there was no need.
     """
-    size = Observation()
-    stored = materialize(lookup.observe(size, F.count("*").alias("rows")))
-    return broadcast_if_small(stored, size.get["rows"])
+    return broadcast_if_small(*counted(lookup))
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few rows as a table whose exact size Spark knows and that needs no Python worker to read."""
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A few rows as a table whose size Spark knows and that needs no Python worker to read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
