@@ -67,11 +67,11 @@ def observations(rng: random.Random) -> list[dict]:
             values |= {GRID[0]: {"u10": 0.1, "v10": 0.0}, GRID[1]: {"msl": None}}.get(point, {})
             if position == 300:
                 values["v10"] = None
-            for _ in range(
-                150 if (position, point) == (295, GRID[4]) else rng.choice([1] * 8 + [2, 3])
-            ):
+            copies = 150 if (position, point) == (295, GRID[4]) else rng.choice([1] * 8 + [2, 3])
+            for _ in range(copies):
                 statics = {
-                    "z": rng.choice([None, -40.5, 12000.25]), "lsm": rng.choice([None, 0.0, 1.0])
+                    "z": rng.choice([None, -40.5, 12000.25]),
+                    "lsm": rng.choice([None, 0.0, 1.0]),
                 }
                 loaded = time + timedelta(hours=rng.choice([2] * 6 + [30, 200]))
                 rows.append(
@@ -111,18 +111,16 @@ def point_records(rng: random.Random, stored: list[dict]) -> list[dict]:
             changes = [{}, {}, {}, {"sp": None}, weather(rng, line), {"longitude": None}]
             if block % 3 == 0:
                 changes += 3 * [{"valid_time": rng.choice(BAD_TIMES)}]
-            row |= rng.choice(changes) | {
-                "block_id": block, "line_no": line, "received_at": hour(block)
-            }
+            row |= rng.choice(changes)
+            row |= {"block_id": block, "line_no": line, "received_at": hour(block)}
             rows += [row] * rng.choice([1, 1, 3])
     return rng.sample(rows, len(rows))
 
 
 def static_points(rng: random.Random) -> list[dict]:
     rows = [
-        place(point, rng) | {
-            "z": rng.choice([-12.0, 9806.65, 20000.0]), "lsm": rng.choice([0.2, 0.5])
-        }
+        place(point, rng)
+        | {"z": rng.choice([-12.0, 9806.65, 20000.0]), "lsm": rng.choice([0.2, 0.5])}
         for point in [*POINTS[1:-2], *GRID[2:6]]
     ]
     return numbered("static_id", rows, rng)
@@ -257,9 +255,8 @@ def run_plans(rng: random.Random) -> list[dict]:
 
 
 def listing(rng: random.Random, experiment: int, path: str, **content) -> dict:
-    return {
-        "experiment_id": experiment, "file_path": path, "modified_at": hour(rng.randrange(4))
-    } | content
+    modified = hour(rng.randrange(4))
+    return {"experiment_id": experiment, "file_path": path, "modified_at": modified} | content
 
 
 def run_folder(plan: dict) -> str:

@@ -55,9 +55,8 @@ def crashing_at(target: str, after: int = 0):
             raise Crash(target)
         rename(folder, name, new_name)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(
-        (Crash, StreamingQueryException), match=target
-    ):
+    dies = pytest.raises((Crash, StreamingQueryException), match=target)
+    with pytest.MonkeyPatch.context() as patch, dies:
         patch.setattr(Folder, "rename", failing_rename)
         yield
 
@@ -84,10 +83,8 @@ def _close(left, right, tolerance: float) -> bool:
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
-        pairs = zip(left, right)
-        return left == right or len(left) == len(right) and all(
-            _close(*p, tolerance) for p in pairs
-        )
+        agreeing = (_close(*pair, tolerance) for pair in zip(left, right))
+        return left == right or (len(left) == len(right) and all(agreeing))
     return left == right
 
 

@@ -100,7 +100,7 @@ def test_rate_labels_round_the_exact_value(spark):
         5e-5: "5e-5", 9.7e-5: "1e-4", 1.5e-4: "1e-4", 2.5e-5: "3e-5", 0.25: "2e-1", 1e-10: "1e-10"
     }
     check(spark, "double", naming.rate_label(X), cases)
-    rates = [float(f"{digits}e{power}") for digits in range(10, 100) for power in range(-20, -1)]
+    rates = [float(f"{digits}e{power}") for digits in range(10, 100) for power in range(-20, 0)]
     check(spark, "double", naming.rate_label(X), {rate: naming.format_rate(rate) for rate in rates})
 
 

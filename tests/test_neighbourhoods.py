@@ -20,9 +20,8 @@ def plain_fill(data_dir: str) -> list[tuple]:
     """Breadth-first filling, one time after the other."""
     points = sql_rows(data_dir, "FROM points")
     known = {time: {} for (time,) in sql_rows(data_dir, "SELECT valid_time FROM times")}
-    for time, *point, u10, v10 in sql_rows(
-        data_dir, "SELECT valid_time, latitude, longitude, u10, v10 FROM winds"
-    ):
+    query = "SELECT valid_time, latitude, longitude, u10, v10 FROM winds"
+    for time, *point, u10, v10 in sql_rows(data_dir, query):
         known[time][tuple(point)] = (u10, v10, 0)
     for field in known.values():
         for number in range(1, len(points) + 1):

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql
 from windrow import workspace
-from windrow.operators import evaluation
+from windrow.operators import series
 from windrow.operators.readings import latest_readings
-from windrow.plans import scoring
+from windrow.plans import datasets, scoring, store
 from windrow.plans.registry import all_jobs
 from windrow.sources.catalog import read_table
 
@@ -36,6 +36,8 @@ def nothing_is_small(spark, many_partitions, monkeypatch):
         "supervised_windows",
         "skill_against_all_baselines",
         "validation_comparison_map",
+        "useful_horizon_by_point",
+        "upsert_observations",
         "rank_result_files",
     ],
 )
@@ -52,9 +54,26 @@ def test_repeats_are_combined_before_the_shuffle(spark, odd_dir, capsys):
     assert "t2m" not in plan
 
 
+def test_a_current_compacted_store_spares_the_shuffle(spark, odd_dir, tmp_path, capsys):
+    data_dir, observations = str(tmp_path), read_table(spark, odd_dir, "observations")
+    (tmp_path / "forecasts.parquet").symlink_to(f"{odd_dir}/forecasts.parquet")
+    observations.where("obs_id < 900").write.parquet(f"{data_dir}/observations.parquet")
+    store.compact_observations(spark, data_dir, data_dir)
+    observations.where("obs_id >= 900").write.parquet(f"{data_dir}/observations.parquet", "append")
+    outgrown = datasets.normalization_stats(spark, data_dir)
+    assert_matches_sql(outgrown, "normalization_stats", odd_dir)
+
+    store.compact_observations(spark, data_dir, data_dir)
+    for job in (datasets.cell_climatology, datasets.supervised_windows, datasets.dense_grid_fill):
+        result = job(spark, data_dir)
+        assert "max_by" not in plan_of(result, capsys)
+        assert_matches_sql(result, job.__name__, odd_dir)
+    assert_matches_sql(scoring.forecast_error_map(spark, data_dir), "forecast_error_map", odd_dir)
+
+
 def test_scoring_reads_only_the_test_period(spark, odd_dir, capsys, monkeypatch):
     # Without the checkpoint, the plan also shows how the observations are read.
-    monkeypatch.setattr(evaluation, "counted", lambda rows: (rows, 0))
+    monkeypatch.setattr(series, "counted", lambda rows, weight: (rows, 0))
     plan = plan_of(scoring.composite_loss_by_batch(spark, odd_dir), capsys)
     pushed = " ".join(re.findall("PushedFilters: .*", plan))
     assert "GreaterThanOrEqual(valid_time" in pushed and "GreaterThanOrEqual(init_time" in pushed

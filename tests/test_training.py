@@ -119,6 +119,14 @@ def test_a_stopped_sweep_resumes_to_the_same_result(spark, data, tmp_path, monke
     assert written[before] == written[before - 1]
 
 
+def test_a_sweep_can_start_from_an_earlier_checkpoint(spark, tiny_dir, out_dir):
+    phases = [replace(SHORT_PHASES[0], learning_rates=(1e-4,))]
+    first = training.train_phased_sweep(spark, tiny_dir, out_dir, phases).first()
+    (best,) = Path(out_dir).rglob("model-*.ckpt")
+    second = training.train_phased_sweep(spark, tiny_dir, None, phases, start_from=str(best))
+    assert second.first().best_val_loss < first.best_val_loss
+
+
 def test_an_exact_linear_law_is_recovered(spark, tmp_path):
     wind = list(np.random.default_rng(0).normal(size=25))
     while len(wind) < 200:

@@ -19,11 +19,8 @@ class OnnxStep:
     """
 
     def __init__(self, spark: SparkSession, path: str, reach: int):
-        folder, _, self._name = path.rpartition("/")
-        self._folder = TextFolder(spark, folder or ".")
+        self._folder, self._name = TextFolder.holding(spark, path)
         self.reach = reach
-        if not self._folder.exists(self._name):
-            raise FileNotFoundError(path)
 
     @cached_property
     def _session(self):

@@ -28,9 +28,13 @@ def _scores_by(errors: DataFrame, *key: str) -> DataFrame:
 
 def _batch_scores(blocks: DataFrame, shape: WindowShape, forecast: Sequence[Column]) -> DataFrame:
     du, dv = (wind - target(name, shape) for name, wind in zip(WIND, forecast))
-    windows = slide(blocks).withColumn("batch_idx", batch_of(F.col("window_idx"), shape))
+    # Every window and step looks up its group, which is cheaper by a number than by a name.
+    names = F.lit(list(SPLITS))
+    numbered = blocks.withColumn("split", F.array_position(names, F.col("split")).cast("int"))
+    windows = slide(numbered).withColumn("batch_idx", batch_of(F.col("window_idx"), shape))
     errors = per_step(windows, shape).withColumns({"du": du, "dv": dv})
-    return _scores_by(errors, "split", "batch_idx", "step")
+    scores = _scores_by(errors, "split", "batch_idx", "step")
+    return scores.withColumn("split", F.element_at(names, F.col("split")))
 
 
 def block_persistence_scores(blocks: DataFrame, shape: WindowShape) -> DataFrame:

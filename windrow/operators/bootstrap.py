@@ -32,9 +32,8 @@ def gain_intervals(gains: DataFrame, confidence: float, resamples: int, seed: in
         .groupBy("step")
         .agg(F.percentile("gain", [tail, 1 - tail]).alias("bounds"))
     )
-    estimates = {
-        "mean_gain": "mean", "gain_low": F.get("bounds", 0), "gain_high": F.get("bounds", 1)
-    }
+    low, high = F.get("bounds", 0), F.get("bounds", 1)
+    estimates = {"mean_gain": F.col("mean"), "gain_low": low, "gain_high": high}
     return totals.join(bounds, "step").select(
         "step",
         "starts",

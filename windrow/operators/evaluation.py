@@ -15,7 +15,7 @@ from windrow.operators.dedup import latest
 from windrow.operators.forecasts import contender_errors, keyed_forecasts, side_by_side
 from windrow.operators.numbering import at_every_position, number_rows
 from windrow.operators.readings import point_keys
-from windrow.operators.series import BLOCK_SIZE, join_windows
+from windrow.operators.series import join_windows, measured_blocks
 from windrow.operators.time_axis import TimeAxis, batch_of
 from windrow.operators.windows import dense_blocks, per_step, target
 from windrow.settings import (
@@ -32,8 +32,6 @@ from windrow.workspace import broadcast_if_small, counted
 SCORES = ("rmse_tuned", "rmse_base", "rmse_persist", "mae_tuned")
 
 _BATCH_STEP = ["batch_idx", "step"]
-# In a broadcast, this many numbers in an array take the room of one narrow row.
-_NUMBERS_PER_ROW = 12
 
 
 def step_summary(batch_scores: DataFrame, *key: str) -> DataFrame:
@@ -68,10 +66,8 @@ class Evaluation:
         """
         shape, split = self.shape, self.axis.splits[self.split]
         truth = dense_blocks(self.observations, self.axis, shape, values, [self.split])
-        blocks, count = counted(truth)
-        numbers = count * len(values) * min(split.size, BLOCK_SIZE + shape.span)
-        lookup = broadcast_if_small(blocks, numbers // _NUMBERS_PER_ROW)
-        windows = join_windows(issued, lookup, split, shape.history)
+        blocks, lookup = measured_blocks(truth)
+        windows = join_windows(issued, lookup, split.start, shape.history)
         return windows.withColumn("batch_idx", batch_of(F.col("window_idx"), shape)), blocks
 
     def batch_scores(self) -> DataFrame:

@@ -62,11 +62,13 @@ def at_every_position(rows: DataFrame, name: str, count: int) -> DataFrame:
     The rows are spread over the cluster between two expansions, because a small input would
     otherwise produce all of a large output in one task.
     """
+    spark = rows.sparkSession
+    tasks = max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     start = F.col("_stretch") * _POSITIONS_PER_ROW
     stop = F.least(start + _POSITIONS_PER_ROW, F.lit(count))
     return (
         rows.withColumn("_stretch", counting(0, (count - 1) // _POSITIONS_PER_ROW))
-        .repartition(cores(rows.sparkSession), *rows.columns, "_stretch")
+        .repartition(tasks, *rows.columns, "_stretch")
         .withColumn(name, counting(start, stop - 1))
         .drop("_stretch")
     )

@@ -13,6 +13,7 @@ from windrow.functions.times import timestamp
 from windrow.operators.dedup import latest
 from windrow.operators.time_axis import TimeAxis
 from windrow.settings import MEASURED, POINT, READING_KEY, STATIC
+from windrow.sources.compacted import is_compacted
 from windrow.workspace import measured
 
 
@@ -21,12 +22,15 @@ def latest_readings(
 ) -> DataFrame:
     """The ``obs_id`` and ``values`` stored last for each time and point, nulls included."""
     rows = snap_points(observations.select(*READING_KEY, "obs_id", *values))
+    if is_compacted(observations) and not summaries:
+        return rows
     return latest(rows, READING_KEY, "obs_id", **summaries)
 
 
 def keyed_readings(observations: DataFrame, axis: TimeAxis, values: Sequence[str]) -> DataFrame:
     """Like :func:`latest_readings`, with time and point folded into ``key``."""
-    return latest(axis.keyed(observations).select("key", "obs_id", *values), ["key"], "obs_id")
+    rows = axis.keyed(observations).select("key", "obs_id", *values)
+    return rows if is_compacted(observations) else latest(rows, ["key"], "obs_id")
 
 
 def distinct_keys(observations: DataFrame) -> DataFrame:

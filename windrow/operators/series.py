@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 
 from windrow.functions.keys import key_position
 from windrow.operators.time_axis import Split, TimeAxis
+from windrow.workspace import broadcast_if_small, counted
 
 BLOCK_SIZE = 256
 
+# In a broadcast, this many numbers in an array take the room of one narrow row.
+_NUMBERS_PER_ROW = 12
+
 
 def gather(
     entries: DataFrame,
@@ -151,19 +155,26 @@ def slide(blocks: DataFrame) -> DataFrame:
     )
 
 
-def join_windows(rows: DataFrame, blocks: DataFrame, split: Split, offset: int) -> DataFrame:
-    """Give each row the window of ``split`` that has the row's ``key`` at ``offset``.
+def measured_blocks(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store blocks of numbers; return them as they are, and marked for broadcast if small."""
+    sizes = (f"size({name})" for name in blocks.columns if name.endswith("_block"))
+    stored, numbers = counted(blocks, " + ".join([str(_NUMBERS_PER_ROW), *sizes]))
+    return stored, broadcast_if_small(stored, numbers // _NUMBERS_PER_ROW)
+
+
+def join_windows(rows: DataFrame, blocks: DataFrame, start: int = 0, offset: int = 0) -> DataFrame:
+    """Give each row the window that has the row's ``key`` at ``offset``; drop rows without one.
 
-    ``blocks`` are those of that split alone. Rows without such a window in them are dropped.
+    The windows of ``blocks`` are numbered from the position ``start``, such as that of one split.
     """
-    index, slot = F.col("window_idx"), F.col("start_slot")
+    index = (key_position() - (start + offset)).cast("int")
     return (
-        rows.withColumn("window_idx", (key_position() - offset - split.start).cast("int"))
-        .withColumn("start_slot", F.zeroifnull(F.pmod(index, BLOCK_SIZE)))
-        .withColumn("key", F.col("key") - offset - slot)
+        rows.withColumn("window_idx", index)
+        .withColumn("start_slot", F.expr(f"zeroifnull(pmod(window_idx, {BLOCK_SIZE}))"))
+        .withColumn("key", F.expr(f"key - {offset} - start_slot"))
         .join(blocks, "key")
-        .where(slot < F.col("windows"))
-        .withColumn("key", F.col("key") + slot)
+        .where("start_slot < windows")
+        .withColumn("key", F.expr("key + start_slot"))
     )
 
 

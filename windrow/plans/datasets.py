@@ -8,7 +8,7 @@ from windrow.operators import climatology, gap_fill, grid, samples, windows
 from windrow.operators.store_health import points_per_time
 from windrow.operators.time_axis import TimeAxis, build_time_axis
 from windrow.settings import PHASES, SplitShares, WindowShape
-from windrow.sources.catalog import read_table
+from windrow.sources.compacted import read_observations
 from windrow.sources.tables import publish
 from windrow.workspace import new_folder
 
@@ -19,7 +19,7 @@ def split_store(
     spark: SparkSession, data_dir: str, shares: SplitShares = SplitShares()
 ) -> tuple[DataFrame, TimeAxis]:
     """The observations in ``data_dir`` and their time axis."""
-    observations = read_table(spark, data_dir, "observations")
+    observations = read_observations(spark, data_dir)
     return observations, build_time_axis(observations, shares)
 
 
@@ -45,7 +45,7 @@ def split_window_counts(
 
 def normalization_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global mean and spread of the four modelled variables, for scaling model inputs."""
-    return climatology.global_statistics(read_table(spark, data_dir, "observations"))
+    return climatology.global_statistics(read_observations(spark, data_dir))
 
 
 def cell_climatology(
@@ -67,7 +67,7 @@ def approx_wind_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Typical and extreme wind speed at every point over the whole record."""
-    return climatology.wind_quantiles(read_table(spark, data_dir, "observations"), percents)
+    return climatology.wind_quantiles(read_observations(spark, data_dir), percents)
 
 
 def model_grid_crop(
@@ -77,7 +77,7 @@ def model_grid_crop(
     columns: int = grid.MODEL_COLUMNS,
 ) -> DataFrame:
     """The readings inside one model input, indexed in the model's wrapped longitude order."""
-    observations = read_table(spark, data_dir, "observations")
+    observations = read_observations(spark, data_dir)
     return grid.crop_readings(observations, grid.grid_axes(observations), rows, columns)
 
 

@@ -10,7 +10,7 @@ from windrow.operators.time_axis import build_time_axis, split_time_axis
 from windrow.plans.datasets import split_store
 from windrow.plans.store import merge_records, merged_readings
 from windrow.settings import SplitShares, WindowShape
-from windrow.sources.catalog import read_table
+from windrow.sources.compacted import read_observations
 from windrow.sources.tables import publish, publish_once
 from windrow.workspace import new_folder
 
@@ -28,7 +28,7 @@ def persistence_rmse_by_step(
 
 def persistence_by_clock(spark: SparkSession, data_dir: str, max_lead_hours: int = 12) -> DataFrame:
     """Persistence error by true lead time over the whole record, skipping missing data."""
-    observations = read_table(spark, data_dir, "observations")
+    observations = read_observations(spark, data_dir)
     return baselines.clock_persistence_scores(observations, max_lead_hours)
 
 

@@ -35,7 +35,11 @@ JOB_MODULES = (
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [name for name, p in signature.parameters.items() if p.default is p.empty]
-    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+    return (
+        not function.__name__.startswith("_")
+        and required == ["spark", "data_dir"]
+        and signature.return_annotation is DataFrame
+    )
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -44,5 +48,5 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         name: member
         for module in JOB_MODULES
         for name, member in vars(module).items()
-        if inspect.isfunction(member) and not name.startswith("_") and _is_job(member)
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
     }

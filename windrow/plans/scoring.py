@@ -20,6 +20,7 @@ from windrow.plans.datasets import split_store
 from windrow.settings import Contenders, SplitShares, WindowShape
 from windrow.sources import stations
 from windrow.sources.catalog import read_checked_table, read_file_table, read_table
+from windrow.sources.compacted import read_observations
 from windrow.sources.tables import read_published
 from windrow.sources.text_files import write_csv, write_report
 from windrow.workspace import new_folder
@@ -209,5 +210,5 @@ def station_grid_comparison(
 ) -> DataFrame:
     """Bias and error of the gridded daily wind against each station, at its nearest grid point."""
     decoded = stations.decode_payloads(read_file_table(spark, data_dir, "station_payloads"))
-    observations = read_table(spark, data_dir, "observations")
+    observations = read_observations(spark, data_dir)
     return station_errors(stations.daily_reports(decoded), observations, min_readings)

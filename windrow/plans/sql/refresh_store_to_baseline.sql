@@ -3,8 +3,8 @@ WITH test_times AS (
            row_number() OVER (ORDER BY valid_time) - 1 - (count(*) OVER () - size) AS position
     FROM (SELECT DISTINCT valid_time FROM merged)
 ), placed AS (
-    SELECT * FROM merged JOIN test_times USING (valid_time) WHERE position >= 24
-           AND u10 + v10 IS NOT NULL
+    SELECT * FROM merged JOIN test_times USING (valid_time)
+    WHERE position >= 24 AND u10 + v10 IS NOT NULL
 )
 SELECT step, sum(pairs)::BIGINT AS pairs, avg(rmse) AS rmse
 FROM (SELECT step, count(*) AS pairs, sqrt(avg((a.u10 - b.u10) ^ 2 + (a.v10 - b.v10) ^ 2)) AS rmse

@@ -13,6 +13,7 @@ from windrow.operators.time_axis import build_time_axis
 from windrow.settings import GRID_SPACING, MEASURED, MODELLED, POINT, READING_KEY, STATIC
 from windrow.sources import static_grids
 from windrow.sources.catalog import POINT_FIELDS, READING_FIELDS, STATIC_FIELDS, read_table
+from windrow.sources.compacted import COMPACTED
 from windrow.sources.tables import BY_DATE, BY_ZONE, PartitionedTable, publish
 from windrow.workspace import materialize, new_folder
 
@@ -24,10 +25,14 @@ END_OF_JANUARY_2024 = datetime(2024, 1, 31, 23)
 def compact_observations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the store with one row per time and point, as a new snapshot of ``compacted``."""
+    """Rewrite the store with one row per time and point, as a new snapshot of ``compacted``.
+
+    With ``data_dir`` as its ``out_dir``, the dataset, training and scoring jobs read that snapshot
+    for as long as it is current, and no longer each remove the repeats.
+    """
     out_dir = out_dir or new_folder(spark, "compaction")
     observations = read_table(spark, data_dir, "observations")
-    return publish(readings.compact(observations), f"{out_dir}/compacted")
+    return publish(readings.compact(observations), f"{out_dir}/{COMPACTED}")
 
 
 def _reading_table(spark: SparkSession, out_dir: str) -> PartitionedTable:

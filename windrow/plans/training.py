@@ -27,10 +27,11 @@ def _sweep(
     folder: TextFolder,
     phases: Sequence[Phase],
     history: int,
+    start: np.ndarray | None = None,
 ) -> list[sweep.RunOutcome]:
     horizons = [phase.steps for phase in phases]
     blocks = step_model.training_blocks(observations, axis, history, max(horizons))
-    return sweep.run_sweep(step_model.summarize(blocks, history, horizons), phases, folder)
+    return sweep.run_sweep(step_model.summarize(blocks, history, horizons), phases, folder, start)
 
 
 def train_phased_sweep(
@@ -40,14 +41,19 @@ def train_phased_sweep(
     phases: Sequence[Phase] = PHASES,
     history: int = WindowShape.history,
     shares: SplitShares = SplitShares(),
+    start_from: str | None = None,
 ) -> DataFrame:
     """The training job: sweep a step model through phases and learning rates, stopping early.
 
-    ``out_dir`` becomes an experiment folder with ``training`` logs and ``checkpoints``. Returns one
-    row per run, with each phase's winner marked.
+    The first phase starts from persistence, or from the checkpoint file ``start_from``. ``out_dir``
+    becomes an experiment folder with ``training`` logs and ``checkpoints``. Returns one row per
+    run, with each phase's winner marked.
     """
     folder = TextFolder(spark, out_dir or new_folder(spark, "sweep"))
-    outcomes = _sweep(*split_store(spark, data_dir, shares), folder, phases, history)
+    start = None
+    if start_from:
+        start = sweep.load_checkpoint(*TextFolder.holding(spark, start_from))["weights"]
+    outcomes = _sweep(*split_store(spark, data_dir, shares), folder, phases, history, start)
     return local_table(spark, map(astuple, outcomes), sweep.OUTCOME_FIELDS).drop("checkpoint_path")
 
 

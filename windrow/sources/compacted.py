@@ -1,0 +1,32 @@
+"""The compacted copy of the observation store, which spares its readers a shuffle."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from windrow.sources.catalog import read_table
+from windrow.sources.tables import is_published, read_published
+
+log = logging.getLogger(__name__)
+
+COMPACTED = "compacted"
+
+
+def is_compacted(observations: DataFrame) -> bool:
+    """Whether the rows are known to be one per time and grid point."""
+    return "copies" in observations.columns
+
+
+def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations, from the compacted copy in ``data_dir`` if there is a current one.
+
+    The store only grows, so a copy is current if it stands for as many rows as the store has.
+    """
+    observations, path = read_table(spark, data_dir, "observations"), f"{data_dir}/{COMPACTED}"
+    if is_published(spark, path):
+        compacted = read_published(spark, path)
+        if compacted.agg(F.sum("copies")).first()[0] == observations.count():
+            return compacted
+        log.warning("%s is behind the store and is not used; compact again", path)
+    return observations

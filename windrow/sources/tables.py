@@ -198,6 +198,11 @@ def publish_routed(rows: DataFrame, path: str, routes: dict[str, Column]) -> lis
     return [table.read() for table in tables.values()]
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether there is a snapshot at ``path``."""
+    return bool(Folder(spark, path).glob("commit=*"))
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The newest snapshot at ``path``."""
     folder = Folder(spark, path)
@@ -209,6 +214,4 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 def publish_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """A stage of a restartable job: ``build`` runs only if its result is not stored yet."""
-    if Folder(spark, path).glob("commit=*"):
-        return read_published(spark, path)
-    return publish(build(), path)
+    return read_published(spark, path) if is_published(spark, path) else publish(build(), path)

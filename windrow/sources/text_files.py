@@ -28,6 +28,15 @@ class TextFolder:
         arrow_uri = quote(self.uri, safe=":/@").replace("s3a://", "s3://", 1)
         self._files, self._root = fs.FileSystem.from_uri(arrow_uri)
 
+    @classmethod
+    def holding(cls, spark: SparkSession, file_path: str) -> tuple["TextFolder", str]:
+        """The folder of an existing file, and the file's name in it."""
+        path, name = posixpath.split(file_path)
+        folder = cls(spark, path or ".")
+        if not folder.exists(name):
+            raise FileNotFoundError(file_path)
+        return folder, name
+
     def _path(self, name: str) -> str:
         if ".." in name.split("/"):
             raise ValueError(f"{name!r} points outside {self.uri}")

@@ -45,10 +45,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count them in the same pass."""
+def counted(rows: DataFrame, weight: str = "1") -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and count them in the same pass, each with an SQL ``weight``."""
     size = Observation()
-    stored = materialize(rows.observe(size, F.count("*").alias("rows")))
+    stored = materialize(rows.observe(size, F.expr(f"zeroifnull(sum({weight})) AS rows")))
     return stored, size.get["rows"]
 
 
