@@ -46,3 +46,7 @@ class Folder:
             raise FileExistsError(self.path(new_name))
         if not self._files.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"could not rename {self.path(name)} to {new_name}")
+
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder that this application made removed when the application ends."""
+        self._files.deleteOnExit(self._to_path(self.uri))

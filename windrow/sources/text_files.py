@@ -56,7 +56,8 @@ class TextFolder:
         return sorted(entry.base_name for entry in entries if entry.is_file)
 
     def open(self, name: str) -> pa.NativeFile:
-        return self._files.open_input_stream(self._path(name))
+        """A seekable stream of the file's bytes as they are stored."""
+        return self._files.open_input_file(self._path(name))
 
     def read(self, name: str) -> str:
         with self.open(name) as source:

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,11 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from windrow.sources.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Twice the points of a global quarter-degree grid: about 200 MB of narrow rows in a hash table.
 MAX_BROADCAST_ROWS = 2_100_000
 
+_WHILE_STORING = {
+    # Once a table is written nothing reads its shuffle files again, so they can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -45,6 +54,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as a Parquet table that lasts until the application ends.
+
+    It is compact, later scans read only the columns they need, and Spark knows its true size when
+    it plans a join.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, new_folder(spark, "table"))
+    with _settings(spark, _WHILE_STORING):
+        rows.write.parquet(folder.uri)
+    folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
 def counted(rows: DataFrame, weight: str = "1") -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them in the same pass, each with an SQL ``weight``."""
     size = Observation()
