@@ -53,7 +53,8 @@ def test_the_seed_join_loses_no_pair_even_with_a_full_filter(spark, monkeypatch)
             coverage = sum(tile[2] for tile in tiles) / max(1, len(words(item)))
             expected += [(doc_id, item_id, coverage, tiles)] * (coverage >= 0.5)
     found = benchmark_overlaps(corpus(spark, docs), corpus(spark, items, ITEMS)).collect()
-    assert same([(*r[:1], r.item_id, r.coverage, list(map(tuple, r.tiles))) for r in found], expected)
+    found = [(row.doc_id, row.item_id, row.coverage, list(map(tuple, row.tiles))) for row in found]
+    assert same(found, expected)
 
 
 def test_reordered_and_restyled_items_are_caught_and_odd_rows_left_alone(spark):
@@ -75,7 +76,7 @@ def test_reordered_and_restyled_items_are_caught_and_odd_rows_left_alone(spark):
 
 def test_an_empty_benchmark_finds_nothing(spark):
     result = with_contamination(corpus(spark, [(1, prose(1, 9))]), corpus(spark, [], ITEMS))
-    assert tuple(result.select("contaminated", "coverage", "leaked_items").first()) == (False, 0, [])
+    assert result.select("contaminated", "coverage", "leaked_items").first() == (False, 0, [])
 
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, small_dir):

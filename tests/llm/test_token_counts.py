@@ -69,5 +69,6 @@ def test_odd_rows_count_as_in_sentencepiece(spark, unigram_file):
 def test_the_query_counts_as_sentencepiece(spark, tiny_dir, unigram_file):
     table = pq.read_table(f"{tiny_dir}/documents.parquet").to_pydict()
     encode = sentencepiece.SentencePieceProcessor(model_file=unigram_file).encode
-    expected = [(n, len(t.encode()), len(encode(t))) for n, t in zip(table["doc_id"], table["text"])]
+    rows = zip(table["doc_id"], table["text"])
+    expected = [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text in rows]
     assert same(queries.token_counts(spark, tiny_dir).collect(), expected)

@@ -19,9 +19,9 @@ SCHEMA = "page_id long, html string, url string"
 
 
 def read_in_ranges(archive: bytes, step: int) -> list[bytes]:
-    size = len(archive)
+    source, size = io.BytesIO(archive), len(archive)
     extents = ((start, min(start + step, size), size) for start in range(0, size, step))
-    return [r.block for extent in extents for r in records_starting_in(io.BytesIO(archive), *extent)]
+    return [record.block for extent in extents for record in records_starting_in(source, *extent)]
 
 
 def expected_captures(rows: list[tuple], least: int = 0) -> list[tuple]:

@@ -71,7 +71,8 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All lower-cased runs of letters and digits, and the offsets that bound each text's words."""
-    data, bounds = bytes_of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "))
+    cleared = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
+    data, bounds = bytes_of(cleared)
     in_word = _IS_WORD_BYTE.take(data)
     continues = np.concatenate([[False], in_word[1:] & in_word[:-1], [False]])[: len(data) + 1]
     continues[bounds] = False

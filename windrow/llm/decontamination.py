@@ -72,7 +72,7 @@ def _excerpts(
         positions = covered - bounds[np.searchsorted(bounds, covered, "right") - 1]
 
         firsts = np.append(bounds[rows], len(words))
-        by_word, by_seed = (np.searchsorted(at, firsts).astype(np.int32) for at in (covered, starts))
+        by_word, by_seed = (at.searchsorted(firsts).astype(np.int32) for at in (covered, starts))
         excerpts = {
             "words": pa.ListArray.from_arrays(by_word, words[covered].view(np.int64)),
             "positions": pa.ListArray.from_arrays(by_word, positions.astype(np.int32)),
@@ -160,8 +160,8 @@ def benchmark_overlaps(
     def same(names: list[str]) -> Column:
         return F.expr(" AND ".join(f"pair.{name} <=> {name}" for name in names))
 
-    pairs = candidates.join(excerpts.drop("seeds"), same(KEY)).join(items.drop("seeds"), same(_ITEM))
-    tiled = pairs.drop("pair").mapInArrow(partial(_tile, min_match=min_match), _TILED)
+    pairs = candidates.join(excerpts, same(KEY)).join(items, same(_ITEM)).drop("pair", "seeds")
+    tiled = pairs.mapInArrow(partial(_tile, min_match=min_match), _TILED)
     return tiled.where(F.col("coverage") >= threshold)
 
 

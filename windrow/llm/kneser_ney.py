@@ -165,10 +165,8 @@ def estimate(texts: DataFrame, pairs: int, discount: float, max_grams: int) -> L
     table = entries.drop("support").toArrow()
     length, gram = table["length"].to_numpy(), table["gram"].to_numpy()
     numbers = table["numbers"].combine_chunks().flatten().to_numpy().reshape(-1, 2, len(names))
-    levels = (length == n for n in range(1, ORDER + 1))
-    return LanguageModels(
-        tuple(
-            (_Table.of(gram[at], numbers[at, 0], 0.0), _Table.of(gram[at] >> 8, numbers[at, 1], 1.0))
-            for at in levels
-        )
-    )
+    levels = []
+    for at in (length == n for n in range(1, ORDER + 1)):
+        own = _Table.of(gram[at], numbers[at, 0], 0.0)
+        levels.append((own, _Table.of(gram[at] >> 8, numbers[at, 1], 1.0)))
+    return LanguageModels(tuple(levels))

@@ -81,7 +81,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Archive the pages, equal payloads as revisits, and describe each record as it is read back."""
+    """Archive the pages, equal payloads as revisits, and describe each record as read back."""
     out_dir = out_dir or new_folder(spark, "warc")
     write_warc(read_corpus_table(spark, data_dir, "pages"), out_dir, min_revisit_bytes=0)
     return page_captures(read_warc(spark, out_dir))

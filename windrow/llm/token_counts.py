@@ -93,7 +93,7 @@ def terminal_counts(pretokens: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
 
     # One row per node of the current depth. Column j is about a piece that began j characters
     # back: its state, and the forward score and token count of the ancestor at which it began.
-    states, scores, tokens = np.zeros((1, 1), np.int64), np.zeros((1, 1)), np.zeros((1, 1), np.int32)
+    states, scores, tokens = (np.zeros((1, 1), kind) for kind in (np.int64, np.float64, np.int32))
     unfinished, at, node = np.arange(len(pretokens)), bounds[:-1], np.zeros_like(counts)
     while len(unfinished):
         node, edges = pd.factorize(node << _CHAR_BITS | chars[at])

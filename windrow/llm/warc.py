@@ -30,7 +30,9 @@ RECORDS = (
 
 # The profile that the WARC standard gives to a revisit with an unchanged payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 _BUFFER_BYTES = 1 << 20
 _BATCH_BYTES = 1 << 22
