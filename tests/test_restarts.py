@@ -61,6 +61,23 @@ def test_forecasts_load_the_same_after_a_crash(spark, odd_dir, out_dir):
     assert accepted.where("status <> 'accepted'").isEmpty()
 
 
+def test_forecast_deliveries_are_merged_and_a_repeat_writes_nothing(spark, tmp_path, out_dir):
+    def deliver(name: str, steps: dict[int, int]):
+        values = observation(0, 0) | dict.fromkeys(("t2m", "u10", "v10", "msl"), 1.0)
+        issued = values | {"model_name": "m", "init_time": hour(0)}
+        write_table(tmp_path / name, "observations", [values])
+        rows = [issued | {"forecast_id": number, "step": step} for number, step in steps.items()]
+        data_dir = write_table(tmp_path / name, "forecasts", rows)
+        return loading.ingest_forecasts(spark, data_dir, out_dir).drop("model_name", "init_time")
+
+    deliver("first", {1: 1, 2: 2})
+    merged = [("accepted", 3, 1), ("superseded", 1, 2)]
+    assert_same_rows(deliver("second", {2: 2, 3: 2, 4: 3}), merged)
+    written = commits(out_dir)
+    assert_same_rows(deliver("again", {2: 2, 3: 2, 4: 3}), merged)
+    assert commits(out_dir) == written
+
+
 def test_processing_appends_only_newer_rows_with_stable_ids(spark, tmp_path, out_dir):
     first = [observation(1, 5, latitude=41.0), observation(2, 7, latitude=40.0)]
     later = [observation(3, 6, latitude=30.0), observation(4, 9, latitude=39.0), observation(5, 10)]
@@ -92,6 +109,14 @@ def test_a_run_that_finds_nothing_still_counts(spark, odd_dir):
     assert_same_rows(table.select("run_no").distinct(), [(2,)])
 
 
+def test_runs_keep_counting_from_call_to_call(spark, tmp_path, out_dir):
+    for count in (1, 2, 3):
+        rows = [observation(n, n) for n in range(count)]
+        data_dir = write_table(tmp_path / str(count), "observations", rows)
+        table = processing.append_processed_increments(spark, data_dir, out_dir)
+    assert_same_rows(table.select("obs_id", "run_no"), [(0, 1), (1, 2), (2, 3)])
+
+
 def test_merging_again_changes_nothing_and_statics_stay(spark, odd_dir, out_dir):
     with crashing_at("/readings/", after=1):
         store.upsert_observations(spark, odd_dir, out_dir)
@@ -130,7 +155,7 @@ def test_backfill_keeps_every_row(spark, odd_dir, out_dir):
 
 
 def test_an_extract_without_a_mark_is_whole_and_sorted(spark, odd_dir, out_dir):
-    store.observations_after_mark(spark, odd_dir, out_dir, mark=None)
+    store.observations_after_mark(spark, odd_dir, out_dir)
     parts = sorted(Path(out_dir).glob("**/part-*"))
     written = [
         time for part in parts for time in pq.ParquetFile(part).read()["valid_time"].to_pylist()

@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, observation, write_table
 from windrow import workspace
 from windrow.operators import series
 from windrow.operators.readings import latest_readings
 from windrow.plans import datasets, scoring, store
 from windrow.plans.registry import all_jobs
 from windrow.sources.catalog import read_table
+from windrow.sources.inputs import is_compacted, read_observations
 
 
 def plan_of(rows, capsys) -> str:
@@ -71,6 +72,14 @@ def test_a_current_compacted_store_spares_the_shuffle(spark, odd_dir, tmp_path,
     assert_matches_sql(scoring.forecast_error_map(spark, data_dir), "forecast_error_map", odd_dir)
 
 
+def test_a_repaired_store_is_never_answered_from_an_old_copy(spark, tmp_path):
+    data_dir = write_table(tmp_path, "observations", [observation(1, 0)])
+    store.compact_observations(spark, data_dir, data_dir)
+    assert is_compacted(read_observations(spark, data_dir))
+    write_table(tmp_path, "observations", [observation(1, 0, z=9.0)])
+    assert read_observations(spark, data_dir).first().z == 9.0
+
+
 def test_scoring_reads_only_the_test_period(spark, odd_dir, capsys, monkeypatch):
     # Without the checkpoint, the plan also shows how the observations are read.
     monkeypatch.setattr(series, "counted", lambda rows, weight: (rows, 0))

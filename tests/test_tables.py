@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, crashing_at
 from windrow import workspace
 from windrow.sources.catalog import SchemaMismatch, read_checked_table, read_table
+from windrow.sources.filesystem import Folder
 from windrow.sources.tables import (
     AppendTable,
-    PartitionedLog,
     PartitionedTable,
     SnapshotTable,
     publish,
@@ -51,13 +51,25 @@ def test_an_upsert_rewrites_only_its_partitions(spark, out_dir):
     assert table.superseded() == [f"file:{out_dir}/commit=00000000/part=0"]
 
 
-def test_a_log_takes_each_batch_once_and_reads_by_partition(spark, out_dir):
-    log = PartitionedLog(spark, out_dir, "id bigint", "id div 10")
-    assert log.append_batch(spark.range(8, 12), 0) == {"0", "1"}
-    for _ in range(2):
-        assert log.append_batch(spark.range(19, 21), 1) == {"1", "2"}
-    assert log.partitions() == {"0", "1", "2"}
-    assert_same_rows(log.read({"1"}), [(10,), (11,), (19,)])
+def test_only_partitions_with_a_higher_row_are_rewritten(spark, out_dir):
+    layout = "id int, version int"
+    table = PartitionedTable(spark, out_dir, layout, "id div 10")
+    for rows in ([(1, 5), (2, 5), (11, 5)], [(1, 6), (11, 4), (21, 1)], [(1, 6), (11, 5), (21, 0)]):
+        touched = table.keep_highest(local_table(spark, rows, layout), ["id"], F.col("version"))
+    assert touched == table.partitions() == {"0", "1", "2"}
+    assert_same_rows(table.read(), [(1, 6), (2, 5), (11, 5), (21, 1)])
+    assert_same_rows(table.read({"1"}), [(11, 5)])
+    assert table.commits() == [0, 1] and len(list(Path(out_dir).glob("*/part=1"))) == 1
+
+
+def test_a_change_lists_no_earlier_commit(spark, out_dir, monkeypatch):
+    table = PartitionedTable(spark, out_dir, "id bigint", "id div 10")
+    table.upsert(spark.range(30), ["id"])
+    glob, patterns = Folder.glob, []
+    monkeypatch.setattr(Folder, "glob", lambda *call: patterns.append(call[1]) or glob(*call))
+    table.upsert(spark.range(29, 31), ["id"])
+    assert table.read().count() == 31
+    assert all(pattern.startswith("_pending") for pattern in patterns)
 
 
 def test_a_route_without_rows_gives_an_empty_table(spark, out_dir):

@@ -2,9 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.settings import VALID_DATE
+
 EPOCH = datetime(1970, 1, 1)
 
 
@@ -13,6 +15,22 @@ def timestamp(moment: datetime | None) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment}'" if moment else "CAST(NULL AS TIMESTAMP_NTZ)")
 
 
+def in_period(
+    rows: DataFrame,
+    first: datetime | None,
+    last: datetime | None = datetime.max,
+    time: str = "valid_time",
+) -> DataFrame:
+    """The rows from ``first`` to ``last``; none if either is missing.
+
+    In a table that is partitioned by date, the folders of other dates are not opened.
+    """
+    ends = timestamp(first), timestamp(last)
+    if time == "valid_time" and VALID_DATE in rows.columns:
+        rows = rows.where(F.col(VALID_DATE).between(*(end.cast("date") for end in ends)))
+    return rows.where(F.col(time).between(*ends))
+
+
 def as_utc(instant: Column) -> Column:
     """A zoned timestamp as the zone-less UTC time that the tables use."""
     return timestamp(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)

@@ -53,7 +53,7 @@ def observed_persistence_scores(
     readings: DataFrame, axis: TimeAxis, shape: WindowShape, splits: Sequence[str] = ("test",)
 ) -> DataFrame:
     """Batch scores of persistence on duplicate-free readings, skipping missing wind."""
-    winds = axis.keyed(readings.where(axis.during(splits)))
+    winds = axis.keyed(axis.during(readings, splits))
     return block_persistence_scores(split_blocks(winds, axis, WIND, splits, shape.span), shape)
 
 

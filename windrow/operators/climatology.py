@@ -69,7 +69,7 @@ def point_statistics(
     observations: DataFrame, axis: TimeAxis, names: Sequence[str], split: str = "train"
 ) -> DataFrame:
     """The ``key``, ``<name>_count``, ``_mean`` and ``_std`` of the points seen in ``split``."""
-    readings = keyed_readings(observations.where(axis.during([split])), axis, names)
+    readings = keyed_readings(axis.during(observations, [split]), axis, names)
     return readings.groupBy(key_origin().alias("key")).agg(*_statistics(names))
 
 

@@ -144,3 +144,16 @@ def rmse_gains(contender_pairs: DataFrame, axis: TimeAxis) -> DataFrame:
         .agg((wind_rmse("base_") - wind_rmse("tuned_")).alias("gain"))
     )
     return axis.with_time(gains, "init_time", F.col("init_pos")).select("init_time", "step", "gain")
+
+
+def point_report(processed: DataFrame, pairs: DataFrame, axis: TimeAxis) -> DataFrame:
+    """Per split and point: its processed readings, and the pairs whose target is one of them."""
+    key = ["split", *POINT]
+    readings = axis.place(processed).groupBy(*key, "location_id").agg(
+        F.count("*").alias("readings"),
+        F.avg("elevacion_m").alias("mean_elevacion_m"),
+        F.avg("u10").alias("mean_u10"),
+    )
+    targets = pairs.withColumn("key", F.col("observed_key")).withColumn("t_pos", key_position())
+    errors = targets.withColumns(axis.in_split()).groupBy(key).agg(*wind_scores()[:2])
+    return readings.join(errors, key, "left").fillna({"pairs": 0})

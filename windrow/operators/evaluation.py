@@ -57,7 +57,7 @@ class Evaluation:
     models: Contenders = Contenders()
 
     def _issued(self) -> DataFrame:
-        return self.forecasts.where(self.axis.during([self.split], "init_time"))
+        return self.axis.during(self.forecasts, [self.split], "init_time")
 
     def _with_truth(self, issued: DataFrame, values: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Keyed forecasts with the window that each starts from, and the blocks of all windows.

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from windrow.functions.coordinates import snap_points
 from windrow.functions.keys import key_point, point_key
 from windrow.functions.scores import all_finite
-from windrow.functions.times import timestamp
+from windrow.functions.times import in_period
 from windrow.operators.dedup import latest
 from windrow.operators.readings import keyed_readings, point_keys
-from windrow.operators.time_axis import TimeAxis, build_time_axis
+from windrow.operators.time_axis import TimeAxis
 from windrow.settings import MODELLED, WIND, Contenders, WindowShape
 from windrow.workspace import broadcast_if_small, measured
 
@@ -68,7 +68,7 @@ def _observed_winds(observations: DataFrame, axis: TimeAxis, needed: DataFrame)
     time = F.col("valid_time")
     covered = axis.numbered.where(time >= needed.agg(F.min(needed.columns[0])).scalar())
     first, at_most = covered.agg(F.min(time), F.zeroifnull(F.sum("stored_rows"))).first()
-    winds = keyed_readings(observations.where(time >= timestamp(first)), axis, WIND)
+    winds = keyed_readings(in_period(observations, first), axis, WIND)
     return broadcast_if_small(winds.where(all_finite(*WIND)).select("key", *WIND), at_most)
 
 
@@ -107,15 +107,6 @@ def wind_pairs(
     return pairs.withColumns(_errors() | key_point())
 
 
-def dated_pairs(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
-    """Like :func:`wind_pairs`, for forecasts that name the ``valid_time`` that they predict."""
-    axis, key = build_time_axis(observations), ["key", "step", "model_name"]
-    winds = _observed_winds(observations, axis, forecasts.select("valid_time"))
-    rows = axis.keyed(forecasts).select(*key, "forecast_id", "valid_time", *WIND)
-    issued = latest(rows, key, "forecast_id").where(all_finite(*WIND))
-    return _with_wind(issued, winds, "observed", F.col("key")).withColumns(_errors())
-
-
 def contender_pairs(
     forecasts: DataFrame,
     observations: DataFrame,

@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.times import timestamp
+from windrow.functions.coordinates import snap_points
+from windrow.functions.times import in_period
 from windrow.operators.dedup import latest
 from windrow.operators.numbering import number_by_ranges
-from windrow.operators.readings import distinct_keys
-from windrow.settings import READING_KEY
-from windrow.workspace import broadcast_if_small, counted
+from windrow.settings import READING_KEY, VALID_DATE
+from windrow.workspace import broadcast_if_small, counted, materialize
 
-# New rows are numbered in hash buckets of about this size.
-_ROWS_PER_BUCKET = 10_000
+# New rows are numbered, and then written, by date. Only a large delivery also splits its dates.
+_ROWS_PER_SPLIT = 1_000_000
+_MAX_SPLITS = 1024
 
 
-def new_observations(lines: DataFrame, stored: DataFrame) -> tuple[DataFrame, int]:
-    """The readings that ``stored`` lacks, with the next ``obs_id``s, and the number of lines read.
+def new_observations(
+    lines: DataFrame, stored: DataFrame, next_id: int
+) -> tuple[DataFrame, int, int]:
+    """The readings that ``stored`` lacks, the number of lines read, and an id above all new ones.
 
     The last line of the newest download counts. The store is searched only over the delivered
     times, and without a shuffle as long as the delivered keys are few.
@@ -24,10 +27,13 @@ def new_observations(lines: DataFrame, stored: DataFrame) -> tuple[DataFrame, in
     delivered, count = counted(latest(lines, key, "download_id", "line_no", lines=F.count("*")))
     read, first, last = delivered.agg(F.sum("lines"), F.min(time), F.max(time)).first()
 
-    nearby = distinct_keys(stored.where(time.between(timestamp(first), timestamp(last))))
+    nearby = snap_points(in_period(stored, first, last).select(key))
     known = nearby.join(broadcast_if_small(delivered.select(key), count), key, "left_semi")
-    bucket = F.pmod(F.xxhash64(*key), F.lit(count // _ROWS_PER_BUCKET + 1))
-    fresh = number_by_ranges(delivered.join(known, key, "left_anti"), "row", key, bucket)
-    next_id = stored.agg(F.zeroifnull(F.max("obs_id") + 1)).scalar()
+    fresh = delivered.join(broadcast_if_small(known.distinct(), count), key, "left_anti")
+    fresh = materialize(fresh.withColumn(VALID_DATE, time.cast("date")))
+
+    splits = min(_MAX_SPLITS, count // _ROWS_PER_SPLIT + 1)
+    bucket = F.unix_date(VALID_DATE).cast("long") * splits + F.pmod(F.xxhash64(*key), splits)
     stamps = {"obs_id": next_id + F.col("row"), "loaded_at": F.col("fetched_at")}
-    return fresh.withColumns(stamps), read or 0
+    numbered = number_by_ranges(fresh, "row", key, bucket).withColumns(stamps)
+    return numbered, read or 0, next_id + count

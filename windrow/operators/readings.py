@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from windrow.functions.coordinates import snap_points
 from windrow.functions.keys import point_key
-from windrow.functions.times import timestamp
+from windrow.functions.times import in_period, timestamp
 from windrow.operators.dedup import latest
 from windrow.operators.time_axis import TimeAxis
 from windrow.settings import MEASURED, POINT, READING_KEY, STATIC
-from windrow.sources.compacted import is_compacted
+from windrow.sources.inputs import is_compacted
 from windrow.workspace import measured
 
 
@@ -62,7 +62,7 @@ def after_mark(observations: DataFrame, mark: datetime | None) -> DataFrame:
     """The rows strictly newer than ``mark``; all rows without one."""
     if mark is None:
         return observations
-    return observations.where(F.col("valid_time") > timestamp(mark))
+    return in_period(observations, mark).where(F.col("valid_time") > timestamp(mark))
 
 
 def at_times(observations: DataFrame, times: DataFrame) -> DataFrame:

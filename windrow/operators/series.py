@@ -28,7 +28,7 @@ _NUMBERS_PER_ROW = 12
 def gather(
     entries: DataFrame,
     values: Sequence[str],
-    fill: Column | None = None,
+    fill: Column | float | None = None,
     within: Sequence[str] = (),
     constants: Sequence[str] = (),
 ) -> DataFrame:
@@ -51,7 +51,7 @@ def gather(
 
 
 def pad(
-    gathered: DataFrame, values: Sequence[str], length: Column, fill: Column | None = None
+    gathered: DataFrame, values: Sequence[str], length: Column, fill: Column | float | None = None
 ) -> DataFrame:
     """Turn ``found`` into the array of all ``length`` ``slots``, with ``fill`` in unused ones."""
     others = [name for name in gathered.columns if name != "found"]
@@ -114,7 +114,7 @@ def split_blocks(
     reach: int | None = None,
     within: Sequence[str] = (),
     members: DataFrame | None = None,
-    fill: Column | None = None,
+    fill: Column | float | None = None,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """The blocks of each series and ``split``, from rows that are unique in ``key`` and ``within``.

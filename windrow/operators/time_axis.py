@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.keys import key_point, key_position, point_key
-from windrow.functions.times import timestamp
+from windrow.functions.times import in_period
 from windrow.settings import SPLITS, SplitShares, WindowShape
 from windrow.workspace import broadcast_if_small, materialize
 
@@ -95,12 +95,12 @@ class TimeAxis:
         """The times at a few positions."""
         return _times_at(self.numbered, positions)
 
-    def during(self, splits: Sequence[str], time: str = "valid_time") -> Column:
-        """A filter from the first to the last time of ``splits`` that reaches the file scan."""
+    def during(self, rows: DataFrame, splits: Sequence[str], time: str = "valid_time") -> DataFrame:
+        """The rows from the first to the last time of ``splits``, filtered in the file scan."""
         filled = [self.splits[name] for name in splits if self.splits[name].size]
         first = min((split.first_time for split in filled), default=None)
         last = max((split.last_time for split in filled), default=None)
-        return F.col(time).between(timestamp(first), timestamp(last))
+        return in_period(rows, first, last, time)
 
     def windows(self, shape: WindowShape, splits: Sequence[str] = SPLITS) -> DataFrame:
         """One row per window: split, window_idx, init_time and init_pos."""

@@ -32,7 +32,7 @@ def point_blocks(
     ``min_steps`` admits the windows at the end of a split that have only that many targets.
     """
     values = [*values, *derived]
-    rows = observations.where(axis.during(splits)).withColumns(derived)
+    rows = axis.during(observations, splits).withColumns(derived)
     readings = keyed_readings(rows, axis, values)
     span = shape.history + shape.stride * (min_steps or shape.steps)
     return split_blocks(readings, axis, values, splits, span, reach=shape.span)
@@ -45,14 +45,15 @@ def dense_blocks(
     values: Sequence[str],
     splits: Sequence[str] = SPLITS,
     points: DataFrame | None = None,
+    fill: float | None = 0.0,
 ) -> DataFrame:
-    """Every block of every point as a model sees it, with 0 for missing values.
+    """Every block of every point as a model sees it, with ``fill`` for missing values.
 
     ``points`` are by default all those ever observed; any other columns pass on to their blocks.
     """
-    readings = keyed_readings(observations.where(axis.during(splits)), axis, values)
+    readings = keyed_readings(axis.during(observations, splits), axis, values)
     points = point_keys(observations) if points is None else points
-    return split_blocks(readings, axis, values, splits, shape.span, members=points, fill=F.lit(0.0))
+    return split_blocks(readings, axis, values, splits, shape.span, members=points, fill=fill)
 
 
 def per_step(windows: DataFrame, shape: WindowShape) -> DataFrame:

@@ -8,7 +8,7 @@ from windrow.operators import climatology, gap_fill, grid, samples, windows
 from windrow.operators.store_health import points_per_time
 from windrow.operators.time_axis import TimeAxis, build_time_axis
 from windrow.settings import PHASES, SplitShares, WindowShape
-from windrow.sources.compacted import read_observations
+from windrow.sources.inputs import read_observations
 from windrow.sources.tables import publish
 from windrow.workspace import new_folder
 

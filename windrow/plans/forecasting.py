@@ -10,7 +10,7 @@ from windrow.operators.time_axis import build_time_axis, split_time_axis
 from windrow.plans.datasets import split_store
 from windrow.plans.store import merge_records, merged_readings
 from windrow.settings import SplitShares, WindowShape
-from windrow.sources.compacted import read_observations
+from windrow.sources.inputs import read_observations
 from windrow.sources.tables import publish, publish_once
 from windrow.workspace import new_folder
 
@@ -73,7 +73,10 @@ def spatial_rollout(
     shape: WindowShape = WindowShape(),
     shares: SplitShares = SplitShares(),
 ) -> DataFrame:
-    """Roll a model of whole grids forward from every test window and write ``forecasts``."""
+    """Roll a model of whole grids forward from every test window and write ``forecasts``.
+
+    ``model`` is any function of two grids; see :data:`windrow.operators.rollout.GridStepModel`.
+    """
     states = rollout.starting_states(*split_store(spark, data_dir, shares), shape)
     predictions = rollout.roll_out_grids(states, model, shape.steps)
     return _publish_forecasts(predictions, model_name, out_dir)

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from windrow.functions.times import timestamp
 from windrow.operators.features import FEATURE_FIELDS, FEATURES, with_features
 from windrow.operators.readings import after_mark, latest_readings
+from windrow.plans.handover import Store
 from windrow.settings import READING_KEY
-from windrow.sources.catalog import READING_FIELDS, read_table
+from windrow.sources.catalog import READING_FIELDS
+from windrow.sources.inputs import PROCESSED
 from windrow.sources.locations import LocationTable
 from windrow.sources.tables import AppendTable
 from windrow.workspace import new_folder
@@ -35,34 +37,38 @@ class ProcessedStore:
     """The tables ``processed`` and ``locations`` in one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.rows = AppendTable(spark, f"{path}/processed", PROCESSED_FIELDS)
+        self.rows = AppendTable(spark, f"{path}/{PROCESSED}", PROCESSED_FIELDS)
         self.locations = LocationTable(spark, f"{path}/locations")
 
     def time_range(self) -> tuple[datetime | None, datetime | None]:
-        """The base time and the high-water mark, read from the first and the last increment."""
-        commits = self.rows.commits()
-        if not commits:
-            return None, None
-        ends = self.rows.read({commits[0], commits[-1]})
-        return tuple(ends.agg(F.min("valid_time"), F.max("valid_time")).first())
+        """The base time and the high-water mark, as noted with the last increment."""
+        note = self.rows.note()
+        return tuple(map(datetime.fromisoformat, note["times"])) if note else (None, None)
+
+    def last_run_no(self) -> int:
+        """The number of the last run that appended rows, or 0."""
+        return self.rows.note().get("run_no", 0)
 
     def process(self, observations: DataFrame, run_no: int | None = None) -> Increment:
         """Append the readings newer than the high-water mark; all of them to an empty table.
 
         Location ids are committed first. If the run stops after that, the next finds and uses them.
-        ``run_no`` labels the new rows, by default with the number of their increment.
+        ``run_no`` labels the new rows, by default with the number after the last.
         """
         base_time, mark = self.time_range()
         fresh = after_mark(observations, mark)
-        rows_read, earliest = fresh.agg(F.count("*"), F.min("valid_time")).first()
+        time = F.col("valid_time")
+        rows_read, earliest, newest = fresh.agg(F.count("*"), F.min(time), F.max(time)).first()
         if not rows_read:
             log.info("no observations are newer than %s", mark)
             return Increment(0, 0, 0)
 
         added = self.locations.register(fresh)
-        rows = with_features(latest_readings(fresh), base_time or earliest, self.locations.lookup())
-        rows = rows.withColumn("run_no", F.lit(run_no or self.rows.next_commit() + 1))
-        increment = Increment(rows_read, self.rows.append(rows), added)
+        base_time, run_no = base_time or earliest, run_no or self.last_run_no() + 1
+        rows = with_features(latest_readings(fresh), base_time, self.locations.lookup())
+        note = {"times": [str(base_time), str(newest)], "run_no": run_no}
+        inserted = self.rows.append(rows.withColumn("run_no", F.lit(run_no)), note=note)
+        increment = Increment(rows_read, inserted, added)
         log.info("processed %s", increment)
         return increment
 
@@ -70,9 +76,13 @@ class ProcessedStore:
 def build_processed_observations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring the processed table up to date: readings with elevation, hour index and location id."""
-    store = ProcessedStore(spark, out_dir or new_folder(spark, "processing"))
-    store.process(read_table(spark, data_dir, "observations"))
+    """Bring the processed table up to date: readings with elevation, hour index and location id.
+
+    It takes in what the load, merge and backfill jobs have left in ``out_dir``, if anything.
+    """
+    out_dir = out_dir or new_folder(spark, "processing")
+    store = ProcessedStore(spark, out_dir)
+    store.process(Store(spark, data_dir, out_dir).repaired_rows())
     return store.rows.read().drop("obs_id", "run_no")
 
 
@@ -80,15 +90,20 @@ def append_processed_increments(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    earlier_runs: Sequence[datetime] = (datetime(2024, 1, 20),),
+    earlier_runs: Sequence[datetime] = (),
 ) -> DataFrame:
     """Process the store as it stood at each of ``earlier_runs``, and then as it stands now.
 
     Shows which run took in each row. Rows that arrive behind the high-water mark stay out.
     """
-    store = ProcessedStore(spark, out_dir or new_folder(spark, "increments"))
-    observations = read_table(spark, data_dir, "observations")
-    for run_no, moment in enumerate(sorted(earlier_runs), 1):
-        store.process(observations.where(F.col("loaded_at") < timestamp(moment)), run_no)
-    store.process(observations, len(earlier_runs) + 1)
+    out_dir = out_dir or new_folder(spark, "increments")
+    store, observations = ProcessedStore(spark, out_dir), Store(spark, data_dir, out_dir).raw_rows()
+    known = [observations.where(F.col("loaded_at") < timestamp(at)) for at in sorted(earlier_runs)]
+    for run_no, rows in enumerate([*known, observations], store.last_run_no() + 1):
+        store.process(rows, run_no)
     return store.rows.read().select(*READING_KEY, "obs_id", "run_no", *FEATURES)
+
+
+def increments_since_january_20_2024(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed table after one run at the start of 20 January 2024 and another now."""
+    return append_processed_increments(spark, data_dir, earlier_runs=[datetime(2024, 1, 20)])

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from windrow.plans import (
+    chain,
     datasets,
     experiments,
     forecasting,
@@ -25,6 +26,7 @@ JOB_MODULES = (
     datasets,
     forecasting,
     scoring,
+    chain,
     training,
     network,
     experiments,

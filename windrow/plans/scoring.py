@@ -1,7 +1,7 @@
 """Jobs that verify forecasts against the observations.
 
-They score the table ``forecasts``. Those that take a ``rollout_dir`` can instead score what one of
-the forecasting jobs has written to that folder.
+They score the accepted forecasts of a store, or else the table ``forecasts``. Those that take a
+``rollout_dir`` can instead score what one of the forecasting jobs has written to that folder.
 """
 
 from collections.abc import Sequence
@@ -13,14 +13,14 @@ from windrow.functions.naming import RESULT_FILE
 from windrow.operators import bootstrap, diagnostics
 from windrow.operators.evaluation import Evaluation, step_summary
 from windrow.operators.forecasts import contender_pairs, wind_pairs
-from windrow.operators.statics import static_lookup
 from windrow.operators.station_check import station_errors
 from windrow.operators.time_axis import TimeAxis
 from windrow.plans.datasets import split_store
+from windrow.plans.handover import read_statics
 from windrow.settings import Contenders, SplitShares, WindowShape
 from windrow.sources import stations
-from windrow.sources.catalog import read_checked_table, read_file_table, read_table
-from windrow.sources.compacted import read_observations
+from windrow.sources.catalog import read_file_table
+from windrow.sources.inputs import read_forecasts, read_observations
 from windrow.sources.tables import read_published
 from windrow.sources.text_files import write_csv, write_report
 from windrow.workspace import new_folder
@@ -36,10 +36,24 @@ def _inputs(
     if rollout_dir:
         forecasts = read_published(spark, f"{rollout_dir}/forecasts")
     else:
-        forecasts = read_checked_table(spark, data_dir, "forecasts")
+        forecasts = read_forecasts(spark, data_dir)
     return forecasts, *split_store(spark, data_dir, shares)
 
 
+def write_detail(evaluation: Evaluation, out_dir: str, name: str) -> DataFrame:
+    """Write the batch scores as the result file of ``name`` and return them as read back."""
+    scores = evaluation.batch_scores()
+    return write_csv(scores, out_dir, RESULT_FILE % name, order=["batch_idx", "step"])
+
+
+def write_summary(detail: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write the step summary of batch scores as a report and return it."""
+    summary = step_summary(detail)
+    title = f"Test scores of {name} by forecast step (errors in m/s, skill in percent)"
+    write_report(summary, out_dir, "results/metrics.txt", title, order=["step"])
+    return summary
+
+
 def evaluation_batch_detail(
     spark: SparkSession,
     data_dir: str,
@@ -55,8 +69,7 @@ def evaluation_batch_detail(
     """
     out_dir = out_dir or new_folder(spark, "evaluation")
     inputs = _inputs(spark, data_dir, rollout_dir, shares)
-    scores = Evaluation(*inputs, shape, models=models).batch_scores()
-    return write_csv(scores, out_dir, RESULT_FILE % models.tuned, order=["batch_idx", "step"])
+    return write_detail(Evaluation(*inputs, shape, models=models), out_dir, models.tuned)
 
 
 def evaluate_forecasts(
@@ -74,10 +87,7 @@ def evaluate_forecasts(
     """
     out_dir = out_dir or new_folder(spark, "evaluation")
     detail = evaluation_batch_detail(spark, data_dir, out_dir, rollout_dir, models, shape, shares)
-    summary = step_summary(detail)
-    title = f"Test scores of {models.tuned} by forecast step (errors in m/s, skill in percent)"
-    write_report(summary, out_dir, "results/metrics.txt", title, order=["step"])
-    return summary
+    return write_summary(detail, out_dir, models.tuned)
 
 
 def skill_against_all_baselines(
@@ -129,19 +139,25 @@ def validation_comparison_map(
 
 
 def forecast_error_map(
-    spark: SparkSession, data_dir: str, rollout_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    rollout_dir: str | None = None,
+    shape: WindowShape = WindowShape(),
 ) -> DataFrame:
     """Each model's wind error and bias at every grid point and step."""
-    return diagnostics.errors_by_point(wind_pairs(*_inputs(spark, data_dir, rollout_dir)))
+    return diagnostics.errors_by_point(wind_pairs(*_inputs(spark, data_dir, rollout_dir), shape))
 
 
 def error_by_hour_of_day(
-    spark: SparkSession, data_dir: str, rollout_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    rollout_dir: str | None = None,
+    shape: WindowShape = WindowShape(),
 ) -> DataFrame:
     """How each model's wind error depends on the hour (UTC) that is being forecast."""
     forecasts, observations, axis = _inputs(spark, data_dir, rollout_dir)
-    pairs = wind_pairs(forecasts, observations, axis)
-    return diagnostics.errors_by_hour(pairs, axis, WindowShape())
+    pairs = wind_pairs(forecasts, observations, axis, shape)
+    return diagnostics.errors_by_hour(pairs, axis, shape)
 
 
 def approx_error_quantiles(
@@ -149,33 +165,45 @@ def approx_error_quantiles(
     data_dir: str,
     rollout_dir: str | None = None,
     percents: Sequence[int] = (25, 50, 75, 99),
+    shape: WindowShape = WindowShape(),
 ) -> DataFrame:
     """Quartiles and tail of the single-point wind errors of each model and step."""
-    return diagnostics.error_quantiles(wind_pairs(*_inputs(spark, data_dir, rollout_dir)), percents)
+    pairs = wind_pairs(*_inputs(spark, data_dir, rollout_dir), shape)
+    return diagnostics.error_quantiles(pairs, percents)
 
 
 def skill_by_terrain(
-    spark: SparkSession, data_dir: str, rollout_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    rollout_dir: str | None = None,
+    shape: WindowShape = WindowShape(),
 ) -> DataFrame:
     """Each model against persistence over sea, lowland and highland."""
-    statics = static_lookup(read_table(spark, data_dir, "static_points"))
-    pairs = wind_pairs(*_inputs(spark, data_dir, rollout_dir), with_persistence=True)
-    return diagnostics.terrain_skill(pairs, statics)
+    pairs = wind_pairs(*_inputs(spark, data_dir, rollout_dir), shape, with_persistence=True)
+    return diagnostics.terrain_skill(pairs, read_statics(spark, data_dir))
 
 
 def worst_forecast_windows(
-    spark: SparkSession, data_dir: str, rollout_dir: str | None = None, places: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    rollout_dir: str | None = None,
+    places: int = 10,
+    shape: WindowShape = WindowShape(),
 ) -> DataFrame:
     """Each model's worst forecast starts, and the point that went most wrong in each."""
-    return diagnostics.worst_starts(wind_pairs(*_inputs(spark, data_dir, rollout_dir)), places)
+    pairs = wind_pairs(*_inputs(spark, data_dir, rollout_dir), shape)
+    return diagnostics.worst_starts(pairs, places)
 
 
 def model_leaderboard(
-    spark: SparkSession, data_dir: str, rollout_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    rollout_dir: str | None = None,
+    shape: WindowShape = WindowShape(),
 ) -> DataFrame:
     """A ranking of all models and training snapshots that forecast the same start and step."""
     forecasts, observations, axis = _inputs(spark, data_dir, rollout_dir)
-    return diagnostics.leaderboard(wind_pairs(forecasts, observations, axis), axis)
+    return diagnostics.leaderboard(wind_pairs(forecasts, observations, axis, shape), axis)
 
 
 def useful_horizon_by_point(
@@ -183,11 +211,13 @@ def useful_horizon_by_point(
     data_dir: str,
     rollout_dir: str | None = None,
     model_name: str = Contenders.tuned,
+    shape: WindowShape = WindowShape(),
 ) -> DataFrame:
     """For each grid point, the steps at which a model beats persistence."""
     forecasts, observations, axis = _inputs(spark, data_dir, rollout_dir)
     own = forecasts.where(F.col("model_name") == model_name)
-    return diagnostics.useful_horizons(wind_pairs(own, observations, axis, with_persistence=True))
+    pairs = wind_pairs(own, observations, axis, shape, with_persistence=True)
+    return diagnostics.useful_horizons(pairs)
 
 
 def rmse_gain_bootstrap(
@@ -198,10 +228,12 @@ def rmse_gain_bootstrap(
     confidence: float = 0.95,
     resamples: int = 2000,
     seed: int = 0,
+    shape: WindowShape = WindowShape(),
 ) -> DataFrame:
     """A confidence interval on the error that tuning removes at each step."""
     forecasts, observations, axis = _inputs(spark, data_dir, rollout_dir)
-    gains = diagnostics.rmse_gains(contender_pairs(forecasts, observations, axis, models), axis)
+    pairs = contender_pairs(forecasts, observations, axis, models, shape)
+    gains = diagnostics.rmse_gains(pairs, axis)
     return bootstrap.gain_intervals(gains, confidence, resamples, seed)
 
 

@@ -10,17 +10,16 @@ from windrow.functions.coordinates import snap_points
 from windrow.functions.weather import wind_speed
 from windrow.operators import grid, merging, readings, records, statics, store_health
 from windrow.operators.time_axis import build_time_axis
+from windrow.plans.handover import Store, read_statics
 from windrow.settings import GRID_SPACING, MEASURED, MODELLED, POINT, READING_KEY, STATIC
 from windrow.sources import static_grids
-from windrow.sources.catalog import POINT_FIELDS, READING_FIELDS, STATIC_FIELDS, read_table
-from windrow.sources.compacted import COMPACTED
-from windrow.sources.tables import BY_DATE, BY_ZONE, PartitionedTable, publish
+from windrow.sources.catalog import read_table
+from windrow.sources.inputs import COMPACTED, store_version
+from windrow.sources.tables import publish
 from windrow.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
-END_OF_JANUARY_2024 = datetime(2024, 1, 31, 23)
-
 
 def compact_observations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -31,24 +30,18 @@ def compact_observations(
     for as long as it is current, and no longer each remove the repeats.
     """
     out_dir = out_dir or new_folder(spark, "compaction")
+    version = store_version(spark, data_dir)
     observations = read_table(spark, data_dir, "observations")
-    return publish(readings.compact(observations), f"{out_dir}/{COMPACTED}")
-
-
-def _reading_table(spark: SparkSession, out_dir: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{out_dir}/readings", READING_FIELDS, BY_DATE)
+    return publish(readings.compact(observations), f"{out_dir}/{COMPACTED}", note=version)
 
 
 def merge_records(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Merge the delivered records into ``readings`` and return the classified deliveries.
 
-    The table begins as the readings of ``observations``. Only dates with a change are rewritten,
-    and invalid records go to ``quarantine``.
+    The table holds the readings of the raw store. Only dates with a change are rewritten, and
+    invalid records go to ``quarantine``.
     """
-    store = _reading_table(spark, out_dir)
-    if not store.commits():
-        observations = read_table(spark, data_dir, "observations")
-        store.replace_partitions(readings.latest_readings(observations))
+    store = Store(spark, data_dir, out_dir).caught_up_readings()
     arrived = read_table(spark, data_dir, "point_records")
     publish(records.invalid_records(records.distinct_records(arrived)), f"{out_dir}/quarantine")
 
@@ -62,7 +55,7 @@ def merge_records(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
 
 def merged_readings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table that :func:`merge_records` maintains."""
-    return _reading_table(spark, out_dir).read()
+    return Store(spark, out_dir, out_dir).readings.read()
 
 
 def upsert_observations(
@@ -83,9 +76,8 @@ def upsert_static_fields(
     The table begins as the lookup of ``static_points``. Unusable files go to ``invalid_grids``.
     """
     out_dir = out_dir or new_folder(spark, "static-merge")
-    layout = f"{POINT_FIELDS}, {STATIC_FIELDS}"
-    table = PartitionedTable(spark, f"{out_dir}/static_lookup", layout, BY_ZONE)
-    if not table.commits():
+    table = Store(spark, data_dir, out_dir).static_lookup
+    if not table.exists():
         static_points = read_table(spark, data_dir, "static_points")
         table.replace_partitions(statics.current_statics(static_points))
     grids = read_table(spark, data_dir, "static_grids")
@@ -105,25 +97,23 @@ def backfill_observation_statics(
 ) -> DataFrame:
     """Fill in static fields that were missing at load time; return the rows that lacked them.
 
-    Writes the whole store to ``repaired`` and the points that no lookup entry covers to
-    ``points_without_statics``. Complete rows are copied without a shuffle.
+    Works on the store and the lookup in ``out_dir`` where it has them. Writes the whole store to
+    ``repaired`` and the points that no lookup entry covers to ``points_without_statics``. Complete
+    rows are copied without a shuffle.
     """
     out_dir = out_dir or new_folder(spark, "backfill")
-    observations = read_table(spark, data_dir, "observations")
-    lookup = statics.static_lookup(read_table(spark, data_dir, "static_points"))
+    store = Store(spark, data_dir, out_dir)
+    observations, lookup = store.merged_rows(), read_statics(spark, data_dir, out_dir)
     repairs = materialize(statics.repair_statics(observations, lookup))
     complete = observations.where(~statics.lacks_statics())
-    publish(complete.unionByName(repairs.drop("repaired")), f"{out_dir}/repaired")
+    store.publish_repaired(complete.unionByName(repairs.drop("repaired")))
     uncovered = readings.distinct_points(repairs.where(~F.col("repaired")))
     publish(uncovered, f"{out_dir}/points_without_statics")
     return snap_points(repairs).select("obs_id", *READING_KEY, *STATIC, "repaired")
 
 
 def observations_after_mark(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    mark: datetime | None = END_OF_JANUARY_2024,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mark: datetime | None = None
 ) -> DataFrame:
     """Write the stored rows newer than ``mark`` (all without one) to ``extract``, oldest first."""
     out_dir = out_dir or new_folder(spark, "extract")
@@ -133,6 +123,11 @@ def observations_after_mark(
     return publish(ordered, f"{out_dir}/extract")
 
 
+def observations_after_january_2024(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract of the rows after the last hour of January 2024."""
+    return observations_after_mark(spark, data_dir, mark=datetime(2024, 1, 31, 23))
+
+
 def time_slice_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed field, with wind speed, at every time from which some forecast starts."""
     starts = read_table(spark, data_dir, "forecasts").select("init_time")

@@ -7,6 +7,8 @@ from datetime import date
 POINT = ("latitude", "longitude")
 READING_KEY = ("valid_time", *POINT)
 FORECAST_KEY = ("model_name", "init_time", "step", *POINT)
+# The date of ``valid_time``, in the tables that are partitioned by it.
+VALID_DATE = "valid_date"
 
 WIND = ("u10", "v10")
 MODELLED = ("t2m", "u10", "v10", "msl")

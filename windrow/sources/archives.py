@@ -52,14 +52,17 @@ def inflate(archive: bytes | None) -> tuple[str | None, str | None, str | None]:
         return "no_file", None, None
     try:
         with zipfile.ZipFile(io.BytesIO(archive)) as members:
-            if members.testzip() is not None:
-                return "unreadable", None, None
-            for member in members.infolist():
-                if member.filename.lower().endswith(".csv"):
-                    return None, member.filename, members.read(member).decode(CSV_CHARSET)
+            csv = next((m for m in members.infolist() if m.filename.lower().endswith(".csv")), None)
+            for other in (member for member in members.infolist() if member is not csv):
+                # Reading a member to its end checks it.
+                with members.open(other) as content:
+                    while content.read(1 << 20):
+                        pass
+            if csv is None:
+                return "no_csv", None, None
+            return None, csv.filename, members.read(csv).decode(CSV_CHARSET)
     except _BROKEN_ARCHIVE:
         return "unreadable", None, None
-    return "no_csv", None, None
 
 
 def _inflate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

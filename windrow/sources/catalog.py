@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from windrow.settings import VALID_DATE
 from windrow.sources.filesystem import Folder
 from windrow.workspace import cores
 
@@ -13,6 +14,10 @@ STATIC_FIELDS = "z double, lsm double"
 READING_FIELDS = f"valid_time timestamp_ntz, {POINT_FIELDS}, {MEASURED_FIELDS}, {STATIC_FIELDS}"
 _LISTING = "file_id bigint, experiment_id bigint, file_path string, modified_at timestamp_ntz"
 _GRID = "array<array<double>>"
+_WEIGHTS = (
+    f"center array<double>, spread array<double>, w1 {_GRID}, b1 array<double>, "
+    f"w2 {_GRID}, b2 array<double>, unit array<double>"
+)
 
 SCHEMAS = {
     "observations": f"obs_id bigint, {READING_FIELDS}, loaded_at timestamp_ntz",
@@ -47,6 +52,8 @@ SCHEMAS = {
     "epoch_files": f"{_LISTING}, csv_text string",
     "checkpoint_files": f"{_LISTING}, size_bytes bigint",
     "result_files": f"{_LISTING}, csv_text string",
+    "pretrained_networks": f"network_id bigint, {_WEIGHTS}",
+    "checkpoint_weights": f"file_id bigint, {_WEIGHTS}",
 }
 
 
@@ -61,22 +68,27 @@ def table_path(data_dir: str, name: str) -> str:
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether ``data_dir`` holds the table."""
-    return bool(Folder(spark, data_dir).glob(f"{name}.parquet"))
+    return Folder(spark, data_dir).has(f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table under its declared schema, which spares a job to infer one."""
+    """Scan a table under its declared schema, which spares a job to infer one.
+
+    A table that is partitioned by ``valid_date`` also has that column, for filters to prune by.
+    """
     schema = StructType.fromDDL(SCHEMAS[name])
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
+    rows = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return rows.selectExpr(*schema.names, *{VALID_DATE}.intersection(rows.columns))
 
 
 def read_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`read_table`, for tables whose rows are whole files and much work to parse.
 
-    A table that is stored in too few parts to keep all cores busy is spread by its id first.
+    Spark splits the scan by bytes. Only a table too small for that to keep all cores busy is
+    spread by its id first.
     """
     rows = read_table(spark, data_dir, name)
-    if len(rows.inputFiles()) >= cores(spark):
+    if rows.rdd.getNumPartitions() >= cores(spark):
         return rows
     return rows.repartition(cores(spark), rows.columns[0])
 

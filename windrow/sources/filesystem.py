@@ -1,7 +1,9 @@
-"""Listing and renaming on whichever file system Spark itself resolves a path to."""
+"""Listing, renaming and small notes on whichever file system Spark itself resolves a path to."""
 
+import json
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,18 @@ def pending_name() -> str:
     return f"_pending-{uuid.uuid4().hex}"
 
 
+def literal(path: str) -> str:
+    """A path in which no character is taken for a wildcard."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def file_states(spark: SparkSession, path: str) -> dict[str, str]:
+    """The size and modification time of each data file at or under ``path``."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    state = "concat(length, '@', unix_micros(modificationTime))"
+    return dict(files.selectExpr("path", state).collect())
+
+
 class Folder:
     """A folder, which need not exist yet. All names are relative to it."""
 
@@ -29,13 +43,27 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match ``pattern``."""
-        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.uri)
-        found = self._files.globStatus(self._to_path(f"{literal_root}/{pattern}"))
+        found = self._files.globStatus(self._to_path(f"{literal(self.uri)}/{pattern}"))
         if not found:
             return []
         paths = self._hadoop.fs.FileUtil.stat2Paths(found)
         return sorted(path.toString()[len(self.uri) + 1 :] for path in paths)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
+    def write_json(self, name: str, content: dict) -> None:
+        """Write a new small file. It becomes safe to read when its folder is renamed."""
+        with closing(self._files.create(self._entry(name), False)) as sink:
+            sink.write(json.dumps(content).encode())
+
+    def read_json(self, name: str) -> dict:
+        """What :meth:`write_json` wrote; empty if there is no such file."""
+        if not self.has(name):
+            return {}
+        with closing(self._files.open(self._entry(name))) as source:
+            return json.loads(source.readAllBytes())
+
     def create(self, name: str = ".") -> None:
         """Make sure that a subfolder, or the folder itself, exists."""
         self._files.mkdirs(self._entry(name))

@@ -6,17 +6,21 @@ one writer at a time.
 """
 
 from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrow.sources.filesystem import Folder, pending_name
-from windrow.workspace import broadcast_if_small, local_table
+from windrow.workspace import broadcast_if_small, local_table, materialize
 
 # Partitions for timed rows and for grid points: calendar dates, and ten degrees of latitude.
 BY_DATE = "CAST(valid_time AS date)"
 BY_ZONE = "floor(latitude / 10)"
+BY_DATE_AND_ZONE = f"concat({BY_DATE}, '_', {BY_ZONE})"
+
+_NOTE = "_note.json"
 
 
 def _commit_name(number: int) -> str:
@@ -34,40 +38,62 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._newest: int | None = None
 
     def commits(self) -> list[int]:
         """The numbers of the finished commits, oldest first."""
         return [int(_folder_value(name)) for name in self.folder.glob("commit=*")]
 
-    def next_commit(self) -> int:
-        return max(self.commits(), default=-1) + 1
+    def newest_commit(self) -> int:
+        """The number of the last commit, or -1. The folder is listed only the first time."""
+        if self._newest is None:
+            self._newest = max(self.commits(), default=-1)
+        while self.folder.has(_commit_name(self._newest + 1)):
+            self._newest += 1
+        return self._newest
+
+    def exists(self) -> bool:
+        return self.newest_commit() >= 0
+
+    def note(self) -> dict:
+        """What the writer of the last commit left with it, to spare the next one a scan."""
+        return self.folder.read_json(f"{_commit_name(self.newest_commit())}/{_NOTE}")
 
     def _scan(self, names: Iterable[str]) -> DataFrame:
         paths = [self.folder.path(name) for name in names]
         if not paths:
             return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.folder.uri)
+        return rows.parquet(*paths).selectExpr(*self.schema.names)
 
-    def _commit(self, rows: DataFrame, number: int | None = None, by: Sequence[str] = ()) -> int:
+    def _write(self, rows: DataFrame, by: Sequence[str] = ()) -> tuple[str, int]:
         pending, written = pending_name(), Observation()
         columns = dict.fromkeys([*self.schema.names, *by])
         observed = rows.selectExpr(*columns).observe(written, F.count("*").alias("rows"))
         observed.write.partitionBy(*by).parquet(self.folder.path(pending))
-        self.folder.rename(pending, _commit_name(self.next_commit() if number is None else number))
-        return written.get["rows"]
+        return pending, written.get["rows"]
+
+    def _commit(self, pending: str, note: dict | None = None, number: int | None = None) -> None:
+        if note:
+            self.folder.write_json(f"{pending}/{_NOTE}", note)
+        number = self.newest_commit() + 1 if number is None else number
+        self.folder.rename(pending, _commit_name(number))
+        self._newest = number
 
 
 class AppendTable(Table):
     """The rows of all commits. Any Parquet reader can read its folder as it is."""
 
-    def append(self, rows: DataFrame) -> int:
-        """Add ``rows`` and return their number."""
-        return self._commit(rows)
+    def append(self, rows: DataFrame, by: Sequence[str] = (), note: dict | None = None) -> int:
+        """Add ``rows``, in a subfolder per value of ``by``, and return their number."""
+        pending, count = self._write(rows, by)
+        self._commit(pending, note)
+        return count
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's micro-batch, unless it was stored before the stream restarted."""
-        if not self.folder.glob(_commit_name(batch_id)):
-            self._commit(rows, batch_id)
+        if not self.folder.has(_commit_name(batch_id)):
+            self._commit(self._write(rows)[0], number=batch_id)
 
     def read(self, commits: Iterable[int] | None = None) -> DataFrame:
         """The whole table, or what some commits added."""
@@ -77,125 +103,143 @@ class AppendTable(Table):
 class SnapshotTable(Table):
     """The rows of the newest commit."""
 
-    def replace(self, rows: DataFrame, by: Sequence[str] = ()) -> int:
+    def replace(self, rows: DataFrame, by: Sequence[str] = (), note: dict | None = None) -> int:
         """Make ``rows`` the content, in a subfolder per value of ``by``; return their number."""
-        return self._commit(rows, by=by)
-
-    def replace_where(self, outdated: Column, rows: DataFrame) -> int:
-        """Put ``rows`` in place of the stored rows that match ``outdated``. For small tables."""
-        return self.replace(self.read().where(~outdated).unionByName(rows))
+        pending, count = self._write(rows, by)
+        self._commit(pending, note)
+        return count
 
-    def read(self) -> DataFrame:
-        return self._scan(map(_commit_name, self.commits()[-1:])).selectExpr(*self.schema.names)
+    def read(self, commit: int | None = None) -> DataFrame:
+        """The content, or what it was at an earlier commit."""
+        commit = self.newest_commit() if commit is None else commit
+        return self._scan([_commit_name(commit)] if commit >= 0 else [])
 
     def superseded(self) -> list[str]:
         """The folders that no new read will open, for whoever decides how long to keep them."""
         return [self.folder.path(_commit_name(number)) for number in self.commits()[:-1]]
 
 
-class _Partitioned(Table):
-    """``partition`` is an SQL expression that takes few values and is never null."""
+class PartitionedTable(Table):
+    """The newest copy of each partition, so that a change costs only the partitions it touches.
+
+    ``partition`` is an SQL expression that is never null. Each commit notes where all current
+    partitions lie, so a read lists no older commit.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str):
         super().__init__(spark, path, schema)
-        self._partition = F.expr(partition)
-
-    def _folders(self, commit: str = "commit=*") -> list[str]:
-        return self.folder.glob(f"{commit}/part=*")
-
-    def _scan_partitions(self, names: Iterable[str], wanted: Collection[str] | None) -> DataFrame:
-        return self._scan(name for name in names if wanted is None or _folder_value(name) in wanted)
+        self._partition = F.expr(partition).cast("string")
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        return set(map(_folder_value, self._folders()))
-
-
-class PartitionedLog(_Partitioned):
-    """The rows of all commits, filed so that a read can take just a few partitions."""
-
-    def append_batch(self, rows: DataFrame, batch_id: int) -> set[str]:
-        """Add a stream's micro-batch once, without a shuffle; return the partitions it touches."""
-        if not self.folder.glob(_commit_name(batch_id)):
-            self._commit(rows.withColumn("part", self._partition), batch_id, by=["part"])
-        return set(map(_folder_value, self._folders(_commit_name(batch_id))))
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or only some partitions."""
-        return self._scan_partitions(self._folders(), partitions)
-
-
-class PartitionedTable(_Partitioned):
-    """The newest copy of each partition, so that a merge rewrites only what it touches."""
-
-    def _newest(self) -> Collection[str]:
-        return {_folder_value(name): name for name in self._folders()}.values()
+        return set(self.note())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only some partitions."""
-        return self._scan_partitions(self._newest(), partitions)
+        folders = self.note()
+        wanted = folders if partitions is None else folders.keys() & partitions
+        return self._scan(folders[part] for part in sorted(wanted))
 
     def superseded(self) -> list[str]:
         """The folders that no new read will open, for whoever decides how long to keep them."""
-        return sorted(map(self.folder.path, set(self._folders()).difference(self._newest())))
-
-    def _row_counts(self, rows: DataFrame) -> dict[str, int]:
-        counts = rows.groupBy(self._partition.alias("part")).count()
-        return dict(counts.selectExpr("string(part)", "count").collect())
-
-    def _against(self, rows: DataFrame, key: Sequence[str], how: str) -> tuple[DataFrame, set[str]]:
-        """Join the partitions that ``rows`` touch with their keys, in place if those are few."""
-        touched = self._row_counts(rows)
-        keys = broadcast_if_small(rows.select(*key), sum(touched.values()))
-        return self.read(touched).join(keys, list(key), how), set(touched)
+        written = set(self.folder.glob("commit=*/part=*"))
+        return sorted(map(self.folder.path, written.difference(self.note().values())))
+
+    def replace_partitions(self, rows: DataFrame, filed: DataFrame | None = None) -> None:
+        """Make ``rows`` the content of the partitions that they fall in.
+
+        ``filed`` rows go with them, without a shuffle, as they are in partitions already.
+        """
+        parted = rows.select(*self.schema.names, self._partition.alias("part"))
+        parted = parted.hint("rebalance", "part")
+        if filed is not None:
+            parted = parted.unionByName(filed.withColumn("part", self._partition))
+        pending, _ = self._write(parted, ["part"])
+        commit = _commit_name(self.newest_commit() + 1)
+        parts = map(_folder_value, self.folder.glob(f"{pending}/part=*"))
+        self._commit(pending, self.note() | {part: f"{commit}/part={part}" for part in parts})
+
+    def _measure(self, rows: DataFrame) -> tuple[DataFrame, int, set[str]]:
+        """Materialize ``rows``, and find their number and partitions in the same pass."""
+        found = Observation()
+        facts = F.count("*").alias("rows"), F.collect_set(self._partition).alias("parts")
+        rows = materialize(rows.select(self.schema.names).observe(found, *facts))
+        return rows, found.get["rows"], set(found.get["parts"])
+
+    def _put(self, rows: DataFrame, count: int, touched: set[str], key: Sequence[str]) -> None:
+        if touched:
+            keys = broadcast_if_small(rows.select(*key), count)
+            self.replace_partitions(rows, self.read(touched).join(keys, list(key), "left_anti"))
 
     def matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that share their ``key`` with any of ``rows``."""
-        return self._against(rows, key, "left_semi")[0]
-
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Make ``rows`` the content of the partitions that they fall in."""
-        parted = rows.withColumn("part", self._partition)
-        return self._commit(parted.hint("rebalance", "part"), by=["part"])
-
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> set[str]:
-        """Rewrite the touched partitions as ``resolve`` of their rows and ``changes`` together."""
-        touched = set(self._row_counts(changes))
-        if touched:
-            both = self.read(touched).union(changes.select(self.schema.names))
-            self.replace_partitions(resolve(both))
-        return touched
+        count, touched = rows.agg(F.count("*"), F.collect_set(self._partition)).first()
+        keys = broadcast_if_small(rows.select(*key), count)
+        return self.read(set(touched)).join(keys, list(key), "left_semi")
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> set[str]:
         """Insert ``changes``, which hold each ``key`` once, in place of rows with the same key."""
-        kept, touched = self._against(changes, key, "left_anti")
-        if touched:
-            self.replace_partitions(kept.unionByName(changes.select(self.schema.names)))
+        changes, count, touched = self._measure(changes)
+        self._put(changes, count, touched, key)
         return touched
 
+    def keep_highest(self, offered: DataFrame, key: Sequence[str], rank: Column) -> set[str]:
+        """Like :meth:`upsert`, for the rows that are new or higher in ``rank`` than the stored one.
+
+        Partitions without such a row stay as they are. Returns the partitions of all rows offered.
+        """
+        rows, count, touched = winners = self._measure(offered)
+        if touched & self.partitions():
+            ranks = broadcast_if_small(rows.select(*key, rank.alias("offered_rank")), count)
+            held = self.read(touched).join(ranks, list(key)).where(rank >= F.col("offered_rank"))
+            beaten = broadcast_if_small(held.select(*key), count)
+            winners = self._measure(rows.join(beaten, list(key), "left_anti"))
+        self._put(*winners, key)
+        return touched
+
+    def insert_missing(self, offered: DataFrame, key: Sequence[str]) -> None:
+        """Store the rows whose ``key`` is new."""
+        self.keep_highest(offered, key, F.lit(0))
 
-def publish(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
+
+def publish(
+    rows: DataFrame, path: str, by: Sequence[str] = (), note: dict | None = None
+) -> DataFrame:
     """Store ``rows`` as the newest snapshot at ``path`` and return them as read from there."""
     table = SnapshotTable(rows.sparkSession, path, rows.schema)
-    table.replace(rows, by)
+    table.replace(rows, by, note)
     return table.read()
 
 
+def published_note(spark: SparkSession, path: str) -> dict:
+    """The note of the newest snapshot at ``path``; empty without one."""
+    return SnapshotTable(spark, path, StructType()).note()
+
+
 def publish_routed(rows: DataFrame, path: str, routes: dict[str, Column]) -> list[DataFrame]:
-    """Publish several tables under ``path`` in one pass; a row takes the first route it matches."""
+    """Publish several tables under ``path`` in one pass; a row takes the first route it matches.
+
+    They all get one commit number, so the last table's newest commit always names a whole set.
+    """
     spark, pending = rows.sparkSession, pending_name()
     folder = Folder(spark, path)
     route = F.coalesce(*(F.when(matches, number) for number, matches in enumerate(routes.values())))
     rows.withColumn("route", route).write.partitionBy("route").parquet(folder.path(pending))
     tables = {name: SnapshotTable(spark, folder.path(name), rows.schema) for name in routes}
-    for number, (name, table) in enumerate(tables.items()):
+    commit = max(table.newest_commit() for table in tables.values()) + 1
+    for number, name in enumerate(tables):
         written = f"{pending}/route={number}"
-        if folder.glob(written):
-            folder.create(name)
-            folder.rename(written, f"{name}/{_commit_name(table.next_commit())}")
-        else:
-            table.replace(rows.limit(0))
-    return [table.read() for table in tables.values()]
+        if not folder.has(written):
+            rows.limit(0).write.parquet(folder.path(written))
+        folder.create(name)
+        folder.rename(written, f"{name}/{_commit_name(commit)}")
+    return [table.read(commit) for table in tables.values()]
+
+
+def read_routed(spark: SparkSession, path: str, names: Iterable[str], schema: str) -> DataFrame:
+    """All rows of the last :func:`publish_routed` that came to its end; none before the first."""
+    tables = [SnapshotTable(spark, f"{path}/{name}", schema) for name in names]
+    return reduce(DataFrame.union, (table.read(tables[-1].newest_commit()) for table in tables))
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
