@@ -360,6 +360,17 @@ def result_files(rng: random.Random) -> list[dict]:
     return numbered("file_id", rows, rng)
 
 
+def network_weights(rng: random.Random) -> dict:
+    def numbers(*shape: int) -> list:
+        return [numbers(*shape[1:]) if shape[1:] else rng.gauss(0, 0.3) for _ in range(shape[0])]
+
+    state = {"center": [285.0, 0.0, 0.0, 101000.0], "spread": [10.0, 5.0, 5.0, 900.0]}
+    place = {"center": [3000.0, 0.5, 0.0, 0.0, 0.0], "spread": [4000.0, 0.5, 30.0, 1.0, 1.0]}
+    layers = {"w1": numbers(16, 13), "b1": numbers(16), "w2": numbers(4, 16), "b2": numbers(4)}
+    scaling = {name: 2 * state[name] + place[name] for name in state}
+    return scaling | layers | {"unit": [1.0, 0.5, 0.5, 50.0]}
+
+
 def write_odd_tables(folder: Path, seed: int = 0) -> str:
     rng = random.Random(seed)
     stored, plans = observations(rng), run_plans(rng)
@@ -377,6 +388,12 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         "checkpoint_files": checkpoint_files(rng, plans),
         "result_files": result_files(rng),
     }
+    tables["pretrained_networks"] = [{"network_id": n} | network_weights(rng) for n in (4, 9, -1)]
+    tables["checkpoint_weights"] = [
+        {"file_id": file["file_id"]} | network_weights(rng)
+        for file in tables["checkpoint_files"]
+        if rng.random() < 0.9
+    ]
     for name, rows in tables.items():
         write_table(folder, name, rows)
     return str(folder)

@@ -3,6 +3,7 @@
 import random
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from windrow.models.exported import OnnxStep
 from windrow.operators import rollout
 from windrow.operators.gap_fill import fill_wind
 from windrow.plans import datasets, forecasting
-from windrow.settings import MODELLED, WindowShape
+from windrow.settings import MODELLED, POINT, WindowShape
 from windrow.sources.catalog import read_table
 from windrow.sources.tables import read_published
 
@@ -82,7 +83,7 @@ def test_all_three_runners_agree(states):
     class Extrapolation:
         reach = 0
 
-        def __call__(self, previous, current, present):
+        def __call__(self, previous, current):
             return 1.5 * current - 0.5 * previous + 2
 
     def extrapolate(previous, current):
@@ -99,6 +100,33 @@ def test_all_three_runners_agree(states):
     assert_same_rows(rollout.roll_out_frames(states, extrapolate, 3), expected)
 
 
+def test_a_plain_function_sees_the_whole_grid_however_wide(spark, tmp_path):
+    cases = [(at, x) for at in range(255) for x in range(290 if at > 215 else 1)]
+    rows = [observation(n, at, 0.0, x / 4, u10=float(x)) for n, (at, x) in enumerate(cases)]
+
+    def domain_mean(previous, current):
+        return current.mean(axis=(2, 3), keepdims=True)
+
+    data_dir = write_table(tmp_path, "observations", rows)
+    predictions = forecasting.spatial_rollout(spark, data_dir, model=domain_mean)
+    assert_same_rows(predictions.groupBy("u10").count(), [(144.5, 2 * 12 * 290)])
+
+
+@pytest.mark.parametrize("reach", [None, 0])
+def test_a_model_can_use_terrain_coordinates_and_time(states, reach):
+    def echo(previous, current, context):
+        hour = context.init_time.astype("datetime64[h]").astype(int) % 24 + context.step
+        place = context.z + context.lsm, context.latitude, context.longitude
+        return np.concatenate([*place, hour], axis=1)
+
+    echo.reach = reach
+    expected = states.selectExpr("*", "explode(array(1, 2)) AS step").selectExpr(
+        "init_time", "step", *POINT, "z + lsm", *POINT, "double(hour(init_time) + step)"
+    )
+    assert states.where("z <> 0").count() > 0
+    assert_same_rows(rollout.roll_out_grids(states, echo, 2), expected)
+
+
 def onnx_difference() -> bytes:
     """The graph ``next = current - previous``, as short length-delimited protobuf fields."""
 

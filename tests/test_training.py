@@ -1,5 +1,6 @@
 """The trainable models: their arithmetic, their accuracy on held-out times, and restarts."""
 
+import csv
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,13 +9,14 @@ import pytest
 
 from tests.support import Crash, assert_same_rows, observation, sql_rows, write_table
 from windrow.models import regression, step_model, sweep
-from windrow.models.network import Network, Pretraining
+from windrow.models.network import Network, Pretraining, pretrain
 from windrow.operators.rollout import AffineStep
 from windrow.plans import datasets, experiments, loading, network, scoring, training
 from windrow.settings import PHASES
 from windrow.sources.catalog import read_table
 from windrow.sources.tables import read_published
 from windrow.sources.text_files import TextFolder
+from windrow.workspace import materialize
 
 SHORT_PHASES = [replace(phase, max_epochs=4) for phase in PHASES]
 PERSISTENCE = np.zeros((step_model.STATE_SIZE, step_model.INPUT_SIZE))
@@ -87,7 +89,7 @@ def test_winners_beat_persistence_and_the_logs_agree(spark, tiny_dir, tmp_path):
     assert_same_rows(scores, [(round(run.best_val_loss, 4),) for run in runs])
 
 
-def test_winners_are_no_worse_than_persistence_when_the_weather_turns(spark, tmp_path):
+def test_winners_are_no_worse_than_persistence_when_the_weather_turns(spark, tmp_path, out_dir):
     # The wind flips every hour in the train split and then falls almost still.
     rows = [
         observation(
@@ -96,9 +98,33 @@ def test_winners_are_no_worse_than_persistence_when_the_weather_turns(spark, tmp
         for n in range(300)
     ]
     data_dir = write_table(tmp_path, "observations", rows)
-    winners = training.train_phased_sweep(spark, data_dir).where("is_winner").collect()
+    winners = training.train_phased_sweep(spark, data_dir, out_dir).where("is_winner").collect()
     for winner, phase in zip(winners, PHASES, strict=True):
         assert winner.best_val_loss <= plain_val_loss(data_dir, PERSISTENCE, phase.steps) + 1e-9
+    for run in read_published(spark, f"{out_dir}/runs").collect():
+        assert run.is_fallback and "model-persistence-" in run.checkpoint_path
+
+
+def test_a_diverging_run_logs_its_own_loss(spark, odd_dir, data, out_dir, monkeypatch):
+    save, weights = sweep.save_checkpoint, []
+
+    def remember(folder: TextFolder, name: str, **content) -> None:
+        weights.extend([content["optimiser"]["weights"]] if "optimiser" in content else [])
+        save(folder, name, **content)
+
+    monkeypatch.setattr(sweep, "save_checkpoint", remember)
+    reckless = replace(SHORT_PHASES[0], learning_rates=(50.0,))
+    (run,) = sweep.run_sweep(data, [reckless], TextFolder(spark, out_dir))
+    logs = sorted(Path(out_dir).rglob("metricas.csv"))
+    logged = [float(next(csv.DictReader(log.read_text().splitlines()))["val/loss"]) for log in logs]
+    assert logged == pytest.approx([plain_val_loss(odd_dir, own, 1) for own in weights])
+    assert run.is_fallback and min(logged) > 2 * run.best_val_loss
+
+
+def test_a_phase_without_windows_is_reported(spark, data, out_dir):
+    assert not sweep.run_sweep(data, [replace(PHASES[0], steps=99)], TextFolder(spark, out_dir))
+    report = Path(out_dir, "training/skipped_phases.csv").read_text()
+    assert report == "phase,steps,reason\nfase1,99,no_complete_train_window\n"
 
 
 def test_a_stopped_sweep_resumes_to_the_same_result(spark, data, tmp_path, monkeypatch):
@@ -198,6 +224,15 @@ def test_network_gradient():
     )
 
 
+def test_pretraining_does_not_depend_on_the_partitioning(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("windrow.models.network._BLOCKS_PER_SHARD", 4)
+    blocks = step_model.training_blocks(*datasets.split_store(spark, odd_dir), 24, 1, ["train"])
+    settings = Pretraining(passes=2)
+    one, many = (pretrain(materialize(blocks.repartition(n)), settings) for n in (1, 16))
+    assert many[0].parameters == pytest.approx(one[0].parameters, abs=1e-9)
+    assert_same_rows(many[1], one[1])
+
+
 def test_finetuning_beats_the_pretrained_network_on_test_times(spark, small_dir, tmp_path, out_dir):
     model_dir = str(tmp_path / "model")
     losses = [
@@ -207,7 +242,8 @@ def test_finetuning_beats_the_pretrained_network_on_test_times(spark, small_dir,
     runs = network.finetune_pretrained_network(spark, small_dir, model_dir).collect()
     assert all(run.epochs_run > 15 for run in runs)
     files = set(Path(model_dir).rglob("*"))
-    network.network_rollout_inference(spark, small_dir, model_dir, out_dir)
+    best = min((run for run in runs if run.phase == "fase3"), key=lambda run: run.best_val_loss)
+    network.roll_out_finetuned(spark, small_dir, model_dir, best.checkpoint_path, out_dir)
     assert set(Path(model_dir).rglob("*")) == files
 
     last_step = max(scoring.evaluate_forecasts(spark, small_dir, rollout_dir=out_dir).collect())
@@ -219,6 +255,7 @@ def test_phases_hand_over_and_finished_runs_are_skipped(spark, odd_dir, out_dir)
     runs = sorted(network.finetune_pretrained_network(spark, odd_dir, out_dir).collect())
     assert len(runs) == read_table(spark, odd_dir, "run_plans").count()
     trained = [run for run in runs if run.epochs_run]
+    assert trained == [run for run in runs if run.skip_reason is None]
     assert len({run.started_from for run in trained}) > 2
     for run in trained:
         earlier = [
@@ -230,46 +267,33 @@ def test_phases_hand_over_and_finished_runs_are_skipped(spark, odd_dir, out_dir)
         ]
         assert run.started_from == ["pretrained.ckpt", *earlier][-1]
 
-    stamps = {path: path.stat().st_mtime_ns for path in Path(out_dir).rglob("*")}
+    stamps = {path: path.stat().st_mtime_ns for path in Path(out_dir).glob("[0-9]/**/*")}
     assert sorted(network.finetune_pretrained_network(spark, odd_dir, out_dir).collect()) == runs
-    assert {path: path.stat().st_mtime_ns for path in Path(out_dir).rglob("*")} == stamps
+    assert {path: path.stat().st_mtime_ns for path in Path(out_dir).glob("[0-9]/**/*")} == stamps
     with pytest.raises(FileExistsError):
         network.pretrain_network(spark, odd_dir, out_dir)
 
 
-def test_runs_with_one_recipe_share_their_training(spark, tiny_dir, tmp_path, out_dir):
+def test_the_resume_plan_skips_what_finetuning_has_finished(spark, tiny_dir, tmp_path, out_dir):
     plan = {"phase": "fase1", "max_epochs": 3, "forecast_hours": 1, "min_delta": 0.0}
     plans = [
-        plan | {"run_id": number, "experiment_id": number, "learning_rate": rate}
-        for number, rate in enumerate([1e-4, 1e-4, 9.7e-5])
+        plan | {"run_id": number, "experiment_id": experiment, "learning_rate": rate}
+        for number, (experiment, rate) in enumerate([(5, 1e-4), (6, 1e-4), (6, 9.7e-5)])
     ]
     data_dir = write_table(tmp_path, "run_plans", plans)
     (tmp_path / "observations.parquet").symlink_to(f"{tiny_dir}/observations.parquet")
     runs = network.finetune_pretrained_network(spark, data_dir, out_dir, Pretraining(passes=1))
-    first, second, third = (run.checkpoint_path for run in sorted(runs.collect()))
-    assert first == second != third
-    assert len(list(Path(out_dir).glob("*/checkpoints/fase1/lr_1e-4/completed.txt"))) == 2
-
-
-def test_inference_without_weights_tunes_at_the_best_listed_rates(
-    spark, odd_dir, tmp_path, out_dir
-):
-    paths = ["fase1/lr_3e-4/model-01-1.5.ckpt", "fase1/lr_7e-5/model-01-2.5.ckpt"]
-    listing = [
-        {"file_id": number, "experiment_id": number, "file_path": f"checkpoints/{path}"}
-        for number, path in enumerate(paths)
-    ]
-    data_dir = write_table(tmp_path, "checkpoint_files", listing)
-    (tmp_path / "observations.parquet").symlink_to(f"{odd_dir}/observations.parquet")
-    forecasts = network.network_rollout_inference(spark, data_dir, out_dir, phases=SHORT_PHASES)
-    assert [path.name for path in Path(out_dir).glob("*/checkpoints/fase1/*")] == ["lr_3e-4"]
-    assert len(list(Path(out_dir).glob("*/checkpoints/fase2/*"))) == 3
-
-    query = """SELECT unnest(['tuned', 'base']), init_time, step, latitude, longitude
-               FROM start_steps JOIN readings ON valid_time = init_time WHERE split = 'test'"""
-    rows = forecasts.collect()
-    assert_same_rows([row[:5] for row in rows], sql_rows(odd_dir, query))
-    assert np.isfinite([row[5:] for row in rows]).all()
+    assert [run.skip_reason for run in sorted(runs.collect())] == [None, None, "folder_taken"]
+    loading.import_folders(spark, data_dir, experiments_dir=out_dir)
+    actions = experiments.sweep_resume_plan(spark, data_dir).select("run_id", "next_action")
+    assert_same_rows(actions, [(0, "skip"), (1, "skip"), (2, "skip")])
+
+
+def test_a_model_that_repeats_the_present_has_no_skill(spark, odd_dir, out_dir):
+    untrained = [replace(phase, max_epochs=0) for phase in PHASES]
+    summary = training.train_and_test_model(spark, odd_dir, out_dir, untrained)
+    assert_same_rows(summary.select("step", "skill_vs_persist"), [(n, 0.0) for n in range(1, 13)])
+    assert scoring.forecast_coverage_audit(spark, odd_dir, out_dir).isEmpty()
 
 
 def test_a_whole_experiment_beats_persistence_and_resumes(spark, tiny_dir, out_dir):

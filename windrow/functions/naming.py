@@ -10,8 +10,10 @@ CHECKPOINT_FOLDER = "checkpoints/%s/lr_%s"
 CHECKPOINT_PREFIX = "model-"
 CHECKPOINT_SUFFIX = ".ckpt"
 BEST_CHECKPOINT = "model-%02d-%.4f.ckpt"
+FALLBACK_CHECKPOINT = "model-persistence-%.4f.ckpt"
 LAST_CHECKPOINT = "last.ckpt"
 COMPLETED_FLAG = "completed.txt"
+SKIPPED_PHASES_FILE = "training/skipped_phases.csv"
 RESULT_FILE = "results/test_results_%s.csv"
 
 

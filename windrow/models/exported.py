@@ -14,11 +14,12 @@ class OnnxStep:
 
     The graph's first two inputs are the previous and the current state, and its first output is the
     next one: floats indexed [window, variable, row, col], of any number of windows, rows and
-    columns. ``reach`` is how many cells the network looks around itself. Each task reads the file
-    from shared storage, so the weights are never sent along with the plan.
+    columns. ``reach`` is how many cells the network looks around itself; without one it is given
+    whole grids. Each task reads the file from shared storage, so the weights are never sent along
+    with the plan.
     """
 
-    def __init__(self, spark: SparkSession, path: str, reach: int):
+    def __init__(self, spark: SparkSession, path: str, reach: int | None = None):
         self._folder, self._name = TextFolder.holding(spark, path)
         self.reach = reach
 
@@ -31,9 +32,7 @@ class OnnxStep:
         with self._folder.open(self._name) as weights:
             return runtime.InferenceSession(weights.read(), options)
 
-    def __call__(
-        self, previous: np.ndarray, current: np.ndarray, present: np.ndarray
-    ) -> np.ndarray:
+    def __call__(self, previous: np.ndarray, current: np.ndarray) -> np.ndarray:
         names = (declared.name for declared in self._session.get_inputs())
         states = (state.astype(np.float32) for state in (previous, current))
         return self._session.run(None, dict(zip(names, states)))[0]

@@ -4,8 +4,7 @@ The runs of a phase do not depend on each other, nor do experiments. So the firs
 experiments train side by side, spread over the cluster, then all second phases, and so on. Every
 run reads the same moments, whose size does not depend on the amount of data.
 
-Training is repeatable, so runs with the same *recipe*, that is starting weights and settings, would
-end alike. Each recipe is trained once, in a folder named by its id, and its runs share the outcome.
+Each experiment gets a folder named by its id, in the layout that the experiment jobs read.
 """
 
 from collections.abc import Iterator
@@ -16,57 +15,70 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from windrow.functions.naming import rate_label
 from windrow.models.network import PRETRAINED_FILE
 from windrow.models.step_model import TrainingData
-from windrow.models.sweep import load_checkpoint, run_sweep
+from windrow.models.sweep import Run, load_checkpoint
 from windrow.settings import Phase
 from windrow.sources.text_files import TextFolder
-from windrow.workspace import cores, local_table, materialize, measured
+from windrow.workspace import cores, local_table, materialize
 
 _CONTEST = ["experiment_id", "phase"]
-_RECIPE = ("started_from", "phase", "forecast_hours", "learning_rate", "max_epochs", "min_delta")
 _OUTCOME = pa.schema(
     {
-        "recipe_id": pa.int64(),
+        "run_id": pa.int64(),
+        "experiment_id": pa.int64(),
+        "turn": pa.int32(),
         "started_from": pa.string(),
         "epochs_run": pa.int32(),
         "best_epoch": pa.int32(),
         "best_val_loss": pa.float64(),
         "checkpoint_path": pa.string(),
+        "is_fallback": pa.bool_(),
     }
 )
 
 
-def _train(recipe: dict, data: TrainingData, folder: TextFolder) -> Iterator[dict]:
-    """The recipe's outcome; none if the data hold no rollout of its length."""
-    steps, rates = recipe["forecast_hours"], (recipe["learning_rate"],)
-    phase = Phase(recipe["phase"], steps, rates, recipe["max_epochs"], recipe["min_delta"])
-    start = load_checkpoint(folder, recipe["started_from"])["weights"]
-    for outcome in run_sweep(data, [phase], folder.subfolder(recipe["recipe_id"]), start):
-        path = f"{recipe['recipe_id']}/{outcome.checkpoint_path}"
-        yield recipe | asdict(outcome) | {"checkpoint_path": path}
+def _train(plan: dict, data: TrainingData, folder: TextFolder) -> dict:
+    steps, rate, experiment = plan["forecast_hours"], plan["learning_rate"], plan["experiment_id"]
+    phase = Phase(plan["phase"], steps, (rate,), plan["max_epochs"], plan["min_delta"])
+    start = load_checkpoint(folder, plan["started_from"])["weights"]
+    run = Run(folder.subfolder(experiment), phase, rate, start)
+    outcome = run.finish(data.objectives("train", steps), *data.objectives("val", steps))
+    return plan | asdict(outcome) | {"checkpoint_path": f"{experiment}/{outcome.checkpoint_path}"}
 
 
-def _train_recipes(runs: DataFrame, data: TrainingData, folder: TextFolder) -> DataFrame:
-    """The runs that can be trained, each with its recipe's outcome."""
-
-    def train_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _train_all(plans: DataFrame, data: TrainingData, folder: TextFolder) -> DataFrame:
+    def train_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            outcomes = [row for recipe in batch.to_pylist() for row in _train(recipe, data, folder)]
+            outcomes = [_train(plan, data, folder) for plan in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
 
-    runs = runs.withColumn("recipe_id", F.shiftrightunsigned(F.xxhash64(*_RECIPE), 1))
-    recipes = runs.select("recipe_id", *_RECIPE).distinct().repartition(cores(runs.sparkSession))
-    outcomes = recipes.mapInArrow(train_all, from_arrow_schema(_OUTCOME))
-    return runs.drop("started_from").join(measured(outcomes), "recipe_id")
+    spread = plans.repartition(cores(plans.sparkSession))
+    return spread.mapInArrow(train_each, from_arrow_schema(_OUTCOME))
+
+
+def _with_skip_reason(run_plans: DataFrame, data: TrainingData) -> DataFrame:
+    """Add why a plan cannot be carried out. Of rates with one label, the first has the folder."""
+    longest = min(
+        max((horizon for name, _, horizon in data.sums if name == split), default=0)
+        for split in ("train", "val")
+    )
+    unsound = (
+        F.when(F.expr("max_epochs < 1 OR forecast_hours < 1"), "nothing_to_train")
+        .when(F.col("forecast_hours") > longest, "no_complete_window")
+    )
+    same_folder = Window.partitionBy(*_CONTEST, rate_label("learning_rate"))
+    owner = F.min(F.when(unsound.isNull(), F.col("run_id"))).over(same_folder)
+    taken = F.when(F.col("run_id") > owner, "folder_taken")
+    return run_plans.withColumn("skip_reason", F.coalesce(unsound, taken))
 
 
-def _in_turns(run_plans: DataFrame) -> DataFrame:
-    """The plans that can be carried out, with the ``turn`` (from 1) of their phase."""
-    sound = run_plans.where("max_epochs > 0 AND forecast_hours > 0")
+def _in_turns(plans: DataFrame) -> DataFrame:
+    """Add the ``turn`` (from 1) of each plan's phase in its experiment."""
     in_order = Window.partitionBy("experiment_id").orderBy("first_run")
-    phases = sound.groupBy(_CONTEST).agg(F.min("run_id").alias("first_run"))
-    return sound.join(phases.withColumn("turn", F.row_number().over(in_order)), _CONTEST)
+    phases = plans.groupBy(_CONTEST).agg(F.min("run_id").alias("first_run"))
+    return plans.join(phases.withColumn("turn", F.row_number().over(in_order)), _CONTEST)
 
 
 def _winners(trained: DataFrame) -> DataFrame:
@@ -77,23 +89,23 @@ def _winners(trained: DataFrame) -> DataFrame:
 def finetune(run_plans: DataFrame, data: TrainingData, folder: TextFolder) -> DataFrame:
     """Carry out the plans; each phase starts from its experiment's latest winner.
 
-    Returns every plan with its outcome, which is null if it could not be trained. A retried task
-    picks its runs up at their last checkpoints.
+    Returns every plan with its outcome or a ``skip_reason``. A retried task picks its runs up at
+    their last checkpoints.
     """
-    runs = materialize(_in_turns(run_plans))
-    nothing = local_table(run_plans.sparkSession, [], from_arrow_schema(_OUTCOME))
-    trained = runs.limit(0).unionByName(nothing, allowMissingColumns=True)
+    plans = materialize(_with_skip_reason(run_plans, data))
+    runs = materialize(_in_turns(plans.where(F.isnull("skip_reason"))))
+    trained = local_table(run_plans.sparkSession, [], from_arrow_schema(_OUTCOME))
     (turns,) = runs.agg(F.zeroifnull(F.max("turn"))).first()
     for turn in range(1, turns + 1):
         newest_winner = F.max_by("checkpoint_path", "turn").alias("started_from")
         starts = _winners(trained).groupBy("experiment_id").agg(newest_winner)
         due = runs.where(F.col("turn") == turn).join(starts, "experiment_id", "left")
         due = due.fillna({"started_from": PRETRAINED_FILE})
-        trained = trained.unionByName(materialize(_train_recipes(due, data, folder)))
+        trained = trained.unionByName(materialize(_train_all(due, data, folder)))
 
     return (
-        run_plans.select("run_id", *_CONTEST, "learning_rate")
-        .join(trained.select("run_id", *_OUTCOME.names[1:]), "run_id", "left")
+        plans.select("run_id", *_CONTEST, "learning_rate", "skip_reason")
+        .join(trained.drop("experiment_id", "turn"), "run_id", "left")
         .join(_winners(trained).selectExpr("run_id", "true AS is_winner"), "run_id", "left")
         .fillna({"epochs_run": 0, "is_winner": False})
     )

@@ -7,7 +7,6 @@ the encoder and teaches the head long rollouts.
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.models import step_model
-from windrow.models.arrays import Windows, predict_windows, window_chunks
+from windrow.models.arrays import Windows, window_chunks
 from windrow.models.optimiser import AdamW, cosine_rate
 from windrow.models.step_model import ERROR_WEIGHTS, INPUT_SIZE, STATE_SIZE
 from windrow.models.sweep import load_checkpoint, save_checkpoint
-from windrow.operators.rollout import as_forecast_rows
+from windrow.operators.rollout import Starts, as_forecast_rows, roll_out_points, starting_states
 from windrow.operators.time_axis import TimeAxis
-from windrow.settings import MODELLED, WindowShape
+from windrow.settings import WindowShape
 from windrow.sources.text_files import TextFolder
 
 PRETRAINED_FILE = "pretrained.ckpt"
 
 _WINDOWS_PER_UPDATE = 256
+_BLOCKS_PER_SHARD = 256
 
 
 @dataclass(frozen=True)
@@ -83,10 +83,10 @@ class Network:
         """The head's input: each first input, followed by its features."""
         return np.hstack([inputs, np.tanh(inputs @ self.encoder)])
 
-    def roll_out(self, windows: Windows, steps: int) -> np.ndarray:
-        """Physical states indexed [window, step, variable]; NaN without a reading at *now*."""
-        inputs = step_model.with_gaps_filled(step_model.first_inputs(windows, self.history))
-        return step_model.predict(self.head, self.encode(inputs), steps)
+    def roll_out(self, starts: Starts, shape: WindowShape) -> np.ndarray:
+        """Physical states indexed [rollout, step, variable]."""
+        inputs = self.encode(step_model.filled_inputs(starts))
+        return step_model.predict(self.head, inputs, shape.steps)
 
     def loss_and_gradient(
         self, inputs: np.ndarray, changes: np.ndarray
@@ -115,22 +115,22 @@ def train_one_pass(
 ) -> tuple[Network, int, float | None]:
     """Train on every window once; return the new network, the window count and the mean loss.
 
-    Each task trains a copy on its own partition, and the copies are averaged by their numbers of
-    windows (McMahan and others, 2017). A pass thus moves one set of parameters per task.
+    A copy is trained on each ``shard`` of the blocks, in the order of their keys, and the copies
+    are averaged by their numbers of windows (McMahan and others, 2017).
     """
 
-    def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train_copy(shard: pa.Table) -> pa.Table:
         optimiser, seen, total = AdamW(network.parameters), 0, 0.0
-        for windows in window_chunks(batches):
+        for windows in window_chunks(shard.sort_by("key").combine_chunks().to_batches()):
             for inputs, changes in _mini_batches(windows, network.history):
                 copy = network.with_parameters(optimiser.weights)
                 loss, gradient = copy.loss_and_gradient(inputs, changes)
                 optimiser.update(gradient, rate)
                 seen, total = seen + len(inputs), total + loss * len(inputs)
-        if seen:
-            yield pa.record_batch({"seen": [seen], "total": [total], "values": [optimiser.weights]})
+        return pa.table({"seen": [seen], "total": [total], "values": [optimiser.weights]})
 
-    copies = blocks.mapInArrow(train_copy, "seen bigint, total double, values array<double>")
+    layout = "seen bigint, total double, values array<double>"
+    copies = blocks.groupBy("shard").applyInArrow(train_copy, layout).where("seen > 0")
     average = Summarizer.mean(array_to_vector(F.col("values")), F.col("seen").cast("double"))
     # With a grouping key, no windows give no row rather than a mean of nothing.
     merged = copies.groupBy(F.lit("all")).agg(average, F.sum("seen"), F.sum("total")).first()
@@ -141,7 +141,12 @@ def train_one_pass(
 
 
 def pretrain(blocks: DataFrame, settings: Pretraining) -> tuple[Network, list[tuple]]:
-    """A new network trained on stored blocks, and the number, windows and loss of each pass."""
+    """A new network trained on stored blocks, and the number, windows and loss of each pass.
+
+    Shards follow from the blocks' keys, so the result does not depend on how they are partitioned.
+    """
+    shards = blocks.count() // _BLOCKS_PER_SHARD + 1
+    blocks = blocks.withColumn("shard", F.pmod(F.xxhash64("key"), shards))
     network, progress = Network.untrained(settings.features, settings.history, settings.seed), []
     for epoch in range(settings.passes):
         rate = cosine_rate(settings.learning_rate, epoch, settings.passes)
@@ -153,15 +158,8 @@ def pretrain(blocks: DataFrame, settings: Pretraining) -> tuple[Network, list[tu
 def forecast(
     networks: Mapping[str, Network], observations: DataFrame, axis: TimeAxis, steps: int
 ) -> DataFrame:
-    """Rows for the forecast table: each named network rolled out from every test window."""
+    """Rows for the forecast table: each named network at every test window and observed point."""
     (history,) = {network.history for network in networks.values()}
     shape = WindowShape(history, horizon=steps)
-    blocks = step_model.state_blocks(observations, axis, shape, ["test"])
-
-    def rolled_out(name: str) -> DataFrame:
-        roll_out = partial(networks[name].roll_out, steps=steps)
-        predictions = predict_windows(blocks, axis, shape, MODELLED, roll_out)
-        return predictions.withColumn("model_name", F.lit(name))
-
-    predictions = reduce(DataFrame.union, map(rolled_out, networks))
-    return as_forecast_rows(predictions, F.col("model_name"))
+    states = starting_states(observations, axis, shape, fill=None)
+    return as_forecast_rows(roll_out_points(states, networks, shape), F.col("model_name"))

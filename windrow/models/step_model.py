@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.models.arrays import Windows, complete_steps, daily_cycle, second_moments
+from windrow.operators.rollout import Starts
 from windrow.operators.time_axis import TimeAxis
 from windrow.operators.windows import point_blocks
 from windrow.settings import MODELLED, PRESSURE_LOSS_UNIT, SECONDARY_LOSS_WEIGHT, WindowShape
@@ -40,18 +41,6 @@ _HOUR = math.tau / 24
 _NEXT_HOUR = np.array([[math.cos(_HOUR), math.sin(_HOUR)], [-math.sin(_HOUR), math.cos(_HOUR)]])
 
 
-def state_blocks(
-    observations: DataFrame,
-    axis: TimeAxis,
-    shape: WindowShape,
-    splits: Sequence[str],
-    min_steps: int | None = None,
-) -> DataFrame:
-    """Blocks of every point's states and their hours of day."""
-    hour = F.hour("valid_time")
-    return point_blocks(observations, axis, shape, MODELLED, splits, min_steps, hour=hour)
-
-
 def training_blocks(
     observations: DataFrame,
     axis: TimeAxis,
@@ -60,8 +49,8 @@ def training_blocks(
     splits: Sequence[str] = ("train", "val"),
 ) -> DataFrame:
     """The blocks of all windows with at least one target, looking up to ``longest`` steps ahead."""
-    shape = WindowShape(history, horizon=longest)
-    return state_blocks(observations, axis, shape, splits, min_steps=1)
+    shape, hour = WindowShape(history, horizon=longest), F.hour("valid_time")
+    return point_blocks(observations, axis, shape, MODELLED, splits, min_steps=1, hour=hour)
 
 
 def scaled_states(windows: Windows, offsets: Sequence[int]) -> np.ndarray:
@@ -76,11 +65,15 @@ def first_inputs(windows: Windows, history: int) -> np.ndarray:
     return np.column_stack([states, np.ones(len(states)), cycle])
 
 
-def with_gaps_filled(inputs: np.ndarray) -> np.ndarray:
-    """Inputs that take a missing current value as typical, and a missing past one as unchanged."""
-    previous, current = inputs[:, _PREVIOUS], np.nan_to_num(inputs[:, _CURRENT])
+def filled_inputs(starts: Starts) -> np.ndarray:
+    """Inputs that take a missing current value as typical, and a missing past one as unchanged.
+
+    Typical wind is calm, which is also what persistence repeats where the wind is missing.
+    """
+    previous, current = ((state - CENTRE) / SPREAD for state in (starts.past, starts.now))
+    current = np.nan_to_num(current)
     previous = np.where(np.isnan(previous), current, previous)
-    return np.hstack([previous, current, inputs[:, _CONSTANT:]])
+    return np.column_stack([previous, current, np.ones(len(current)), daily_cycle(starts.hour)])
 
 
 def rollout_maps(weights: np.ndarray, steps: int) -> np.ndarray:

@@ -2,11 +2,14 @@
 
 A sweep leaves the folder layout that the experiment jobs read. It can be stopped at any moment:
 finished runs are skipped, and an unfinished one goes on from its last epoch with the same result.
+
+Logs and early stopping are always about the weights that are being trained. Persistence is scored
+once, as the candidate to beat: a run in which no epoch does so hands on persistence instead, in a
+checkpoint of that name, and its outcome is marked ``is_fallback``.
 """
 
 import json
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -18,7 +21,9 @@ from windrow.functions.naming import (
     COMPLETED_FLAG,
     EPOCH_FILE,
     EPOCH_FOLDER,
+    FALLBACK_CHECKPOINT,
     LAST_CHECKPOINT,
+    SKIPPED_PHASES_FILE,
     format_rate,
 )
 from windrow.models.optimiser import AdamW, cosine_rate
@@ -31,7 +36,7 @@ log = logging.getLogger(__name__)
 
 OUTCOME_FIELDS = (
     "phase string, learning_rate double, epochs_run int, best_epoch int, best_val_loss double, "
-    "is_winner boolean, checkpoint_path string"
+    "is_winner boolean, checkpoint_path string, is_fallback boolean"
 )
 
 
@@ -46,6 +51,7 @@ class RunOutcome:
     best_val_loss: float
     is_winner: bool
     checkpoint_path: str
+    is_fallback: bool
 
 
 def save_checkpoint(folder: TextFolder, name: str, **content) -> None:
@@ -69,8 +75,7 @@ class Run:
         self.folder, self.phase, self.rate = folder, phase, rate
         self.label = format_rate(rate)
         self.optimiser, self.stopping = AdamW(start), EarlyStopping(phase.min_delta)
-        self.epochs_run = 0
-        self.best = {"epoch": 0, "loss": math.inf, "weights": start}
+        self.epochs_run, self.best = 0, None
         if folder.exists(self._file(LAST_CHECKPOINT)):
             saved = load_checkpoint(folder, self._file(LAST_CHECKPOINT))
             self.optimiser = AdamW(**saved["optimiser"])
@@ -82,17 +87,22 @@ class Run:
 
     def finish(self, shards: Sequence[Objective], validation: Objective) -> RunOutcome:
         """Train up to the epoch limit or the early stop, unless the run is marked as finished."""
+        if self.best is None:
+            weights = np.zeros_like(self.optimiser.weights)
+            loss = validation.metrics(weights)["loss"]
+            self.best = {"epoch": None, "loss": loss, "weights": weights}
         finished = self.folder.exists(self._file(COMPLETED_FLAG))
         while not (finished or self.stopping.stopped or self.epochs_run >= self.phase.max_epochs):
             self._train_epoch(shards, validation)
         epoch, loss = self.best["epoch"], self.best["loss"]
-        best_file = self._file(BEST_CHECKPOINT % (epoch, loss))
+        fallback = epoch is None
+        name = FALLBACK_CHECKPOINT % loss if fallback else BEST_CHECKPOINT % (epoch, loss)
+        best_file = self._file(name)
         if not finished:
             save_checkpoint(self.folder, best_file, **self.best)
             self.folder.write(self._file(COMPLETED_FLAG), f"{best_file}\n")
-        return RunOutcome(
-            self.phase.name, self.rate, self.epochs_run, epoch, loss, False, best_file
-        )
+        run = self.phase.name, self.rate, self.epochs_run
+        return RunOutcome(*run, epoch or 0, loss, False, best_file, fallback)
 
     def _train_epoch(self, shards: Sequence[Objective], validation: Objective) -> None:
         epoch, optimiser = self.epochs_run, self.optimiser
@@ -101,9 +111,7 @@ class Run:
         for index in order:
             optimiser.update(shards[index].gradient(optimiser.weights), rate)
 
-        # What is scored and kept is persistence for as long as the weights do worse than that.
-        candidates = (optimiser.weights, np.zeros_like(optimiser.weights))
-        weights = min(candidates, key=lambda weights: validation.metrics(weights)["loss"])
+        weights = optimiser.weights
         metrics = {
             f"{stage}/{name}": value
             for stage, objective in (("train", shards[order[-1]]), ("val", validation))
@@ -132,13 +140,17 @@ def run_sweep(
 ) -> list[RunOutcome]:
     """Train all phases in order from ``start``, by default persistence.
 
-    A phase is left out if the train or val split has no complete window of its length.
+    A phase is left out if the train or val split has no complete window of its length. Such phases
+    are listed with that reason in ``training/skipped_phases.csv``.
     """
-    outcomes = []
+    outcomes, skipped = [], ["phase,steps,reason"]
     for phase in phases:
         shards, validation = (data.objectives(split, phase.steps) for split in ("train", "val"))
         if not (shards and validation):
             log.warning("%s has no complete windows of %d steps", phase.name, phase.steps)
+            split = "val" if shards else "train"
+            skipped.append(f"{phase.name},{phase.steps},no_complete_{split}_window")
+            folder.write(SKIPPED_PHASES_FILE, "".join(f"{line}\n" for line in skipped))
             continue
         if start is None:
             start = np.zeros((STATE_SIZE, data.input_size))

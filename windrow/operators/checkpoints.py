@@ -2,7 +2,6 @@
 
 import math
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -23,7 +22,6 @@ from windrow.operators.runs import labelled_plans
 
 FOLDER = ["experiment_id", "folder"]
 
-_RUN_FOLDER = "^" + CHECKPOINT_FOLDER % ("([^/]+)", "([^/]+)") + r"\z"
 _REGULAR_NAME = rf"^{CHECKPOINT_PREFIX}[0-9]+-([0-9]+\.[0-9]+){re.escape(CHECKPOINT_SUFFIX)}\z"
 
 
@@ -73,21 +71,22 @@ def best_in_folders(files: DataFrame) -> DataFrame:
     )
 
 
-def best_by_phase(files: DataFrame, phases: Sequence[str]) -> dict[str, Row]:
-    """For each of ``phases`` that has any, the checkpoint with the lowest loss of all experiments.
+def best_with_weights(
+    files: DataFrame, weights: DataFrame, phase: str, named: int | str | None = None
+) -> Row | None:
+    """The ``file_id``, ``file_path`` and weights of the checkpoint to run, if there is one.
 
-    It is given by its learning ``rate`` and its ``path``, which begins with the experiment's id.
+    Among the files that have weights, it is the regularly named one of ``phase`` with the lowest
+    loss of all experiments, or else the one ``named`` by id or path. Ties go to the highest id.
     """
-    phase, label = (F.regexp_extract("folder", _RUN_FOLDER, group) for group in (1, 2))
-    path = F.concat_ws("/", "experiment_id", "file_path")
-    best = (
-        best_in_folders(files)
-        .withColumns({"phase": phase, "rate": parse_finite(label), "path": path})
-        .where(F.col("phase").isin(*phases) & (F.col("rate") > 0))
-        .groupBy("phase")
-        .agg(F.min(F.struct("score", "path", "rate")))
-    )
-    return dict(best.collect())
+    loss = F.regexp_extract("name", _REGULAR_NAME, 1).try_cast("double")
+    if named is None:
+        wanted = (parent_folder(F.col("folder")) == f"checkpoints/{phase}") & loss.isNotNull()
+        wanted &= file_name(F.col("folder")) != ""
+    else:
+        wanted = F.col("file_path" if isinstance(named, str) else "file_id") == named
+    listed = _located(files).where(wanted).select("file_id", "file_path", loss.alias("loss"))
+    return listed.join(weights, "file_id").orderBy("loss", F.desc("file_id")).first()
 
 
 def retention(files: DataFrame) -> DataFrame:
@@ -96,7 +95,8 @@ def retention(files: DataFrame) -> DataFrame:
     Only a checkpoint whose name shows a higher or equal loss than the best is surplus. Any other
     file cannot be judged by its name, and is marked ``unscored``.
     """
-    best = best_in_folders(files).select(*FOLDER, F.col("file_id").alias("best_id"))
+    scored = best_in_folders(files).where(F.col("score") < math.inf)
+    best = scored.select(*FOLDER, F.col("file_id").alias("best_id"))
     name = F.col("name")
     verdict = (
         F.when(F.col("file_id") == F.col("best_id"), "best")

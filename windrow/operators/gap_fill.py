@@ -34,7 +34,7 @@ _TIMES_PER_TILE = 16
 
 def _fill_tile(numbers: range, tile: pa.Table) -> pa.Table:
     """The tile's own missing cases after one fill for each of ``numbers``."""
-    raster = Raster(tile, "t_pos")
+    raster = Raster.of_tile(tile, "t_pos")
     missing = tile["u10"].is_null().to_numpy()
     known = raster.paint(~missing)
     wind = np.stack([raster.paint(tile[name].fill_null(0).to_numpy()) for name in WIND])

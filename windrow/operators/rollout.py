@@ -4,11 +4,13 @@ The first pair of states is a window's past and now, with 0 for missing values.
 for each kind of model, from the cheapest to the most general:
 
 * :func:`roll_out_affine` for linear models of one point, without any further shuffle;
-* :func:`roll_out_grids` for array models that see a limited neighbourhood, in one shuffle;
+* :func:`roll_out_points` for any array model of one point, also without one;
+* :func:`roll_out_grids` for array models of a neighbourhood or the whole grid, in one shuffle;
 * :func:`roll_out_frames` for any DataFrame transformation, stored after every step.
 """
 
-from collections.abc import Callable, Mapping
+import inspect
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
@@ -17,14 +19,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from windrow.functions.times import as_utc
+from windrow.functions.keys import point_key
+from windrow.functions.times import as_utc, in_period
 from windrow.operators.numbering import counting
+from windrow.operators.readings import latest_readings, point_keys
 from windrow.operators.series import ahead, slide
 from windrow.operators.tiles import TILE_KEY, TILE_SIZE, Raster, neighbour_sum, onto_tiles
 from windrow.operators.time_axis import TimeAxis
 from windrow.operators.windows import dense_blocks
-from windrow.settings import MODELLED, POINT, WindowShape
+from windrow.settings import MODELLED, POINT, STATIC, WindowShape
 from windrow.sources.catalog import MODELLED_FIELDS, POINT_FIELDS
 from windrow.workspace import materialize
 
@@ -36,25 +41,40 @@ _WINDOWS_PER_TILE = 8
 
 
 def starting_states(
-    observations: DataFrame, axis: TimeAxis, shape: WindowShape, split: str = "test"
+    observations: DataFrame,
+    axis: TimeAxis,
+    shape: WindowShape,
+    split: str = "test",
+    fill: float | None = 0.0,
 ) -> DataFrame:
-    """``past_<name>`` and ``now_<name>`` of every window of ``split`` and every observed point."""
-    states = slide(dense_blocks(observations, axis, shape, MODELLED, [split])).select(
+    """``past_<name>`` and ``now_<name>`` of every window of ``split`` and every observed point.
+
+    ``z`` and ``lsm`` are those of the split's first time, or 0.
+    """
+    first = axis.splits[split].first_time
+    terrain = latest_readings(in_period(observations, first, first), STATIC)
+    terrain = terrain.select(point_key().alias("key"), *STATIC)
+    points = point_keys(observations).unionByName(terrain, allowMissingColumns=True)
+    states = slide(dense_blocks(observations, axis, shape, MODELLED, [split], points, fill)).select(
         "key",
         "window_idx",
+        *(F.zeroifnull(name).alias(name) for name in STATIC),
         *(ahead(name, 0).alias(f"past_{name}") for name in MODELLED),
         *(ahead(name, shape.history).alias(f"now_{name}") for name in MODELLED),
     )
     return axis.unkeyed(states, "init_time", shape.history).drop("key", "t_pos")
 
 
-def as_forecast_rows(predictions: DataFrame, model_name: str | Column) -> DataFrame:
+def as_forecast_rows(
+    predictions: DataFrame, model_name: str | Column, carried: Sequence[str] = ()
+) -> DataFrame:
     """Predictions in the layout of the forecast table, ready to be scored like any other model."""
     return predictions.select(
         F.monotonically_increasing_id().alias("forecast_id"),
         F.lit(model_name).alias("model_name"),
         *PREDICTION_COLUMNS,
         as_utc(F.current_timestamp()).alias("written_at"),
+        *carried,
     )
 
 
@@ -91,20 +111,84 @@ def roll_out_affine(
     return stepped.select("init_time", "step", *POINT, *map(prediction, MODELLED))
 
 
-class GridStepModel(Protocol):
-    """A step model on arrays indexed [window, variable, row, col].
+def _numbers(rows: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
+    return rows[name].to_numpy(zero_copy_only=False)
+
+
+@dataclass(frozen=True)
+class Starts:
+    """Where rollouts of single points begin. States are indexed [rollout, variable]."""
+
+    past: np.ndarray
+    now: np.ndarray
+    z: np.ndarray
+    lsm: np.ndarray
+    latitude: np.ndarray
+    longitude: np.ndarray
+    hour: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> "Starts":
+        past, now = (
+            np.column_stack([_numbers(rows, f"{state}_{name}") for name in MODELLED])
+            for state in ("past", "now")
+        )
+        return cls(past, now, *(_numbers(rows, name) for name in (*STATIC, *POINT, "hour")))
+
+
+class PointModel(Protocol):
+    """A model that forecasts each point on its own."""
+
+    def roll_out(self, starts: Starts, shape: WindowShape) -> np.ndarray:
+        """The states indexed [rollout, step, variable]."""
+
+
+def roll_out_points(
+    states: DataFrame,
+    models: Mapping[str, PointModel],
+    shape: WindowShape,
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """Roll out each named model from the same states. Rows keep the ``carried`` columns."""
+    kept = [*START, *carried]
+
+    def roll_out_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = Starts.of(batch)
+            row, step = np.divmod(np.arange(len(batch) * shape.steps, dtype=np.int32), shape.steps)
+            places = {name: batch[name].take(row) for name in kept} | {"step": step + 1}
+            for name, model in models.items():
+                predicted = model.roll_out(starts, shape).reshape(-1, len(MODELLED))
+                named = {"model_name": pa.repeat(name, len(row))}
+                yield pa.record_batch(places | named | dict(zip(MODELLED, predicted.T)))
 
-    Variables are t2m, u10, v10 and msl; rows run north and columns east. ``present`` has a single
-    variable and marks the cells that are grid points; all other cells hold 0. A cell's prediction
-    may depend on cells up to ``reach`` away.
+    added = StructType.fromDDL(f"step int, model_name string, {MODELLED_FIELDS}")
+    schema = StructType([*states.select(kept).schema, *added]).toNullable()
+    return states.withColumn("hour", F.hour("init_time")).mapInArrow(roll_out_all, schema)
+
+
+@dataclass(frozen=True)
+class GridContext:
+    """What a grid model may know besides its two states. Arrays are indexed [window, 1, row, col].
+
+    ``present`` marks the cells that are grid points; all other cells hold 0 in every array.
+    ``step`` counts from 1.
     """
 
-    reach: int
+    present: np.ndarray
+    z: np.ndarray
+    lsm: np.ndarray
+    latitude: np.ndarray
+    longitude: np.ndarray
+    init_time: np.ndarray
+    step: int
 
-    def __call__(
-        self, previous: np.ndarray, current: np.ndarray, present: np.ndarray
-    ) -> np.ndarray:
-        """The next state, in the shape of ``current``."""
+
+# A function from the previous and the current state, and a GridContext if it takes a third
+# argument, to the next state. States are indexed [window, variable, row, col]; variables are t2m,
+# u10, v10 and msl, rows run north and columns east. An attribute ``reach`` promises that no cell
+# depends on cells further away than that.
+GridStepModel = Callable[..., np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -117,9 +201,9 @@ class NeighbourBlend:
     reach = 1
 
     def __call__(
-        self, previous: np.ndarray, current: np.ndarray, present: np.ndarray
+        self, previous: np.ndarray, current: np.ndarray, context: GridContext
     ) -> np.ndarray:
-        neighbours = neighbour_sum(present)
+        neighbours = neighbour_sum(context.present)
         around = np.divide(neighbour_sum(current), neighbours, current.copy(), where=neighbours > 0)
         own = self.current_weight * current + self.previous_weight * previous
         return own + self.neighbour_weight * around
@@ -128,33 +212,41 @@ class NeighbourBlend:
 def roll_out_grids(
     states: DataFrame, model: GridStepModel, steps: int, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Roll out an array model on tiles, with the same result as on the whole grid at once."""
+    """Roll out an array model, with the result that it gives on the whole grid at once.
 
-    def roll_out_tile(tile: pa.Table) -> pa.Table:
-        raster = Raster(tile, "window_idx")
+    A model with a ``reach`` runs on overlapping tiles. Any other gets the grid of one window per
+    task, which the globe bounds however long the record is.
+    """
+    reach = getattr(model, "reach", None)
+    arguments = min(3, len(inspect.signature(model).parameters))
+
+    def roll_out_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = pa.Table.from_batches(batches).combine_chunks()
+        raster = (Raster.of_grid if reach is None else Raster.of_tile)(cells, "window_idx")
+
+        def painted(*names: str) -> np.ndarray:
+            return np.stack([raster.paint(_numbers(cells, name)) for name in names], 1)
+
+        previous, current = (painted(*(f"{at}_{v}" for v in MODELLED)) for at in ("past", "now"))
         present = raster.present[:, np.newaxis]
-        previous, current = (
-            np.stack([raster.paint(tile[f"{state}_{name}"].to_numpy()) for name in MODELLED], 1)
-            for state in ("past", "now")
-        )
-        owned = tile["owned"].to_numpy()
-        init_time, latitude, longitude = tile.select(START).filter(owned).columns
-        predictions = []
+        fixed = [painted(name) for name in (*STATIC, *POINT, "init_time")]
+        owned = _numbers(cells, "owned")
+        init_time, *point = (cells[name].chunk(0).filter(owned) for name in START)
         for step in range(1, steps + 1):
-            previous, current = current, np.where(present, model(previous, current, present), 0.0)
+            given = previous, current, GridContext(present, *fixed, step)
+            predicted = np.broadcast_to(model(*given[:arguments]), current.shape)
+            previous, current = current, np.where(present, predicted, 0.0)
             values = (raster.read(field)[owned].astype(float) for field in current.swapaxes(0, 1))
-            columns = [
-                init_time, np.full(owned.sum(), step, np.int32), latitude, longitude, *values
-            ]
-            predictions.append(pa.table(columns, names=PREDICTION_COLUMNS))
-        return pa.concat_tables(predictions)
-
-    return (
-        onto_tiles(states, model.reach * steps, tile_size)
-        .withColumn("period", F.floor(F.col("window_idx") / _WINDOWS_PER_TILE))
-        .groupBy("period", *TILE_KEY)
-        .applyInArrow(roll_out_tile, _PREDICTIONS)
-    )
+            columns = [init_time, np.full(owned.sum(), step, np.int32), *point, *values]
+            yield pa.record_batch(columns, names=PREDICTION_COLUMNS)
+
+    if reach is None:
+        groups = states.withColumn("owned", F.lit(True)).groupBy("window_idx")
+    else:
+        period = F.floor(F.col("window_idx") / _WINDOWS_PER_TILE)
+        tiles = onto_tiles(states, reach * steps, tile_size).withColumn("period", period)
+        groups = tiles.groupBy("period", *TILE_KEY)
+    return groups.applyInArrow(roll_out_group, _PREDICTIONS)
 
 
 def roll_out_frames(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from windrow.functions.coordinates import hundredths
 from windrow.functions.keys import EAST, NORTH
 from windrow.operators.numbering import counting
-from windrow.settings import GRID_SPACING
+from windrow.settings import GRID_SPACING, POINT
 
 TILE_KEY = ("lattice", "tile_row", "tile_col")
 TILE_SIZE = 96
@@ -55,15 +55,28 @@ def neighbour_keys(rows: DataFrame) -> DataFrame:
     return rows.select(F.explode(around).alias("key")).distinct()
 
 
+def ranks(values: np.ndarray) -> np.ndarray:
+    """The place of each value among the sorted distinct ones."""
+    return np.unique(values, return_inverse=True)[1]
+
+
 class Raster:
-    """Moves the columns of one tile's rows to and from arrays indexed [layer, row, col]."""
+    """Moves the columns of some rows to and from arrays indexed [layer, row, col]."""
 
-    def __init__(self, tile: pa.Table, layer: str):
-        _, layers = np.unique(tile[layer].to_numpy(), return_inverse=True)
-        rows, cols = tile["row"].to_numpy(), tile["col"].to_numpy()
-        self._index = (layers, rows - rows.min(), cols - cols.min())
+    def __init__(self, layers: np.ndarray, rows: np.ndarray, cols: np.ndarray):
+        self._index = (ranks(layers), rows - rows.min(), cols - cols.min())
         self._shape = tuple(index.max() + 1 for index in self._index)
-        self.present = self.paint(np.ones(len(tile), bool))
+        self.present = self.paint(np.ones(len(rows), bool))
+
+    @classmethod
+    def of_tile(cls, tile: pa.Table, layer: str) -> "Raster":
+        """The raster of one group of :func:`onto_tiles`."""
+        return cls(*(tile[name].to_numpy() for name in (layer, "row", "col")))
+
+    @classmethod
+    def of_grid(cls, points: pa.Table, layer: str) -> "Raster":
+        """A raster with a row for each latitude and a column for each longitude that occurs."""
+        return cls(*(ranks(points[name].to_numpy()) for name in (layer, *POINT)))
 
     def paint(self, values: np.ndarray) -> np.ndarray:
         """The array of ``values``, zero where the tile has no row."""

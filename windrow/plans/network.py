@@ -1,32 +1,37 @@
-"""Jobs for the neural step model: pretrain it, fine-tune it by the run plans, forecast with it.
+"""Jobs for neural step models: pretrain and fine-tune one, and forecast and test with stored ones.
 
-They share a ``model_dir``, which holds the pretrained network and numbered folders of checkpoints
-and logs. Each job first makes what it needs from the ones before it, if that is not there yet.
+The training jobs share a ``model_dir``, which holds the pretrained network and a folder of
+checkpoints and logs per experiment. Inference and testing take the weights that trainers have left
+in the tables ``pretrained_networks`` and ``checkpoint_weights``, and train nothing.
 """
 
 import logging
+import posixpath
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.models import finetuning, step_model, sweep
+from windrow.functions.naming import CHECKPOINT_SUFFIX
+from windrow.models import finetuning, step_model, stored_networks
 from windrow.models.network import PRETRAINED_FILE, Network, Pretraining, forecast, pretrain
-from windrow.operators import checkpoints
+from windrow.operators import rollout
+from windrow.operators.evaluation import Evaluation
 from windrow.operators.time_axis import TimeAxis
+from windrow.plans import scoring
 from windrow.plans.datasets import split_store
-from windrow.settings import FORECAST_KEY, MODELLED, PHASES, Contenders, Phase, SplitShares
-from windrow.sources.catalog import has_table, read_table
-from windrow.sources.folders import read_experiment_files
+from windrow.settings import FORECAST_KEY, MODELLED, Contenders, SplitShares, WindowShape
+from windrow.sources.catalog import read_table
 from windrow.sources.tables import publish
 from windrow.sources.text_files import TextFolder
 from windrow.workspace import local_table, materialize, new_folder
 
 log = logging.getLogger(__name__)
 
-# The numbered folder for tuning that no run plan has asked for.
-_UNPLANNED = 0
+_TEST_SUMMARY = (
+    "step int, file_id bigint, checkpoint_path string, rmse_tuned double, rmse_base double, "
+    "rmse_persist double, mae_tuned double, skill_vs_persist double, skill_vs_base double"
+)
 
 
 def pretrain_network(
@@ -80,7 +85,7 @@ def finetune_pretrained_network(
     """Fine-tune the pretrained network for every planned run, phase after phase.
 
     Runs stop early, keep their best and last checkpoints, and are skipped or resumed on a restart.
-    Returns each plan's outcome, with the winner of every experiment's phases marked.
+    Writes ``runs``: each plan's outcome or why it was not trained, with the winners marked.
     """
     folder = TextFolder(spark, model_dir or new_folder(spark, "network"))
     run_plans = read_table(spark, data_dir, "run_plans")
@@ -88,58 +93,91 @@ def finetune_pretrained_network(
     feasible = run_plans.where(F.col("forecast_hours").between(1, axis.splits["val"].size))
     (horizons,) = feasible.agg(F.collect_set("forecast_hours")).first()
     data = _tuning_data(observations, axis, folder, pretraining, horizons)
-    return finetuning.finetune(run_plans, data, folder)
+    return publish(finetuning.finetune(run_plans, data, folder), f"{folder.uri}/runs")
 
 
-def _proven_phases(spark: SparkSession, data_dir: str, phases: Sequence[Phase]) -> Sequence[Phase]:
-    """Each phase at the one rate that gave its best listed checkpoint, or as it is without any."""
-    if not has_table(spark, data_dir, "checkpoint_files"):
-        return phases
-    listing = read_table(spark, data_dir, "checkpoint_files")
-    best = checkpoints.best_by_phase(listing, [phase.name for phase in phases])
-    return [
-        replace(phase, learning_rates=(best[phase.name].rate,)) if phase.name in best else phase
-        for phase in phases
-    ]
-
-
-def _best_stored(spark: SparkSession, folder: TextFolder, phases: Sequence[Phase]) -> str | None:
-    """The best checkpoint in ``folder`` of the last of ``phases``."""
-    if not folder.exists(PRETRAINED_FILE):
-        return None
-    listing = read_experiment_files(spark, folder.uri, "checkpoint_files")
-    best = checkpoints.best_by_phase(listing, [phases[-1].name])
-    return next((checkpoint.path for checkpoint in best.values()), None)
+def roll_out_finetuned(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    checkpoint_path: str,
+    out_dir: str,
+    steps: int = WindowShape.horizon,
+    shares: SplitShares = SplitShares(),
+) -> DataFrame:
+    """Write the test ``forecasts`` of a checkpoint in ``model_dir`` and of its untuned network."""
+    folder = TextFolder(spark, model_dir)
+    tuned, base = Network.load(folder, checkpoint_path), Network.load(folder)
+    networks = {Contenders.tuned: tuned, Contenders.base: base}
+    rows = forecast(networks, *split_store(spark, data_dir, shares), steps)
+    return publish(rows, f"{out_dir}/forecasts")
+
+
+def _contender_forecasts(
+    states: DataFrame,
+    tuned: stored_networks.StoredNetwork | rollout.GridStepModel | None,
+    base: stored_networks.StoredNetwork | None,
+    models: Contenders,
+    shape: WindowShape,
+) -> DataFrame:
+    """Rows for the forecast table, of whichever of the two models exist."""
+    named = {models.tuned: tuned, models.base: base}
+    networks = {name: model for name, model in named.items() if model and not callable(model)}
+    rows = rollout.roll_out_points(states, networks, shape)
+    if callable(tuned):
+        gridded = rollout.roll_out_grids(states, tuned, shape.steps)
+        rows = rows.unionByName(gridded.withColumn("model_name", F.lit(models.tuned)))
+    return rollout.as_forecast_rows(rows, F.col("model_name"))
 
 
 def network_rollout_inference(
     spark: SparkSession,
     data_dir: str,
-    model_dir: str | None = None,
     out_dir: str | None = None,
-    phases: Sequence[Phase] = PHASES,
-    pretraining: Pretraining = Pretraining(),
+    checkpoint: int | str | None = None,
+    grid_model: rollout.GridStepModel | None = None,
     models: Contenders = Contenders(),
+    shape: WindowShape = WindowShape(),
     shares: SplitShares = SplitShares(),
 ) -> DataFrame:
-    """Roll out the best fine-tuned checkpoint and the untuned network from every test window.
+    """Roll out the best checkpoint and the untuned network from every test window and point.
 
-    The checkpoint is the one of the last phase with the lowest loss. If ``model_dir`` has none, the
-    network is first tuned at the rates that did best according to ``checkpoint_files``. Writes
-    ``forecasts`` for the points that have a reading at a window's start.
+    ``checkpoint`` names another one by its file id or path, and ``grid_model`` runs in its place.
+    Without any, the job says so and runs only the untuned network. Writes ``forecasts``.
     """
-    folder = TextFolder(spark, model_dir or new_folder(spark, "network"))
-    observations, axis = split_store(spark, data_dir, shares)
-    best = _best_stored(spark, folder, phases)
-    if best is None:
-        log.info("%s holds no checkpoint of %s yet; tuning one", folder.uri, phases[-1].name)
-        data = _tuning_data(observations, axis, folder, pretraining, [p.steps for p in phases])
-        proven, start = _proven_phases(spark, data_dir, phases), Network.load(folder).head
-        outcomes = sweep.run_sweep(data, proven, folder.subfolder(_UNPLANNED), start)
-        winners = [f"{_UNPLANNED}/{run.checkpoint_path}" for run in outcomes if run.is_winner]
-        best = winners[-1] if winners else PRETRAINED_FILE
-
-    networks = {models.tuned: Network.load(folder, best), models.base: Network.load(folder)}
-    rows = forecast(networks, observations, axis, phases[-1].steps)
+    chosen = None if grid_model else stored_networks.find_checkpoint(spark, data_dir, checkpoint)
+    tuned, base = chosen.network if chosen else grid_model, stored_networks.untuned(spark, data_dir)
+    states = rollout.starting_states(*split_store(spark, data_dir, shares), shape)
+    rows = _contender_forecasts(states, tuned, base, models, shape)
     stored = publish(rows, f"{out_dir or new_folder(spark, 'network-forecasts')}/forecasts")
     return stored.select(*FORECAST_KEY, *MODELLED)
+
+
+def evaluate_best_checkpoint(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    checkpoint: int | str | None = None,
+    shape: WindowShape = WindowShape(),
+    shares: SplitShares = SplitShares(),
+) -> DataFrame:
+    """The test job from stored weights: a checkpoint against the untuned network and persistence.
+
+    It tests the best one unless ``checkpoint`` names a file id or path. Writes the batch scores to
+    ``results/test_results_<its name>.csv`` and the summary to ``results/metrics.txt``. Without a
+    checkpoint it says so, writes nothing and returns no rows.
+    """
+    nothing = local_table(spark, [], _TEST_SUMMARY)
+    chosen = stored_networks.find_checkpoint(spark, data_dir, checkpoint)
+    if chosen is None:
+        return nothing
+    observations, axis = split_store(spark, data_dir, shares)
+    states = rollout.starting_states(observations, axis, shape)
+    base = stored_networks.untuned(spark, data_dir)
+    forecasts = _contender_forecasts(states, chosen.network, base, Contenders(), shape)
+
+    out_dir = out_dir or new_folder(spark, "checkpoint-test")
+    name = posixpath.basename(chosen.path).removesuffix(CHECKPOINT_SUFFIX)
+    detail = scoring.write_detail(Evaluation(forecasts, observations, axis, shape), out_dir, name)
+    source = {"file_id": F.lit(chosen.file_id).cast("long"), "checkpoint_path": F.lit(chosen.path)}
+    return scoring.write_summary(detail, out_dir, name).withColumns(source).select(nothing.columns)

@@ -5,7 +5,7 @@ WITH saved AS (
     WHERE name LIKE '%.ckpt'
 )
 SELECT experiment_id, file_path, size_bytes,
-       CASE WHEN competes AND row_number() OVER by_loss = 1 THEN 'best'
+       CASE WHEN competes AND isfinite(loss) AND row_number() OVER by_loss = 1 THEN 'best'
             WHEN name = 'last.ckpt' THEN 'rolling'
             WHEN competes AND regexp_full_match(name, 'model-\d+-\d+\.\d+\.ckpt') THEN 'surplus'
             ELSE 'unscored' END AS verdict

@@ -47,14 +47,17 @@ def train_phased_sweep(
 
     The first phase starts from persistence, or from the checkpoint file ``start_from``. ``out_dir``
     becomes an experiment folder with ``training`` logs and ``checkpoints``. Returns one row per
-    run, with each phase's winner marked.
+    run, with each phase's winner marked. A run that never beats persistence is given the loss of
+    persistence and epoch 0; the table ``runs`` marks it as ``is_fallback``.
     """
     folder = TextFolder(spark, out_dir or new_folder(spark, "sweep"))
     start = None
     if start_from:
         start = sweep.load_checkpoint(*TextFolder.holding(spark, start_from))["weights"]
     outcomes = _sweep(*split_store(spark, data_dir, shares), folder, phases, history, start)
-    return local_table(spark, map(astuple, outcomes), sweep.OUTCOME_FIELDS).drop("checkpoint_path")
+    runs = local_table(spark, map(astuple, outcomes), sweep.OUTCOME_FIELDS)
+    publish(runs.coalesce(1), f"{folder.uri}/runs")
+    return runs.drop("checkpoint_path", "is_fallback")
 
 
 def train_and_test_model(
