@@ -58,15 +58,72 @@ def test_scrambled_arrival_and_a_crash_change_nothing(spark, odd_dir, out_dir, n
     assert len(list(Path(out_dir, "progress", "commits").glob("[0-9]"))) == 3
 
 
-def test_a_table_of_many_files_is_followed_where_it_lies(spark, odd_dir, tmp_path, out_dir):
+@pytest.mark.parametrize("files", [1, 2, 6])
+def test_a_rerun_takes_in_added_files_however_many_there_were(
+    spark, odd_dir, tmp_path, out_dir, files
+):
     observations = read_table(spark, odd_dir, "observations")
-    for part, files in (("obs_id % 4 <> 0", 6), ("obs_id % 4 = 0", 1)):
-        writer = observations.where(part).repartition(files).write
+    for part, count in (("obs_id % 4 <> 0", files), ("obs_id % 4 = 0", 1)):
+        writer = observations.where(part).repartition(count).write
         writer.parquet(f"{tmp_path}/observations.parquet", mode="append")
-        progress = streams.stream_point_progress(spark, str(tmp_path), out_dir)
+        progress = streams.stream_point_progress(spark, str(tmp_path), out_dir, deliveries=1)
     assert_matches_sql(progress, "stream_point_progress", odd_dir)
-    assert len(list(Path(out_dir, "progress", "commits").glob("[0-9]"))) == 4
-    assert not list(Path(out_dir).glob("inbox/**/*.parquet"))
+
+
+def test_a_rewritten_file_adds_only_its_new_rows(spark, tmp_path, out_dir):
+    for count in (2, 5):
+        rows = [observation(n, n) for n in range(count)]
+        data_dir = write_table(tmp_path, "observations", rows)
+        progress = streams.stream_point_progress(spark, data_dir, out_dir, deliveries=1)
+    assert progress.first().stored_rows == 5
+
+
+def test_a_partitioned_table_keeps_its_partition_columns(spark, odd_dir, tmp_path, out_dir):
+    name, path = "stream_forecast_verification", f"{tmp_path}/forecasts.parquet"
+    read_table(spark, odd_dir, "forecasts").write.partitionBy("step").parquet(path)
+    read_table(spark, odd_dir, "observations").write.parquet(f"{tmp_path}/observations.parquet")
+    replayed = streams.stream_forecast_verification(spark, str(tmp_path), deliveries=1)
+    assert_matches_sql(replayed, name, odd_dir)
+
+    live = VerificationStream(spark, out_dir)
+    for table in ("forecasts", "observations"):
+        live.follow(table, f"{tmp_path}/{table}.parquet", files_per_batch=100)
+    live.catch_up()
+    assert_matches_sql(live.result(), name, odd_dir)
+
+
+@pytest.mark.parametrize("kind", [ReadingStream, CompletenessStream, VerificationStream])
+def test_a_late_row_rewrites_only_its_own_date_and_zone(spark, tmp_path, out_dir, kind):
+    places = [(at, north) for at in (1, 30) for north in (5.0, 45.0, 46.0)]
+    rows = [observation(n, *place, u10=1.0, v10=1.0) for n, place in enumerate(places)]
+    points = [row | {"static_id": row["obs_id"], "z": 0.0, "lsm": 0.0} for row in rows]
+    expected = read_table(spark, write_table(tmp_path, "static_points", points), "static_points")
+    job = kind(spark, out_dir, *[expected] * (kind is CompletenessStream))
+    if kind is VerificationStream:
+        issued = [
+            row | {"forecast_id": n, "model_name": "m", "init_time": hour(at - 1), "step": 1}
+            for n, (row, (at, _)) in enumerate(zip(rows, places))
+        ]
+        deliver(job, out_dir, "forecasts", issued)
+    deliver(job, out_dir, "observations", rows[:2] + rows[3:])
+    before = set(Path(out_dir).glob("*/commit=*/part=*_*"))
+    deliver(job, out_dir, "observations", rows[2:3])
+    added = set(Path(out_dir).glob("*/commit=*/part=*_*")) - before
+    assert len({path.name for path in before}) == 4
+    assert {path.name for path in added} == {"part=2024-01-01_4"}
+
+
+def test_an_epoch_file_rewrites_only_its_own_experiment(spark, out_dir):
+    def epoch_file(experiment: int, epoch: int) -> dict:
+        path = f"training/fase1/lr_1e-4/epoch_{epoch:02d}/metricas.csv"
+        content = {"file_path": path, "csv_text": f"val/loss\n{1 + epoch}"}
+        return {"file_id": 10 * epoch + experiment, "experiment_id": experiment} | content
+
+    job = EarlyStopMonitor(spark, out_dir)
+    deliver(job, out_dir, "epoch_files", [epoch_file(experiment, 0) for experiment in range(3)])
+    deliver(job, out_dir, "epoch_files", [epoch_file(1, 1)])
+    assert {path.name for path in Path(out_dir).glob("*/commit=*1/part=*")} == {"part=1"}
+    assert_same_rows(job.result().select("experiment_id", "waited"), [(0, 0), (1, 1), (2, 0)])
 
 
 def test_records_redelivered_in_a_later_batch_count_once(spark, odd_dir, out_dir):
@@ -114,6 +171,16 @@ def test_daily_runs_equal_catching_up(spark, tmp_path, out_dir):
         assert_same_rows(job.late.read().select("obs_id"), [(10,), (11,), (20,), (30,)])
 
 
+def test_a_load_date_may_be_split_over_batches(spark, out_dir):
+    job = ProcessingStream(spark, out_dir)
+    for day, batch in [(0, {1: 5, 4: 6}), (0, {2: 3, 3: 6}), (1, {5: 9}), (1, {6: 4, 7: 8, 8: 9})]:
+        rows = [observation(obs_id, at, loaded_at=hour(24 * day)) for obs_id, at in batch.items()]
+        deliver(job, out_dir, "observations", rows)
+    processed = job.result().select("obs_id", "time_idx")
+    assert_same_rows(processed, [(2, 0), (1, 2), (4, 3), (7, 5), (8, 6)])
+    assert_same_rows(job.late.read().select("obs_id"), [(6,)])
+
+
 def test_the_mark_survives_a_crash(spark, odd_dir, out_dir):
     with crashing_at("/processed/", after=1):
         streams.stream_processed_features(spark, odd_dir, out_dir)

@@ -1,15 +1,18 @@
 """The streaming jobs, run over all stored history.
 
-Each replays its tables in several ``deliveries`` and returns the final table. Afterwards the same
-``out_dir`` can go live: see :class:`windrow.streaming.job.StreamJob`.
+Each replays its tables in several ``deliveries`` and returns the final table. Run again with the
+same ``out_dir``, it takes in what has arrived since. That folder can also go live: see
+:class:`windrow.streaming.job.StreamJob`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.settings import READING_KEY, WIND
+from windrow.models.stored_networks import find_checkpoint
+from windrow.settings import MODELLED, POINT, READING_KEY, WIND
 from windrow.sources.catalog import read_table
 from windrow.streaming.deliveries import DownloadStream, RecordStream
+from windrow.streaming.issuing import IssuingStream
 from windrow.streaming.observations import (
     CompletenessStream,
     ProcessingStream,
@@ -90,3 +93,18 @@ def stream_early_stop_monitor(
     """Flag the training runs that should stop, as their epoch files arrive."""
     job = EarlyStopMonitor(spark, out_dir or new_folder(spark, "epoch-stream"))
     return replay(job, data_dir, deliveries, epoch_files=F.col("modified_at"))
+
+
+def stream_issue_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    checkpoint: int | str | None = None,
+) -> DataFrame:
+    """Issue the best checkpoint's forecast from each day's newest hour, as it was known then."""
+    chosen = find_checkpoint(spark, data_dir, checkpoint)
+    out_dir = out_dir or new_folder(spark, "issuing-stream")
+    job = IssuingStream(spark, out_dir, chosen.network if chosen else None)
+    issued = replay(job, data_dir, deliveries, observations=F.col("loaded_at").cast("date"))
+    return issued.select("init_time", "step", *POINT, "load_date", *MODELLED, "filled_values")

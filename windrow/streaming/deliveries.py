@@ -1,7 +1,6 @@
 """Streams of downloaded archives and delivered records."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from windrow.operators import records
 from windrow.operators.dedup import latest
@@ -9,9 +8,11 @@ from windrow.operators.statics import static_lookup, with_statics
 from windrow.settings import READING_KEY
 from windrow.sources import archives
 from windrow.sources.catalog import MEASURED_FIELDS, POINT_FIELDS, READING_FIELDS, SCHEMAS
-from windrow.sources.tables import AppendTable
+from windrow.sources.tables import AppendTable, PartitionedTable
 from windrow.streaming.job import StreamJob, cached
-from windrow.workspace import cores
+
+# Blocks that are delivered together have neighbouring ids and so share a partition.
+_BY_BLOCKS = "pmod(block_id div 4096, 65536)"
 
 
 class DownloadStream(StreamJob):
@@ -26,12 +27,11 @@ class DownloadStream(StreamJob):
         )
 
     def stream(self) -> DataFrame:
-        # Archives are small to move and much work to parse, whatever files they came in.
-        downloads = self.arrivals("point_downloads").repartition(cores(self.spark), "download_id")
-        return archives.unpack(downloads)
+        return self.arrivals("point_downloads")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as unpacked:
+        # Archives are small to move and much work to parse, so they are dealt out anew by bytes.
+        with cached(archives.unpack(batch.hint("rebalance"))) as unpacked:
             self.rejected.append_batch(archives.rejected_downloads(unpacked), batch_id)
             lines = archives.loadable_lines(unpacked)
             readings = latest(lines, ["download_id", *READING_KEY], "line_no")
@@ -45,29 +45,26 @@ class RecordStream(StreamJob):
     """Appends each valid record once to ``records``, with static fields; others to ``quarantine``.
 
     A redelivery may come at any time, so repeats are recognised against the stored keys rather
-    than against stream state that could never be dropped. Only the batch's block range is read.
+    than against stream state that could never be dropped. Only the batch's partitions are read.
     """
 
     def __init__(self, spark: SparkSession, path: str, static_points: DataFrame):
         super().__init__(spark, path)
         self.lookup = static_lookup(static_points)
         layout = f"block_id bigint, line_no int, {READING_FIELDS}"
-        self.records = AppendTable(spark, f"{path}/records", layout)
-        self.quarantine = AppendTable(
-            spark, f"{path}/quarantine", f"{SCHEMAS['point_records']}, reason string"
+        self.records = PartitionedTable(spark, f"{path}/records", layout, _BY_BLOCKS)
+        self.quarantine = PartitionedTable(
+            spark, f"{path}/quarantine", f"{SCHEMAS['point_records']}, reason string", _BY_BLOCKS
         )
 
     def stream(self) -> DataFrame:
         return self.arrivals("point_records")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        block = F.col("block_id")
-        nearby = block.between(*batch.agg(F.min(block), F.max(block)).first())
         valid = with_statics(records.distinct_records(records.gridded_records(batch)), self.lookup)
         invalid = records.distinct_records(records.invalid_records(batch))
-        for table, rows in ((self.quarantine, invalid), (self.records, valid)):
-            unseen = rows.join(table.read().where(nearby), list(records.RECORD_KEY), "left_anti")
-            table.append_batch(unseen, batch_id)
+        self.quarantine.insert_missing(invalid, records.RECORD_KEY)
+        self.records.insert_missing(valid, records.RECORD_KEY)
 
     def result(self) -> DataFrame:
         return self.records.read()

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from windrow.settings import MEASURED, STATIC, WIND
 from windrow.sources.catalog import SCHEMAS
@@ -32,7 +33,6 @@ class StreamJob(ABC):
 
     output_mode = "append"
     unused_columns: tuple[str, ...] = ()
-    depends_on_arrival_order = False
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -53,16 +53,19 @@ class StreamJob(ABC):
 
     def follow(self, table: str, path: str, files_per_batch: int) -> None:
         """Take a table's files from the folder that other jobs add them to, not from the inbox."""
+        if self.folder.glob(f"inbox/{table}/*"):
+            raise ValueError(f"the job has had {table} through its inbox and would count it twice")
         self._followed[table] = {"path": path, "maxFilesPerTrigger": files_per_batch}
 
     def arrivals(self, table: str) -> DataFrame:
         """The stream of a table's rows. Move files in only once they are complete."""
         self.folder.create(f"inbox/{table}")
-        source = self._followed.get(table, {"path": self.folder.path(f"inbox/{table}")})
-        reader = self.spark.readStream.format("parquet").schema(SCHEMAS[table])
+        inbox = {"path": self.folder.path(f"inbox/{table}"), "recursiveFileLookup": True}
+        schema = StructType.fromDDL(SCHEMAS[table])
+        reader = self.spark.readStream.format("parquet").schema(schema)
         # By default Spark ignores a file that is a week older than the newest one it has seen.
-        rows = reader.load(recursiveFileLookup=True, maxFileAge="36500d", **source)
-        return rows.drop(*self.unused_columns)
+        rows = reader.load(maxFileAge="36500d", **self._followed.get(table, inbox))
+        return rows.select(schema.names).drop(*self.unused_columns)
 
     def start(self, **trigger) -> StreamingQuery:
         """Start from the saved progress, for instance with ``processingTime="5 seconds"``."""

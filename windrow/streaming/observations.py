@@ -1,8 +1,8 @@
 """Streams of observations.
 
 Days arrive late and are revised long after, and no row may be lost for that. So none of these jobs
-has a watermark: state is either bounded by the grid, or lives in tables partitioned by date, of
-which a micro-batch reads only the dates it touches.
+has a watermark: state is either bounded by the grid, or lives in tables partitioned by date and
+zone of latitude, of which a micro-batch reads only the partitions it touches.
 """
 
 from datetime import datetime
@@ -11,24 +11,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.coordinates import snap_points
-from windrow.functions.keys import point_key
+from windrow.functions.keys import key_point, point_key
 from windrow.functions.scores import all_finite
+from windrow.functions.times import newest_first, timestamp
 from windrow.operators.dedup import latest
-from windrow.operators.features import FEATURE_FIELDS, with_features
+from windrow.operators.features import FEATURE_FIELDS, FEATURES, with_features
 from windrow.operators.readings import latest_readings, point_keys
 from windrow.settings import MEASURED, POINT, READING_KEY, STATIC, WIND
 from windrow.sources.catalog import MEASURED_FIELDS, POINT_FIELDS, SCHEMAS, STATIC_FIELDS
 from windrow.sources.locations import LocationTable
 from windrow.sources.tables import (
     BY_DATE,
+    BY_DATE_AND_ZONE,
     BY_ZONE,
     AppendTable,
-    PartitionedLog,
     PartitionedTable,
     SnapshotTable,
 )
-from windrow.streaming.job import NOT_WIND, StreamJob, cached
-from windrow.workspace import broadcast_if_small, counted, local_table
+from windrow.streaming.job import NOT_WIND, StreamJob
+from windrow.workspace import broadcast_if_small, counted
 
 _KEY_FIELDS = f"valid_time timestamp_ntz, {POINT_FIELDS}"
 _CURRENT_FIELDS = f"{_KEY_FIELDS}, obs_id bigint, {MEASURED_FIELDS}, {STATIC_FIELDS}"
@@ -39,13 +40,16 @@ class ReadingStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.readings = PartitionedTable(spark, f"{path}/readings", _CURRENT_FIELDS, BY_DATE)
+        self.readings = PartitionedTable(
+            spark, f"{path}/readings", _CURRENT_FIELDS, BY_DATE_AND_ZONE
+        )
 
     def stream(self) -> DataFrame:
         return snap_points(self.arrivals("observations"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.readings.merge(batch, lambda rows: latest(rows, READING_KEY, "obs_id"))
+        winners = latest(batch, READING_KEY, "obs_id")
+        self.readings.keep_highest(winners, READING_KEY, F.col("obs_id"))
 
     def result(self) -> DataFrame:
         return self.readings.read()
@@ -74,8 +78,7 @@ class ProgressStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as totals:
-            self.progress.upsert(totals, POINT)
+        self.progress.upsert(batch, POINT)
 
     def result(self) -> DataFrame:
         return self.progress.read()
@@ -84,7 +87,8 @@ class ProgressStream(StreamJob):
 class CompletenessStream(StreamJob):
     """Tracks in ``completeness`` how many expected points have sent wind for each time.
 
-    A time is ready from the moment at which ``ready_percent`` of them had.
+    A time is ready from the moment at which ``ready_percent`` of them had. ``arrived`` keeps each
+    point's first arrival and ``tallies`` counts those per zone, so other zones need no recount.
     """
 
     unused_columns = ("obs_id", *NOT_WIND)
@@ -95,13 +99,22 @@ class CompletenessStream(StreamJob):
         super().__init__(spark, path)
         self.expected, self.expected_count = counted(point_keys(static_points))
         self.ready_percent = ready_percent
-        layout = "valid_time timestamp_ntz, key bigint, arrived_at timestamp_ntz"
-        self.arrived = PartitionedLog(spark, f"{path}/arrived", layout, BY_DATE)
-        self.completeness = SnapshotTable(
+        times = "valid_time timestamp_ntz, arrived_at timestamp_ntz"
+        self.arrived = PartitionedTable(
+            spark, f"{path}/arrived", f"{times}, key bigint, latitude double", BY_DATE_AND_ZONE
+        )
+        self.tallies = PartitionedTable(
+            spark,
+            f"{path}/tallies",
+            f"{times}, zone bigint, points bigint",
+            f"concat({BY_DATE}, '_', zone)",
+        )
+        self.completeness = PartitionedTable(
             spark,
             f"{path}/completeness",
             "valid_time timestamp_ntz, arrived_points bigint, missing_points bigint, "
             "ready_at timestamp_ntz",
+            f"trunc({BY_DATE}, 'month')",
         )
 
     def stream(self) -> DataFrame:
@@ -115,19 +128,24 @@ class CompletenessStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        dates = self.arrived.append_batch(batch, batch_id)
-        touched = F.expr(BY_DATE).cast("string").isin(dates)
-        self.completeness.replace_where(touched, self._assess(self.arrived.read(dates)))
+        key = ["valid_time", "key"]
+        firsts = batch.groupBy(key).agg(F.min("arrived_at").alias("arrived_at"))
+        earliness = newest_first(F.coalesce("arrived_at", timestamp(datetime.max)))
+        touched = self.arrived.keep_highest(firsts.withColumns(key_point()), key, earliness)
+        self.tallies.replace_partitions(
+            self.arrived.read(touched)
+            .groupBy("valid_time", "arrived_at", F.expr(BY_ZONE).alias("zone"))
+            .agg(F.count("arrived_at").alias("points"))
+        )
+        dates = tuple({part.partition("_")[0] for part in touched})
+        all_zones = {part for part in self.tallies.partitions() if part.startswith(dates)}
+        self.completeness.upsert(self._assess(self.tallies.read(all_zones)), ["valid_time"])
 
-    def _assess(self, arrivals: DataFrame) -> DataFrame:
+    def _assess(self, tallies: DataFrame) -> DataFrame:
         # A time has at most one first arrival per expected point, which bounds this window.
         so_far = F.sum("points").over(Window.partitionBy("valid_time").orderBy("arrived_at"))
         return (
-            arrivals.groupBy("valid_time", "key")
-            .agg(F.min("arrived_at").alias("arrived_at"))
-            .groupBy("valid_time", "arrived_at")
-            .agg(F.count("arrived_at").alias("points"))
-            .withColumn("ready", so_far * 100 >= self.expected_count * self.ready_percent)
+            tallies.withColumn("ready", so_far * 100 >= self.expected_count * self.ready_percent)
             .groupBy("valid_time")
             .agg(
                 F.sum("points").alias("arrived_points"),
@@ -145,56 +163,60 @@ class ProcessingStream(StreamJob):
 
     Each date of ``loaded_at`` is one load, and a row is late if earlier loads had already reached
     its time. A micro-batch that brings several dates, as when catching up, is judged date by date,
-    so the result is that of a job that ran every day. A date's files must arrive together.
-    ``loads`` keeps the time range of each load, and with it the mark and the base time.
+    so the result is that of a job that ran every day. The newest date stays open for more rows, and
+    takes in any that come after their own date was closed. ``loads`` has a row per date, with its
+    time range and its mark.
     """
 
-    depends_on_arrival_order = True
-
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         layout = f"{_CURRENT_FIELDS}, {FEATURE_FIELDS}, load_date date"
-        self.processed = AppendTable(spark, f"{path}/processed", layout)
+        self.processed = PartitionedTable(spark, f"{path}/processed", layout, BY_DATE_AND_ZONE)
         self.late = AppendTable(
             spark, f"{path}/late", f"{SCHEMAS['observations']}, mark timestamp_ntz"
         )
-        self.loads = AppendTable(
+        self.loads = SnapshotTable(
             spark,
             f"{path}/loads",
-            "batch_id bigint, load_date date, first_time timestamp_ntz, last_time timestamp_ntz",
+            "load_date date, first_batch bigint, first_time timestamp_ntz, "
+            "last_time timestamp_ntz, mark timestamp_ntz",
         )
         self.locations = LocationTable(spark, f"{path}/locations")
 
     def stream(self) -> DataFrame:
-        load_date = F.col("loaded_at").cast("date")
-        return self.arrivals("observations").withColumn("load_date", load_date)
-
-    def _marks(self, batch_id: int) -> tuple[DataFrame, datetime | None]:
-        """The ``mark`` of each load date of a batch, and the base time. Loads are one a day."""
-        marks, mark, base_time = [], None, None
-        for load in sorted(self.loads.read().collect()):
-            if load.batch_id == batch_id:
-                marks.append((load.load_date, mark))
-            mark = max(mark or datetime.min, load.last_time)
-            base_time = base_time or load.first_time
-        lookup = local_table(self.spark, marks, "load_date date, mark timestamp_ntz")
-        return broadcast_if_small(lookup, len(marks)), base_time
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        time = F.col("valid_time")
-        ranges = batch.groupBy(F.lit(batch_id).cast("long").alias("batch_id"), "load_date").agg(
-            F.min(time).alias("first_time"), F.max(time).alias("last_time")
+        return self.arrivals("observations")
+
+    def _record_loads(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Widen the loads' time ranges by ``rows``; doing so twice changes nothing."""
+        ranges = rows.selectExpr("load_date", f"{batch_id}L", "valid_time", "valid_time")
+        loads = self.loads.read().drop("mark").union(ranges).groupBy("load_date").agg(
+            F.min("first_batch").alias("first_batch"),
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
         )
-        self.loads.append_batch(ranges, batch_id)
-        marks, base_time = self._marks(batch_id)
-        rows = batch.join(marks, "load_date")
-        self.late.append_batch(rows.where(time <= F.col("mark")), batch_id)
+        earlier_days = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+        self.loads.replace(loads.withColumn("mark", F.max("last_time").over(earlier_days)))
+        return self.loads.read()
 
-        on_time = rows.where(F.isnull("mark") | (time > F.col("mark")))
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        known = self.loads.read().where(F.col("first_batch") < batch_id)
+        days_known, open_date = known.agg(F.count("*"), F.max("load_date")).first()
+        rows = batch.withColumn("load_date", F.greatest(F.to_date("loaded_at"), F.lit(open_date)))
+        loads = self._record_loads(rows, batch_id)
+        days, base_time = loads.agg(F.count("*"), F.min_by("first_time", "load_date")).first()
+        rows = rows.join(broadcast_if_small(loads.select("load_date", "mark"), days), "load_date")
+        self.late.append_batch(rows.where("valid_time <= mark"), batch_id)
+
+        on_time = rows.where("mark IS NULL OR valid_time > mark")
         self.locations.register(on_time)
+        locations = self.locations.lookup()
+        if days_known == 1:
+            # While the first load is open, its earliest time and so every hour index can move.
+            stored = self.processed.read().drop(*FEATURES)
+            self.processed.replace_partitions(with_features(stored, base_time, locations))
         readings = latest_readings(on_time, (*MEASURED, *STATIC, "load_date"))
-        processed = with_features(readings, base_time, self.locations.lookup())
-        self.processed.append_batch(processed, batch_id)
+        featured = with_features(readings, base_time, locations)
+        self.processed.keep_highest(featured, READING_KEY, F.col("obs_id"))
 
     def result(self) -> DataFrame:
         return self.processed.read()

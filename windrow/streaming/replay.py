@@ -1,12 +1,13 @@
-"""Backfill: feed stored history through a streaming job in several micro-batches."""
+"""Feeding stored tables through a streaming job, in the order in which their rows arrived."""
 
-import math
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from windrow.sources.catalog import read_table, table_path
-from windrow.sources.filesystem import pending_name
+from windrow.sources.catalog import SCHEMAS, table_path
+from windrow.sources.filesystem import Folder, file_states, literal, pending_name
 from windrow.streaming.job import StreamJob
 from windrow.workspace import cores
 
@@ -14,6 +15,8 @@ from windrow.workspace import cores
 _SIZE_ACCURACY = 100
 # A delivery gets a file for each core, unless those would have fewer rows than this.
 _MIN_ROWS_PER_FILE = 50_000
+# With each intake goes a list of the tables' files as they were at the time.
+_FILES = "_files.json"
 
 
 def _with_delivery(rows: DataFrame, arrival: Column, deliveries: int) -> DataFrame:
@@ -24,46 +27,65 @@ def _with_delivery(rows: DataFrame, arrival: Column, deliveries: int) -> DataFra
     return rows.withColumn("ends", ends).withColumn("delivery", delivery).drop("ends")
 
 
-def _write_backlog(job: StreamJob, tables: dict[str, DataFrame], deliveries: int) -> None:
-    pending = pending_name()
-    job.folder.create(pending)
-    for table, rows in tables.items():
-        per_file = max(_MIN_ROWS_PER_FILE, rows.count() // (deliveries * cores(job.spark)))
-        writer = rows.drop(*job.unused_columns).write.option("maxRecordsPerFile", per_file)
-        writer.partitionBy("delivery").parquet(job.folder.path(f"{pending}/{table}"))
-        job.folder.create(f"inbox/{table}")
-    job.folder.rename(pending, "backlog")
+def _unseen_rows(job: StreamJob, path: str, table: str, now: dict, before: dict) -> DataFrame:
+    """The rows of the files that are new or have changed, less those that the job has had."""
+    schema, root = StructType.fromDDL(SCHEMAS[table]), Folder(job.spark, path).uri
+    files = [literal(file) for file, _ in now.items() - before.items()]
+    # Only with the table's folder as a base does Spark take columns from the names of subfolders.
+    reader = job.spark.read.schema(schema).options(**{} if root in now else {"basePath": root})
+    rows = reader.parquet(*files).select(schema.names)
+    if before.items() <= now.items():
+        return rows
+    had = [job.folder.path(name) for name in job.folder.glob(f"inbox/{table}/intake-*")]
+    earlier = job.spark.read.schema(schema).parquet(*had)
+    return rows.drop(*job.unused_columns).exceptAll(earlier.drop(*job.unused_columns))
 
 
-def replay(job: StreamJob, data_dir: str, deliveries: int, **arrivals: Column) -> DataFrame:
-    """Run ``job`` over whole stored tables in ``deliveries`` batches and return its result.
+def _take_in(job: StreamJob, data_dir: str, deliveries: int, arrivals: dict[str, Column]) -> None:
+    """Add what the tables have gained since the last intake to the backlog, in one step."""
+    folder, pending = job.folder, pending_name()
+    intakes = folder.glob("backlog/intake-*")
+    before = folder.read_json(f"{intakes[-1]}/{_FILES}") if intakes else {}
+    now = {table: file_states(job.spark, table_path(data_dir, table)) for table in arrivals}
+    gained = [table for table in now if now[table].items() - before.get(table, {}).items()]
+    if not gained:
+        return
+    for table in gained:
+        path = table_path(data_dir, table)
+        rows = _unseen_rows(job, path, table, now[table], before.get(table, {}))
+        per_file = max(_MIN_ROWS_PER_FILE, rows.count() // (deliveries * cores(job.spark)))
+        rows = _with_delivery(rows, arrivals[table], deliveries).drop(*job.unused_columns)
+        writer = rows.write.option("maxRecordsPerFile", per_file).partitionBy("delivery")
+        writer.parquet(folder.path(f"{pending}/{table}"))
+        folder.create(f"inbox/{table}")
+    folder.write_json(f"{pending}/{_FILES}", before | {table: now[table] for table in gained})
+    folder.create("backlog")
+    folder.rename(pending, f"backlog/intake-{len(intakes):08d}")
 
-    Each keyword names a table and gives the time at which its rows arrived. A table of many files
-    is streamed where it lies, and a later replay takes the files that were added since. One with
-    too few files, or whose order matters, is first cut by arrival into a backlog; the job resumes
-    from its saved progress as each part is moved to the inbox. A stopped replay can be repeated.
-    """
-    folder = job.folder
-    tables = {table: read_table(job.spark, data_dir, table) for table in arrivals}
-    files = {table: len(rows.inputFiles()) for table, rows in tables.items()}
-    resumed = bool(folder.glob("backlog"))
-    if not resumed:
-        to_cut = {
-            table: _with_delivery(rows, arrivals[table], deliveries)
-            for table, rows in tables.items()
-            if files[table] < max(2, deliveries) or job.depends_on_arrival_order
-        }
-        _write_backlog(job, to_cut, deliveries)
 
-    in_place = [table for table in tables if not folder.glob(f"backlog/{table}")]
-    for table in in_place:
-        job.follow(table, table_path(data_dir, table), math.ceil(files[table] / deliveries))
-    if resumed or in_place:
+def _work_off(job: StreamJob) -> None:
+    """Move the backlog to the inbox, one delivery of all tables at a time, and process each."""
+    moves = defaultdict(dict)
+    for name in job.folder.glob("backlog/*/*/delivery=*"):
+        _, intake, table, delivery = name.split("/")
+        number = int(delivery.partition("=")[2])
+        moves[intake, number][name] = f"inbox/{table}/{intake}-{number}"
+    for turn in sorted(moves):
+        for name, new_name in moves[turn].items():
+            job.folder.rename(name, new_name)
         job.catch_up()
 
-    numbers = {int(name.rpartition("=")[2]) for name in folder.glob("backlog/*/delivery=*")}
-    for number in sorted(numbers):
-        for name in folder.glob(f"backlog/*/delivery={number}"):
-            folder.rename(name, name.replace("backlog", "inbox", 1))
+
+def replay(job: StreamJob, data_dir: str, deliveries: int, **arrivals: Column) -> DataFrame:
+    """Run ``job`` over the rows of stored tables that it has not had yet; return its result.
+
+    Each keyword names a table and gives the time at which its rows arrived. The rows are cut by
+    that into ``deliveries`` micro-batches, however the table is laid out. A later replay reads only
+    the files that were added or rewritten since, and first finishes a replay that was stopped.
+    """
+    if job.folder.has("backlog"):
         job.catch_up()
+        _work_off(job)
+    _take_in(job, data_dir, deliveries, arrivals)
+    _work_off(job)
     return job.result()

@@ -9,21 +9,20 @@ from windrow.operators.dedup import latest
 from windrow.operators.early_stopping import stopping_states
 from windrow.settings import PATIENCE, PHASES, Phase
 from windrow.sources.epoch_logs import EPOCH, RUN, file_values
-from windrow.sources.tables import PartitionedLog, PartitionedTable
-from windrow.streaming.job import StreamJob
+from windrow.sources.tables import PartitionedTable
+from windrow.streaming.job import StreamJob, cached
 
 _RUN_FIELDS = "experiment_id bigint, phase string, lr_label string"
 _LOSSES = f"{_RUN_FIELDS}, epoch int, file_id bigint, val_loss double"
 _STATUS = f"{_RUN_FIELDS}, best_epoch int, best_val_loss double, waited int, should_stop boolean"
-# Experiments that are active together have neighbouring ids and so share a partition.
-_BY_EXPERIMENTS = "pmod(experiment_id div 1000, 64)"
+_BY_EXPERIMENTS = "pmod(experiment_id, 64)"
 
 
 class EarlyStopMonitor(StreamJob):
     """Keeps in ``run_status`` each run's best epoch, its wait and whether it should stop.
 
-    An epoch that comes late or again changes every later decision. So each file's loss is kept in
-    ``losses``, and the rule is applied anew to the partitions that a micro-batch has touched.
+    An epoch that comes late or again changes every later decision. So each epoch's loss is kept in
+    ``losses``, and the rule is applied anew to the runs that a micro-batch has touched.
     """
 
     def __init__(
@@ -35,21 +34,20 @@ class EarlyStopMonitor(StreamJob):
     ):
         super().__init__(spark, path)
         self.phases, self.patience = phases, patience
-        self.losses = PartitionedLog(spark, f"{path}/losses", _LOSSES, _BY_EXPERIMENTS)
+        self.losses = PartitionedTable(spark, f"{path}/losses", _LOSSES, _BY_EXPERIMENTS)
         self.status = PartitionedTable(spark, f"{path}/run_status", _STATUS, _BY_EXPERIMENTS)
 
     def stream(self) -> DataFrame:
         return file_values(self.arrivals("epoch_files"), val_loss="val/loss")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.losses.append_batch(batch, batch_id)
-        if not touched:
-            return
         deltas = (F.when(F.col("phase") == phase.name, phase.min_delta) for phase in self.phases)
-        epochs = latest(self.losses.read(touched), EPOCH, "file_id")
-        epochs = epochs.withColumn("min_delta", F.coalesce(*deltas, F.lit(0.0)))
-        states = stopping_states(epochs, RUN, self.patience)
-        self.status.replace_partitions(states.withColumn("should_stop", F.isnotnull("stop_epoch")))
+        with cached(latest(batch, EPOCH, "file_id")) as arrived:
+            touched = self.losses.keep_highest(arrived, EPOCH, F.col("file_id"))
+            epochs = self.losses.read(touched).join(arrived, list(RUN), "left_semi")
+            epochs = epochs.withColumn("min_delta", F.coalesce(*deltas, F.lit(0.0)))
+            states = stopping_states(epochs, RUN, self.patience)
+            self.status.upsert(states.withColumn("should_stop", F.isnotnull("stop_epoch")), RUN)
 
     def result(self) -> DataFrame:
         return self.status.read()

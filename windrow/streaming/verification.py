@@ -3,26 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.scores import wind_scores
+from windrow.functions.keys import key_point, point_key
+from windrow.functions.scores import all_finite, pooled_scores, wind_scores
 from windrow.functions.times import hours
-from windrow.operators.forecasts import dated_pairs, step_in_range
-from windrow.settings import WindowShape
-from windrow.sources.catalog import POINT_FIELDS
-from windrow.sources.tables import BY_DATE, PartitionedLog, SnapshotTable
+from windrow.operators.dedup import latest
+from windrow.operators.forecasts import step_in_range
+from windrow.settings import WIND, WindowShape
+from windrow.sources.tables import BY_DATE, BY_DATE_AND_ZONE, BY_ZONE, PartitionedTable
 from windrow.streaming.job import NOT_WIND, StreamJob
 
-_WIND_FIELDS = f"valid_time timestamp_ntz, {POINT_FIELDS}, u10 double, v10 double"
+_TARGET = ["valid_time", "key"]
+_WIND_FIELDS = "valid_time timestamp_ntz, key bigint, latitude double, u10 double, v10 double"
 _OBSERVED = f"obs_id bigint, {_WIND_FIELDS}"
 _ISSUED = f"forecast_id bigint, model_name string, step int, {_WIND_FIELDS}"
-_SCORES = "model_name string, step int, valid_date date, pairs bigint, rmse double, mae double"
+_SCORES = (
+    "model_name string, step int, valid_date date, zone bigint, "
+    "pairs bigint, rmse double, mae double"
+)
+
+
+def _file(table: PartitionedTable, batch: DataFrame, key: list[str], row_id: str) -> set[str]:
+    """Store the batch's rows of one table, and return the partitions that they fall in."""
+    own = batch.where(F.isnotnull(row_id)).withColumn("key", point_key())
+    winners = latest(own.select(*key, row_id, *WIND), key, row_id).withColumns(key_point())
+    return table.keep_highest(winners, key, F.col(row_id))
 
 
 class VerificationStream(StreamJob):
-    """Keeps the wind errors per model, step and observed date in ``scores``.
+    """Keeps the wind errors per model, step, observed date and zone of latitude in ``scores``.
 
     A step is a clock hour here. A stream-stream join could not take back a pair once either side is
-    revised. So both sides are filed under the date that they speak about, where forecasts wait for
-    their observations, and each micro-batch scores afresh the touched dates that have both.
+    revised. So both sides are filed under the date and zone that they speak about, where forecasts
+    wait for their observations, and each micro-batch scores afresh the partitions that it touches.
     """
 
     unused_columns = NOT_WIND
@@ -30,9 +42,10 @@ class VerificationStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, shape: WindowShape = WindowShape()):
         super().__init__(spark, path)
         self.shape = shape
-        self.observed = PartitionedLog(spark, f"{path}/observed", _OBSERVED, BY_DATE)
-        self.issued = PartitionedLog(spark, f"{path}/issued", _ISSUED, BY_DATE)
-        self.scores = SnapshotTable(spark, f"{path}/scores", _SCORES)
+        self.observed = PartitionedTable(spark, f"{path}/observed", _OBSERVED, BY_DATE_AND_ZONE)
+        self.issued = PartitionedTable(spark, f"{path}/issued", _ISSUED, BY_DATE_AND_ZONE)
+        alike = "concat(valid_date, '_', zone)"
+        self.scores = PartitionedTable(spark, f"{path}/scores", _SCORES, alike)
 
     def stream(self) -> DataFrame:
         target = F.col("init_time") + hours(F.col("step") * self.shape.stride)
@@ -42,17 +55,20 @@ class VerificationStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        dates = self.issued.append_batch(batch.where(F.isnotnull("forecast_id")), batch_id)
-        dates |= self.observed.append_batch(batch.where(F.isnotnull("obs_id")), batch_id)
-        dates &= self.issued.partitions() & self.observed.partitions()
-        if not dates:
+        touched = _file(self.issued, batch, [*_TARGET, "step", "model_name"], "forecast_id")
+        touched |= _file(self.observed, batch, _TARGET, "obs_id")
+        touched &= self.issued.partitions() & self.observed.partitions()
+        if not touched:
             return
-        scores = (
-            dated_pairs(self.issued.read(dates), self.observed.read(dates))
-            .groupBy("model_name", "step", F.expr(BY_DATE).alias("valid_date"))
-            .agg(*wind_scores())
-        )
-        self.scores.replace_where(F.col("valid_date").cast("string").isin(dates), scores)
+        truth = self.observed.read(touched).selectExpr(*_TARGET, "u10 AS true_u", "v10 AS true_v")
+        # Unusable pairs stay as nulls, so that a partition is rewritten when its last pair goes.
+        usable = all_finite(*WIND, "true_u", "true_v")
+        errors = {f"d{axis}": F.when(usable, F.expr(f"{axis}10 - true_{axis}")) for axis in "uv"}
+        place = F.expr(BY_DATE).alias("valid_date"), F.expr(BY_ZONE).alias("zone")
+        pairs = self.issued.read(touched).join(truth, _TARGET).withColumns(errors)
+        scores = pairs.groupBy("model_name", "step", *place).agg(*wind_scores())
+        self.scores.replace_partitions(scores)
 
     def result(self) -> DataFrame:
-        return self.scores.read()
+        zones = self.scores.read().where("pairs > 0")
+        return zones.groupBy("model_name", "step", "valid_date").agg(*pooled_scores())
