@@ -45,7 +45,7 @@ def suffix_array(block: np.ndarray, depth: int) -> np.ndarray:
 def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     """How many bytes each sorted suffix shares with the one before it, counted up to ``limit``.
 
-    The suffixes that begin with one string fill an interval of rows. Round ``n`` puts every
+    The suffixes that begin with one string fill an interval of rows. Level ``n`` puts every
     possible byte in front of the strings of length ``n``. An interval that ends where none ended
     before has ``n`` bytes in common with the next row, and only such intervals are extended again.
     """

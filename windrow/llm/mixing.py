@@ -35,7 +35,7 @@ def source_targets(sources: DataFrame, share: float, max_repeats: float) -> Data
 
     The sources divide ``share`` of their total size by weight. None gets more than ``max_repeats``
     times its size; the excess is divided among the others, again and again, as far as they can take
-    it. Only three sums per round leave the cluster, so there may be any number of sources.
+    it. Only three sums at a time leave the cluster, so there may be any number of sources.
     """
     ceiling, weight = F.col("source_size") * float(max_repeats), F.col("weight")
     level = 0.0

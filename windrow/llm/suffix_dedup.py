@@ -27,6 +27,7 @@ from windrow.llm.batches import bytes_of, ranges, text_batches, whole_groups
 from windrow.llm.documents import KEY, key_columns, whole_text, with_findings
 from windrow.llm.expressions import let, without_spans
 from windrow.llm.hashing import KarpRabin
+from windrow.operators.dedup import latest
 from windrow.workspace import stored
 
 _SCAN_BYTES = 1 << 16
@@ -123,11 +124,11 @@ def _shared_pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFra
 
 
 def _cut_out(texts: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The bytes of each distinct piece, from any one of its occurrences, and their number."""
-    anywhere = [F.first(name).alias(name) for name in (*KEY, "start", "length")]
+    """The bytes of each distinct piece, from one document that holds it, and its ``copies``."""
+    # A hash picks the document, so that a task which runs again sends the piece the same way.
+    drawn = pieces.withColumnRenamed("copies", "own").withColumn("draw", F.xxhash64(*KEY))
     wanted = (
-        pieces.groupBy(_PIECE)
-        .agg(F.sum("copies").alias("copies"), *anywhere)
+        latest(drawn, _PIECE, "draw", copies=F.sum("own"))
         .groupBy(F.col("doc_id").alias("holder"), F.col("edition").alias("its_edition"))
         .agg(F.collect_list(F.struct(*_PIECE, "copies", "start", "length")).alias("pieces"))
     )
