@@ -2,6 +2,7 @@
 
 import re
 from itertools import groupby
+from operator import itemgetter
 
 import duckdb
 import pyarrow.parquet as pq
@@ -47,16 +48,16 @@ def test_the_line_query_matches_its_sql(spark, small_dir):
     assert same(queries.common_lines(spark, small_dir).collect(), expected)
 
 
-def plain_passages(rows: list[tuple], min_words: int) -> list[tuple]:
+def plain_passages(rows: list[tuple], unit: bytes, min_words: int) -> list[tuple]:
     first, results = {}, {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         data, units = (text or "").encode(), []
-        for line in re.finditer(rb"[^\n]*\n|[^\n]+", data):
+        for line in re.finditer(unit, data):
             if words := tuple(line[0].decode().lower().encode().split()):
                 units.append((words in first, line.span(), len(words), first.get(words)))
                 first.setdefault(words, (doc_id, line.start()))
-        runs = [list(run) for later, run in groupby(units, lambda unit: unit[0]) if later]
-        runs = [run for run in runs if sum(unit[2] for unit in run) >= min_words]
+        runs = [list(run) for later, run in groupby(units, itemgetter(0)) if later]
+        runs = [run for run in runs if sum(map(itemgetter(2), run)) >= min_words]
         spans = [(run[0][1][0], run[-1][1][1], *run[0][3]) for run in runs]
         for start, stop, *_ in reversed(spans):
             data = data[:start] + data[stop:]
@@ -69,7 +70,7 @@ def test_every_later_line_goes_with_its_offsets(spark):
     rows = odd_rows() + [(2, f"{a.upper()}\r\n\n {b}\nnew\n{a}"), (1, f"{a}\n{b}\n{a}\n")]
     result = collected(remove_repeated_passages(corpus(spark, rows), min_words=0))
     found = [(row.doc_id, list(map(tuple, row.removed)), row.text) for row in result]
-    assert same(found, plain_passages(rows, 0))
+    assert same(found, plain_passages(rows, rb".*\n?", 0))
     assert {row.doc_id: row.text for row in result}[2] == "new\n"
 
 
@@ -80,11 +81,19 @@ def test_paragraphs_stay_in_the_best_ranked_document(spark):
     assert same(result.select("doc_id", "text").collect(), [(1, "one\n\nend"), rows[1], (None, "")])
 
 
+def test_sentences_find_a_passage_inside_a_line_and_spare_a_stock_phrase(spark):
+    opening, rest = prose(1, 8), " ".join(f"{prose(n, 9)}." for n in range(2, 8))
+    rows = [(n, f"Thank you. Text {n} has {opening}! {rest} and ends {n}\nbye") for n in (1, 2)]
+    result = remove_repeated_passages(corpus(spark, rows), "sentence").select("doc_id", "text")
+    assert same(result.collect(), [rows[0], (2, rows[1][1].replace(f"{rest} ", ""))])
+
+
 def test_the_passage_query_matches_a_sequential_pass(spark, small_dir):
     table = pq.read_table(f"{small_dir}/documents.parquet").to_pydict()
     result = queries.repeated_passages(spark, small_dir).collect()
     found = [(row.doc_id, list(map(tuple, row.removed)), row.kept_text) for row in result]
-    assert same(found, plain_passages(list(zip(table["doc_id"], table["text"])), 50))
+    rows = list(zip(table["doc_id"], table["text"]))
+    assert same(found, plain_passages(rows, rb".*?[.!?]+ *|.+", 40))
     assert 0 < sum(row.n_spans > 0 for row in result) < len(result) / 2
 
 

@@ -7,8 +7,13 @@ from windrow.llm.documents import KEY, by_id, key_columns, whole_text, with_find
 from windrow.llm.expressions import digest, let, running_sums, without_spans
 from windrow.workspace import stored
 
-# A unit ends with its separator, so the units of a text add up to it.
-UNIT_PATTERNS = {"line": r"[^\n]*\n|[^\n]+", "paragraph": r"(?s).+?(?:\n\s*\n|\z)"}
+# The units of a text add up to it. Sentences are lines cut after their full stops, which also finds
+# a passage that was pasted into the middle of a line.
+UNIT_PATTERNS = {
+    "paragraph": r"(?s).+?(?:\n\s*\n|\z)",
+    "line": r"[^\n]*\n|[^\n]+",
+    "sentence": r"[^\n.!?。]*+[.!?。]++ *+|[^\n]++|\n",
+}
 
 
 def _units(text: Column, pattern: str) -> Column:
@@ -48,7 +53,7 @@ def _later_occurrences(docs: DataFrame, pattern: str, rank: Column) -> DataFrame
 def remove_repeated_passages(
     docs: DataFrame, unit: str = "line", min_words: int = 50, rank: Column | str = "doc_id"
 ) -> DataFrame:
-    """Remove the lines or paragraphs that occurred before, in this document or in another.
+    """Remove the paragraphs, lines or sentences that occurred before, here or elsewhere.
 
     Units are equal if they differ only in case and white space. The occurrence that stays is the
     first by ``rank`` (nulls last), then ``doc_id`` (nulls last), the text's hash and position.

@@ -60,8 +60,13 @@ def token_counts(spark: SparkSession, data_dir: str, model_file: str | None = No
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines, 50 words or longer, that occurred before."""
-    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    """Each document without the passages that occurred before, and where they were.
+
+    Lines are hashed sentence by sentence. Forty words of whole sentences are what is left to see of
+    a passage of over fifty that was pasted into the middle of another sentence.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    cleaned = remove_repeated_passages(docs, unit="sentence", min_words=40)
     return cleaned.select(
         "doc_id",
         span_bytes(F.col("removed")).alias("n_removed"),
