@@ -38,6 +38,17 @@ def test_sharing_prefixes_changes_no_count(texts):
     assert counts.tolist() == [plain_count(text) for text in texts]
 
 
+@settings(deadline=None, max_examples=40)
+@given(st.lists(st.text("abé😀", min_size=60, max_size=90), max_size=40))
+def test_deep_branches_go_on_from_the_scores_of_their_node(texts):
+    counts = count_tokens(pa.array(texts, pa.string()), Vocabulary(PIECES, byte_fallback=True))
+    assert counts.tolist() == [plain_count(text) for text in texts]
+
+
+def test_a_very_long_text_without_spaces_is_counted_whole():
+    assert count_tokens(pa.array(["bab" * 200_000]), Vocabulary(PIECES)).tolist() == [200_000]
+
+
 @pytest.fixture(scope="module")
 def unigram_file(tmp_path_factory) -> str:
     """The public vocabulary as a unigram model, with the probabilities that we give its pieces."""

@@ -4,11 +4,12 @@ A *pre-token* is a run of spaces and the other characters up to the next space;
 SentencePiece vocabulary crosses its ends. Each task inserts the distinct pre-tokens of a few
 megabytes of text into a trie, one depth at a time. A node holds the forward score and the token
 count of the best segmentation of its prefix, and a pre-token's count is that of its last node.
-Tries are local to a task, because shuffling every word would cost more than it saves.
+Tries are local to a task, because shuffling every word would cost more than it saves. The few
+branches that go on far below the others are followed one at a time, from their node's scores.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,8 @@ from windrow.llm.batches import bounds_of, bytes_of, text_slices, texts_of
 _SPACE_MARK = "▁"
 _CHAR_BITS = 21
 _TRIE_BYTES = 1 << 21
+# Below this depth, array operations no longer pay for so few branches. Neither changes a count.
+_DEEP, _FEW_BRANCHES = 64, 32
 # How far SentencePiece scores an unknown character below the least likely piece.
 _UNKNOWN_PENALTY = 10.0
 # The first code points that take two, three and four bytes in UTF-8.
@@ -44,6 +47,7 @@ class Vocabulary:
                     states[piece[: length + 1]] = len(edges)
                     edges.append(states[piece[:length]] << _CHAR_BITS | ord(char))
         self._edges = pd.Index(edges)
+        self._targets = {edge: state for state, edge in enumerate(edges)}
         self.scores = np.array([*(scores.get(prefix, -np.inf) for prefix in states), -np.inf])
         self.unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self.byte_fallback = byte_fallback
@@ -64,6 +68,25 @@ class Vocabulary:
         """What each character counts if no piece covers it."""
         return 1 + self.byte_fallback * np.searchsorted(_UTF8_STEPS, chars, "right")
 
+    def follow(self, begun: Iterable[tuple[int, float, int]], chars: np.ndarray) -> int:
+        """The token count at the end of a branch of ``chars``.
+
+        ``begun`` has the state, forward score and count of its node's open pieces, shortest first.
+        """
+        gain, count = self.scores.item, 0
+        for char, unknown in zip(chars.tolist(), self.unknown_tokens(chars).tolist()):
+            best, going_on = None, []
+            for state, score, tokens in begun:
+                if (state := self._targets.get(state << _CHAR_BITS | char, -1)) >= 0:
+                    going_on.append((state, score, tokens))
+                total = score + gain(state)
+                if best is None and total == -math.inf:
+                    best, count = score + self.unknown_score, tokens + unknown
+                elif best is None or total > best:
+                    best, count = total, tokens + 1
+            begun = [(0, best, count), *going_on]
+        return count
+
 
 def read_pieces(model_file: str) -> tuple[dict[str, float], bool]:
     """A SentencePiece model's pieces with their log-probabilities, and if it falls back on bytes.
@@ -95,7 +118,9 @@ def terminal_counts(pretokens: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     # back: its state, and the forward score and token count of the ancestor at which it began.
     states, scores, tokens = (np.zeros((1, 1), kind) for kind in (np.int64, np.float64, np.int32))
     unfinished, at, node = np.arange(len(pretokens)), bounds[:-1], np.zeros_like(counts)
-    while len(unfinished):
+    depth = 0
+    while len(unfinished) > (_FEW_BRANCHES if depth >= _DEEP else 0):
+        depth += 1
         node, edges = pd.factorize(node << _CHAR_BITS | chars[at])
         parent, char = np.divmod(edges, 1 << _CHAR_BITS)
         states = vocabulary.step(states[parent], char)
@@ -117,6 +142,10 @@ def terminal_counts(pretokens: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
         ends = at + 1 == bounds[unfinished + 1]
         counts[unfinished[ends]] = count[node[ends]]
         unfinished, at, node = unfinished[~ends], at[~ends] + 1, node[~ends]
+
+    for pretoken, start, row in zip(unfinished, at, node):
+        begun = zip(states[row].tolist(), scores[row].tolist(), tokens[row].tolist())
+        counts[pretoken] = vocabulary.follow(begun, chars[start : bounds[pretoken + 1]])
     return counts
 
 
