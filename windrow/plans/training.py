@@ -15,7 +15,7 @@ from windrow.operators.time_axis import TimeAxis
 from windrow.plans import scoring
 from windrow.plans.datasets import split_store
 from windrow.settings import PHASES, POINT, WIND, Contenders, Phase, SplitShares, WindowShape
-from windrow.sources.catalog import read_table
+from windrow.sources.inputs import read_forecasts
 from windrow.sources.tables import publish, publish_once
 from windrow.sources.text_files import TextFolder
 from windrow.workspace import local_table, new_folder
@@ -122,7 +122,7 @@ def fit_forecast_bias_correction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, fit_percent: int = 70
 ) -> DataFrame:
     """Learn linear ``corrections`` of each model's wind on earlier starts; test on later ones."""
-    pairs = wind_pairs(read_table(spark, data_dir, "forecasts"), *split_store(spark, data_dir))
+    pairs = wind_pairs(read_forecasts(spark, data_dir), *split_store(spark, data_dir))
     fitted = regression.fit_bias_corrections(pairs, fit_percent)
     return publish(fitted, f"{out_dir or new_folder(spark, 'bias')}/corrections")
 
