@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, observation, write_table
+from tests.support import assert_matches_sql, hour, observation, write_table
 from windrow import workspace
 from windrow.operators import series
+from windrow.operators.forecasts import wind_pairs
 from windrow.operators.readings import latest_readings
 from windrow.plans import datasets, scoring, store
 from windrow.plans.registry import all_jobs
@@ -38,6 +39,8 @@ def nothing_is_small(spark, many_partitions, monkeypatch):
         "skill_against_all_baselines",
         "validation_comparison_map",
         "useful_horizon_by_point",
+        "model_leaderboard",
+        "worst_forecast_windows",
         "upsert_observations",
         "rank_result_files",
     ],
@@ -48,6 +51,56 @@ def test_results_hold_without_any_broadcast(spark, odd_dir, nothing_is_small, ca
     assert_matches_sql(result, job, odd_dir)
 
 
+def shuffles_of_forecasts(rows, capsys) -> int:
+    """How many shuffles lie between the scan of the forecasts and the result."""
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan parquet [forecast_id") == 1
+    return plan.partition("FileScan parquet [forecast_id")[0].count("Exchange")
+
+
+@pytest.mark.parametrize("with_persistence", [False, True])
+def test_pairing_shuffles_the_forecasts_once(
+    spark, odd_dir, nothing_is_small, monkeypatch, capsys, with_persistence
+):
+    # The time axis stays small however many points there are.
+    observations, axis = datasets.split_store(spark, odd_dir)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", axis.size)
+    forecasts = read_table(spark, odd_dir, "forecasts")
+    pairs = wind_pairs(forecasts, observations, axis, with_persistence=with_persistence)
+    assert "SortMergeJoin" in plan_of(pairs, capsys)
+    assert shuffles_of_forecasts(pairs, capsys) == 1
+
+
+@pytest.fixture
+def little_is_skewed(spark):
+    names = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
+    for name in names:
+        spark.conf.set(f"spark.sql.adaptive.{name}", "1k")
+    yield
+    for name in names:
+        spark.conf.unset(f"spark.sql.adaptive.{name}")
+
+
+def test_pairing_splits_a_much_repeated_forecast_and_reaches_across_blocks(
+    spark, tmp_path, nothing_is_small, little_is_skewed, capsys
+):
+    hours = range(series.BLOCK_SIZE + 9)
+    readings = [observation(at, at, u10=float(at), v10=at / 2) for at in hours]
+    write_table(tmp_path, "static_points", [])
+    write_table(tmp_path, "observations", readings)
+    issued = [(at, step) for at in hours[-20:] for step in (1, 12)] + [(hours[-10], 3)] * 3000
+    common = {"model_name": "tuned", "latitude": 40.0, "longitude": 0.0, "v10": 1.0}
+    rows = [
+        common | {"forecast_id": number, "init_time": hour(at), "step": step, "u10": number / 7}
+        for number, (at, step) in enumerate(issued)
+    ]
+    data_dir = write_table(tmp_path, "forecasts", rows)
+    result = scoring.skill_by_terrain(spark, data_dir)
+    assert_matches_sql(result, "skill_by_terrain", data_dir)
+    assert "skew=true" in plan_of(result, capsys)
+
+
 def test_repeats_are_combined_before_the_shuffle(spark, odd_dir, capsys):
     plan = plan_of(latest_readings(read_table(spark, odd_dir, "observations"), ["u10"]), capsys)
     steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)

@@ -99,17 +99,22 @@ def worst_starts(pairs: DataFrame, places: int) -> DataFrame:
 
 def leaderboard(pairs: DataFrame, axis: TimeAxis) -> DataFrame:
     """The models ranked within each start and step, with the share of points that each covers."""
-    contest, start = ["init_pos", "step"], key_position().alias("init_pos")
-    scores = pairs.groupBy(start, "step", "model_name").agg(*wind_scores())
-    points = pairs.select("key", "step").distinct().groupBy(start, "step").count()
-    ranking = Window.partitionBy(contest).orderBy(_rankable(F.col("rmse")), "model_name")
-    return axis.with_time(scores.join(points, contest), "init_time", F.col("init_pos")).select(
+    # Each point is counted under its first model. Pairs joined by block need no shuffle for that.
+    rivals = Window.partitionBy("key", "step", "block").orderBy("model_name")
+    scores = (
+        pairs.withColumn("is_first", F.row_number().over(rivals) == 1)
+        .groupBy(key_position().alias("init_pos"), "step", "model_name")
+        .agg(*wind_scores(), F.count_if("is_first").alias("points"))
+    )
+    contest = Window.partitionBy("init_pos", "step")
+    ranking = contest.orderBy(_rankable(F.col("rmse")), "model_name")
+    return axis.with_time(scores, "init_time", F.col("init_pos")).select(
         "init_time",
         "step",
         "model_name",
         "pairs",
         "rmse",
-        (F.col("pairs") / F.col("count")).alias("coverage"),
+        (F.col("pairs") / F.sum("points").over(contest)).alias("coverage"),
         F.row_number().over(ranking).alias("place"),
     )
 
@@ -146,7 +151,9 @@ def rmse_gains(contender_pairs: DataFrame, axis: TimeAxis) -> DataFrame:
     return axis.with_time(gains, "init_time", F.col("init_pos")).select("init_time", "step", "gain")
 
 
-def point_report(processed: DataFrame, pairs: DataFrame, axis: TimeAxis) -> DataFrame:
+def point_report(
+    processed: DataFrame, pairs: DataFrame, axis: TimeAxis, shape: WindowShape
+) -> DataFrame:
     """Per split and point: its processed readings, and the pairs whose target is one of them."""
     key = ["split", *POINT]
     readings = axis.place(processed).groupBy(*key, "location_id").agg(
@@ -154,6 +161,6 @@ def point_report(processed: DataFrame, pairs: DataFrame, axis: TimeAxis) -> Data
         F.avg("elevacion_m").alias("mean_elevacion_m"),
         F.avg("u10").alias("mean_u10"),
     )
-    targets = pairs.withColumn("key", F.col("observed_key")).withColumn("t_pos", key_position())
+    targets = pairs.withColumn("t_pos", key_position() + F.col("step") * shape.stride)
     errors = targets.withColumns(axis.in_split()).groupBy(key).agg(*wind_scores()[:2])
     return readings.join(errors, key, "left").fillna({"pairs": 0})

@@ -4,7 +4,7 @@ Forecasts are grouped and joined by ``key``, which stands for their start time *
 single start or model may hold a large share of all forecasts, but is then spread over all points.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +16,12 @@ from windrow.functions.scores import all_finite
 from windrow.functions.times import in_period
 from windrow.operators.dedup import latest
 from windrow.operators.readings import keyed_readings, point_keys
+from windrow.operators.series import BLOCK_SIZE, ahead, open_blocks
 from windrow.operators.time_axis import TimeAxis
 from windrow.settings import MODELLED, WIND, Contenders, WindowShape
-from windrow.workspace import broadcast_if_small, measured
+from windrow.workspace import broadcast_if_small, is_small, measured, stored
+
+_IDENTITY = ["key", "step", "model_name"]
 
 
 def step_in_range(shape: WindowShape) -> Column:
@@ -26,13 +29,18 @@ def step_in_range(shape: WindowShape) -> Column:
     return F.col("step").between(1, shape.steps)
 
 
+def _keyed_rows(
+    forecasts: DataFrame, axis: TimeAxis, shape: WindowShape, values: Sequence[str]
+) -> DataFrame:
+    rows = axis.keyed(forecasts.where(step_in_range(shape)), "init_time")
+    return rows.select(*_IDENTITY, "forecast_id", *values)
+
+
 def keyed_forecasts(
     forecasts: DataFrame, axis: TimeAxis, shape: WindowShape, values: Sequence[str]
 ) -> DataFrame:
     """The ``values`` written last for each ``model_name``, ``step`` and ``key`` of a start."""
-    key = ["key", "step", "model_name"]
-    rows = axis.keyed(forecasts.where(step_in_range(shape)), "init_time")
-    return latest(rows.select(*key, "forecast_id", *values), key, "forecast_id")
+    return latest(_keyed_rows(forecasts, axis, shape, values), _IDENTITY, "forecast_id")
 
 
 def side_by_side(
@@ -63,18 +71,39 @@ def contender_errors(observed: Sequence[Column]) -> dict[str, Column]:
     return errors
 
 
-def _observed_winds(observations: DataFrame, axis: TimeAxis, needed: DataFrame) -> DataFrame:
-    """The complete winds from the earliest ``needed`` time on; the axis bounds their number."""
+def _observed_winds(
+    forecasts: DataFrame, observations: DataFrame, axis: TimeAxis
+) -> tuple[DataFrame, int]:
+    """The complete winds from the earliest start on, and the most that the axis allows of them."""
     time = F.col("valid_time")
-    covered = axis.numbered.where(time >= needed.agg(F.min(needed.columns[0])).scalar())
+    covered = axis.numbered.where(time >= forecasts.agg(F.min("init_time")).scalar())
     first, at_most = covered.agg(F.min(time), F.zeroifnull(F.sum("stored_rows"))).first()
     winds = keyed_readings(in_period(observations, first), axis, WIND)
-    return broadcast_if_small(winds.where(all_finite(*WIND)).select("key", *WIND), at_most)
+    return winds.where(all_finite(*WIND)).select("key", *WIND), at_most
 
 
-def _with_wind(rows: DataFrame, winds: DataFrame, prefix: str, key: Column) -> DataFrame:
-    side = winds.toDF(*(f"{prefix}_{name}" for name in winds.columns))
-    return rows.withColumn(f"{prefix}_key", key).join(side, f"{prefix}_key")
+def _with_winds(rows: DataFrame, winds: DataFrame, leads: Mapping[str, str]) -> DataFrame:
+    """Join the wind at each of ``leads``, in positions after the start, under that lead's name."""
+    for prefix, lead in leads.items():
+        side = winds.toDF("reached", *(f"{prefix}_{name}" for name in WIND))
+        rows = rows.withColumn("reached", F.expr(f"key + {lead}")).join(side, "reached")
+    return rows.drop("reached")
+
+
+def _block() -> Column:
+    return F.col("key").bitwiseAND(-BLOCK_SIZE)
+
+
+def _with_block_winds(rows: DataFrame, blocks: DataFrame, leads: Mapping[str, str]) -> DataFrame:
+    """Like :func:`_with_winds`, with one join on ``block`` for all leads."""
+    winds = {f"{at}_{name}": ahead(name, lead) for at, lead in leads.items() for name in WIND}
+    return (
+        rows.withColumn("block", _block())
+        .join(blocks.withColumnRenamed("key", "block"), "block")
+        .withColumn("start_slot", F.expr("int(key - block)"))
+        .withColumns(winds)
+        .select("block", *rows.columns, *winds)
+    )
 
 
 def _errors(prefix: str = "") -> dict[str, Column]:
@@ -82,8 +111,8 @@ def _errors(prefix: str = "") -> dict[str, Column]:
     return {f"{prefix}du": du, f"{prefix}dv": dv}
 
 
-def _target_key(shape: WindowShape) -> Column:
-    return F.col("key") + F.col("step") * shape.stride
+def _target_lead(shape: WindowShape) -> dict[str, str]:
+    return {"observed": f"step * {shape.stride}"}
 
 
 def wind_pairs(
@@ -95,16 +124,29 @@ def wind_pairs(
 ) -> DataFrame:
     """Every usable wind forecast with the reading that it predicts. Nothing is filled in.
 
-    Beside the forecast's columns and ``key``, a pair has ``observed_u10``, ``observed_v10`` and the
-    errors ``du`` and ``dv``. ``with_persistence`` also requires the wind at the start and adds the
-    errors of repeating it, ``persist_du`` and ``persist_dv``.
+    Beside the forecast's columns, its ``key`` and that key's ``block``, a pair has
+    ``observed_u10``, ``observed_v10`` and the errors ``du`` and ``dv``. ``with_persistence`` also
+    requires the wind at the start and adds the errors of repeating it, ``persist_du`` and
+    ``persist_dv``.
+
+    The forecasts are shuffled once. Few winds are broadcast to where repeats have been resolved.
+    Many are joined first, in blocks of one point's starts, and repeats are resolved where the join
+    has put them. Under the settings of :mod:`windrow.session`, Spark splits an overfull block.
     """
-    winds = _observed_winds(observations, axis, forecasts.select("init_time"))
-    issued = keyed_forecasts(forecasts, axis, shape, ["init_time", *WIND]).where(all_finite(*WIND))
-    pairs = _with_wind(issued, winds, "observed", _target_key(shape))
+    winds, at_most = _observed_winds(forecasts, observations, axis)
+    leads, errors = _target_lead(shape), _errors()
     if with_persistence:
-        pairs = _with_wind(pairs, winds, "persist", F.col("key")).withColumns(_errors("persist_"))
-    return pairs.withColumns(_errors() | key_point())
+        leads, errors = leads | {"persist": "0"}, errors | _errors("persist_")
+
+    rows = _keyed_rows(forecasts, axis, shape, ["init_time", *WIND])
+    if is_small(at_most):
+        current = latest(rows, _IDENTITY, "forecast_id").withColumn("block", _block())
+        pairs = _with_winds(current, F.broadcast(winds), leads)
+    else:
+        blocks = stored(open_blocks(winds, WIND, shape.steps * shape.stride))
+        pairs = latest(_with_block_winds(rows, blocks, leads), ["block", *_IDENTITY], "forecast_id")
+        pairs = pairs.dropna(subset=[f"{prefix}_{name}" for prefix in leads for name in WIND])
+    return pairs.where(all_finite(*WIND)).withColumns(errors | key_point())
 
 
 def contender_pairs(
@@ -115,10 +157,10 @@ def contender_pairs(
     shape: WindowShape = WindowShape(),
 ) -> DataFrame:
     """Like :func:`wind_pairs` for two models, with their :func:`contender_errors` in one row."""
-    winds = _observed_winds(observations, axis, forecasts.select("init_time"))
+    winds = broadcast_if_small(*_observed_winds(forecasts, observations, axis))
     issued = side_by_side(forecasts, axis, shape, WIND, models)
     errors = contender_errors([F.col(f"observed_{name}") for name in WIND])
-    return _with_wind(issued, winds, "observed", _target_key(shape)).withColumns(errors)
+    return _with_winds(issued, winds, _target_lead(shape)).withColumns(errors)
 
 
 def with_status(

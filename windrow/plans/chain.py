@@ -38,4 +38,4 @@ def deliveries_to_scores(
     processed = processing.ProcessedStore(spark, out_dir).rows.read()
     forecasts = read_forecasts(spark, out_dir)
     tuned = forecasts.where(forecasts["model_name"] == models.tuned)
-    return point_report(processed, wind_pairs(tuned, processed, axis, shape), axis)
+    return point_report(processed, wind_pairs(tuned, processed, axis, shape), axis, shape)

@@ -87,9 +87,14 @@ def counted(rows: DataFrame, weight: str = "1") -> tuple[DataFrame, int]:
     return stored, size.get["rows"]
 
 
+def is_small(count: int) -> bool:
+    """Whether so many narrow rows may be broadcast."""
+    return count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark up to ``count`` narrow rows for broadcast. More than the limit are joined by shuffle."""
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(count) else rows
 
 
 def measured(lookup: DataFrame) -> DataFrame:
