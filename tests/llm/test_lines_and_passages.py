@@ -1,11 +1,13 @@
 """Dropping boilerplate lines and repeated passages."""
 
+import random
 import re
 from itertools import groupby
 from operator import itemgetter
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import collected, corpus, odd_rows, prose, same
@@ -88,15 +90,89 @@ def test_sentences_find_a_passage_inside_a_line_and_spare_a_stock_phrase(spark):
     assert same(result.collect(), [rows[0], (2, rows[1][1].replace(f"{rest} ", ""))])
 
 
+def sample_rows(data_dir: str) -> list[tuple]:
+    table = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
+    return list(zip(table["doc_id"], table["text"]))
+
+
+def test_sentences_match_a_sequential_pass(spark, small_dir):
+    docs = queries.read_corpus_table(spark, small_dir, "documents")
+    result = remove_repeated_passages(docs, "sentence", 40).collect()
+    found = [(row.doc_id, list(map(tuple, row.removed)), row.text) for row in result]
+    assert same(found, plain_passages(sample_rows(small_dir), rb".*?[.!?]+ *|.+", 40))
+
+
+def plain_lines_and_windows(rows: list[tuple], length: int) -> list[tuple]:
+    lines = dict(zip(rows, plain_passages(rows, rb".*\n?", length)))
+    seen, results = set(), {}
+    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
+        data = (text or "").encode()
+        places = [word.span() for word in re.finditer(rb"\S+", data)]
+        words = (text or "").lower().encode().split()
+        spans = [span[:2] for span in lines[doc_id, text][1]]
+        for at in range(len(words) - length + 1):
+            window = b" ".join(words[at : at + length])
+            if window in seen:
+                spans.append((places[at][0], places[at + length - 1][1]))
+            seen.add(window)
+        gone = bytearray(len(data))
+        for start, stop in spans:
+            gone[start:stop] = b"x" * (stop - start)
+        kept = bytes(byte for byte, flag in zip(data, gone) if not flag).decode()
+        merged = [run.span() for run in re.finditer(b"x+", gone)]
+        results[doc_id, text] = (doc_id, merged, text and kept)
+    return [results[row] for row in rows]
+
+
+def offsets(row) -> list[tuple]:
+    return [(span.start, span.stop) for span in row.removed]
+
+
+def test_fifty_words_go_from_the_middle_of_a_line_and_fewer_stay(spark):
+    passage = prose(1, 50)
+    rewrapped, shorter = passage.upper().replace(" ", " \n", 3), passage.rsplit(" ", 1)[0]
+    rows = [(1, f"a {passage} b"), (2, f"İ {rewrapped} d"), (3, f"e {shorter} f"), *odd_rows()]
+    result = collected(remove_repeated_passages(corpus(spark, rows), inside_units=True))
+    assert same([(r.doc_id, offsets(r), r.text) for r in result], plain_lines_and_windows(rows, 50))
+    by_id = {row.doc_id: row for row in result}
+    assert [by_id[n].text for n in (1, 2, 3)] == [rows[0][1], "İ  d", rows[2][1]]
+    assert by_id[2].removed == [(3, 3 + len(rewrapped.encode()), 1, 2)]
+
+
+@pytest.mark.parametrize("length", [1, 7, 12])
+def test_windows_of_loops_and_edited_copies_match_a_sequential_pass(spark, many_partitions, length):
+    chance = random.Random(length)
+
+    def words(count: int) -> str:
+        return "".join(chance.choice("aAbé") + chance.choice("    \n\t") for _ in range(count))
+
+    common = words(60)
+    texts = [words(chance.randrange(90)) for _ in range(40)]
+    texts += [words(period) * (70 // period) for period in range(1, 20)]
+    texts += [common[: 2 * at] + words(2) + common[2 * at :] for at in range(0, 60, 3)]
+    chance.shuffle(texts)
+    rows = list(enumerate(texts)) + list(enumerate(texts[:9]))
+    result = remove_repeated_passages(corpus(spark, rows), min_words=length, inside_units=True)
+    found = [(row.doc_id, offsets(row), row.text) for row in collected(result)]
+    assert same(found, plain_lines_and_windows(rows, length))
+
+
+def test_words_stay_in_the_best_ranked_document(spark):
+    passage = prose(1, 70)
+    rows = [(n, f"<{n} {passage} {n}>", rank) for n, rank in enumerate([None, "b", "a"])]
+    docs = corpus(spark, rows, "doc_id long, text string, grade string")
+    result = remove_repeated_passages(docs, rank="grade", inside_units=True)
+    assert same(result.select("text").collect(), [("<0  0>",), ("<1  1>",), (rows[2][1],)])
+
+
 def test_the_passage_query_matches_a_sequential_pass(spark, small_dir):
-    table = pq.read_table(f"{small_dir}/documents.parquet").to_pydict()
     result = queries.repeated_passages(spark, small_dir).collect()
-    found = [(row.doc_id, list(map(tuple, row.removed)), row.kept_text) for row in result]
-    rows = list(zip(table["doc_id"], table["text"]))
-    assert same(found, plain_passages(rows, rb".*?[.!?]+ *|.+", 40))
+    found = [(row.doc_id, offsets(row), row.kept_text) for row in result]
+    assert same(found, plain_lines_and_windows(sample_rows(small_dir), 50))
     assert 0 < sum(row.n_spans > 0 for row in result) < len(result) / 2
 
 
 def test_empty_tables_give_no_rows(spark):
     assert drop_common_lines(corpus(spark, [])).isEmpty()
     assert remove_repeated_passages(corpus(spark, [])).isEmpty()
+    assert remove_repeated_passages(corpus(spark, []), inside_units=True).isEmpty()

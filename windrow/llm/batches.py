@@ -69,13 +69,17 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of the runs of true flags. No run crosses one of the ``bounds``."""
+    continues = np.concatenate([[False], flags[1:] & flags[:-1], [False]])[: len(flags) + 1]
+    continues[bounds] = False
+    return np.flatnonzero(flags & ~continues[:-1]), np.flatnonzero(flags & ~continues[1:]) + 1
+
+
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All lower-cased runs of letters and digits, and the offsets that bound each text's words."""
     cleared = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
     data, bounds = bytes_of(cleared)
     in_word = _IS_WORD_BYTE.take(data)
-    continues = np.concatenate([[False], in_word[1:] & in_word[:-1], [False]])[: len(data) + 1]
-    continues[bounds] = False
-    starts = np.flatnonzero(in_word & ~continues[:-1])
-    stops = np.flatnonzero(in_word & ~continues[1:]) + 1
+    starts, stops = runs(in_word, bounds)
     return texts_of(data[in_word], bounds_of(stops - starts)), np.searchsorted(starts, bounds)

@@ -29,7 +29,12 @@ class KarpRabin:
 
     def stretches(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The hash of the symbols between each two consecutive ``bounds``."""
-        return np.diff(self._prefix_sums(symbols)[bounds]) * self._inverses[bounds[:-1]]
+        return self.spans(symbols, bounds[:-1], bounds[1:])
+
+    def spans(self, symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The hash of the symbols from each start to its stop."""
+        sums = self._prefix_sums(symbols)
+        return (sums[stops] - sums[starts]) * self._inverses[starts]
 
 
 def scrambled(hashes: np.ndarray) -> np.ndarray:

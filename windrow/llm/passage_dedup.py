@@ -1,19 +1,27 @@
-"""Substring dedup by hashing lines or paragraphs: a passage stays only where it occurs first."""
+"""Substring dedup by hashing lines or paragraphs: a passage stays only where it occurs first.
+
+Units are normalised and hashed, their digests are grouped over the whole corpus, and all but the
+earliest ranked occurrence go. Whole units cannot show a passage that was pasted into the middle of
+one, so runs of words can be put through the same steps as further units.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrow.llm import word_windows
 from windrow.llm.documents import KEY, by_id, key_columns, whole_text, with_findings
 from windrow.llm.expressions import digest, let, running_sums, without_spans
 from windrow.workspace import stored
 
-# The units of a text add up to it. Sentences are lines cut after their full stops, which also finds
-# a passage that was pasted into the middle of a line.
+# The units of a text add up to it. Sentences are lines cut after their full stops.
 UNIT_PATTERNS = {
     "paragraph": r"(?s).+?(?:\n\s*\n|\z)",
     "line": r"[^\n]*\n|[^\n]+",
     "sentence": r"[^\n.!?。]*+[.!?。]++ *+|[^\n]++|\n",
 }
+# Together, 128 bits that stand for a run of words.
+_WORDS = ["anchor", "digest"]
+_SPAN = [*KEY, "start", "stop", "first"]
 
 
 def _units(text: Column, pattern: str) -> Column:
@@ -32,26 +40,121 @@ def _units(text: Column, pattern: str) -> Column:
     return F.filter(units, lambda unit: unit.normal != "")
 
 
-def _later_occurrences(docs: DataFrame, pattern: str, rank: Column) -> DataFrame:
+def _place() -> Column:
+    """A value that sorts occurrences, the one that stays first."""
+    return F.struct(F.isnull("rank").alias("unranked"), "rank", by_id("start").alias("at"))
+
+
+def _later_occurrences(units: DataFrame, identity: list[str]) -> DataFrame:
     """Every unit that also occurs earlier, with that ``first`` place."""
+    firsts = units.groupBy(identity).agg(F.min(_place()).alias("first"), F.count("*").alias("seen"))
+    repeated = units.join(stored(firsts.where("seen > 1").drop("seen")), identity)
+    return repeated.where(_place() != F.col("first")).drop(*identity, "rank")
+
+
+def _repeated_units(texts: DataFrame, pattern: str, min_words: int) -> DataFrame:
+    """The spans of ``min_words`` words or more in which every unit occurred before."""
     normal = F.col("unit.normal")
     spaces = F.octet_length(normal) - F.octet_length(F.replace(normal, F.lit(" ")))
     numbered = F.posexplode(_units(whole_text(), pattern)).alias("ordinal", "unit")
     units = stored(
-        docs.select(*key_columns(), rank.alias("rank"), "text")
-        .select(*KEY, "rank", numbered)
+        texts.select(*KEY, "rank", numbered)
         .select("*", "unit.start", "unit.stop")
         .withColumns({"digest": digest(normal), "words": spaces + 1})
         .drop("unit")
     )
-    place = F.struct(F.isnull("rank").alias("unranked"), "rank", by_id("start").alias("at"))
-    firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("seen"))
-    repeated = units.join(stored(firsts.where("seen > 1").drop("seen")), "digest")
-    return repeated.where(place != F.col("first")).drop("digest", "rank").distinct()
+    run = F.col("ordinal") - F.row_number().over(Window.partitionBy(KEY).orderBy("ordinal"))
+    return stored(
+        _later_occurrences(units, ["digest"])
+        .distinct()
+        .withColumn("run", run)
+        .groupBy(*KEY, "run")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("stop").alias("stop"),
+            F.min_by("first", "start").alias("first"),
+            F.sum("words").alias("words"),
+        )
+        .where(F.col("words") >= min_words)
+        .select(_SPAN)
+    )
+
+
+def _with_shared_anchors(pieces: DataFrame) -> DataFrame:
+    """The pieces that can have a window in common with one of the others or with themselves."""
+    sightings = F.sum(1 + F.col("recurs").cast("int")).alias("sightings")
+    anchors = pieces.groupBy("anchor").agg(sightings).where("sightings > 1").select("anchor")
+    return stored(pieces.join(stored(anchors), "anchor", "semi"))
+
+
+def _windows_in(texts: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
+    """The windows of the given pieces, with their offsets in the whole texts."""
+    listed = F.collect_list(F.struct("anchor", "start", "stop")).alias("pieces")
+    wanted = stored(pieces.groupBy(*KEY, "rank").agg(listed))
+
+    def cut_out(found: Column) -> dict[str, Column]:
+        def excerpt(data: Column, piece: Column) -> Column:
+            text = F.substring(data, piece.start + 1, piece.stop - piece.start).cast("string")
+            offset = piece.start.alias("offset")
+            return F.struct(piece.anchor.alias("anchor"), offset, text.alias("text"))
+
+        def excerpts(data: Column) -> Column:
+            return F.transform(found.pieces, lambda piece: excerpt(data, piece))
+
+        return {"excerpts": let(F.col("text").cast("binary"), excerpts)}
+
+    cut = with_findings(texts, wanted, cut_out, ["rank"]).select(*KEY, "rank", F.inline("excerpts"))
+    shifted = {name: F.col(name) + F.col("offset") for name in ("start", "stop")}
+    return stored(word_windows.windows(cut, length).withColumns(shifted).drop("offset"))
+
+
+def _repeated_words(texts: DataFrame, length: int) -> DataFrame:
+    """Overlapping spans that cover every ``length`` consecutive words that occurred before.
+
+    A digest per window would outweigh the corpus, so windows are hashed in pieces (see
+    ``anchors``). A piece that occurred before goes whole. Only first occurrences whose anchor is
+    shared, which lie at the ends of passages and around edits, are hashed window by window.
+    """
+    pieces = _with_shared_anchors(stored(word_windows.pieces(texts, length)))
+    whole = F.min(F.struct(_place().alias("first"), "stop", "recurs")).alias("piece")
+    firsts = stored(pieces.groupBy(_WORDS).agg(whole).select(*_WORDS, "piece.*"))
+    copies = pieces.join(firsts.select(*_WORDS, "first"), _WORDS).where(_place() != F.col("first"))
+
+    originals = firsts.select("anchor", "first.rank", "first.at.*", "stop", "recurs")
+    windows = _windows_in(texts, _with_shared_anchors(originals), length)
+    repeated = stored(windows.groupBy("digest").count().where("count > 1").select("digest"))
+    later = _later_occurrences(stored(windows.join(repeated, "digest", "semi")), _WORDS)
+    return stored(copies.select(_SPAN)).union(stored(later.select(_SPAN)))
+
+
+def _passages(spans: DataFrame) -> DataFrame:
+    """For each document, its sorted ``passages``: the spans, joined where they overlap or touch."""
+    in_order = Window.partitionBy(KEY).orderBy("start")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    passage = F.struct(
+        F.min("start").alias("start"),
+        F.max("stop").alias("stop"),
+        F.min_by("first.at.doc_id", "start").alias("first_doc_id"),
+        F.min_by("first.at.start", "start").alias("first_start"),
+    )
+    return (
+        spans.groupBy(*KEY, "start")
+        .agg(F.max("stop").alias("stop"), F.min("first").alias("first"))
+        .withColumn("opens", F.col("start") > reached)
+        .withColumn("number", F.count_if("opens").over(in_order))
+        .groupBy(*KEY, "number")
+        .agg(passage.alias("passage"))
+        .groupBy(KEY)
+        .agg(F.sort_array(F.collect_list("passage")).alias("passages"))
+    )
 
 
 def remove_repeated_passages(
-    docs: DataFrame, unit: str = "line", min_words: int = 50, rank: Column | str = "doc_id"
+    docs: DataFrame,
+    unit: str = "line",
+    min_words: int = 50,
+    rank: Column | str = "doc_id",
+    inside_units: bool = False,
 ) -> DataFrame:
     """Remove the paragraphs, lines or sentences that occurred before, here or elsewhere.
 
@@ -61,27 +164,20 @@ def remove_repeated_passages(
     stock phrase is not cut out of original text; 0 removes every repeat. Blank units go only inside
     a passage. Repeated rows are one document and do not count against each other.
 
+    ``inside_units`` also removes any ``min_words`` consecutive words that occurred before, wherever
+    units begin and end. Of a text that goes round in a shorter loop, one turn is left.
+
     Sets ``text`` (null stays null) and adds ``removed``: for each passage its UTF-8 byte offsets
-    ``start`` and ``stop`` in the input, and ``first_doc_id`` and ``first_start``, where its opening
-    unit stays.
+    ``start`` and ``stop`` in the input, and ``first_doc_id`` and ``first_start``, where the unit or
+    run of words that opens it occurs first.
     """
+    if inside_units and min_words < 1:
+        raise ValueError("passages inside units need a positive min_words")
     rank = F.col(rank) if isinstance(rank, str) else rank
-    later = _later_occurrences(docs, UNIT_PATTERNS[unit], rank)
-    run = F.col("ordinal") - F.row_number().over(Window.partitionBy(KEY).orderBy("ordinal"))
-    passage = F.struct(
-        F.min("start").alias("start"),
-        F.max("stop").alias("stop"),
-        F.min_by("first.at.doc_id", "start").alias("first_doc_id"),
-        F.min_by("first.at.start", "start").alias("first_start"),
-    )
-    removed = (
-        later.withColumn("run", run)
-        .groupBy(*KEY, "run")
-        .agg(passage.alias("passage"), F.sum("words").alias("words"))
-        .where(F.col("words") >= min_words)
-        .groupBy(KEY)
-        .agg(F.sort_array(F.collect_list("passage")).alias("passages"))
-    )
+    texts = docs.select(*key_columns(), rank.alias("rank"), "text")
+    spans = _repeated_units(texts, UNIT_PATTERNS[unit], min_words)
+    if inside_units:
+        spans = spans.union(_repeated_words(texts, min_words))
 
     def outputs(found: Column) -> dict[str, Column]:
         shortened = without_spans(F.col("text"), found.passages).cast("string")
@@ -90,4 +186,4 @@ def remove_repeated_passages(
             "removed": F.coalesce(found.passages, F.array()),
         }
 
-    return with_findings(docs, stored(removed), outputs)
+    return with_findings(docs, stored(_passages(spans)), outputs)

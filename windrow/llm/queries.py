@@ -60,13 +60,12 @@ def token_counts(spark: SparkSession, data_dir: str, model_file: str | None = No
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages that occurred before, and where they were.
+    """Each document without the passages of 50 words that occurred before, and where they were.
 
-    Lines are hashed sentence by sentence. Forty words of whole sentences are what is left to see of
-    a passage of over fifty that was pasted into the middle of another sentence.
+    A passage is a run of repeated lines, or of words that begins or ends inside a line.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
-    cleaned = remove_repeated_passages(docs, unit="sentence", min_words=40)
+    cleaned = remove_repeated_passages(docs, unit="line", min_words=50, inside_units=True)
     return cleaned.select(
         "doc_id",
         span_bytes(F.col("removed")).alias("n_removed"),
