@@ -16,20 +16,6 @@ def digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
-def running_sums(numbers: Column) -> Column:
-    """Each element plus all before it, by adding elements at doubling distances."""
-
-    def add_earlier(sums: Column, power: Column) -> Column:
-        distance = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - distance)))
-
-    def summed(values: Column) -> Column:
-        powers = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
-        return F.aggregate(powers, values, add_earlier)
-
-    return let(numbers, summed)
-
-
 def span_bytes(spans: Column) -> Column:
     """The total length of spans, which are structs of ``start`` and ``stop``."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)

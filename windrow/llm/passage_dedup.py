@@ -5,39 +5,54 @@ earliest ranked occurrence go. Whole units cannot show a passage that was pasted
 one, so runs of words can be put through the same steps as further units.
 """
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from windrow.llm import word_windows
 from windrow.llm.documents import KEY, by_id, key_columns, whole_text, with_findings
-from windrow.llm.expressions import digest, let, running_sums, without_spans
+from windrow.llm.expressions import let, without_spans
+from windrow.llm.word_windows import KEEP_BYTES, lowered
 from windrow.workspace import stored
 
 # The units of a text add up to it. Sentences are lines cut after their full stops.
 UNIT_PATTERNS = {
-    "paragraph": r"(?s).+?(?:\n\s*\n|\z)",
+    "paragraph": r"(?s).+?(?:\n\s*\n|\Z)",
     "line": r"[^\n]*\n|[^\n]+",
     "sentence": r"[^\n.!?。]*+[.!?。]++ *+|[^\n]++|\n",
 }
+_UNITS = pa.list_(
+    pa.struct({"digest": pa.binary()} | dict.fromkeys(("words", "start", "stop"), pa.int32()))
+)
 # Together, 128 bits that stand for a run of words.
 _WORDS = ["anchor", "digest"]
 _SPAN = [*KEY, "start", "stop", "first"]
 
 
-def _units(text: Column, pattern: str) -> Column:
-    """The units that are not blank, lower-cased and single-spaced, with their byte offsets."""
+def _units_of(text: bytes, pattern: re.Pattern) -> Iterator[tuple[bytes, int, int, int]]:
+    stop = 0
+    for unit in pattern.findall(text.decode(errors=KEEP_BYTES)):
+        spelled = unit.encode(errors=KEEP_BYTES)
+        start, stop = stop, stop + len(spelled)
+        if words := lowered(spelled).split():
+            yield xxhash.xxh3_128_digest(b" ".join(words)), len(words), start, stop
 
-    def described(unit: Column, stop: Column) -> Column:
-        normal = F.trim(F.regexp_replace(F.lower(unit), r"\s{2,}|[\x09-\x0D]", " "))
-        start = stop - F.octet_length(unit)
-        return F.struct(normal.alias("normal"), start.alias("start"), stop.alias("stop"))
 
-    def with_offsets(units: Column) -> Column:
-        lengths = F.transform(units, lambda unit: F.octet_length(unit))
-        return F.zip_with(units, running_sums(lengths), described)
+def _units(text: Column, pattern: str) -> Column:
+    """The digests of the units that are not blank, with their word counts and byte offsets."""
+    compiled = re.compile(pattern, re.ASCII)
+
+    @F.arrow_udf(from_arrow_type(_UNITS))
+    def units(texts: pa.Array) -> pa.Array:
+        return pa.array([list(_units_of(text.as_py(), compiled)) for text in texts], _UNITS)
 
-    units = let(F.regexp_extract_all(text, F.lit(pattern), 0), with_offsets)
-    return F.filter(units, lambda unit: unit.normal != "")
+    # Spark would otherwise evaluate the function a second time, to filter out empty arrays.
+    return units.asNondeterministic()(text.cast("binary"))
 
 
 def _place() -> Column:
@@ -54,14 +69,10 @@ def _later_occurrences(units: DataFrame, identity: list[str]) -> DataFrame:
 
 def _repeated_units(texts: DataFrame, pattern: str, min_words: int) -> DataFrame:
     """The spans of ``min_words`` words or more in which every unit occurred before."""
-    normal = F.col("unit.normal")
-    spaces = F.octet_length(normal) - F.octet_length(F.replace(normal, F.lit(" ")))
-    numbered = F.posexplode(_units(whole_text(), pattern)).alias("ordinal", "unit")
     units = stored(
-        texts.select(*KEY, "rank", numbered)
-        .select("*", "unit.start", "unit.stop")
-        .withColumns({"digest": digest(normal), "words": spaces + 1})
-        .drop("unit")
+        texts.select(*KEY, "rank", _units(whole_text(), pattern).alias("units"))
+        .select(*KEY, "rank", F.posexplode("units").alias("ordinal", "unit"))
+        .select(*KEY, "rank", "ordinal", "unit.*")
     )
     run = F.col("ordinal") - F.row_number().over(Window.partitionBy(KEY).orderBy("ordinal"))
     return stored(

@@ -19,7 +19,8 @@ from windrow.llm.batches import bytes_of, ranges, runs, text_batches
 from windrow.llm.documents import whole_text
 from windrow.llm.hashing import KarpRabin, scrambled
 
-_SCAN_BYTES = 1 << 19
+KEEP_BYTES = "surrogateescape"
+_SCAN_BYTES = 1 << 17
 _IN_WORD = ~np.isin(np.arange(256), list(whitespace.encode()))
 
 # From word hashes and the bounds of each text's words to the runs' first words, their lengths and
@@ -27,8 +28,13 @@ _IN_WORD = ~np.isin(np.arange(256), list(whitespace.encode()))
 Cut = Callable[[np.ndarray, np.ndarray, KarpRabin], tuple[np.ndarray, np.ndarray, dict]]
 
 
+def lowered(text: bytes) -> bytes:
+    """UTF-8 in lower case. Bytes that spell no character stay as they are."""
+    return text.decode(errors=KEEP_BYTES).lower().encode(errors=KEEP_BYTES)
+
+
 def _word_hashes(texts: pa.Array, hasher: KarpRabin) -> np.ndarray:
-    data, bounds = bytes_of(texts)
+    data, bounds = bytes_of(pa.array(map(lowered, texts.to_pylist()), pa.large_binary()))
     starts, stops = runs(_IN_WORD.take(data), bounds)
     return scrambled(hasher.spans(data, starts, stops) + (stops - starts).view(np.uint64))
 
@@ -37,7 +43,7 @@ def _scan(batches: Iterator[pa.RecordBatch], cut: Cut) -> Iterator[pa.RecordBatc
     hasher = KarpRabin()
     for batch in text_batches(batches, _SCAN_BYTES):
         # Lower-casing keeps the number of words but not their lengths.
-        words = _word_hashes(batch["lowered"], hasher)
+        words = _word_hashes(batch["text"], hasher)
         data, bounds = bytes_of(batch["text"])
         starts, stops = runs(_IN_WORD.take(data), bounds)
         first, lengths, further = cut(words, np.searchsorted(starts, bounds), hasher)
@@ -47,15 +53,14 @@ def _scan(batches: Iterator[pa.RecordBatch], cut: Cut) -> Iterator[pa.RecordBatc
             "start": (starts[first] - bounds[row]).astype(np.int32),
             "stop": (stops[first + lengths - 1] - bounds[row]).astype(np.int32),
         }
-        own = batch.drop_columns(["text", "lowered"]).take(row)
+        own = batch.drop_columns("text").take(row)
         yield pa.record_batch(dict(zip(own.column_names, own.columns)) | found | further)
 
 
 def _digests(texts: DataFrame, cut: Cut, *further: str) -> DataFrame:
     found = StructType.fromDDL(", ".join(["digest long, start int, stop int", *further]))
     schema = StructType(texts.drop("text").schema.fields + found.fields)
-    spellings = {"text": whole_text(), "lowered": F.lower(whole_text())}
-    texts = texts.withColumns({name: text.cast("binary") for name, text in spellings.items()})
+    texts = texts.withColumn("text", whole_text().cast("binary"))
     return texts.mapInArrow(partial(_scan, cut=cut), schema)
 
 
