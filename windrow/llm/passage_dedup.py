@@ -135,26 +135,23 @@ def _repeated_words(texts: DataFrame, length: int) -> DataFrame:
     windows = _windows_in(texts, _with_shared_anchors(originals), length)
     repeated = stored(windows.groupBy("digest").count().where("count > 1").select("digest"))
     later = _later_occurrences(stored(windows.join(repeated, "digest", "semi")), _WORDS)
-    return stored(copies.select(_SPAN)).union(stored(later.select(_SPAN)))
+    return copies.select(_SPAN).union(later.select(_SPAN))
 
 
 def _passages(spans: DataFrame) -> DataFrame:
     """For each document, its sorted ``passages``: the spans, joined where they overlap or touch."""
-    in_order = Window.partitionBy(KEY).orderBy("start")
-    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    passage = F.struct(
-        F.min("start").alias("start"),
-        F.max("stop").alias("stop"),
-        F.min_by("first.at.doc_id", "start").alias("first_doc_id"),
-        F.min_by("first.at.start", "start").alias("first_start"),
-    )
+    origin = {f"first_{name}": F.col(f"first.at.{name}") for name in ("doc_id", "start")}
+    in_order = Window.partitionBy(KEY).orderBy("start", *origin)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A passage stops as far as the spans had reached when the next one opens.
+    stop = F.coalesce(F.lead("reached").over(in_order), "last").alias("stop")
     return (
-        spans.groupBy(*KEY, "start")
-        .agg(F.max("stop").alias("stop"), F.min("first").alias("first"))
-        .withColumn("opens", F.col("start") > reached)
-        .withColumn("number", F.count_if("opens").over(in_order))
-        .groupBy(*KEY, "number")
-        .agg(passage.alias("passage"))
+        spans.withColumns(origin)
+        .drop("first")
+        .withColumns({"reached": F.max("stop").over(before), "last": F.max("stop").over(overall)})
+        .where("reached IS NULL OR start > reached")
+        .withColumn("passage", F.struct("start", stop, *origin))
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_list("passage")).alias("passages"))
     )
