@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # The layout of an experiment's folder. The templates suit both Python's % and format_string.
 EPOCH_FOLDER = "training/%s/lr_%s/epoch_%02d"
 EPOCH_FILE = "metricas.csv"
+EPOCH_WEIGHTS = "weights.json"
 CHECKPOINT_FOLDER = "checkpoints/%s/lr_%s"
 CHECKPOINT_PREFIX = "model-"
 CHECKPOINT_SUFFIX = ".ckpt"

@@ -21,6 +21,7 @@ from windrow.functions.naming import (
     COMPLETED_FLAG,
     EPOCH_FILE,
     EPOCH_FOLDER,
+    EPOCH_WEIGHTS,
     FALLBACK_CHECKPOINT,
     LAST_CHECKPOINT,
     SKIPPED_PHASES_FILE,
@@ -85,15 +86,20 @@ class Run:
     def _file(self, name: str) -> str:
         return f"{CHECKPOINT_FOLDER % (self.phase.name, self.label)}/{name}"
 
-    def finish(self, shards: Sequence[Objective], validation: Objective) -> RunOutcome:
-        """Train up to the epoch limit or the early stop, unless the run is marked as finished."""
+    def finish(
+        self, shards: Sequence[Objective], validation: Objective, keep_epochs: bool = False
+    ) -> RunOutcome:
+        """Train up to the epoch limit or the early stop, unless the run is marked as finished.
+
+        ``keep_epochs`` stores each epoch's weights beside its log.
+        """
         if self.best is None:
             weights = np.zeros_like(self.optimiser.weights)
             loss = validation.metrics(weights)["loss"]
             self.best = {"epoch": None, "loss": loss, "weights": weights}
         finished = self.folder.exists(self._file(COMPLETED_FLAG))
         while not (finished or self.stopping.stopped or self.epochs_run >= self.phase.max_epochs):
-            self._train_epoch(shards, validation)
+            self._train_epoch(shards, validation, keep_epochs)
         epoch, loss = self.best["epoch"], self.best["loss"]
         fallback = epoch is None
         name = FALLBACK_CHECKPOINT % loss if fallback else BEST_CHECKPOINT % (epoch, loss)
@@ -104,7 +110,7 @@ class Run:
         run = self.phase.name, self.rate, self.epochs_run
         return RunOutcome(*run, epoch or 0, loss, False, best_file, fallback)
 
-    def _train_epoch(self, shards: Sequence[Objective], validation: Objective) -> None:
+    def _train_epoch(self, shards: Sequence[Objective], validation: Objective, keep: bool) -> None:
         epoch, optimiser = self.epochs_run, self.optimiser
         rate = cosine_rate(self.rate, epoch, self.phase.max_epochs)
         order = np.random.default_rng(epoch).permutation(len(shards))
@@ -120,6 +126,8 @@ class Run:
         log_folder = EPOCH_FOLDER % (self.phase.name, self.label, epoch)
         header, values = ",".join(metrics), ",".join(map(repr, metrics.values()))
         self.folder.write(f"{log_folder}/{EPOCH_FILE}", f"{header}\n{values}\n")
+        if keep:
+            save_checkpoint(self.folder, f"{log_folder}/{EPOCH_WEIGHTS}", weights=weights)
 
         self.epochs_run += 1
         self.stopping.record(epoch, metrics["val/loss"])
@@ -155,7 +163,7 @@ def run_sweep(
         if start is None:
             start = np.zeros((STATE_SIZE, data.input_size))
         runs = [Run(folder, phase, rate, start) for rate in phase.learning_rates]
-        tried = [run.finish(shards, *validation) for run in runs]
+        tried = [run.finish(shards, *validation, keep_epochs=True) for run in runs]
         winner = min(tried, key=lambda outcome: outcome.best_val_loss)
         winner.is_winner = True
         start = load_checkpoint(folder, winner.checkpoint_path)["weights"]

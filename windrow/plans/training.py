@@ -7,10 +7,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.models import network, regression, step_model, sweep, wind_forecaster
+from windrow.models import network, regression, snapshots, step_model, sweep, wind_forecaster
 from windrow.operators.diagnostics import skill_by_step
 from windrow.operators.forecasts import wind_pairs
-from windrow.operators.rollout import as_forecast_rows
+from windrow.operators.rollout import as_forecast_rows, roll_out_points, starting_states
 from windrow.operators.time_axis import TimeAxis
 from windrow.plans import scoring
 from windrow.plans.datasets import split_store
@@ -60,6 +60,34 @@ def train_phased_sweep(
     return runs.drop("checkpoint_path", "is_fallback")
 
 
+def review_sweep_epochs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    phases: Sequence[Phase] = PHASES,
+    history: int = WindowShape.history,
+    shares: SplitShares = SplitShares(),
+) -> DataFrame:
+    """The validation wind RMSE and MAE of every epoch of a sweep, by step.
+
+    Finishes the sweep in ``out_dir`` first and writes the result as ``epoch_errors``. Each epoch's
+    forecast for step 1 of the first validation window goes to the folder ``snapshots``, which is a
+    ``rollout_dir`` for :func:`scoring.validation_comparison_map`.
+    """
+    folder = TextFolder(spark, out_dir or new_folder(spark, "sweep"))
+    store = split_store(spark, data_dir, shares)
+    epochs = snapshots.load_snapshots(folder, phases, _sweep(*store, folder, phases, history))
+    if epochs:
+        shape = WindowShape(history, horizon=1)
+        first = starting_states(*store, shape, "val", fill=None).where("window_idx = 0")
+        models = {epoch.name: network.Network.linear(epoch.weights, history) for epoch in epochs}
+        maps = as_forecast_rows(roll_out_points(first, models, shape), F.col("model_name"))
+        publish(maps, f"{folder.uri}/snapshots/forecasts")
+    longest = max(phase.steps for phase in phases)
+    blocks = step_model.training_blocks(*store, history, longest, ["val"])
+    return publish(snapshots.wind_errors(blocks, epochs, history), f"{folder.uri}/epoch_errors")
+
+
 def train_and_test_model(
     spark: SparkSession,
     data_dir: str,
