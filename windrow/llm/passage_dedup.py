@@ -29,7 +29,7 @@ UNIT_PATTERNS = {
 _UNITS = pa.list_(
     pa.struct({"digest": pa.binary()} | dict.fromkeys(("words", "start", "stop"), pa.int32()))
 )
-# Together, 128 bits that stand for a run of words.
+# Two hashes that together stand for a run of words.
 _WORDS = ["anchor", "digest"]
 _SPAN = [*KEY, "start", "stop", "first"]
 
