@@ -88,6 +88,25 @@ def test_unseen_inflections_of_an_insult_are_caught_and_odd_rows_scored(spark):
     assert {row.toxicity for row in scored if row.doc_id in (900, 901, 902)} == {0}
 
 
+def test_a_toxic_text_stays_flagged_however_long_it_is(spark):
+    # "Zorgblat" is an insult made up for this test.
+    chance, everyday = random.Random(7), prose(2, 20_000).split()
+    frequencies = np.cumsum(1 / np.arange(1, len(everyday) + 1)).tolist()
+
+    def text(length: int, toxic: bool) -> str:
+        words = chance.choices(everyday, cum_weights=frequencies, k=length)
+        return " ".join("zorgblat" if toxic and at % 60 == 0 else w for at, w in enumerate(words))
+
+    training = [(n, text(250, n % 5 == 0)) for n in range(300)]
+    labels = [(n, int(n % 5 == 0)) for n in range(300)]
+    model = fit_toxicity(corpus(spark, training), corpus(spark, labels, LABELS))
+
+    lengths = {301, 600, 5_000, 200_000}
+    unseen = [(n, text(n, True)) for n in lengths] + [(-n, text(n, False)) for n in lengths]
+    scored = collected(with_toxicity(corpus(spark, unseen), model))
+    assert {row.doc_id for row in scored if row.toxicity >= queries.TOXIC_FROM} == lengths
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(corpus(spark, []), corpus(spark, [], LABELS))
     assert with_toxicity(corpus(spark, [(1, "any text")]), model).first().toxicity == 0

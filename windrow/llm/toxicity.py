@@ -4,6 +4,9 @@ A text's *margin* is its log-likelihood per word under the toxic model less that
 one. Even a toxic text is mostly ordinary language, so the toxic model draws a word from its own
 class with a small probability and from the ordinary class otherwise. Without that, the chance
 differences between two estimates of everyday words would drown the few words that matter.
+
+A word counts once in each stretch of the text that has it. A burst of one odd word then weighs
+little, while a word that keeps coming back weighs as much in a long text as in a short one.
 """
 
 from collections.abc import Iterator
@@ -15,20 +18,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.llm.batches import text_batches, text_slices
+from windrow.llm.batches import bounds_of, text_batches, text_slices, words_of
 from windrow.llm.documents import whole_text
-from windrow.llm.kneser_ney import BATCH_BYTES, LanguageModels, distinct_words, estimate
+from windrow.llm.kneser_ney import BATCH_BYTES, LanguageModels, estimate
 from windrow.workspace import broadcast_if_small, stored
 
 OWN_WORD_SHARE = 0.01
 # Neutral words added to every text's length, so that one odd word does not condemn a short one.
 PRIOR_WORDS = 20
+STRETCH_WORDS = 300
 _FOLDS = 3
 
 
+def _words_by_stretch(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A vocabulary of the texts, and pairs of text and word number, once per stretch with the word.
+
+    A text is divided evenly into the fewest stretches of at most ``STRETCH_WORDS`` words.
+    """
+    words, bounds = words_of(texts)
+    encoded, lengths = words.dictionary_encode(), np.diff(bounds)
+    stretches, rows = -(-lengths // STRETCH_WORDS), np.arange(len(texts))
+    row = rows.repeat(lengths)
+    within = (np.arange(len(words)) - bounds[row]) * stretches[row] // lengths[row]
+    pairs = np.sort((bounds_of(stretches)[row] + within) << 32 | encoded.indices.to_numpy())
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return encoded.dictionary, rows.repeat(stretches)[pairs >> 32], pairs & 0xFFFFFFFF
+
+
 def margins(models: LanguageModels, texts: pa.Array) -> np.ndarray:
     """Each text's margin in each pair of models; NaN for a text without words."""
-    words, text, word = distinct_words(texts)
+    words, text, word = _words_by_stretch(texts)
     likelihoods = models.log_likelihoods(words)
     ordinary, own = likelihoods[:, 0::2], likelihoods[:, 1::2]
     toxic = np.logaddexp(ordinary + np.log1p(-OWN_WORD_SHARE), own + np.log(OWN_WORD_SHARE))
