@@ -14,12 +14,12 @@ class OnnxStep:
 
     The graph's first two inputs are the previous and the current state, and its first output is the
     next one: floats indexed [window, variable, row, col], of any number of windows, rows and
-    columns. ``reach`` is how many cells the network looks around itself; without one it is given
-    whole grids. Each task reads the file from shared storage, so the weights are never sent along
-    with the plan.
+    columns. ``reach`` is how many cells the network looks around itself, which lets it run on
+    overlapping tiles. ``None`` is for networks that need whole grids. Each task reads the file from
+    shared storage, so the weights are never sent along with the plan.
     """
 
-    def __init__(self, spark: SparkSession, path: str, reach: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, reach: int | None):
         self._folder, self._name = TextFolder.holding(spark, path)
         self.reach = reach
 

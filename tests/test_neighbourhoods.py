@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from examples.onnx_step import OnnxStep
 from tests.support import assert_matches_sql, assert_same_rows, observation, sql_rows, write_table
-from windrow.models.exported import OnnxStep
 from windrow.operators import rollout
 from windrow.operators.gap_fill import fill_wind
 from windrow.plans import datasets, forecasting
@@ -153,6 +153,12 @@ def test_an_exported_network_is_rolled_out_in_the_tasks(spark, states, tmp_path)
     assert_same_rows(predicted.drop("msl"), expected.drop("msl"), tolerance=1e-4)
 
 
+def test_an_exported_network_must_state_its_reach(spark, tmp_path):
+    (tmp_path / "step.onnx").write_bytes(onnx_difference())
+    with pytest.raises(TypeError, match="reach"):
+        OnnxStep(spark, f"{tmp_path}/step.onnx")
+
+
 def test_rollouts_are_stored_like_any_forecast(spark, odd_dir, out_dir):
     forecasting.affine_rollout(spark, odd_dir, out_dir, shape=WindowShape(horizon=2))
     stored = read_published(spark, f"{out_dir}/forecasts")
