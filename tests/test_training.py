@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tests.support import Crash, assert_same_rows, observation, sql_rows, write_table
 from windrow.models import regression, step_model, sweep
@@ -145,6 +146,28 @@ def test_a_stopped_sweep_resumes_to_the_same_result(spark, data, tmp_path, monke
     assert written[before] == written[before - 1]
 
 
+def test_learning_rates_train_in_tasks_to_the_same_result(spark, odd_dir, tmp_path, monkeypatch):
+    run_sweep, train_epoch, expected = sweep.run_sweep, sweep.Run._train_epoch, []
+
+    def only_in_a_task(*arguments) -> None:
+        if TaskContext.get() is None:
+            raise AssertionError("an epoch ran outside a task")
+        train_epoch(*arguments)
+
+    def also_in_sequence(data, phases, *rest):
+        expected.extend(run_sweep(data, phases, TextFolder(spark, str(tmp_path / "sequence"))))
+        monkeypatch.setattr(sweep.Run, "_train_epoch", only_in_a_task)
+        assert run_sweep(data, phases, *rest) == expected
+        return expected
+
+    monkeypatch.setattr(sweep, "run_sweep", also_in_sequence)
+    training.train_phased_sweep(spark, odd_dir, str(tmp_path / "tasks"), SHORT_PHASES)
+    assert expected
+    for run in expected:
+        one, other = (tmp_path / name / run.checkpoint_path for name in ("sequence", "tasks"))
+        assert one.read_text() == other.read_text()
+
+
 def test_a_sweep_can_start_from_an_earlier_checkpoint(spark, tiny_dir, out_dir):
     phases = [replace(SHORT_PHASES[0], learning_rates=(1e-4,))]
     first = training.train_phased_sweep(spark, tiny_dir, out_dir, phases).first()

@@ -12,8 +12,10 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from windrow.functions.naming import (
     BEST_CHECKPOINT,
@@ -144,10 +146,16 @@ class Run:
 
 
 def run_sweep(
-    data: TrainingData, phases: Sequence[Phase], folder: TextFolder, start: np.ndarray | None = None
+    data: TrainingData,
+    phases: Sequence[Phase],
+    folder: TextFolder,
+    start: np.ndarray | None = None,
+    spark: SparkSession | None = None,
 ) -> list[RunOutcome]:
     """Train all phases in order from ``start``, by default persistence.
 
+    With ``spark``, the learning rates of a phase train side by side, each in a task of its own.
+
     A phase is left out if the train or val split has no complete window of its length. Such phases
     are listed with that reason in ``training/skipped_phases.csv``.
     """
@@ -163,7 +171,11 @@ def run_sweep(
         if start is None:
             start = np.zeros((STATE_SIZE, data.input_size))
         runs = [Run(folder, phase, rate, start) for rate in phase.learning_rates]
-        tried = [run.finish(shards, *validation, keep_epochs=True) for run in runs]
+        finish = partial(Run.finish, shards=shards, validation=validation[0], keep_epochs=True)
+        if spark is None:
+            tried = list(map(finish, runs))
+        else:
+            tried = spark.sparkContext.parallelize(runs, len(runs)).map(finish).collect()
         winner = min(tried, key=lambda outcome: outcome.best_val_loss)
         winner.is_winner = True
         start = load_checkpoint(folder, winner.checkpoint_path)["weights"]

@@ -31,7 +31,8 @@ def _sweep(
 ) -> list[sweep.RunOutcome]:
     horizons = [phase.steps for phase in phases]
     blocks = step_model.training_blocks(observations, axis, history, max(horizons))
-    return sweep.run_sweep(step_model.summarize(blocks, history, horizons), phases, folder, start)
+    data = step_model.summarize(blocks, history, horizons)
+    return sweep.run_sweep(data, phases, folder, start, observations.sparkSession)
 
 
 def train_phased_sweep(
