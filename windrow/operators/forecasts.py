@@ -163,21 +163,33 @@ def contender_pairs(
     return _with_winds(issued, winds, _target_lead(shape)).withColumns(errors)
 
 
+def _with_last_id(rows: DataFrame) -> DataFrame:
+    """Add the highest id of each forecast that was written more than once, as ``last_id``.
+
+    A model's rollout from one start and point is first reduced to a count and a bit per step. Only
+    rollouts with more rows than bits can hold a repeat, and only their rows are grouped by step.
+    """
+    rollout = ["key", "init_time", "model_name"]
+    identity = [*rollout, "step"]
+    crowded = F.expr("count(*) > bit_count(bit_or(shiftleft(1L, step))) AS crowded")
+    suspects = measured(rows.groupBy(rollout).agg(crowded).where("crowded").select(rollout))
+    rivals = stored(rows.join(suspects, rollout, "left_semi"))
+    with_rivals = rivals.join(
+        rivals.groupBy(identity).agg(F.max("forecast_id").alias("last_id")), identity, "left"
+    )
+    alone = rows.join(suspects, rollout, "left_anti")
+    return alone.unionByName(with_rivals, allowMissingColumns=True)
+
+
 def with_status(
     forecasts: DataFrame, observations: DataFrame, shape: WindowShape = WindowShape()
 ) -> DataFrame:
     """Every forecast row on its grid point, with ``accepted`` or the first reason against it.
 
-    Only forecasts that were written more than once are joined back. They are usually few enough to
-    be broadcast, so that the rows themselves stay where they are.
+    The rollouts that were written more than once are usually few enough to be broadcast, so that
+    the rows of all others stay where they are.
     """
-    identity = ["key", "init_time", "step", "model_name"]
-    rows = forecasts.withColumn("key", point_key())
-    rewritten = (
-        rows.groupBy(identity)
-        .agg(F.count("*").alias("copies"), F.max("forecast_id").alias("last_id"))
-        .where(F.col("copies") > 1)
-    )
+    rows = _with_last_id(forecasts.withColumn("key", point_key()))
     times = observations.selectExpr("valid_time AS init_time", "true AS known_start").distinct()
     points = point_keys(observations).withColumn("known_point", F.lit(True))
     status = (
@@ -188,9 +200,5 @@ def with_status(
         .when(~all_finite(*MODELLED), "bad_value")
         .otherwise("accepted")
     )
-    judged = (
-        rows.join(measured(times), "init_time", "left")
-        .join(measured(points), "key", "left")
-        .join(measured(rewritten), identity, "left")
-    )
+    judged = rows.join(measured(times), "init_time", "left").join(measured(points), "key", "left")
     return snap_points(judged.select(*forecasts.columns, status.alias("status")))

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from windrow.operators.diagnostics import point_report
 from windrow.operators.forecasts import wind_pairs
 from windrow.plans import datasets, loading, processing, scoring, store
+from windrow.plans.handover import Store
 from windrow.settings import Contenders, SplitShares, WindowShape
 from windrow.sources.inputs import read_forecasts
-from windrow.workspace import new_folder
+from windrow.workspace import bounded, new_folder, tasks_for
 
 
 def deliveries_to_scores(
@@ -26,10 +27,11 @@ def deliveries_to_scores(
     """
     out_dir = out_dir or new_folder(spark, "chain")
     store.upsert_static_fields(spark, data_dir, out_dir)
-    loading.ingest_point_downloads(spark, data_dir, out_dir)
-    store.merge_records(spark, data_dir, out_dir)
-    store.backfill_observation_statics(spark, data_dir, out_dir)
-    processing.build_processed_observations(spark, data_dir, out_dir)
+    with tasks_for(Store(spark, data_dir, out_dir).raw_rows()):
+        loading.ingest_point_downloads(spark, data_dir, out_dir)
+        store.merge_records(spark, data_dir, out_dir)
+        store.backfill_observation_statics(spark, data_dir, out_dir)
+        processing.build_processed_observations(spark, data_dir, out_dir)
     datasets.export_model_samples(spark, out_dir, out_dir, shape, shares)
     loading.ingest_forecasts(spark, data_dir, out_dir, shape)
     scoring.evaluate_forecasts(spark, out_dir, out_dir, models=models, shape=shape, shares=shares)
@@ -38,4 +40,8 @@ def deliveries_to_scores(
     processed = processing.ProcessedStore(spark, out_dir).rows.read()
     forecasts = read_forecasts(spark, out_dir)
     tuned = forecasts.where(forecasts["model_name"] == models.tuned)
-    return point_report(processed, wind_pairs(tuned, processed, axis, shape), axis, shape)
+
+    def report() -> DataFrame:
+        return point_report(processed, wind_pairs(tuned, processed, axis, shape), axis, shape)
+
+    return bounded(report, forecasts, processed)

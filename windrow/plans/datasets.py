@@ -10,7 +10,7 @@ from windrow.operators.time_axis import TimeAxis, build_time_axis
 from windrow.settings import PHASES, SplitShares, WindowShape
 from windrow.sources.inputs import read_observations
 from windrow.sources.tables import publish
-from windrow.workspace import new_folder
+from windrow.workspace import new_folder, tasks_for, unsorted_writes
 
 PHASE_SHAPES = tuple(WindowShape(horizon=phase.steps) for phase in PHASES)
 
@@ -151,6 +151,7 @@ def export_model_samples(
     observations, axis = split_store(spark, data_dir, shares)
     tiling = samples.Tiling(grid.grid_axes(observations), rows, columns)
     publish(samples.tile_constants(observations, tiling, axis), f"{out_dir}/tiles", by=["split"])
-    grids = samples.grid_samples(observations, tiling, axis, shape)
-    publish(grids, f"{out_dir}/samples", by=["split"])
+    with tasks_for(observations), unsorted_writes(spark, len(axis.splits)):
+        grids = samples.grid_samples(observations, tiling, axis, shape)
+        publish(grids, f"{out_dir}/samples", by=["split"])
     return grids

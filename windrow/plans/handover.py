@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.operators.readings import latest_readings
+from windrow.functions.coordinates import snap_points
 from windrow.operators.statics import static_lookup
 from windrow.settings import POINT, READING_KEY, STATIC, VALID_DATE
 from windrow.sources.catalog import (
@@ -77,7 +77,7 @@ class Store:
         marks = table.folder.glob("_loaded-*")
         absorbed = max((int(name.partition("-")[2]) for name in marks), default=0)
         if not table.exists():
-            table.replace_partitions(latest_readings(self.raw_rows()))
+            table.keep_latest(snap_points(self.raw_rows()), READING_KEY, "obs_id", ["valid_time"])
         elif loaded > absorbed:
             table.insert_missing(self.raw.read(range(absorbed + 1, loaded + 1)), READING_KEY)
         table.folder.create(f"_loaded-{max(loaded, 0)}")
