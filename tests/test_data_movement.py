@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_same_rows, hour, observation, write_table
 from windrow import workspace
 from windrow.operators import dedup
-from windrow.plans import loading
+from windrow.plans import loading, streams
 from windrow.plans.handover import Store
 from windrow.sources.tables import PartitionedTable, Table, publish
 from windrow.workspace import local_table
@@ -90,3 +90,10 @@ def test_a_large_change_to_few_series_leaves_the_others_unshuffled(spark, out_di
     assert_same_rows(table.matching(changes, key), old[1:5])
     table.upsert(changes, key)
     assert_same_rows(table.read(), [old[0], *new, *old[5:]])
+
+
+def test_verification_files_both_sides_in_one_shuffle_each(spark, odd_dir, write_plans):
+    scores = streams.stream_forecast_verification(spark, odd_dir, deliveries=1)
+    assert_matches_sql(scores, "stream_forecast_verification", odd_dir)
+    assert_filed_in_one_shuffle(write_plans["issued"])
+    assert_filed_in_one_shuffle(write_plans["observed"])

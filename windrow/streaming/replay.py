@@ -8,13 +8,16 @@ from pyspark.sql.types import StructType
 
 from windrow.sources.catalog import SCHEMAS, table_path
 from windrow.sources.filesystem import Folder, file_states, literal, pending_name
+from windrow.sources.tables import compact_writer
 from windrow.streaming.job import StreamJob
-from windrow.workspace import cores
+from windrow.workspace import ROWS_PER_TASK, cores, unsorted_writes
 
 # Deliveries may differ in size by about one part in this many.
 _SIZE_ACCURACY = 100
 # A delivery gets a file for each core, unless those would have fewer rows than this.
 _MIN_ROWS_PER_FILE = 50_000
+# Each open file has a buffer, so a task that meets more deliveries than this sorts its rows.
+_OPEN_DELIVERIES = 4
 # With each intake goes a list of the tables' files as they were at the time.
 _FILES = "_files.json"
 
@@ -55,8 +58,9 @@ def _take_in(job: StreamJob, data_dir: str, deliveries: int, arrivals: dict[str,
         rows = _unseen_rows(job, path, table, now[table], before.get(table, {}))
         per_file = max(_MIN_ROWS_PER_FILE, rows.count() // (deliveries * cores(job.spark)))
         rows = _with_delivery(rows, arrivals[table], deliveries).drop(*job.unused_columns)
-        writer = rows.write.option("maxRecordsPerFile", per_file).partitionBy("delivery")
-        writer.parquet(folder.path(f"{pending}/{table}"))
+        writer = compact_writer(rows).option("maxRecordsPerFile", min(per_file, ROWS_PER_TASK))
+        with unsorted_writes(job.spark, _OPEN_DELIVERIES):
+            writer.partitionBy("delivery").parquet(folder.path(f"{pending}/{table}"))
         folder.create(f"inbox/{table}")
     folder.write_json(f"{pending}/{_FILES}", before | {table: now[table] for table in gained})
     folder.create("backlog")

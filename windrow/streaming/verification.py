@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from windrow.functions.keys import key_point, point_key
 from windrow.functions.scores import all_finite, pooled_scores, wind_scores
 from windrow.functions.times import hours
-from windrow.operators.dedup import latest
 from windrow.operators.forecasts import step_in_range
 from windrow.settings import WIND, WindowShape
 from windrow.sources.tables import BY_DATE, BY_DATE_AND_ZONE, BY_ZONE, PartitionedTable
 from windrow.streaming.job import NOT_WIND, StreamJob
+from windrow.workspace import tasks_for
 
 _TARGET = ["valid_time", "key"]
 _WIND_FIELDS = "valid_time timestamp_ntz, key bigint, latitude double, u10 double, v10 double"
@@ -22,11 +22,10 @@ _SCORES = (
 )
 
 
-def _file(table: PartitionedTable, batch: DataFrame, key: list[str], row_id: str) -> set[str]:
-    """Store the batch's rows of one table, and return the partitions that they fall in."""
-    own = batch.where(F.isnotnull(row_id)).withColumn("key", point_key())
-    winners = latest(own.select(*key, row_id, *WIND), key, row_id).withColumns(key_point())
-    return table.keep_highest(winners, key, F.col(row_id))
+def _file(table: PartitionedTable, batch: DataFrame, field: list[str], row_id: str) -> set[str]:
+    """Store the batch's rows of one table, a row per ``field`` and point; return the partitions."""
+    own = batch.where(F.isnotnull(row_id)).withColumn("key", point_key()).withColumns(key_point())
+    return table.keep_latest(own, [*field, "key"], row_id, by=field)
 
 
 class VerificationStream(StreamJob):
@@ -55,8 +54,8 @@ class VerificationStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = _file(self.issued, batch, [*_TARGET, "step", "model_name"], "forecast_id")
-        touched |= _file(self.observed, batch, _TARGET, "obs_id")
+        touched = _file(self.issued, batch, ["valid_time", "step", "model_name"], "forecast_id")
+        touched |= _file(self.observed, batch, ["valid_time"], "obs_id")
         touched &= self.issued.partitions() & self.observed.partitions()
         if not touched:
             return
@@ -65,9 +64,11 @@ class VerificationStream(StreamJob):
         usable = all_finite(*WIND, "true_u", "true_v")
         errors = {f"d{axis}": F.when(usable, F.expr(f"{axis}10 - true_{axis}")) for axis in "uv"}
         place = F.expr(BY_DATE).alias("valid_date"), F.expr(BY_ZONE).alias("zone")
-        pairs = self.issued.read(touched).join(truth, _TARGET).withColumns(errors)
+        issued = self.issued.read(touched)
+        pairs = issued.join(truth, _TARGET).withColumns(errors)
         scores = pairs.groupBy("model_name", "step", *place).agg(*wind_scores())
-        self.scores.replace_partitions(scores)
+        with tasks_for(issued, truth):
+            self.scores.replace_partitions(scores)
 
     def result(self) -> DataFrame:
         zones = self.scores.read().where("pairs > 0")
