@@ -325,3 +325,42 @@ def test_a_whole_experiment_beats_persistence_and_resumes(spark, tiny_dir, out_d
     assert Path(out_dir, "results/test_results_tuned.csv").is_file()
     assert_same_rows(training.train_and_test_model(spark, tiny_dir, out_dir), summary)
     assert len(list(Path(out_dir).glob("forecasts/commit=*"))) == 1
+
+
+def unlike_runs(spark, path: Path) -> list[sweep.Run]:
+    """Runs that differ in their start, rate, epoch limit and stopping rule."""
+    folder, rng = TextFolder(spark, str(path)), np.random.default_rng(0)
+    settings = [(1e-4, 3, 0.0), (5e-5, 24, 0.0), (2e-4, 40, 1e9)]
+    return [
+        sweep.Run(
+            folder.subfolder(number),
+            replace(PHASES[1], max_epochs=epochs, min_delta=min_delta),
+            rate,
+            rng.normal(0, 0.01, PERSISTENCE.shape),
+        )
+        for number, (rate, epochs, min_delta) in enumerate(settings)
+    ]
+
+
+def test_stacked_runs_leave_the_files_of_single_runs_despite_a_stop(
+    spark, data, tmp_path, monkeypatch
+):
+    objectives = data.objectives("train", 6), *data.objectives("val", 6)
+    expected = [run.finish(*objectives) for run in unlike_runs(spark, tmp_path / "single")]
+    assert len({outcome.epochs_run for outcome in expected}) == 3
+    write = TextFolder.write
+
+    def write_or_die(folder: TextFolder, name: str, text: str) -> None:
+        if folder.uri.endswith("/2") and name.endswith("last.ckpt"):
+            raise Crash(name)
+        write(folder, name, text)
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(TextFolder, "write", write_or_die)
+        sweep.finish_together(unlike_runs(spark, tmp_path / "stacked"), *objectives)
+    assert sweep.finish_together(unlike_runs(spark, tmp_path / "stacked"), *objectives) == expected
+    single, stacked = (
+        {path.relative_to(root): path.read_text() for path in root.rglob("*") if path.is_file()}
+        for root in (tmp_path / "single", tmp_path / "stacked")
+    )
+    assert stacked == single

@@ -7,8 +7,10 @@ run reads the same moments, whose size does not depend on the amount of data.
 Each experiment gets a folder named by its id, in the layout that the experiment jobs read.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -18,11 +20,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from windrow.functions.naming import rate_label
 from windrow.models.network import PRETRAINED_FILE
 from windrow.models.step_model import TrainingData
-from windrow.models.sweep import Run, load_checkpoint
+from windrow.models.sweep import Run, finish_together, load_checkpoint
 from windrow.settings import Phase
 from windrow.sources.text_files import TextFolder
 from windrow.workspace import cores, local_table, materialize
 
+# The rollouts of this many runs still fit a processor's cache.
+_RUNS_PER_STACK = 48
+
 _CONTEST = ["experiment_id", "phase"]
 _OUTCOME = pa.schema(
     {
@@ -39,22 +44,31 @@ _OUTCOME = pa.schema(
 )
 
 
-def _train(plan: dict, data: TrainingData, folder: TextFolder) -> dict:
-    steps, rate, experiment = plan["forecast_hours"], plan["learning_rate"], plan["experiment_id"]
+def _open_run(plan: dict, folder: TextFolder) -> Run:
+    steps, rate = plan["forecast_hours"], plan["learning_rate"]
     phase = Phase(plan["phase"], steps, (rate,), plan["max_epochs"], plan["min_delta"])
     start = load_checkpoint(folder, plan["started_from"])["weights"]
-    run = Run(folder.subfolder(experiment), phase, rate, start)
-    outcome = run.finish(data.objectives("train", steps), *data.objectives("val", steps))
-    return plan | asdict(outcome) | {"checkpoint_path": f"{experiment}/{outcome.checkpoint_path}"}
+    return Run(folder.subfolder(plan["experiment_id"]), phase, rate, start)
+
+
+def _train(plans: Iterable[dict], data: TrainingData, folder: TextFolder) -> Iterator[dict]:
+    """Each plan with its outcome. Neighbours with rollouts of one length are trained together."""
+    for steps, alike in groupby(plans, itemgetter("forecast_hours")):
+        shards, (validation,) = (data.objectives(split, steps) for split in ("train", "val"))
+        while stack := list(islice(alike, _RUNS_PER_STACK)):
+            runs = [_open_run(plan, folder) for plan in stack]
+            for plan, outcome in zip(stack, finish_together(runs, shards, validation)):
+                path = f"{plan['experiment_id']}/{outcome.checkpoint_path}"
+                yield plan | asdict(outcome) | {"checkpoint_path": path}
 
 
 def _train_all(plans: DataFrame, data: TrainingData, folder: TextFolder) -> DataFrame:
     def train_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            outcomes = [_train(plan, data, folder) for plan in batch.to_pylist()]
+            outcomes = list(_train(batch.to_pylist(), data, folder))
             yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
 
-    spread = plans.repartition(cores(plans.sparkSession))
+    spread = plans.repartition(cores(plans.sparkSession)).sortWithinPartitions("forecast_hours")
     return spread.mapInArrow(train_each, from_arrow_schema(_OUTCOME))
 
 

@@ -1,6 +1,7 @@
 """The weight update and its learning-rate schedule."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +22,23 @@ class AdamW:
     square: np.ndarray | float = 0.0
     updates: int = 0
 
-    def update(self, gradient: np.ndarray, rate: float) -> None:
-        gradient = gradient / max(1.0, np.linalg.norm(gradient) / MAX_GRADIENT_NORM)
+    @classmethod
+    def stacked(cls, optimisers: Sequence["AdamW"]) -> "AdamW":
+        """One optimiser for the weight matrices of several that have made equally many updates."""
+        (updates,) = {one.updates for one in optimisers}
+        states = np.empty((3, len(optimisers), *optimisers[0].weights.shape))
+        for at, one in enumerate(optimisers):
+            states[0, at], states[1, at], states[2, at] = one.weights, one.mean, one.square
+        return cls(*states, updates)
+
+    def unstacked(self) -> list["AdamW"]:
+        """The reverse of :meth:`stacked`."""
+        return [AdamW(*state, self.updates) for state in zip(self.weights, self.mean, self.square)]
+
+    def update(self, gradient: np.ndarray, rate: np.ndarray | float) -> None:
+        """Take one step. A stack has a ``rate`` indexed [run, 1, 1] and is clipped run by run."""
+        flat = gradient.reshape(*np.shape(rate), -1)
+        gradient = gradient / np.fmax(1.0, np.sqrt(np.vecdot(flat, flat)) / MAX_GRADIENT_NORM)
         self.updates += 1
         self.mean = 0.9 * self.mean + 0.1 * gradient
         self.square = 0.999 * self.square + 0.001 * gradient**2

@@ -36,7 +36,7 @@ ERROR_WEIGHTS = SPREAD**2 * [SECONDARY_LOSS_WEIGHT, 1, 1, _PRESSURE_WEIGHT]
 
 STATE_SIZE, INPUT_SIZE = 4, 11
 _PREVIOUS, _CURRENT, _CONSTANT, _CYCLE = slice(0, 4), slice(4, 8), 8, slice(9, 11)
-_WIND = slice(1, 3)
+_STATES, _WIND = slice(0, 8), slice(1, 3)
 _HOUR = math.tau / 24
 _NEXT_HOUR = np.array([[math.cos(_HOUR), math.sin(_HOUR)], [-math.sin(_HOUR), math.cos(_HOUR)]])
 
@@ -77,21 +77,31 @@ def filled_inputs(starts: Starts) -> np.ndarray:
 
 
 def rollout_maps(weights: np.ndarray, steps: int) -> np.ndarray:
-    """The matrices that map the first input to the input after 0, 1, ..., ``steps`` steps."""
-    size = weights.shape[1]
-    transition = np.eye(size)
-    transition[_PREVIOUS] = transition[_CURRENT]
-    transition[_CURRENT] += weights
-    transition[_CYCLE, _CYCLE] = _NEXT_HOUR
-    maps = [np.eye(size)]
-    for _ in range(steps):
-        maps.append(transition @ maps[-1])
-    return np.array(maps)
+    """The matrices that map the first input to the input after 0, 1, ..., ``steps`` steps.
+
+    For a stack of weights, they are indexed [step, run].
+    """
+    size = weights.shape[-1]
+    maps = np.empty((steps + 1, *weights.shape[:-2], size, size))
+    maps[0] = np.eye(size)
+    transition = maps[0].copy()
+    transition[..., _PREVIOUS, :] = transition[..., _CURRENT, :]
+    transition[..., _CURRENT, :] += weights
+    transition[..., _CYCLE, _CYCLE] = _NEXT_HOUR
+    maps[1:2] = transition
+    for step in range(1, steps):
+        np.matmul(transition, maps[step], out=maps[step + 1])
+    return maps
+
+
+def _state_maps(maps: np.ndarray) -> np.ndarray:
+    """The rows of :func:`rollout_maps` that give the predicted states, with runs before steps."""
+    return maps[1:, ..., _CURRENT, :].swapaxes(0, -3)
 
 
 def predict(weights: np.ndarray, inputs: np.ndarray, steps: int) -> np.ndarray:
     """Physical states indexed [sample, step, variable], from inputs indexed [sample, element]."""
-    maps = rollout_maps(weights, steps)[1:, _CURRENT]
+    maps = _state_maps(rollout_maps(weights, steps))
     return np.tensordot(inputs, maps, (1, 2)) * SPREAD + CENTRE
 
 
@@ -107,28 +117,35 @@ class Objective:
         self._squares = means.diagonal()[targets].reshape(steps, STATE_SIZE)
 
     def _mean_squared_errors(self, weights: np.ndarray) -> np.ndarray:
-        """In the model's units, indexed [step, variable]."""
-        maps = rollout_maps(weights, self.steps)[1:, _CURRENT]
-        errors = (maps * (maps @ self._inputs - 2 * self._cross)).sum(axis=2) + self._squares
+        """For a stack of weights, in the model's units, indexed [run, step, variable]."""
+        maps = _state_maps(rollout_maps(weights, self.steps))
+        errors = (maps * (maps @ self._inputs - 2 * self._cross)).sum(axis=-1) + self._squares
         return np.maximum(errors, 0)
 
     def metrics(self, weights: np.ndarray) -> dict[str, float]:
         """The ``loss``, summed over steps, and the wind error ``rmse_step_<k>`` of each step."""
+        return self.metrics_of_each(weights[np.newaxis])[0]
+
+    def metrics_of_each(self, weights: np.ndarray) -> list[dict[str, float]]:
+        """The :meth:`metrics` of a stack of weights."""
         errors = self._mean_squared_errors(weights)
-        wind = np.sqrt((errors * SPREAD**2)[:, _WIND].sum(axis=1)).tolist()
-        by_step = {f"rmse_step_{step}": rmse for step, rmse in enumerate(wind, 1)}
-        return by_step | {"loss": float((errors @ ERROR_WEIGHTS).sum())}
+        wind = np.sqrt((errors * SPREAD**2)[..., _WIND].sum(axis=-1))
+        names = [*(f"rmse_step_{step + 1}" for step in range(self.steps)), "loss"]
+        values = np.column_stack([wind, (errors @ ERROR_WEIGHTS).sum(axis=-1)])
+        return [dict(zip(names, row)) for row in values.tolist()]
 
     def gradient(self, weights: np.ndarray) -> np.ndarray:
-        """The gradient of the loss, propagated back through all steps."""
+        """The gradient of the loss, propagated back through all steps; of each run in a stack."""
         maps = rollout_maps(weights, self.steps)
         scale = 2 * ERROR_WEIGHTS[:, np.newaxis]
-        direct = scale * (maps[1:, _CURRENT] @ self._inputs - self._cross)
-        gradient, upstream = np.zeros_like(weights), np.zeros_like(maps[0])
+        direct = scale * (_state_maps(maps) @ self._inputs - self._cross)
+        # The forcing does not depend on the weights, so only the two states pass anything back.
+        back = maps[1][..., _STATES, _STATES].mT.copy()
+        gradient, upstream = np.zeros_like(weights), np.zeros_like(maps[0][..., _STATES, :])
         for step in reversed(range(self.steps)):
-            upstream[_CURRENT] += direct[step]
-            gradient += upstream[_CURRENT] @ maps[step].T
-            upstream = maps[1].T @ upstream
+            upstream[..., _CURRENT, :] += direct[..., step, :, :]
+            gradient += upstream[..., _CURRENT, :] @ maps[step].mT
+            upstream = back @ upstream
         return gradient
 
 

@@ -1,7 +1,7 @@
 """Training in phases: every learning rate of a phase starts from the previous phase's winner.
 
 A sweep leaves the folder layout that the experiment jobs read. It can be stopped at any moment:
-finished runs are skipped, and an unfinished one goes on from its last epoch with the same result.
+finished runs are skipped, and an unfinished one goes on from its checkpoint with the same result.
 
 Logs and early stopping are always about the weights that are being trained. Persistence is scored
 once, as the candidate to beat: a run in which no epoch does so hands on persistence instead, in a
@@ -10,6 +10,7 @@ checkpoint of that name, and its outcome is marked ``is_fallback``.
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -42,6 +43,9 @@ OUTCOME_FIELDS = (
     "is_winner boolean, checkpoint_path string, is_fallback boolean"
 )
 
+# In a stack, saving a run's state takes longer than training an epoch again after a stop.
+_STACKED_EPOCHS_PER_CHECKPOINT = 10
+
 
 @dataclass
 class RunOutcome:
@@ -88,6 +92,17 @@ class Run:
     def _file(self, name: str) -> str:
         return f"{CHECKPOINT_FOLDER % (self.phase.name, self.label)}/{name}"
 
+    def _begin(self, validation: Objective) -> bool:
+        """Score persistence unless something has been scored; return whether the run is open."""
+        if self.best is None:
+            weights = np.zeros_like(self.optimiser.weights)
+            loss = validation.metrics(weights)["loss"]
+            self.best = {"epoch": None, "loss": loss, "weights": weights}
+        return not self.folder.exists(self._file(COMPLETED_FLAG))
+
+    def _has_epochs_left(self) -> bool:
+        return not self.stopping.stopped and self.epochs_run < self.phase.max_epochs
+
     def finish(
         self, shards: Sequence[Objective], validation: Objective, keep_epochs: bool = False
     ) -> RunOutcome:
@@ -95,12 +110,8 @@ class Run:
 
         ``keep_epochs`` stores each epoch's weights beside its log.
         """
-        if self.best is None:
-            weights = np.zeros_like(self.optimiser.weights)
-            loss = validation.metrics(weights)["loss"]
-            self.best = {"epoch": None, "loss": loss, "weights": weights}
-        finished = self.folder.exists(self._file(COMPLETED_FLAG))
-        while not (finished or self.stopping.stopped or self.epochs_run >= self.phase.max_epochs):
+        finished = not self._begin(validation)
+        while not finished and self._has_epochs_left():
             self._train_epoch(shards, validation, keep_epochs)
         epoch, loss = self.best["epoch"], self.best["loss"]
         fallback = epoch is None
@@ -113,17 +124,15 @@ class Run:
         return RunOutcome(*run, epoch or 0, loss, False, best_file, fallback)
 
     def _train_epoch(self, shards: Sequence[Objective], validation: Objective, keep: bool) -> None:
-        epoch, optimiser = self.epochs_run, self.optimiser
-        rate = cosine_rate(self.rate, epoch, self.phase.max_epochs)
-        order = np.random.default_rng(epoch).permutation(len(shards))
-        for index in order:
-            optimiser.update(shards[index].gradient(optimiser.weights), rate)
+        _train_stacked_epoch([self], shards, validation, keep)
+        self._save()
 
-        weights = optimiser.weights
+    def _record_epoch(self, train: dict[str, float], val: dict[str, float], keep: bool) -> None:
+        epoch, weights = self.epochs_run, self.optimiser.weights
         metrics = {
             f"{stage}/{name}": value
-            for stage, objective in (("train", shards[order[-1]]), ("val", validation))
-            for name, value in objective.metrics(weights).items()
+            for stage, values in (("train", train), ("val", val))
+            for name, value in values.items()
         }
         log_folder = EPOCH_FOLDER % (self.phase.name, self.label, epoch)
         header, values = ",".join(metrics), ",".join(map(repr, metrics.values()))
@@ -135,16 +144,56 @@ class Run:
         self.stopping.record(epoch, metrics["val/loss"])
         if metrics["val/loss"] < self.best["loss"]:
             self.best = {"epoch": epoch, "loss": metrics["val/loss"], "weights": weights}
+
+    def _save(self) -> None:
         save_checkpoint(
             self.folder,
             self._file(LAST_CHECKPOINT),
-            optimiser=asdict(optimiser),
-            stopping=asdict(self.stopping),
+            optimiser=vars(self.optimiser),
+            stopping=vars(self.stopping),
             epochs_run=self.epochs_run,
             best=self.best,
         )
 
 
+def _train_stacked_epoch(
+    runs: Sequence[Run], shards: Sequence[Objective], validation: Objective, keep: bool = False
+) -> None:
+    """Train and log the next epoch of runs that have had equally many."""
+    epoch, optimiser = runs[0].epochs_run, AdamW.stacked([run.optimiser for run in runs])
+    rates = np.array([[[cosine_rate(run.rate, epoch, run.phase.max_epochs)]] for run in runs])
+    order = np.random.default_rng(epoch).permutation(len(shards))
+    for index in order:
+        optimiser.update(shards[index].gradient(optimiser.weights), rates)
+
+    scores = (data.metrics_of_each(optimiser.weights) for data in (shards[order[-1]], validation))
+    for run, own, train, val in zip(runs, optimiser.unstacked(), *scores):
+        run.optimiser = own
+        run._record_epoch(train, val, keep)
+
+
+def finish_together(
+    runs: Sequence[Run], shards: Sequence[Objective], validation: Objective
+) -> list[RunOutcome]:
+    """Like :meth:`Run.finish` for runs on the same data, with their weights in one stack.
+
+    One run's matrices are so small that numpy spends most of its time on being called. Every run
+    keeps its own rate, stop, logs and checkpoints; the last one is saved every few epochs.
+    """
+    by_progress = defaultdict(list)
+    for run in runs:
+        if run._begin(validation):
+            by_progress[run.epochs_run, run.optimiser.updates].append(run)
+    for stack in by_progress.values():
+        while stack := [run for run in stack if run._has_epochs_left()]:
+            _train_stacked_epoch(stack, shards, validation)
+            is_due = stack[0].epochs_run % _STACKED_EPOCHS_PER_CHECKPOINT == 0
+            for run in stack:
+                if is_due or not run._has_epochs_left():
+                    run._save()
+    return [run.finish(shards, validation) for run in runs]
+
+
 def run_sweep(
     data: TrainingData,
     phases: Sequence[Phase],

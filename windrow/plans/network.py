@@ -24,7 +24,7 @@ from windrow.settings import FORECAST_KEY, MODELLED, Contenders, SplitShares, Wi
 from windrow.sources.catalog import read_table
 from windrow.sources.tables import publish
 from windrow.sources.text_files import TextFolder
-from windrow.workspace import local_table, materialize, new_folder
+from windrow.workspace import local_table, materialize, new_folder, tasks_for
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +92,8 @@ def finetune_pretrained_network(
     observations, axis = split_store(spark, data_dir, shares)
     feasible = run_plans.where(F.col("forecast_hours").between(1, axis.splits["val"].size))
     (horizons,) = feasible.agg(F.collect_set("forecast_hours")).first()
-    data = _tuning_data(observations, axis, folder, pretraining, horizons)
+    with tasks_for(observations):
+        data = _tuning_data(observations, axis, folder, pretraining, horizons)
     return publish(finetuning.finetune(run_plans, data, folder), f"{folder.uri}/runs")
 
 
