@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 from windrow import workspace
 from windrow.plans.registry import all_jobs
 from windrow.sources.catalog import read_table
@@ -42,3 +42,10 @@ def expecting_tasks_for(spark, rows: int):
 def test_tasks_follow_the_number_of_rows(spark, tiny_dir, many_partitions, job):
     with expecting_tasks_for(spark, read_table(spark, tiny_dir, LARGEST_TABLES[job]).count()):
         assert_matches_sql(all_jobs()[job](spark, tiny_dir), job, tiny_dir)
+
+
+def test_learned_wind_is_scored_in_tasks_that_follow_its_rows(spark, tiny_dir, many_partitions):
+    job = all_jobs()["learned_wind_forecast"]
+    expected = job(spark, tiny_dir).collect()
+    with expecting_tasks_for(spark, len(expected)):
+        assert_same_rows(job(spark, tiny_dir), expected)

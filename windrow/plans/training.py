@@ -18,7 +18,7 @@ from windrow.settings import PHASES, POINT, WIND, Contenders, Phase, SplitShares
 from windrow.sources.inputs import read_forecasts
 from windrow.sources.tables import publish, publish_once
 from windrow.sources.text_files import TextFolder
-from windrow.workspace import local_table, new_folder
+from windrow.workspace import local_table, new_folder, tasks_for
 
 
 def _sweep(
@@ -170,11 +170,13 @@ def learned_wind_forecast(
     """
     out_dir = out_dir or new_folder(spark, "wind-model")
     observations, axis = split_store(spark, data_dir, shares)
-    model = publish(wind_forecaster.fit(observations, axis, shape), f"{out_dir}/model")
-    wind = wind_forecaster.forecast(model, observations, axis, shape)
-    unknown = F.lit(None).cast("double")
-    rows = as_forecast_rows(wind.withColumns({"t2m": unknown, "msl": unknown}), "learned_wind")
-    forecasts = publish(rows, f"{out_dir}/forecasts")
-    pairs = wind_pairs(forecasts, observations, axis, shape, with_persistence=True)
-    publish(skill_by_step(pairs), f"{out_dir}/skill")
+    unknown = dict.fromkeys(["t2m", "msl"], F.lit(None).cast("double"))
+    with tasks_for(observations):
+        model = publish(wind_forecaster.fit(observations, axis, shape), f"{out_dir}/model")
+        wind = wind_forecaster.forecast(model, observations, axis, shape)
+        rows = as_forecast_rows(wind.withColumns(unknown), "learned_wind")
+        forecasts = publish(rows, f"{out_dir}/forecasts")
+    with tasks_for(forecasts, observations):
+        pairs = wind_pairs(forecasts, observations, axis, shape, with_persistence=True)
+        publish(skill_by_step(pairs), f"{out_dir}/skill")
     return forecasts.select("init_time", "step", *POINT, *WIND)
