@@ -17,6 +17,7 @@ TASKS = 13
 LARGEST_TABLES = {
     "model_leaderboard": "forecasts",
     "worst_forecast_windows": "forecasts",
+    "compact_observations": "observations",
 }
 
 

@@ -16,7 +16,7 @@ from windrow.sources import static_grids
 from windrow.sources.catalog import read_table
 from windrow.sources.inputs import COMPACTED, store_version
 from windrow.sources.tables import publish
-from windrow.workspace import materialize, new_folder
+from windrow.workspace import materialize, new_folder, tasks_for
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,8 @@ def compact_observations(
     out_dir = out_dir or new_folder(spark, "compaction")
     version = store_version(spark, data_dir)
     observations = read_table(spark, data_dir, "observations")
-    return publish(readings.compact(observations), f"{out_dir}/{COMPACTED}", note=version)
+    with tasks_for(observations):
+        return publish(readings.compact(observations), f"{out_dir}/{COMPACTED}", note=version)
 
 
 def merge_records(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
