@@ -18,6 +18,7 @@ LARGEST_TABLES = {
     "model_leaderboard": "forecasts",
     "worst_forecast_windows": "forecasts",
     "compact_observations": "observations",
+    "approx_error_quantiles": "forecasts",
 }
 
 
