@@ -19,6 +19,7 @@ LARGEST_TABLES = {
     "worst_forecast_windows": "forecasts",
     "compact_observations": "observations",
     "approx_error_quantiles": "forecasts",
+    "forecast_error_map": "forecasts",
 }
 
 
