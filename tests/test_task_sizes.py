@@ -20,6 +20,7 @@ LARGEST_TABLES = {
     "compact_observations": "observations",
     "approx_error_quantiles": "forecasts",
     "forecast_error_map": "forecasts",
+    "skill_by_terrain": "forecasts",
 }
 
 
