@@ -21,6 +21,7 @@ LARGEST_TABLES = {
     "approx_error_quantiles": "forecasts",
     "forecast_error_map": "forecasts",
     "skill_by_terrain": "forecasts",
+    "error_by_hour_of_day": "forecasts",
 }
 
 
