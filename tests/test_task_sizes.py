@@ -22,6 +22,7 @@ LARGEST_TABLES = {
     "forecast_error_map": "forecasts",
     "skill_by_terrain": "forecasts",
     "error_by_hour_of_day": "forecasts",
+    "fit_forecast_bias_correction": "forecasts",
 }
 
 
