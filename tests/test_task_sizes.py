@@ -55,3 +55,9 @@ def test_learned_wind_is_scored_in_tasks_that_follow_its_rows(spark, tiny_dir, m
     expected = job(spark, tiny_dir).collect()
     with expecting_tasks_for(spark, len(expected)):
         assert_same_rows(job(spark, tiny_dir), expected)
+
+
+def test_useful_horizons_take_tasks_for_the_one_model(spark, tiny_dir, many_partitions):
+    job, forecasts = "useful_horizon_by_point", read_table(spark, tiny_dir, "forecasts")
+    with expecting_tasks_for(spark, forecasts.where("model_name = 'tuned'").count()):
+        assert_matches_sql(all_jobs()[job](spark, tiny_dir), job, tiny_dir)
