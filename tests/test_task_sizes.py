@@ -23,6 +23,7 @@ LARGEST_TABLES = {
     "skill_by_terrain": "forecasts",
     "error_by_hour_of_day": "forecasts",
     "fit_forecast_bias_correction": "forecasts",
+    "ingest_forecasts": "forecasts",
 }
 
 
