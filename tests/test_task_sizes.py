@@ -24,6 +24,7 @@ LARGEST_TABLES = {
     "error_by_hour_of_day": "forecasts",
     "fit_forecast_bias_correction": "forecasts",
     "ingest_forecasts": "forecasts",
+    "composite_loss_by_batch": "forecasts",
 }
 
 
