@@ -97,3 +97,9 @@ def test_verification_files_both_sides_in_one_shuffle_each(spark, odd_dir, write
     assert_matches_sql(scores, "stream_forecast_verification", odd_dir)
     assert_filed_in_one_shuffle(write_plans["issued"])
     assert_filed_in_one_shuffle(write_plans["observed"])
+
+
+def test_streamed_readings_are_filed_in_one_shuffle(spark, odd_dir, write_plans):
+    readings = streams.stream_dedup_observations(spark, odd_dir, deliveries=1)
+    assert_matches_sql(readings, "stream_dedup_observations", odd_dir)
+    assert_filed_in_one_shuffle(write_plans["readings"])

@@ -14,7 +14,6 @@ from windrow.functions.coordinates import snap_points
 from windrow.functions.keys import key_point, point_key
 from windrow.functions.scores import all_finite
 from windrow.functions.times import newest_first, timestamp
-from windrow.operators.dedup import latest
 from windrow.operators.features import FEATURE_FIELDS, FEATURES, with_features
 from windrow.operators.readings import latest_readings, point_keys
 from windrow.settings import MEASURED, POINT, READING_KEY, STATIC, WIND
@@ -48,8 +47,7 @@ class ReadingStream(StreamJob):
         return snap_points(self.arrivals("observations"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        winners = latest(batch, READING_KEY, "obs_id")
-        self.readings.keep_highest(winners, READING_KEY, F.col("obs_id"))
+        self.readings.keep_latest(batch, READING_KEY, "obs_id", by=["valid_time"])
 
     def result(self) -> DataFrame:
         return self.readings.read()
