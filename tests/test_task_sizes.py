@@ -5,9 +5,13 @@ import uuid
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows
 from windrow import workspace
+from windrow.functions.scores import absolute_error
+from windrow.operators.forecasts import wind_pairs
+from windrow.plans.datasets import split_store
 from windrow.plans.registry import all_jobs
 from windrow.sources.catalog import read_table
 
@@ -46,10 +50,28 @@ def expecting_tasks_for(spark, rows: int):
     assert spark.conf.getAll == before
 
 
+def assert_near_exact_ranks(spark, quantiles, data_dir: str) -> None:
+    """Estimates have no SQL statement, so they are set against the sorted errors."""
+    pairs = wind_pairs(read_table(spark, data_dir, "forecasts"), *split_store(spark, data_dir))
+    exact = pairs.groupBy("model_name", "step").agg(F.sort_array(F.collect_list(absolute_error())))
+    for row, (*key, errors) in zip(*(sorted(rows.collect()) for rows in (quantiles, exact))):
+        count = len(errors)
+        assert row[:3] == (*key, count)
+        for percent in (25, 50, 75, 99):
+            low = max(1, math.floor((percent - 0.5) / 100 * count))
+            high = min(count, math.ceil((percent + 0.5) / 100 * count) + 1)
+            assert errors[low - 1] <= row[f"p{percent}"] <= errors[high - 1]
+    assert quantiles.count() == exact.count()
+
+
 @pytest.mark.parametrize("job", LARGEST_TABLES)
 def test_tasks_follow_the_number_of_rows(spark, tiny_dir, many_partitions, job):
     with expecting_tasks_for(spark, read_table(spark, tiny_dir, LARGEST_TABLES[job]).count()):
-        assert_matches_sql(all_jobs()[job](spark, tiny_dir), job, tiny_dir)
+        result = all_jobs()[job](spark, tiny_dir)
+    if job == "approx_error_quantiles":
+        assert_near_exact_ranks(spark, result, tiny_dir)
+    else:
+        assert_matches_sql(result, job, tiny_dir)
 
 
 def test_learned_wind_is_scored_in_tasks_that_follow_its_rows(spark, tiny_dir, many_partitions):
