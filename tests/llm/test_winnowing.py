@@ -59,3 +59,15 @@ def test_likeness_runs_from_unrelated_to_equal(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert with_fingerprints(corpus(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("k, window", [(10, 16), (7, 2), (3, 5), (65, 4)])
+def test_characters_are_winnowed_without_repeated_array_copies(spark, capsys, k, window):
+    # These texts are made up for the test.
+    texts = [prose(n, 30)[:n] for n in range(90)] + ["é😀\u00a0\u2003 \x0bÄ" * 30, " \t\n", "a" * 70]
+    docs = corpus(spark, list(enumerate(texts))).repartition(2)
+    marked = with_fingerprints(docs, k, window, CHARACTER)
+    for row in collected(marked):
+        assert list(map(tuple, row.fingerprint)) == plain_marks(row.text, k, window, CHARACTER)
+    marked.explain()
+    assert not re.search("zip_with|array_insert|array_append", capsys.readouterr().out)

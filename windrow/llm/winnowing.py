@@ -5,7 +5,8 @@ After Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document
 of that mark say where the match lies. Matches of fewer than ``k`` tokens leave no trace.
 """
 
-from functools import reduce
+import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from windrow.llm.expressions import let
 
 CHARACTER = r"\S"
 
-# Appending to an array copies it, so the hash rolls through stretches of this many positions.
-_STRETCH = 32
+# Windows this far apart are searched first; mostly they agree, and so do those between them.
+_STRIDE = 4
 _LAST_POSITION = (1 << 31) - 1
 
 
@@ -26,21 +27,69 @@ def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits % 64).bitwiseOR(F.shiftrightunsigned(value, -bits % 64))
 
 
+def _followed_by(heads: Column, head_length: int, tails: Column, tail_length: int) -> Column:
+    """From the hashes of two lengths of grams, those of a head and the tail right after it."""
+
+    def joined(head: Column, at: Column) -> Column:
+        return _rotated(head, tail_length).bitwiseXOR(F.get(tails, at + head_length))
+
+    return F.transform(heads, joined)
+
+
+def _gram_hashes(tokens: Column, k: int) -> Column:
+    """The hash of the k-gram at each token, made from those of its halves; null near the end."""
+    if k == 1:
+        return tokens
+    if k % 2:
+        return _followed_by(_gram_hashes(tokens, k - 1), k - 1, tokens, 1)
+    half = k // 2
+    return let(_gram_hashes(tokens, half), lambda halves: _followed_by(halves, half, halves, half))
+
+
 def rolling_hashes(tokens: Column, k: int) -> Column:
     """The cyclic polynomial hash of every ``k`` consecutive token hashes, or of all if fewer."""
-    last = F.greatest(F.size(tokens) - k, F.lit(0))
+    lacking = k - F.size(tokens)
+    padded = F.concat(tokens, F.array_repeat(F.lit(0).cast("long"), lacking))
+    enough = F.when(lacking > 0, padded).otherwise(tokens)
+    return let(enough, lambda own: F.slice(_gram_hashes(own, k), 1, F.size(own) - (k - 1)))
+
+
+def _least(values: list[Column]) -> Column:
+    return F.least(*values) if len(values) > 1 else values[0]
 
-    def roll(hashes: Column, at: Column) -> Column:
-        older = _rotated(F.element_at(hashes, -1), 1).bitwiseXOR(_rotated(tokens[at - 1], k))
-        return F.array_append(hashes, older.bitwiseXOR(tokens[at + (k - 1)]))
 
-    def stretch(start: Column) -> Column:
-        terms = (_rotated(F.zeroifnull(F.get(tokens, start + j)), k - 1 - j) for j in range(k))
-        first = reduce(lambda left, right: left.bitwiseXOR(right), terms)
-        positions = F.sequence(start, F.least(start + (_STRETCH - 1), last))
-        return F.aggregate(F.slice(positions, 2, _STRETCH), F.array(first), roll)
+def _distinct_minima(ranks: Column, window: int) -> Column:
+    """The least of each ``window`` of distinct ranks, each once. Windows share their blocks."""
+    last = F.greatest(F.size(ranks) - window, F.lit(0))
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(_STRETCH)), stretch))
+    def every_stride(stop: Column, value: Callable[[Column, Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), stop, F.lit(_STRIDE)), value)
+
+    def block_minimum(start: Column, _: Column) -> Column:
+        return _least([F.get(ranks, start + at) for at in range(_STRIDE)])
+
+    def from_blocks(blocks: Column) -> Column:
+        def minimum(start: Column, block: Column, offset: int) -> Column:
+            whole = range(math.ceil(offset / _STRIDE), (offset + window) // _STRIDE)
+            edges = (at for at in range(offset, offset + window) if at // _STRIDE not in whole)
+            inner = [F.get(blocks, block + at) for at in whole]
+            return _least(inner + [F.get(ranks, start + at) for at in edges])
+
+        def with_skipped(probes: Column) -> Column:
+            def up_to_next(start: Column, block: Column) -> Column:
+                own = probes[block]
+                skipped = (
+                    F.when(start + offset <= last, minimum(start, block, offset)).otherwise(own)
+                    for offset in range(1, _STRIDE)
+                )
+                agree = own == F.get(probes, block + 1)
+                return F.when(agree, F.array()).otherwise(F.array(own, *skipped))
+
+            return F.array_distinct(F.flatten(every_stride(last, up_to_next)))
+
+        return let(every_stride(last, lambda start, block: minimum(start, block, 0)), with_skipped)
+
+    return let(every_stride(F.size(ranks) - 1, block_minimum), from_blocks)
 
 
 def window_minima(hashes: Column, window: int) -> Column:
@@ -53,22 +102,12 @@ def window_minima(hashes: Column, window: int) -> Column:
     def rank(value: Column, position: Column) -> Column:
         return value.bitwiseOR(F.lit(_LAST_POSITION)) - position
 
-    def widen(minima: Column, by: int) -> Column:
-        return let(minima, lambda m: F.zip_with(m, F.slice(m, by + 1, F.size(m)), least))
-
-    def least(left: Column, right: Column) -> Column:
-        return F.least(left, right)
-
     def mark(minimum: Column) -> Column:
         position = F.bitwise_not(minimum).bitwiseAND(F.lit(_LAST_POSITION)).cast("int")
         return F.struct(position.alias("position"), hashes[position].alias("hash"))
 
-    minima, reach = F.transform(hashes, rank), 1
-    while reach < window:
-        step = min(reach, window - reach)
-        minima, reach = widen(minima, step), reach + step
-    windows = F.greatest(F.size(hashes) - (window - 1), F.lit(1))
-    return F.transform(F.array_distinct(F.slice(minima, 1, windows)), mark)
+    minima = let(F.transform(hashes, rank), lambda ranks: _distinct_minima(ranks, window))
+    return F.transform(minima, mark)
 
 
 def winnow(text: Column | str, k: int = 5, window: int = 8, token: str = WORD) -> Column:
