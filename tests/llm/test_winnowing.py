@@ -6,7 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.support import collected, corpus, odd_rows, prose
+from tests.llm.support import collected, corpus, odd_rows, prose, same
 from windrow.llm.documents import WORD
 from windrow.llm.winnowing import CHARACTER, as_text, likeness, winnow, with_fingerprints
 from windrow.workspace import local_table
@@ -71,3 +71,23 @@ def test_characters_are_winnowed_without_repeated_array_copies(spark, capsys, k,
         assert list(map(tuple, row.fingerprint)) == plain_marks(row.text, k, window, CHARACTER)
     marked.explain()
     assert not re.search("zip_with|array_insert|array_append", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(
+    "k, window, token", [(10, 16, CHARACTER), (65, 3, CHARACTER), (1, 1, CHARACTER), (5, 8, WORD)]
+)
+def test_stretches_keep_every_row_and_every_mark(spark, k, window, token):
+    # These texts are made up for the test. They end at every place in a stretch.
+    dense = prose(1, 50).replace(" ", "")
+    texts = [dense[:n] for n in range(280)] + ["é😀\u00a0\u2003 \x0b\fÄ" * 60, "a " * 350]
+    rows = odd_rows() + list(enumerate(texts))
+    result = collected(with_fingerprints(corpus(spark, rows), k, window, token, within="doc_id"))
+    assert same(((row.doc_id, row.text) for row in result), rows)
+    for row in result:
+        assert list(map(tuple, row.fingerprint)) == plain_marks(row.text, k, window, token)
+
+
+def test_partitioned_texts_are_winnowed_where_they_lie(spark, capsys):
+    docs = corpus(spark, odd_rows()).repartition(3, "doc_id")
+    with_fingerprints(docs, within="doc_id").groupBy("doc_id").agg(F.max("fingerprint")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

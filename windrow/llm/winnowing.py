@@ -1,4 +1,4 @@
-"""Document fingerprints by winnowing, as column expressions that need no shuffle and no Python.
+"""Document fingerprints by winnowing, in DataFrame operations that need no Python workers.
 
 After Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting"
 (2003): two texts that share ``k + window - 1`` consecutive tokens share a mark, and the positions
@@ -6,9 +6,10 @@ of that mark say where the match lies. Matches of fewer than ``k`` tokens leave
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.llm.documents import WORD
@@ -19,6 +20,10 @@ CHARACTER = r"\S"
 # Windows this far apart are searched first; mostly they agree, and so do those between them.
 _STRIDE = 4
 _LAST_POSITION = (1 << 31) - 1
+_LAST_RANK = (1 << 63) - 1
+_WHITE_SPACE = " \t\n\x0b\f\r"
+# Stretches start this many tokens apart. Longer ones repeat fewer tokens but take longer to plan.
+_STRETCH = 100
 
 
 def _rotated(value: Column, bits: int) -> Column:
@@ -92,6 +97,12 @@ def _distinct_minima(ranks: Column, window: int) -> Column:
     return let(every_stride(F.size(ranks) - 1, block_minimum), from_blocks)
 
 
+def _mark(minimum: Column, hashes: Column, start: Column | int = 0) -> Column:
+    """The mark that a rank stands for, among ``hashes`` that begin at the position ``start``."""
+    at = F.bitwise_not(minimum).bitwiseAND(F.lit(_LAST_POSITION)).cast("int")
+    return F.struct((at + start).alias("position"), hashes[at].alias("hash"))
+
+
 def window_minima(hashes: Column, window: int) -> Column:
     """The ``position`` and ``hash`` of the least hash of each window, the rightmost of equals.
 
@@ -102,12 +113,18 @@ def window_minima(hashes: Column, window: int) -> Column:
     def rank(value: Column, position: Column) -> Column:
         return value.bitwiseOR(F.lit(_LAST_POSITION)) - position
 
-    def mark(minimum: Column) -> Column:
-        position = F.bitwise_not(minimum).bitwiseAND(F.lit(_LAST_POSITION)).cast("int")
-        return F.struct(position.alias("position"), hashes[position].alias("hash"))
-
     minima = let(F.transform(hashes, rank), lambda ranks: _distinct_minima(ranks, window))
-    return F.transform(minima, mark)
+    return F.transform(minima, lambda minimum: _mark(minimum, hashes))
+
+
+def _token_hashes(text: Column | str, token: str) -> Column:
+    """The hashes of a text's tokens; null or empty if it has none."""
+    if token == CHARACTER:
+        dense = reduce(F.replace, map(F.lit, _WHITE_SPACE), F.lower(text))
+        matches = F.when(F.regexp_like(text, F.lit(token)), F.split(dense, ""))
+    else:
+        matches = F.regexp_extract_all(F.lower(text), F.lit(token), 0)
+    return F.transform(matches, lambda match: F.xxhash64(match))
 
 
 def winnow(text: Column | str, k: int = 5, window: int = 8, token: str = WORD) -> Column:
@@ -117,18 +134,109 @@ def winnow(text: Column | str, k: int = 5, window: int = 8, token: str = WORD) -
     ``CHARACTER`` suits scripts without spaces. A text of fewer than ``k`` tokens has one mark for
     all of them; a null text or one without tokens has none.
     """
-    matches = F.regexp_extract_all(F.lower(text), F.lit(token), 0)
 
     def marks(tokens: Column) -> Column:
         chosen = let(rolling_hashes(tokens, k), lambda hashes: window_minima(hashes, window))
         return F.when(F.array_size(tokens) > 0, chosen).otherwise(F.array())
 
-    return let(F.transform(matches, lambda match: F.xxhash64(match)), marks)
+    return let(_token_hashes(text, token), marks)
+
 
+def _stretches(rows: DataFrame, overlap: int, token: str) -> DataFrame:
+    """Each text's ``tokens`` in overlapping stretches. Only the first carries the whole ``row``."""
+    hashed = rows.withColumn("tokens", F.coalesce(_token_hashes("row.text", token), F.array()))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("tokens") - overlap, F.lit(0)), F.lit(_STRETCH))
 
-def with_fingerprints(docs: DataFrame, k: int = 5, window: int = 8, token: str = WORD) -> DataFrame:
-    """Add ``fingerprint``, by :func:`winnow`. Every row is treated on its own, whatever its id."""
-    return docs.withColumn("fingerprint", winnow("text", k, window, token))
+    def stretch(start: Column) -> Column:
+        return F.struct(
+            F.when(start == 0, F.col("row")).alias("row"),
+            start.alias("start"),
+            F.slice("tokens", start + 1, _STRETCH + overlap).alias("tokens"),
+        )
+
+    return hashed.select("part", "ordinal", F.inline_outer(F.transform(starts, stretch)))
+
+
+def _stretch_minima(stretches: DataFrame, k: int, window: int) -> DataFrame:
+    """The ``hashes`` of each stretch's k-grams, and the distinct ``minima`` of their ranks.
+
+    Spark compiles expressions over columns but interprets those in ``transform``, so each position
+    gets a column. A token's hash is rotated back by its position, which makes a gram a plain XOR.
+    """
+    windows = _STRETCH + 1
+    grams = windows + window - 1
+    names = [f"at{at}" for at in range(grams + k - 1)]
+
+    def step(rows: DataFrame, values: Iterable[str], *more: str) -> DataFrame:
+        kept = [name for name in rows.columns if name not in names]
+        return rows.selectExpr(*kept, *more, *map("{} AS {}".format, values, names))
+
+    def rotated(value: str, bits: int) -> str:
+        return f"shiftleft({value}, {bits % 64}) | shiftrightunsigned({value}, {-bits % 64})"
+
+    def least(values: list[str]) -> str:
+        return f"least({', '.join(values)})" if len(values) > 1 else values[0]
+
+    def count(length: int) -> str:
+        return f"least(size(tokens), greatest(size(tokens) - {length - 1}, 1))"
+
+    def token(at: int) -> str:
+        return f"coalesce({rotated(f'get(tokens, {at})', -at)}, 0L)"
+
+    def rank(at: int) -> str:
+        return f"if({at} < grams, ({names[at]} | {_LAST_POSITION}L) - {at}L, {_LAST_RANK}L)"
+
+    sizes = f"{count(k)} AS grams", f"{count(k + window - 1)} AS windows"
+    rows = step(stretches, map(token, range(len(names))), *sizes).drop("tokens")
+    rows = step(rows, (" ^ ".join(names[at : at + k]) for at in range(grams)))
+    rows = step(rows, (rotated(names[at], at + k - 1) for at in range(grams)))
+    rows = step(rows, map(rank, range(grams)), f"array({', '.join(names[:grams])}) AS hashes")
+    block = math.isqrt(window)
+    rows = step(rows, (least(names[at : at + block]) for at in range(grams - block + 1)))
+    offsets = [*range(0, window - block, block), window - block]
+    minima = ", ".join(least([names[at + by] for by in offsets]) for at in range(windows))
+    return step(rows, [], f"array_distinct(slice(array({minima}), 1, windows)) AS minima")
+
+
+def _in_stretches(docs: DataFrame, k: int, window: int, token: str, within: str) -> DataFrame:
+    """Winnow the stretches of all texts as rows, and put each text's marks together again."""
+    docs = docs.drop("fingerprint")
+    rows = docs.select(
+        F.col(within).alias("part"),
+        F.row_number().over(Window.partitionBy(within).orderBy(within)).alias("ordinal"),
+        F.struct("*").alias("row"),
+    )
+    # A stretch's first window is the last of the stretch before, which already has that mark.
+    new = F.slice("minima", F.when(F.col("start") == 0, 1).otherwise(2), F.size("minima"))
+    marks = F.transform(new, lambda minimum: _mark(minimum, F.col("hashes"), F.col("start")))
+    whole = (
+        _stretch_minima(_stretches(rows, k + window - 1, token), k, window)
+        .select("part", "ordinal", "row", marks.alias("marks"))
+        .groupBy("part", "ordinal")
+        .agg(
+            F.first("row", ignorenulls=True).alias("row"),
+            F.flatten(F.sort_array(F.collect_list("marks"))).alias("fingerprint"),
+        )
+    )
+
+    def restored(name: str) -> Column:
+        return (whole.part if name == within else whole.row[name]).alias(name)
+
+    return whole.select(*map(restored, docs.columns), "fingerprint")
+
+
+def with_fingerprints(
+    docs: DataFrame, k: int = 5, window: int = 8, token: str = WORD, within: str | None = None
+) -> DataFrame:
+    """Add ``fingerprint``, as :func:`winnow`. Every row is treated on its own, whatever its id.
+
+    For a large corpus, name as ``within`` the column that ``docs`` is partitioned by. The texts are
+    then winnowed in stretches and regrouped in place, which gives the same marks for far less CPU
+    time. Any other column with many values, such as ``doc_id``, serves at the cost of one shuffle.
+    """
+    if within is None:
+        return docs.withColumn("fingerprint", winnow("text", k, window, token))
+    return _in_stretches(docs, k, window, token, within)
 
 
 def likeness(left: Column, right: Column) -> Column:
