@@ -1,7 +1,8 @@
 """Building small input tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,6 +62,25 @@ def crashing_at(target: str, after: int = 0):
         yield
 
 
+def work_done(spark: SparkSession, action: Callable[[], object]) -> dict[str, int]:
+    """How many rows the tasks of ``action`` have ``read`` from files and ``shuffled``."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ids = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    stages = [status.lastStageAttempt(stage) for stage in ids]
+    return {
+        "read": sum(stage.inputRecords() for stage in stages),
+        "shuffled": sum(stage.shuffleWriteRecords() for stage in stages),
+    }
+
+
 def sql_rows(data_dir: str, query: str) -> list[tuple]:
     """The rows of a query that may use the statements' common definitions."""
     return as_tuples(run_sql(data_dir, with_definitions(query)))

@@ -47,7 +47,10 @@ def step_summary(batch_scores: DataFrame, *key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Evaluation:
-    """Forecasts set against the observations on the windows of one split."""
+    """Forecasts set against the observations on the windows of one split.
+
+    ``points`` has the ``key`` of each observed point, if these are known already.
+    """
 
     forecasts: DataFrame
     observations: DataFrame
@@ -55,6 +58,7 @@ class Evaluation:
     shape: WindowShape = WindowShape()
     split: str = "test"
     models: Contenders = Contenders()
+    points: DataFrame | None = None
 
     def _issued(self) -> DataFrame:
         return self.axis.during(self.forecasts, [self.split], "init_time")
@@ -65,7 +69,7 @@ class Evaluation:
         The blocks are dense, so the one join also drops points that were never observed.
         """
         shape, split = self.shape, self.axis.splits[self.split]
-        truth = dense_blocks(self.observations, self.axis, shape, values, [self.split])
+        truth = dense_blocks(self.observations, self.axis, shape, values, [self.split], self.points)
         blocks, lookup = measured_blocks(truth)
         windows = join_windows(issued, lookup, split.start, shape.history)
         return windows.withColumn("batch_idx", batch_of(F.col("window_idx"), shape)), blocks

@@ -15,7 +15,7 @@ from windrow.functions.keys import key_point, point_key
 from windrow.functions.scores import all_finite
 from windrow.functions.times import in_period
 from windrow.operators.dedup import latest
-from windrow.operators.readings import keyed_readings, point_keys
+from windrow.operators.readings import Outline, keyed_readings, point_keys
 from windrow.operators.series import BLOCK_SIZE, ahead, open_blocks
 from windrow.operators.time_axis import TimeAxis
 from windrow.settings import MODELLED, WIND, Contenders, WindowShape
@@ -182,16 +182,20 @@ def _with_last_id(rows: DataFrame) -> DataFrame:
 
 
 def with_status(
-    forecasts: DataFrame, observations: DataFrame, shape: WindowShape = WindowShape()
+    forecasts: DataFrame,
+    observations: DataFrame,
+    shape: WindowShape = WindowShape(),
+    outline: Outline | None = None,
 ) -> DataFrame:
     """Every forecast row on its grid point, with ``accepted`` or the first reason against it.
 
     The rollouts that were written more than once are usually few enough to be broadcast, so that
-    the rows of all others stay where they are.
+    the rows of all others stay where they are. With their ``outline``, no observations are read.
     """
     rows = _with_last_id(forecasts.withColumn("key", point_key()))
-    times = observations.selectExpr("valid_time AS init_time", "true AS known_start").distinct()
-    points = point_keys(observations).withColumn("known_point", F.lit(True))
+    timed, placed = (outline.axis.numbered, outline.points) if outline else (observations,) * 2
+    times = timed.selectExpr("valid_time AS init_time", "true AS known_start").distinct()
+    points = point_keys(placed).withColumn("known_point", F.lit(True))
     status = (
         F.when(F.col("forecast_id") < F.col("last_id"), "superseded")
         .when(~step_in_range(shape), "bad_step")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrow.operators.diagnostics import point_report
 from windrow.operators.forecasts import wind_pairs
+from windrow.operators.readings import build_outline
 from windrow.plans import datasets, loading, processing, scoring, store
 from windrow.plans.handover import Store
 from windrow.settings import Contenders, SplitShares, WindowShape
-from windrow.sources.inputs import read_forecasts
+from windrow.sources.inputs import count_forecasts, read_forecasts
 from windrow.workspace import bounded, new_folder, tasks_for
 
 
@@ -32,11 +33,16 @@ def deliveries_to_scores(
         store.merge_records(spark, data_dir, out_dir)
         store.backfill_observation_statics(spark, data_dir, out_dir)
         processing.build_processed_observations(spark, data_dir, out_dir)
-    datasets.export_model_samples(spark, out_dir, out_dir, shape, shares)
-    loading.ingest_forecasts(spark, data_dir, out_dir, shape)
-    scoring.evaluate_forecasts(spark, out_dir, out_dir, models=models, shape=shape, shares=shares)
 
-    _, axis = datasets.split_store(spark, out_dir, shares)
+    # No later job changes the processed table, so they all share its times, points and size.
+    observations, axis = datasets.split_store(spark, out_dir, shares)
+    outline = build_outline(observations, axis)
+    datasets.export_model_samples(spark, out_dir, out_dir, shape, shares, outline=outline)
+    loading.ingest_forecasts(spark, data_dir, out_dir, shape, outline)
+    scoring.evaluate_forecasts(
+        spark, out_dir, out_dir, models=models, shape=shape, shares=shares, outline=outline
+    )
+
     processed = processing.ProcessedStore(spark, out_dir).rows.read()
     forecasts = read_forecasts(spark, out_dir)
     tuned = forecasts.where(forecasts["model_name"] == models.tuned)
@@ -44,4 +50,5 @@ def deliveries_to_scores(
     def report() -> DataFrame:
         return point_report(processed, wind_pairs(tuned, processed, axis, shape), axis, shape)
 
-    return bounded(report, forecasts, processed)
+    rows = max(count_forecasts(spark, out_dir), outline.row_count)
+    return bounded(report, forecasts, processed, rows=rows)

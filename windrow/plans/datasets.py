@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.operators import climatology, gap_fill, grid, samples, windows
+from windrow.operators.readings import Outline, build_outline
 from windrow.operators.store_health import points_per_time
 from windrow.operators.time_axis import TimeAxis, build_time_axis
 from windrow.settings import PHASES, SplitShares, WindowShape
@@ -141,17 +142,20 @@ def export_model_samples(
     shares: SplitShares = SplitShares(),
     rows: int = grid.MODEL_ROWS,
     columns: int = grid.MODEL_COLUMNS,
+    outline: Outline | None = None,
 ) -> DataFrame:
     """Write dense input and target grids of the model's size, for a trainer to read.
 
     ``samples`` has a folder per split. ``tiles`` holds what is constant for a split and tile: its
-    axes, its elevation and land mask, and zero upper-air fields.
+    axes, its elevation and land mask, and zero upper-air fields. Pass the ``outline`` of the
+    observations, split by the same ``shares``, if it is at hand.
     """
     out_dir = out_dir or new_folder(spark, "samples")
-    observations, axis = split_store(spark, data_dir, shares)
-    tiling = samples.Tiling(grid.grid_axes(observations), rows, columns)
+    outline = outline or build_outline(*split_store(spark, data_dir, shares))
+    observations, axis = outline.observations, outline.axis
+    tiling = samples.Tiling(grid.grid_axes(outline.points), rows, columns)
     publish(samples.tile_constants(observations, tiling, axis), f"{out_dir}/tiles", by=["split"])
-    with tasks_for(observations), unsorted_writes(spark, len(axis.splits)):
+    with tasks_for(observations, rows=outline.row_count), unsorted_writes(spark, len(axis.splits)):
         grids = samples.grid_samples(observations, tiling, axis, shape)
         publish(grids, f"{out_dir}/samples", by=["split"])
     return grids

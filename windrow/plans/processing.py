@@ -8,16 +8,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.functions.coordinates import snap_points
 from windrow.functions.times import timestamp
 from windrow.operators.features import FEATURE_FIELDS, FEATURES, with_features
 from windrow.operators.readings import after_mark, latest_readings
 from windrow.plans.handover import Store
-from windrow.settings import READING_KEY
+from windrow.settings import POINT, READING_KEY
 from windrow.sources.catalog import READING_FIELDS
 from windrow.sources.inputs import PROCESSED
 from windrow.sources.locations import LocationTable
 from windrow.sources.tables import AppendTable
-from windrow.workspace import new_folder
+from windrow.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -58,12 +59,19 @@ class ProcessedStore:
         base_time, mark = self.time_range()
         fresh = after_mark(observations, mark)
         time = F.col("valid_time")
-        rows_read, earliest, newest = fresh.agg(F.count("*"), F.min(time), F.max(time)).first()
+        points = materialize(
+            snap_points(fresh).groupBy(*POINT).agg(
+                F.count("*").alias("rows"),
+                F.min(time).alias("valid_time"),
+                F.max(time).alias("last"),
+            )
+        )
+        rows_read, earliest, newest = points.agg(F.sum("rows"), F.min(time), F.max("last")).first()
         if not rows_read:
             log.info("no observations are newer than %s", mark)
             return Increment(0, 0, 0)
 
-        added = self.locations.register(fresh)
+        added = self.locations.register(points)
         base_time, run_no = base_time or earliest, run_no or self.last_run_no() + 1
         rows = with_features(latest_readings(fresh), base_time, self.locations.lookup())
         note = {"times": [str(base_time), str(newest)], "run_no": run_no}
