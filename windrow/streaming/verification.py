@@ -13,6 +13,7 @@ from windrow.streaming.job import NOT_WIND, StreamJob
 from windrow.workspace import tasks_for
 
 _TARGET = ["valid_time", "key"]
+_FORECAST_FIELD = ["valid_time", "step", "model_name"]
 _WIND_FIELDS = "valid_time timestamp_ntz, key bigint, latitude double, u10 double, v10 double"
 _OBSERVED = f"obs_id bigint, {_WIND_FIELDS}"
 _ISSUED = f"forecast_id bigint, model_name string, step int, {_WIND_FIELDS}"
@@ -22,10 +23,12 @@ _SCORES = (
 )
 
 
-def _file(table: PartitionedTable, batch: DataFrame, field: list[str], row_id: str) -> set[str]:
+def _file(
+    table: PartitionedTable, rows: DataFrame, groups: DataFrame, field: list[str], row_id: str
+) -> set[str]:
     """Store the batch's rows of one table, a row per ``field`` and point; return the partitions."""
-    own = batch.where(F.isnotnull(row_id)).withColumn("key", point_key()).withColumns(key_point())
-    return table.keep_latest(own, [*field, "key"], row_id, by=field)
+    own, own_groups = rows.where(F.isnotnull(row_id)), groups.where(f"has_{row_id}")
+    return table.keep_latest(own, [*field, "key"], row_id, by=field, groups=own_groups)
 
 
 class VerificationStream(StreamJob):
@@ -54,8 +57,12 @@ class VerificationStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = _file(self.issued, batch, ["valid_time", "step", "model_name"], "forecast_id")
-        touched |= _file(self.observed, batch, ["valid_time"], "obs_id")
+        rows = batch.withColumn("key", point_key()).withColumns(key_point())
+        # Any pass over a micro-batch reads the files of both sides, so one pass counts for both.
+        sides = {f"has_{row_id}": F.isnotnull(row_id) for row_id in ("forecast_id", "obs_id")}
+        groups = self.issued.count_groups(rows.withColumns(sides), [*sides, *_FORECAST_FIELD])
+        touched = _file(self.issued, rows, groups, _FORECAST_FIELD, "forecast_id")
+        touched |= _file(self.observed, rows, groups, ["valid_time"], "obs_id")
         touched &= self.issued.partitions() & self.observed.partitions()
         if not touched:
             return
