stream_hourly_completeness: shuffle each new arrival once

Symptom: Every arrival was shuffled five times: to drop repeats, to be filed, twice as a tally, and to find when its hour was ready.
Evidence: 207.5 MB were shuffled for 0.04 GB of input. Tallies by exact load time shrank almost nothing (1.04 million rows from 1.14 million).
Fix: New partitions are filed in one shuffle and only rows of stored ones are compared. Tallies are by minute, and only the deciding minute's arrivals are ordered to get the exact ready_at.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 760 -> 625 s, shuffle 2.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.64 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 218 -> 235 MB; at 6 GB of input CPU 3543 -> 2229 s, shuffle 16.96 -> 4.11 GB, spill 0.13 -> 0.00 GB, read 3.16 -> 4.18 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 872 -> 786 MB; with hot keys, at 1 GB of input CPU 948 -> 634 s, shuffle 2.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.64 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 218 -> 235 MB.

@@ -46,6 +46,12 @@ def whole_hours(start: Column, end: Column) -> Column:
     return F.call_function("div", end - start, hours(1))
 
 
+def minute_of(moment: Column) -> Column:
+    """``moment`` without its seconds, rounded towards the epoch."""
+    minute = F.expr("INTERVAL 1 MINUTE")
+    return timestamp(EPOCH) + minute * F.call_function("div", moment - timestamp(EPOCH), minute)
+
+
 def newest_first(moment: Column) -> Column:
     """A value that sorts later moments first, for use inside an ascending struct."""
     return timestamp(EPOCH) - moment

@@ -42,7 +42,7 @@ def _rows_per_task(rows: DataFrame, count: int) -> int:
 
 
 def thinned(
-    rows: DataFrame, key: Sequence[str], order: str, groups: DataFrame | None = None
+    rows: DataFrame, key: Sequence[str], order: Column | str, groups: DataFrame | None = None
 ) -> tuple[DataFrame, Counter]:
     """Rows fit for :func:`latest_by_part`, and about how many each ``part`` has.
 
@@ -61,10 +61,16 @@ def thinned(
     room = _rows_per_task(rows, sizes.total())
     if all(count - keys * _ESTIMATE_MARGIN <= room for _, count, keys in parts):
         return rows, sizes
-    return latest(rows, key, order), Counter({part: keys for part, _, keys in parts})
+    if isinstance(order, str):
+        combined = latest(rows, key, order)
+    else:
+        combined = latest(rows.withColumn("_order", order), key, "_order").drop("_order")
+    return combined, Counter({part: keys for part, _, keys in parts})
 
 
-def latest_by_part(rows: DataFrame, key: Sequence[str], order: str, sizes: Counter) -> DataFrame:
+def latest_by_part(
+    rows: DataFrame, key: Sequence[str], order: Column | str, sizes: Counter
+) -> DataFrame:
     """Like :func:`latest`, in the one shuffle that also gathers each ``part`` for writing.
 
     The key must determine the part. The parts are laid end to end by their ``sizes`` and cut into

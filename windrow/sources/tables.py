@@ -259,7 +259,7 @@ class PartitionedTable(Table):
         self,
         offered: DataFrame,
         key: Sequence[str],
-        row_id: str,
+        row_id: Column | str,
         by: Sequence[str],
         groups: DataFrame | None = None,
     ) -> set[str]:

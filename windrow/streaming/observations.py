@@ -2,18 +2,18 @@
 
 Days arrive late and are revised long after, and no row may be lost for that. So none of these jobs
 has a watermark: state is either bounded by the grid, or lives in tables partitioned by date and
-zone of latitude, of which a micro-batch reads only the partitions it touches.
+zone of latitude, of which a micro-batch reads only the dates it touches.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.coordinates import snap_points
 from windrow.functions.keys import key_point, point_key
 from windrow.functions.scores import all_finite
-from windrow.functions.times import newest_first, timestamp
+from windrow.functions.times import minute_of, newest_first, timestamp
 from windrow.operators.features import FEATURE_FIELDS, FEATURES, with_features
 from windrow.operators.readings import latest_readings, point_keys
 from windrow.settings import MEASURED, POINT, READING_KEY, STATIC, WIND
@@ -86,7 +86,8 @@ class CompletenessStream(StreamJob):
     """Tracks in ``completeness`` how many expected points have sent wind for each time.
 
     A time is ready from the moment at which ``ready_percent`` of them had. ``arrived`` keeps each
-    point's first arrival and ``tallies`` counts those per zone, so other zones need no recount.
+    point's first arrival and ``tallies`` counts those per zone and minute. The tallies show in
+    which minute a time became ready, so only the arrivals of that minute have to be put in order.
     """
 
     unused_columns = ("obs_id", *NOT_WIND)
@@ -125,32 +126,71 @@ class CompletenessStream(StreamJob):
             .select("valid_time", "key", arrived_at.alias("arrived_at"))
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        key = ["valid_time", "key"]
-        firsts = batch.groupBy(key).agg(F.min("arrived_at").alias("arrived_at"))
+    def _file(self, batch: DataFrame) -> set[str]:
+        """Keep the first arrival of each time and point; return the partitions of the batch.
+
+        Only rows of a stored partition can have a rival. The others are filed in one shuffle.
+        """
+        key, by = ["valid_time", "key"], ["valid_time"]
         earliness = newest_first(F.coalesce("arrived_at", timestamp(datetime.max)))
-        touched = self.arrived.keep_highest(firsts.withColumns(key_point()), key, earliness)
+        rows = batch.where(F.isnotnull("valid_time")).withColumns(key_point())
+        rows = rows.withColumn("part", F.expr(BY_DATE_AND_ZONE))
+        groups = self.arrived.count_groups(rows, by)
+        touched = {part for (part,) in groups.select("part").distinct().collect()}
+        known = touched & self.arrived.partitions()
+        is_new = ~F.col("part").isin(sorted(known))
+        if touched - known:
+            self.arrived.keep_latest(rows.where(is_new), key, earliness, by, groups.where(is_new))
+        if known:
+            firsts = rows.where(~is_new).groupBy(key).agg(F.min("arrived_at").alias("arrived_at"))
+            self.arrived.keep_highest(firsts.withColumns(key_point()), key, earliness)
+        return touched
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        touched = self._file(batch)
         self.tallies.replace_partitions(
             self.arrived.read(touched)
+            .withColumn("arrived_at", minute_of(F.col("arrived_at")))
             .groupBy("valid_time", "arrived_at", F.expr(BY_ZONE).alias("zone"))
             .agg(F.count("arrived_at").alias("points"))
         )
         dates = tuple({part.partition("_")[0] for part in touched})
         all_zones = {part for part in self.tallies.partitions() if part.startswith(dates)}
-        self.completeness.upsert(self._assess(self.tallies.read(all_zones)), ["valid_time"])
+        assessed = self._assess(self.tallies.read(all_zones), self.arrived.read(all_zones))
+        self.completeness.upsert(assessed, ["valid_time"])
 
-    def _assess(self, tallies: DataFrame) -> DataFrame:
+    def _is_ready(self, earlier: Column | int = 0) -> Column:
+        """Whether the ``points`` up to a row's ``arrived_at``, with ``earlier`` ones, suffice."""
         # A time has at most one first arrival per expected point, which bounds this window.
         so_far = F.sum("points").over(Window.partitionBy("valid_time").orderBy("arrived_at"))
-        return (
-            tallies.withColumn("ready", so_far * 100 >= self.expected_count * self.ready_percent)
+        return (so_far + earlier) * 100 >= self.expected_count * self.ready_percent
+
+    def _assess(self, tallies: DataFrame, arrived: DataFrame) -> DataFrame:
+        minute = minute_of(F.col("arrived_at"))
+        first_ready = F.min(F.when(F.col("ready"), F.col("arrived_at")))
+        # Stored tallies may be finer than a minute.
+        times, count = counted(
+            tallies.withColumn("arrived_at", minute)
+            .withColumn("ready", self._is_ready())
             .groupBy("valid_time")
             .agg(
                 F.sum("points").alias("arrived_points"),
                 (self.expected_count - F.sum("points")).alias("missing_points"),
-                F.min(F.when(F.col("ready"), F.col("arrived_at"))).alias("ready_at"),
+                first_ready.alias("minute"),
+                F.sum(F.when(F.col("ready"), 0).otherwise(F.col("points"))).alias("earlier"),
             )
         )
+        deciding = broadcast_if_small(times.select("valid_time", "minute", "earlier"), count)
+        moments = (
+            arrived.withColumn("minute", minute)
+            .join(deciding, ["valid_time", "minute"])
+            .groupBy("valid_time", "earlier", "arrived_at")
+            .agg(F.count("*").alias("points"))
+            .withColumn("ready", self._is_ready(F.col("earlier")))
+            .groupBy("valid_time")
+            .agg(first_ready.alias("ready_at"))
+        )
+        return times.join(broadcast_if_small(moments, count), "valid_time", "left")
 
     def result(self) -> DataFrame:
         return self.completeness.read()
